@@ -1,0 +1,166 @@
+"""From clean rows to the star schema: dimension members, the calendar, facts and rejected rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snapmart.functions.dates import date_key, padded_month_name
+from snapmart.functions.labels import is_one_of, names_that_hold, rating_score
+from snapmart.functions.numbers import to_cents
+from snapmart.operators.keys import repeated_keys
+from snapmart.operators.running import running_totals
+from snapmart.operators.sizing import Sized, materialize
+from snapmart.rules import RATING_SCORES
+from snapmart.star_model import (
+    DIMENSIONS,
+    HIRE_DATE,
+    LOCATION,
+    MAX_EMPLOYEE_ID_LENGTH,
+    NUMBERED_DIMENSIONS,
+    RATING,
+    Dimension,
+)
+
+_REQUIRED_MEASURES = ("salary", "age", "experience_years")
+
+
+def exclusion(dimension: Dimension) -> str:
+    """The SQL for why a row's value is no member of a dimension; null if it is one."""
+    columns = dimension.attributes
+    reasons = {"null": " OR ".join(f"{column} IS NULL" for column in columns)}
+    if dimension is RATING:
+        reasons["no_score"] = f"NOT {is_one_of('performance_rating', RATING_SCORES)}"
+    elif dimension.max_length:
+        reasons["too_long"] = " OR ".join(f"length({c}) > {dimension.max_length}" for c in columns)
+    return f"CASE {' '.join(f"WHEN {sql} THEN '{name}'" for name, sql in reasons.items())} END"
+
+
+def dimension_values(rows: DataFrame, dimensions: Sequence[Dimension]) -> Sized:
+    """The distinct values of several dimensions, from one scan.
+
+    Each comes with its ``dimension``, its ``records``, and either a ``member_key`` or the reason
+    for which it is ``left_out``. Keys count a dimension's members from 1 in code-point order, so
+    they do not depend on the order of the rows.
+    """
+    columns = [column for dimension in dimensions for column in dimension.attributes]
+    grouped_by = " ".join(
+        f"WHEN grouping({next(iter(d.attributes))}) = 0 THEN '{d.name}'" for d in dimensions
+    )
+    reasons = " ".join(f"WHEN '{d.name}' THEN {exclusion(d)}" for d in dimensions)
+    values = materialize(
+        rows.groupingSets([list(dimension.attributes) for dimension in dimensions], *columns)
+        .agg(F.expr(f"CASE {grouped_by} END AS dimension"), F.expr("count(*) AS records"))
+        .selectExpr("*", f"CASE dimension {reasons} END AS left_out")
+    )
+    counted = running_totals(values, columns, {"members": "int(left_out IS NULL)"}, ["dimension"])
+    return values.derive(
+        counted.selectExpr(
+            *values.frame.columns, "IF(left_out IS NULL, int(members_before + 1), NULL) AS member_key"
+        )
+    )
+
+
+def members(values: Sized, dimension: Dimension) -> Sized:
+    """One dimension's members with their keys, under the clean table's column names."""
+    return values.derive(
+        values.frame.where(f"dimension = '{dimension.name}' AND left_out IS NULL").selectExpr(
+            f"member_key AS {dimension.key}", *dimension.attributes
+        )
+    )
+
+
+def dimension_table(values: Sized, dimension: Dimension) -> DataFrame:
+    """A numbered dimension as it is published."""
+    table = members(values, dimension).frame.withColumnsRenamed(dict(dimension.attributes))
+    if dimension is RATING:
+        return table.withColumn("rating_score", rating_score("performance_rating"))
+    return table
+
+
+def left_out_values(values: Sized) -> DataFrame:
+    """The values that are no members, with the reason and the number of rows that have them."""
+    return values.frame.where("left_out IS NOT NULL").drop("member_key")
+
+
+def calendar(rows: DataFrame) -> DataFrame:
+    """The date dimension: every day from the earliest to the latest ``hire_date``."""
+    first, days = rows.selectExpr(
+        "unix_date(min(hire_date))", "datediff(max(hire_date), min(hire_date)) + 1"
+    ).first()
+    day_numbers = rows.sparkSession.range(first or 0, (first or 0) + (days or 0), numPartitions=1)
+    return day_numbers.selectExpr("date_from_unix_date(int(id)) AS full_date").select(
+        date_key("full_date").alias("date_key"),
+        "full_date",
+        *(F.expr(f"smallint({f}(full_date)) AS {f}") for f in ("year", "quarter", "month")),
+        padded_month_name("full_date").alias("month_name"),
+    )
+
+
+def repeated_ids(rows: DataFrame) -> Sized:
+    """The non-null employee ids that occur in several rows."""
+    ids = rows.select("employee_id").where("employee_id IS NOT NULL")
+    return materialize(repeated_keys(ids, ["employee_id"]))
+
+
+def with_rejection_reasons(clean: DataFrame, repeated: Sized) -> DataFrame:
+    """Add ``reasons``: the constraints of the mart that a row breaks, empty if there are none.
+
+    All rows of a repeated id are refused, because nothing says which of them is right.
+    """
+    tests = {
+        "employee_id": f"employee_id IS NULL OR length(employee_id) > {MAX_EMPLOYEE_ID_LENGTH}",
+        "repeated_id": "copies IS NOT NULL",
+        **{dimension.name: f"{exclusion(dimension)} IS NOT NULL" for dimension in DIMENSIONS},
+        **{measure: f"{measure} IS NULL" for measure in _REQUIRED_MEASURES},
+    }
+    return clean.join(repeated.for_join(), "employee_id", "left").select(
+        *clean.columns, names_that_hold(tests).alias("reasons")
+    )
+
+
+def rejected_rows(judged: DataFrame) -> DataFrame:
+    """The whole clean rows that the fact table cannot take."""
+    return judged.where("reasons != ''")
+
+
+def fact_table(judged: DataFrame, values: Sized) -> DataFrame:
+    """The accepted rows as seven keys and four measures.
+
+    The joins are outer joins: a row that found no member would keep a null key and fail the
+    checks, instead of vanishing. The date key is computed and needs no join.
+    """
+    facts = judged.where("reasons = ''")
+    for dimension in NUMBERED_DIMENSIONS:
+        lookup = members(values, dimension).for_join()
+        facts = facts.join(lookup, list(dimension.attributes), "left")
+    keys = (
+        date_key("hire_date").alias(d.fact_key) if d is HIRE_DATE else d.fact_key
+        for d in DIMENSIONS
+    )
+    return facts.select(
+        "employee_id",
+        *keys,
+        to_cents("salary").alias("salary"),
+        "age",
+        "experience_years",
+        "tenure_years",
+    )
+
+
+def extend_locations(published: DataFrame, rows: DataFrame) -> DataFrame:
+    """The published locations with their keys unchanged, and the new ones numbered after them."""
+    pair = list(LOCATION.attributes)
+    seen = rows.groupBy(*pair).agg(F.expr("count(*) AS records"))
+    known = published.selectExpr(*pair, "bigint(location_key) AS location_key")
+    locations = materialize(
+        known.join(seen.where(f"{exclusion(LOCATION)} IS NULL"), pair, "full"),
+        last_key="coalesce(max(location_key), 0)",
+    )
+    next_key = f"{locations.metrics['last_key']}L + new_before + 1"
+    return running_totals(locations, pair, {"new": "int(location_key IS NULL)"}).selectExpr(
+        f"coalesce(location_key, {next_key}) AS location_key",
+        *pair,
+        "location_key IS NULL AS is_new",
+        "coalesce(records, 0) AS records",
+    )
