@@ -15,3 +15,10 @@ class ValidationError(SnapmartError):
 
 class PublishConflictError(SnapmartError):
     """Another job replaced a table while this one was preparing its own version of it."""
+
+
+def reconcile(**counts: int) -> None:
+    """Raise ``ValidationError`` unless all the named counts are equal."""
+    if len(set(counts.values())) > 1:
+        details = ", ".join(f"{name} = {count:,}" for name, count in counts.items())
+        raise ValidationError(f"Row counts do not reconcile: {details}")

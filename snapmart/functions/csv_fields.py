@@ -1,4 +1,4 @@
-"""Strict RFC 4180 fields.
+"""Strict RFC 4180 fields. Operands are column names or Spark SQL expressions.
 
 Spark's CSV reader forgives stray quotes and cannot say why it refuses a record. A load that is
 all or nothing per file needs a firm verdict with a reason, so records are judged by the patterns
@@ -8,55 +8,73 @@ field is.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructType
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"[+-]?+[0-9]++"
-_FRACTION = r"\.[0-9]++"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+"
 
+# Every number of this many digits is within the 32-bit range.
+_SAFE_INTEGER_DIGITS = 9
 
-def is_well_quoted(record: Column) -> Column:
+
+def plainly_fits(record: str, schema: StructType) -> Column:
+    """Whether a record fits a schema beyond doubt: its numbers are bare and too short to overflow.
+
+    One match settles nearly every record. The others may still fit, and need a closer look.
+    """
+    return F.expr(_matches(record, ",".join(_plain_pattern(field.dataType) for field in schema)))
+
+
+def is_well_quoted(record: str) -> Column:
     """Whether every field is wholly quoted, or else free of quotes and line breaks."""
-    return F.when(_is_plain(record), True).otherwise(record.rlike(_RECORD))
+    return F.expr(_matches(record, f"{_FIELD}(?:,{_FIELD})*+"))
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> Column:
     """The fields of a well-quoted record as an array, each still in its quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    return F.expr(
+        rf"""IF(contains({record}, '"'),
+                regexp_extract_all({record} || ',', r'\G({_FIELD}),'),
+                split({record}, ','))"""
+    )
 
 
-def field_value(field: str, data_type: DataType) -> str:
-    """The SQL that types a field. An unquoted empty field is null, a quoted one empty text."""
+def field_value(field: str, data_type: DataType) -> Column:
+    """A field as a value of a type. An unquoted empty field is null, a quoted one empty text."""
     if isinstance(data_type, StringType):
-        return f"CASE WHEN {field} != '' THEN {_unquoted(field)} END"
-    return f"try_cast({_bare(field)} AS {data_type.simpleString()})"
+        return F.expr(f"IF({field} = '', NULL, {_unquoted(field)})")
+    return F.expr(_bare(field)).try_cast(data_type.simpleString())
 
 
-def number_fits(field: str, data_type: IntegerType | DecimalType) -> str:
-    """The SQL condition that a field is null or a plainly written number within the type's range.
+def number_fits(field: str, data_type: DataType) -> Column:
+    """Whether a field is null or a plainly written number within the range of a numeric type.
 
     Extra decimals are rounded away. Exponents, and a point in an integer, do not fit.
     """
-    digits = _INTEGER if isinstance(data_type, IntegerType) else f"{_INTEGER}(?:{_FRACTION})?+"
-    is_plain_number = _matches(_bare(field), digits)
-    return f"({field} = '' OR ({is_plain_number} AND {field_value(field, data_type)} IS NOT NULL))"
+    digits = _INTEGER if isinstance(data_type, IntegerType) else _NUMBER
+    is_number = F.expr(_matches(_bare(field), digits))
+    return F.expr(f"{field} = ''") | (is_number & field_value(field, data_type).isNotNull())
 
 
 def field_kind(field: str) -> Column:
     """What a field looks like: missing, integer, decimal or text. Null stays null."""
-    bare = _bare(field)
     return F.expr(
-        f"""CASE WHEN {bare} = '' THEN 'missing'
-                 WHEN NOT {_matches(bare, f"{_INTEGER}(?:{_FRACTION})?+")} THEN 'text'
+        f"""CASE WHEN {_bare(field)} = '' THEN 'missing'
+                 WHEN NOT {_matches(_bare(field), _NUMBER)} THEN 'text'
                  WHEN contains({field}, '.') THEN 'decimal'
                  WHEN {field} IS NOT NULL THEN 'integer' END"""
     )
 
 
-def _is_plain(record: Column) -> Column:
-    return ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+def _plain_pattern(data_type: DataType) -> str:
+    if isinstance(data_type, IntegerType):
+        return rf"(?:-?+[0-9]{{1,{_SAFE_INTEGER_DIGITS}}}+)?+"
+    if isinstance(data_type, DecimalType):
+        # One digit is left free, because rounding can carry into it.
+        digits = data_type.precision - data_type.scale - 1
+        return rf"(?:-?+[0-9]{{1,{digits}}}+(?:\.[0-9]++)?+)?+"
+    return _FIELD
 
 
 def _unquoted(field: str) -> str:

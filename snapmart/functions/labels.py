@@ -1,6 +1,6 @@
-"""Expressions over fixed lists of labels, such as job levels and ratings."""
+"""Expressions that turn labels into numbers, and conditions into labels."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,32 +8,32 @@ from pyspark.sql import functions as F
 from snapmart.rules import RATING_SCORES
 
 
-def quoted(label: str) -> str:
-    """A label as a Spark SQL string literal."""
-    return "'" + label.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def position_in(column: str, labels: Sequence[str], start: int = 1) -> Column:
+    """The place of a column's value among the labels; null if it is not listed."""
+    return _translate(column, {label: place for place, label in enumerate(labels, start)})
 
 
-def is_one_of(column: str, labels: Iterable[str]) -> str:
-    """The SQL condition that a column holds exactly one of the labels; null for a null."""
-    return f"{column} IN ({', '.join(map(quoted, labels))})"
+def rating_score(column: str) -> Column:
+    """The score of a performance rating; null for any other text."""
+    return _translate(column, RATING_SCORES).cast("smallint")
 
 
-def position_in(column: str, labels: Sequence[str]) -> Column:
-    """The place of a column's value among the labels, counted from 1; null if it is not listed."""
-    return _translate(column, {label: place for place, label in enumerate(labels, 1)})
+def first_that_holds(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first condition that is true; null if none is."""
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 
 
-def rating_score(column: str) -> Column:
-    """The score of a performance rating; null for any other text."""
-    return _translate(column, RATING_SCORES).cast("smallint")
+def all_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that are true, in order and joined by commas."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
-def names_that_hold(conditions: Mapping[str, str]) -> Column:
-    """The names of the SQL conditions that are true, in order and joined by commas."""
-    names = (f"IF({condition}, {quoted(name)}, NULL)" for name, condition in conditions.items())
-    return F.expr(f"concat_ws(',', {', '.join(names)})")
+def pass_or_fail(condition: str) -> Column:
+    """PASS where a SQL condition is true, else FAIL."""
+    return F.expr(f"IF({condition}, 'PASS', 'FAIL')")
 
 
 def _translate(column: str, numbers: Mapping[str, int]) -> Column:
-    branches = " ".join(f"WHEN {quoted(label)} THEN {number}" for label, number in numbers.items())
-    return F.expr(f"CASE {column} {branches} END")
+    return F.try_element_at(
+        F.create_map(*(F.lit(part) for entry in numbers.items() for part in entry)), column
+    )

@@ -1 +1,4 @@
-"""DataFrame operators that know nothing about employees and stay balanced when a group is huge."""
+"""Distributed building blocks that know nothing about employees.
+
+None of them needs a group to fit in one task, and none broadcasts what it has not measured.
+"""

@@ -1,4 +1,8 @@
-"""Histograms, box plots, ranks and outlier trimming, all in exact arithmetic."""
+"""Histograms and box plots of integer or decimal columns, in exact arithmetic.
+
+Both take a ``weight``, so that a column with few distinct values can be counted once and then
+described from the counts, without another scan.
+"""
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
@@ -6,33 +10,41 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.operators.quantiles import QUARTILES, interpolated, quantiles, ranks_around
-from snapmart.operators.running import running_totals
-from snapmart.operators.sizing import Sized, join_groups, materialize
-from snapmart.operators.totals import union_all
+from snapmart.operators.joins import lookup
+from snapmart.operators.quantiles import EXTREMES, QUARTILES, quantiles
+from snapmart.operators.sizing import Measured, materialize
 
-# Box-plot fences lie one and a half interquartile ranges outside the quartiles.
-_WITHIN_FENCES = "{value} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"
+# Box-plot fences lie one and a half interquartile ranges outside the quartiles. The type holds
+# them exactly for amounts in cents, and is narrow enough for Spark to compare as plain integers.
+FENCES = (
+    "CAST(q1 - 1.5 * (q3 - q1) AS decimal(18,5)) AS low_fence",
+    "CAST(q3 + 1.5 * (q3 - q1) AS decimal(18,5)) AS high_fence",
+)
 
 
-def histogram(frame: DataFrame, value: str, bins: int, marks: Mapping[str, float]) -> DataFrame:
-    """Count an integer or decimal column in equal-width bins from its minimum to its maximum.
+def histogram(
+    frame: DataFrame, value: str, bins: int, marks: Mapping[str, float], weight: str = "1"
+) -> DataFrame:
+    """Count a column in equal-width bins from its minimum to its maximum.
 
     Returns ``bin_no``, ``bin_low``, ``bin_high``, ``records`` and the quantiles to mark. Empty bins
     are included, and the last bin includes its upper edge. If all values are equal the range is
     one unit wide. Without values there are no rows.
     """
-    summary = quantiles(frame, value, marks).frame.first()
-    low, high = Decimal(summary.min_value or 0), Decimal(summary.max_value or 0)
+    summary = quantiles(frame, value, {**EXTREMES, **marks}, weight=weight).frame.first()
+
+    # Counted in tenths of the column's last digit, all values and both ends are whole numbers.
+    per_unit = 10 ** (getattr(frame.schema[value].dataType, "scale", 0) + 1)
+    low, high = (int(Decimal(summary[end] or 0) * per_unit) for end in EXTREMES)
     if low == high:
-        low, high = low - Decimal("0.5"), high + Decimal("0.5")
-    start, width = f"{low}BD", f"{high - low}BD"
+        low, high = low - per_unit // 2, high + per_unit // 2
+    offset = f"CAST(rint(CAST({value} AS double) * {per_unit}) AS bigint) - ({low}L)"
 
     def edge(bins_below: str) -> str:
-        return f"CAST({start} * {bins} + ({bins_below}) * {width} AS double) / {bins}"
+        return f"({low * bins}L + ({bins_below}) * {high - low}L) / {bins * per_unit}D"
 
-    hits = frame.where(f"{value} IS NOT NULL").selectExpr(
-        f"least((({value} - {start}) * {bins}) DIV {width} + 1, {bins}) AS bin_no", "1 AS records"
+    hits = frame.where(F.isnotnull(value)).selectExpr(
+        f"least(({offset}) * {bins} DIV {high - low} + 1, {bins}) AS bin_no", f"{weight} AS records"
     )
     all_bins = frame.sparkSession.range(bins if summary.value_count else 0, numPartitions=1)
     return (
@@ -41,100 +53,27 @@ def histogram(frame: DataFrame, value: str, bins: int, marks: Mapping[str, float
         .agg(F.expr("sum(records) AS records"))
         .select(
             F.expr("CAST(bin_no AS int) AS bin_no"),
-            F.expr(f"{edge('bin_no - 1')} AS bin_low"),
-            F.expr(f"{edge('bin_no')} AS bin_high"),
+            F.expr(edge("bin_no - 1")).alias("bin_low"),
+            F.expr(edge("bin_no")).alias("bin_high"),
             "records",
             *(F.lit(summary[name]).cast("double").alias(name) for name in marks),
         )
     )
 
 
-def box_stats(frame: DataFrame, value: str, by: Sequence[str]) -> Sized:
+def box_stats(frame: DataFrame, value: str, by: Sequence[str], weight: str = "1") -> Measured:
     """Per group: ``records``, exact quartiles, both whiskers and the number of ``outliers``."""
-    quartiles = quantiles(frame, value, QUARTILES, by)
-    inside = _WITHIN_FENCES.format(value=value)
-    return quartiles.derive(
-        join_groups(frame.where(f"{value} IS NOT NULL"), quartiles.for_join(), by)
-        .groupBy(*by, *QUARTILES)
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr(f"min(IF({inside}, {value}, NULL)) AS whisker_low"),
-            F.expr(f"max(IF({inside}, {value}, NULL)) AS whisker_high"),
-            F.expr(f"count_if(NOT ({inside})) AS outliers"),
-        )
-    )
-
-
-def value_ranks(frame: DataFrame, value: str, by: Sequence[str]) -> Sized:
-    """One row per group and distinct non-null value, with its place in the group.
-
-    ``copies`` counts the rows with the value, ``copies_before`` those with a lower one and
-    ``copies_total`` all rows of the group.
-    """
-    frequencies = materialize(
-        frame.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(F.expr("count(*) AS copies"))
-    )
-    return frequencies.derive(running_totals(frequencies, [value], {"copies": "copies"}, by))
-
-
-def trim_outliers(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Remove each group's box-plot outliers again and again until none is left.
-
-    Returns the keys, the number of ``passes`` that removed something, the rows ``kept`` and
-    ``removed``, and the ``low``, ``median`` and ``high`` of those kept.
-
-    The values are ranked once. What is left of a group is always one run of ranks, so the state
-    of the loop is two numbers per group, and a group drops out as soon as it is stable.
-    """
-    ranks = materialize(value_ranks(frame, value, by).frame)
-    runs = materialize(
-        ranks.frame.where("copies_before = 0").selectExpr(
-            *by, "0L AS first_rank", "copies_total AS kept", "0 AS passes"
-        )
-    )
-    stable = []
-    while True:
-        trimmed = materialize(_trim_once(ranks.frame, runs, value, by), moved="count_if(moved)")
-        stable.append(trimmed.frame.where("NOT moved"))
-        if not trimmed.metrics["moved"]:
-            break
-        runs = trimmed.derive(
-            trimmed.frame.where("moved").select(*by, "first_rank", "kept", "passes")
-        )
-    return union_all(stable).select(*by, "passes", "kept", "removed", "low", "median", "high")
-
-
-def _trim_once(ranks: DataFrame, runs: Sized, value: str, by: Sequence[str]) -> DataFrame:
-    """Take the quartiles of each run of ranks, then shrink the run to the values within fences."""
-
-    def holds(rank: str) -> str:
-        return f"first_rank + {rank} BETWEEN copies_before AND copies_before + copies - 1"
-
-    wanted, quartiles = [], []
-    for name, p in QUARTILES.items():
-        around = [holds(rank) for rank in ranks_around(p, "kept")]
-        lower, upper = (f"max(IF({condition}, {value}, NULL))" for condition in around)
-        wanted += around
-        quartiles.append(F.expr(f"{interpolated(p, 'kept', lower, upper)} AS {name}"))
-    fences = runs.derive(
-        join_groups(ranks, runs.for_join(), by)
-        .where(" OR ".join(wanted))
-        .groupBy(*by, "first_rank", "kept", "passes")
-        .agg(*quartiles)
-    )
-    return (
-        join_groups(ranks, fences.for_join(), by)
-        .where("copies_before >= first_rank AND copies_before < first_rank + kept")
-        .where(_WITHIN_FENCES.format(value=value))
+    quartiles = quantiles(frame, value, QUARTILES, by, weight).frame
+    fences = materialize(quartiles.selectExpr("*", *FENCES))
+    is_inside = f"{value} BETWEEN low_fence AND high_fence"
+    return fences.derive(
+        lookup(frame.where(F.isnotnull(value)), fences, by, "inner", nulls_match=True)
         .groupBy(*by)
         .agg(
-            F.expr("min(copies_before) AS first_rank"),
-            F.expr("sum(copies) AS kept"),
-            F.expr("max(copies_total) - sum(copies) AS removed"),
-            F.expr("sum(copies) < max(kept) AS moved"),
-            F.expr("max(passes) + CAST(sum(copies) < max(kept) AS int) AS passes"),
-            F.expr(f"min({value}) AS low"),
-            F.expr("max(median) AS median"),
-            F.expr(f"max({value}) AS high"),
+            F.expr("first(value_count) AS records"),
+            *(F.first(name).alias(name) for name in QUARTILES),
+            F.expr(f"min(IF({is_inside}, {value}, NULL)) AS whisker_low"),
+            F.expr(f"max(IF({is_inside}, {value}, NULL)) AS whisker_high"),
+            F.expr(f"sum(IF({is_inside}, 0, {weight})) AS outliers"),
         )
     )

@@ -1,24 +1,29 @@
-"""Operators over keys that should be unique but are not."""
+"""Operators over keys that should be unique but are not. All reduce a key before they shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def count_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys, null included, with the number of ``copies`` of each."""
+    return frame.groupBy(*keys).agg(F.expr("count(*) AS copies"))
+
+
 def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several rows share, null included, with their number of ``copies``."""
-    return frame.groupBy(*keys).agg(F.expr("count(*) AS copies")).where("copies > 1")
+    return count_copies(frame, keys).where("copies > 1")
 
 
 def one_per_key(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per non-null key, with ``is_unique``. Only then do the columns mean anything."""
     return (
-        frame.where(f"{key} IS NOT NULL")
+        frame.where(F.isnotnull(key))
         .groupBy(key)
         .agg(
             F.expr("count(*) = 1 AS is_unique"),
-            *(F.expr(f"max({column}) AS {column}") for column in columns),
+            *(F.first(column).alias(column) for column in columns),
         )
     )
 
@@ -28,6 +33,6 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
     Spark keeps only the best row per key before it shuffles, so a hot key costs nothing extra.
     """
-    newest_first = ", ".join(f"{column} DESC" for column in order_by)
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})"
-    return frame.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order_by))
+    placed = frame.withColumn("_place", F.row_number().over(newest_first))
+    return placed.where("_place = 1").drop("_place")

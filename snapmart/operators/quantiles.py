@@ -3,129 +3,123 @@
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here no value leaves its
 partition until it is known to lie next to a wanted rank:
 
-1. One scan counts each group's values in narrow bands. The running counts show which band holds
-   each wanted rank. That band's lowest and highest value bracket the answer.
-2. While a bracket holds more rows than one task should order, another scan cuts it into slices
+1. One scan counts each group's values in bands, and keeps the bands that hold a wanted rank.
+2. While such a cell has more rows than one task should order, another scan cuts it into slices
    and keeps the slice with the rank.
-3. A last scan counts the single values inside the brackets that are still open.
+3. A last scan counts the single values inside the cells that still have several.
 
-Ages and tenures are settled by the first scan, salaries by the second, at any row count. Only
-counts are shuffled, so the size of a group does not matter.
+Ages are settled by the first scan and salaries by the second, at any row count.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.operators.sizing import Sized, join_groups, materialize
+from snapmart.operators.bands import FINE, band_cells, band_of, cell_aggregates, holds_rank
+from snapmart.operators.joins import lookup
+from snapmart.operators.sizing import Measured, materialize
 from snapmart.session import task_row_limit
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+EXTREMES = {"min_value": 0.0, "max_value": 1.0}
 
-# Bands are 0.2% wide. Small whole numbers get one each, and no decimal(10,2) needs over 19,000.
-_BAND = "CAST(signum(_value) * floor(log1p(abs(CAST(_value AS double))) * 512) AS int)"
-_GROUP_FACTS = ("value_count", "min_value", "max_value")
-_WIDEST_OPEN_BRACKET = "max(IF(_low < _high, _rows, 0))"
+_LARGEST_MIXED_CELL = "coalesce(max(IF(_low < _high, _rows, 0)), 0)"
 
 
-def quantiles(
-    frame: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
-) -> Sized:
-    """The keys, ``value_count``, ``min_value``, ``max_value`` and a column for each quantile.
+@dataclass(frozen=True)
+class Quantile:
+    """Quantile ``p`` of ``count`` sorted values, the first of which has the rank ``start``.
 
-    Quantile p is interpolated linearly at position p*(n-1) of the sorted non-null values, which
-    must be finite. Integers and decimals give exact decimals. Groups without values give no row,
-    but without keys there is always one row.
+    It is interpolated linearly at position p*(count-1). ``count`` and ``start`` are SQL.
     """
-    values = (
-        frame.selectExpr(*by, f"{value} AS _value")
-        .where("_value IS NOT NULL")
-        .selectExpr("*", f"{_BAND} AS _band")
-    )
-    limit = task_row_limit(frame.sparkSession)
-    brackets = materialize(_locate(values, by, probabilities), widest=_WIDEST_OPEN_BRACKET)
-    while (brackets.metrics["widest"] or 0) > limit:
-        slice_no = f"floor(try_divide(_value - _low, _high - _low) * {limit})"
-        brackets = materialize(_narrow(values, brackets, by, slice_no), widest=_WIDEST_OPEN_BRACKET)
-    exact = brackets.frame
-    if brackets.metrics["widest"]:
-        exact = _narrow(values, brackets, by, "_value")
-
-    def value_at(rank: str) -> str:
-        return f"max(IF(_rank = {rank}, _low, NULL))"
-
-    results = []
-    for name, p in probabilities.items():
-        below, above = ranks_around(p, "value_count")
-        quantile = interpolated(p, "max(value_count)", value_at(below), value_at(above))
-        results.append(F.expr(f"{quantile} AS {name}"))
-    return brackets.derive(
-        exact.groupBy(*by).agg(
-            F.expr("coalesce(max(value_count), 0) AS value_count"),
-            F.expr("max(min_value) AS min_value"),
-            F.expr("max(max_value) AS max_value"),
-            *results,
-        )
-    )
-
 
-def ranks_around(p: float, count: str) -> tuple[str, str]:
-    """The SQL for the two ranks, counted from 0, between which quantile p lies."""
-    position = _position(p, count)
-    return f"CAST(floor({position}) AS bigint)", f"CAST(ceil({position}) AS bigint)"
+    p: float
+    count: str = "value_count"
+    start: str = "0"
 
+    @property
+    def touches_cell(self) -> str:
+        """The SQL condition that a cell holds one of the two values around the position."""
+        return f"{self._holds('floor')} OR {self._holds('ceil')}"
 
-def interpolated(p: float, count: str, lower: str, upper: str) -> str:
-    """The SQL for quantile p, given the values at the two ranks around it."""
-    decimals = -Decimal(str(p)).as_tuple().exponent
-    share = f"CAST({_position(p, count)} % 1 AS decimal({decimals + 1},{decimals}))"
-    return f"({lower} * (1 - {share}) + {upper} * {share})"
+    def of_cells(self, value: str) -> Column:
+        """The aggregate that interpolates between single-valued cells. Decimals stay exact."""
+        decimals = -Decimal(str(self.p)).as_tuple().exponent
+        share = f"CAST(max({self._position}) % 1 AS decimal({decimals + 1},{decimals}))"
+        lower = f"max(IF({self._holds('floor')}, {value}, NULL))"
+        upper = f"max(IF({self._holds('ceil')}, {value}, NULL))"
+        return F.expr(f"{lower} * (1 - {share}) + {upper} * {share}")
 
+    @property
+    def _position(self) -> str:
+        return f"({self.p}BD * ({self.count} - 1))"
 
-def _position(p: float, count: str) -> str:
-    return f"({p}BD * ({count} - 1))"
+    def _holds(self, rounding: str) -> str:
+        return holds_rank(f"{self.start} + CAST({rounding}({self._position}) AS bigint)")
 
 
-def _locate(values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """One row per group and wanted rank, with the band that holds the rank."""
-    bands = values.groupBy(*by, "_band").agg(
-        F.expr("count(*) AS _rows"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
+def quantiles(
+    frame: DataFrame,
+    value: str,
+    probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    weight: str = "1",
+) -> Measured:
+    """The keys, the ``value_count`` and a column for each named quantile of the non-null values.
+
+    Values must be finite and have at most 15 digits, unless they are doubles. A row stands for
+    ``weight`` equal ones. Groups without values give no row, but without keys there is always one.
+    """
+    value_type = frame.schema[value].dataType.simpleString()
+    values = frame.where(F.isnotnull(value)).select(
+        *by,
+        band_of(value, FINE).alias("_band"),
+        F.expr(f"CAST({value} AS double) AS _value"),
+        F.expr(f"{weight} AS _weight"),
     )
-    ordered = f"{'PARTITION BY ' + ', '.join(by) if by else ''} ORDER BY _band"
-    group = f"({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    ranks = [rank for p in probabilities.values() for rank in ranks_around(p, "value_count")]
-    return (
-        bands.selectExpr(
-            "*",
-            f"sum(_rows) OVER ({ordered} ROWS UNBOUNDED PRECEDING) - _rows AS _before",
-            f"sum(_rows) OVER {group} AS value_count",
-            f"min(_low) OVER {group} AS min_value",
-            f"max(_high) OVER {group} AS max_value",
+    wanted = {name: Quantile(p) for name, p in probabilities.items()}
+    is_needed = " OR ".join(quantile.touches_cell for quantile in wanted.values())
+
+    def keep_needed(cells: DataFrame) -> Measured:
+        return materialize(cells.where(is_needed), largest_mixed=_LARGEST_MIXED_CELL)
+
+    limit = task_row_limit(frame.sparkSession)
+    cells = keep_needed(band_cells(values, by))
+    while cells.metrics["largest_mixed"] > limit:
+        slice_no = f"floor(try_divide(_value - _low, _high - _low) * {limit})"
+        cells = keep_needed(_split(cells, values, by, slice_no))
+    single = _split(cells, values, by, "_value") if cells.metrics["largest_mixed"] else cells.frame
+
+    exact_value = f"CAST(_low AS {value_type})"
+    return cells.derive(
+        single.where(is_needed)
+        .groupBy(*by)
+        .agg(
+            F.expr("coalesce(max(value_count), 0) AS value_count"),
+            *(quantile.of_cells(exact_value).alias(name) for name, quantile in wanted.items()),
         )
-        .selectExpr("*", f"explode(array_distinct(array({', '.join(ranks)}))) AS _rank")
-        .where("_rank >= _before AND _rank < _before + _rows")
     )
 
 
-def _narrow(values: DataFrame, brackets: Sized, by: Sequence[str], slice_no: str) -> DataFrame:
-    """Cut every bracket into slices and keep the slice that holds the bracket's rank."""
-    kept = [*by, "_band", *_GROUP_FACTS, "_rank"]
+def _split(cells: Measured, values: DataFrame, by: Sequence[str], slice_no: str) -> DataFrame:
+    """Scan the values again and cut every cell into one cell per SQL slice number."""
     slices = (
-        join_groups(values, brackets.for_join(), [*by, "_band"])
+        lookup(values, cells, [*by, "_band"], "inner", nulls_match=True)
         .where("_value BETWEEN _low AND _high")
-        .groupBy(*kept, "_before", F.expr(f"{slice_no} AS _slice"))
-        .agg(
-            F.expr("count(*) AS _rows"),
-            F.expr("min(_value) AS _low"),
-            F.expr("max(_value) AS _high"),
-        )
+        .groupBy(*by, "_band", "value_count", "_before", F.expr(f"{slice_no} AS _slice"))
+        .agg(*cell_aggregates())
+    )
+    if by:
+        # A group has few cells. Gathering them here lets the final aggregate reuse the shuffle.
+        slices = slices.repartition(*by)
+    so_far = (
+        Window.partitionBy(*by, "_before")
+        .orderBy("_low")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # Partitioning by the group alone lets the final aggregate reuse this shuffle.
-    slices = slices.repartition(*by) if by else slices.repartition(1)
-    bracket = f"PARTITION BY {', '.join([*by, '_rank'])} ORDER BY _low ROWS UNBOUNDED PRECEDING"
-    return slices.selectExpr(
-        *kept, "_rows", "_low", "_high", f"_before + sum(_rows) OVER ({bracket}) - _rows AS _before"
-    ).where("_rank >= _before AND _rank < _before + _rows")
+    before = F.expr("_before - _rows") + F.sum("_rows").over(so_far)
+    return slices.withColumn("_before", before).drop("_slice")

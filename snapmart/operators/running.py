@@ -6,14 +6,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.operators.sizing import Sized, join_groups, materialize
-from snapmart.session import task_row_limit
+from snapmart.operators.joins import lookup
+from snapmart.operators.sizing import Measured, materialize
+from snapmart.operators.totals import named
+from snapmart.session import shuffle_partitions, task_row_limit
 
 _MAX_SLICES_PER_SHUFFLE_PARTITION = 8
 
 
 def running_totals(
-    table: Sized,
+    table: Measured,
     order_by: Sequence[str | Column],
     amounts: Mapping[str, str],
     within: Sequence[str] = (),
@@ -21,34 +23,24 @@ def running_totals(
     """Add ``<name>_before`` and ``<name>_total`` for each named whole-number SQL amount.
 
     They sum the amount over the earlier rows and over all rows of the group. ``order_by`` must be
-    unique within a group. Groups that fit in a task use a plain window. Otherwise the rows are cut
-    into ranges, each range is summed by itself, and the totals of the earlier ranges are added.
+    unique within a group. A table that fits in a task uses a plain window. A larger one is cut
+    into slices, each slice is summed by itself, and the totals of the earlier slices are added.
     """
-    spark = table.frame.sparkSession
-    limit = task_row_limit(spark)
-    if table.rows <= limit or (within and _largest_group(table.frame, within) <= limit):
+    if table.fits_task:
         return _windowed(table.frame, order_by, amounts, within)
 
-    most_slices = _MAX_SLICES_PER_SHUFFLE_PARTITION * int(
-        spark.conf.get("spark.sql.shuffle.partitions")
-    )
-    ranges = table.frame.repartitionByRange(
-        min(math.ceil(table.rows / limit), most_slices), *within, *order_by
-    )
-    # Range bounds come from a sample. The checkpoint fixes them for both readers below.
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id())).frame
+    spark = table.frame.sparkSession
+    needed = max(1, math.ceil(table.rows / task_row_limit(spark)))
+    slices = min(needed, _MAX_SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
+    sliced = cut_into_slices(table.frame, [*within, *order_by], slices)
     slice_keys = [*within, "_slice"]
 
-    slice_sums = {f"_slice_{name}": f"_slice_{name}" for name in amounts}
-    per_slice = sliced.groupBy(*slice_keys).agg(
-        *(F.expr(f"sum({sql}) AS _slice_{name}") for name, sql in amounts.items())
-    )
-    offsets = materialize(_windowed(per_slice, ["_slice"], slice_sums, within))
+    slice_sums = {f"_slice_{name}": f"sum({sql})" for name, sql in amounts.items()}
+    per_slice = sliced.groupBy(*slice_keys).agg(*named(slice_sums))
+    offsets = _windowed(per_slice, ["_slice"], {name: name for name in slice_sums}, within)
 
-    joined = join_groups(
-        _windowed(sliced, order_by, amounts, slice_keys), offsets.for_join(), slice_keys
-    )
-    return joined.selectExpr(
+    in_slice = _windowed(sliced, order_by, amounts, slice_keys)
+    return lookup(in_slice, materialize(offsets), slice_keys, "inner", nulls_match=True).selectExpr(
         *table.frame.columns,
         *(f"_slice_{name}_before + {name}_before AS {name}_before" for name in amounts),
         *(f"_slice_{name}_total AS {name}_total" for name in amounts),
@@ -56,15 +48,18 @@ def running_totals(
 
 
 def numbered(
-    table: Sized, order_by: Sequence[str | Column], name: str, within: Sequence[str] = ()
+    table: Measured, order_by: Sequence[str | Column], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add a column that numbers each group's rows from 1, without gaps."""
     counted = running_totals(table, order_by, {"_row": "1"}, within)
     return counted.selectExpr(*table.frame.columns, f"CAST(_row_before + 1 AS int) AS {name}")
 
 
-def _largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
-    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def cut_into_slices(rows: DataFrame, order_by: Sequence[str | Column], slices: int) -> DataFrame:
+    """Add ``_slice``, which numbers consecutive runs of the ordered rows, of about equal length."""
+    ranges = rows.repartitionByRange(slices, *order_by)
+    # Spark draws the bounds of the ranges at random. The checkpoint fixes them for all readers.
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id())).frame
 
 
 def _windowed(
@@ -77,9 +72,8 @@ def _windowed(
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {name: F.expr(f"sum({sql})") for name, sql in amounts.items()}
-    return frame.withColumns(
-        {
-            **{f"{name}_before": F.coalesce(s.over(earlier), F.lit(0)) for name, s in sums.items()},
-            **{f"{name}_total": s.over(whole) for name, s in sums.items()},
-        }
+    return frame.select(
+        "*",
+        *(F.coalesce(s.over(earlier), F.lit(0)).alias(f"{n}_before") for n, s in sums.items()),
+        *(s.over(whole).alias(f"{n}_total") for n, s in sums.items()),
     )

@@ -1,37 +1,50 @@
 """Random draws that depend on the rows alone, not on their order or partitioning.
 
-``rand`` gives other numbers when the same table is split differently. A hash of the row does not,
-but gives all copies of a row the same number. So copies are counted and numbered first, and the
-hash covers that number too.
+``rand`` gives other numbers when the same table is split differently or loaded again. A hash of
+the row does not, but gives all copies of a row the same number. So copies are counted and numbered
+first, and the hash covers that number too.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.session import task_row_limit
+from snapmart.operators.keys import count_copies
+from snapmart.session import shuffle_partitions, task_row_limit
+
+# Twice a sample and this many more rows are expected to pass the first cut. The chance that too
+# few do is below one in 10^200.
+_SPARE_ROWS = 1_000
+_LOWEST_DRAW, _POSSIBLE_DRAWS = -(2**63), 2**64
 
 
 def with_draw(frame: DataFrame, seed: int, name: str) -> DataFrame:
     """Add a reproducible random bigint to every row, independently for identical rows."""
-    columns = frame.columns
-    block = task_row_limit(frame.sparkSession)
-    counted = frame.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
-    few = counted.where(f"_copies <= {block}").selectExpr("*", "0L AS _start")
+    spark, columns = frame.sparkSession, frame.columns
+    block = task_row_limit(spark)
+    counted = count_copies(frame, columns)
+    few = counted.where(f"copies <= {block}").selectExpr("*", "0L AS _start")
     # A row with very many copies is unfolded by many tasks, one block of copies each.
     many = (
-        counted.where(f"_copies > {block}")
-        .selectExpr("*", f"explode(sequence(0L, _copies - 1, {block}L)) AS _start")
-        .repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_start")
+        counted.where(f"copies > {block}")
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {block}L)) AS _start")
+        .repartition(shuffle_partitions(spark), *columns, "_start")
     )
     copies = few.unionByName(many).selectExpr(
-        *columns, f"explode(sequence(_start, least(_start + {block}, _copies) - 1)) AS _copy"
+        *columns, f"explode(sequence(_start, least(_start + {block}, copies) - 1)) AS _copy"
     )
     # The hash skips nulls, so it is told separately where they are.
-    parts = [*columns, *(f"isnull({column})" for column in columns), "_copy", str(seed)]
-    return copies.selectExpr(*columns, f"xxhash64({', '.join(parts)}) AS {name}")
+    draw = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "_copy")
+    return copies.select(*columns, draw.alias(name))
 
 
 def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
-    """A uniform sample without replacement of exactly ``size`` rows, or all if there are fewer."""
+    """A uniform sample without replacement of exactly ``size`` rows, or all if there are fewer.
+
+    These are the rows with the lowest draws. A first cut leaves only about twice as many to be
+    ordered; without it, every task would hand in a whole sample of its own.
+    """
     drawn = with_draw(frame, seed, "_draw")
+    rows, candidates = frame.count(), 2 * size + _SPARE_ROWS
+    if candidates < rows:
+        drawn = drawn.where(F.col("_draw") < _LOWEST_DRAW + _POSSIBLE_DRAWS * candidates // rows)
     return drawn.orderBy("_draw", *frame.columns).limit(size).drop("_draw")

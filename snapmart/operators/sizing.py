@@ -6,23 +6,21 @@ checkpoints it in the shared folder, where it survives the loss of executors, an
 the way.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from snapmart.session import broadcast_limit, shared_dir
+from snapmart.session import broadcast_limit, shared_dir, task_row_limit
 
 _BYTES_PER_VALUE = 16
 
 
 @dataclass(frozen=True)
-class Sized:
+class Measured:
     """A flat DataFrame with measured upper bounds on its rows and on the text in its columns."""
 
     frame: DataFrame
@@ -32,54 +30,62 @@ class Sized:
 
     @property
     def size(self) -> int:
-        """An upper bound on the table's bytes in memory."""
-        text = sum(self.text_bytes[name] for name in _text_columns(self.frame))
+        """An upper bound on the table's bytes. A renamed text column counts as all of the text."""
+        all_text = sum(self.text_bytes.values())
+        text = sum(self.text_bytes.get(name, all_text) for name in _text_columns(self.frame))
         return text + self.rows * len(self.frame.columns) * _BYTES_PER_VALUE
 
     @property
-    def is_small(self) -> bool:
-        """Whether the table may be broadcast."""
+    def fits_broadcast(self) -> bool:
         return self.size <= broadcast_limit(self.frame.sparkSession)
 
-    def derive(self, frame: DataFrame) -> "Sized":
+    @property
+    def fits_task(self) -> bool:
+        return self.rows <= task_row_limit(self.frame.sparkSession) and self.fits_broadcast
+
+    def derive(self, frame: DataFrame) -> Self:
         """Pass the bounds on to a filter, projection or aggregate of this table."""
         return replace(self, frame=frame)
 
-    def for_join(self) -> DataFrame:
-        """The table, marked for broadcast if it is small.
+    def where(self, condition: Column | str) -> Self:
+        return self.derive(self.frame.where(condition))
+
+    def select(self, *columns: Column | str) -> Self:
+        return self.derive(self.frame.select(*columns))
 
-        A larger one is joined by shuffle, where adaptive execution splits the hot keys.
-        """
-        return F.broadcast(self.frame) if self.is_small else self.frame
 
+def materialize(frame: DataFrame, **metrics: str) -> Measured:
+    """Compute, checkpoint and measure a table in one job, along with any further SQL aggregates.
 
-def materialize(frame: DataFrame, **metrics: str) -> Sized:
-    """Compute, checkpoint and measure a table in one job, along with any further SQL aggregates."""
+    A table that proves small enough for one task comes back as one partition, so that later
+    aggregates and windows over it need no shuffle.
+    """
     shared_dir(frame.sparkSession)
-    texts = _text_columns(frame)
-    aggregates = {
-        "_rows": "count(*)",
-        **{f"_bytes_{name}": f"sum(octet_length(`{name}`))" for name in texts},
-        **metrics,
-    }
     observation = Observation()
-    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
-    saved = frame.observe(observation, *columns).checkpoint()
-    seen = observation.get
-    return Sized(
-        frame=saved,
+    saved = frame.observe(observation, *_gauges(frame, metrics)).checkpoint()
+    table = _measured(saved, observation.get, metrics)
+    return table.derive(saved.coalesce(1)) if table.fits_task else table
+
+
+def measure(stored: DataFrame, **metrics: str) -> Measured:
+    """Measure a table that is stored already, along with any further SQL aggregates."""
+    return _measured(stored, stored.select(*_gauges(stored, metrics)).first().asDict(), metrics)
+
+
+def _gauges(frame: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
+    text = {f"_bytes_{name}": f"sum(octet_length(`{name}`))" for name in _text_columns(frame)}
+    aggregates = {"_rows": "count(*)", **text, **metrics}
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
+
+
+def _measured(frame: DataFrame, seen: Mapping[str, Any], metrics: Mapping[str, str]) -> Measured:
+    return Measured(
+        frame=frame,
         rows=seen["_rows"],
-        text_bytes={name: seen[f"_bytes_{name}"] or 0 for name in texts},
+        text_bytes={name: seen[f"_bytes_{name}"] or 0 for name in _text_columns(frame)},
         metrics={name: seen[name] for name in metrics},
     )
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join rows to values computed per group. As in ``groupBy``, null is a key like any."""
-    renamed = {key: f"_group_{key}" for key in keys}
-    same: Column = reduce(and_, (F.expr(f"{key} <=> {other}") for key, other in renamed.items()))
-    return rows.join(groups.withColumnsRenamed(renamed), same).drop(*renamed.values())
-
-
 def _text_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, StringType)]

@@ -1,26 +1,31 @@
 """Many aggregates from one scan, laid out as the rows or the columns of a report."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def totals(frame: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    """One row with a column for each named SQL aggregate."""
-    return frame.selectExpr(*(f"{sql} AS `{name}`" for name, sql in aggregates.items()))
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """A column for each named SQL expression."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
-def counts_of(conditions: Mapping[str, str]) -> dict[str, str]:
-    """Turn named SQL conditions into aggregates that count the rows for which each is true."""
-    return {name: f"count_if({condition})" for name, condition in conditions.items()}
+def counts_of(conditions: Mapping[str, str]) -> list[Column]:
+    """For each named SQL condition, the aggregate that counts the rows for which it is true."""
+    return named({name: f"count_if({condition})" for name, condition in conditions.items()})
 
 
-def as_rows(wide: DataFrame, name: str, value: str, keep: Iterable[str] = ()) -> DataFrame:
+def sums_of(columns: Iterable[str]) -> list[Column]:
+    """For each column, its sum under the same name."""
+    return named({column: f"sum({column})" for column in columns})
+
+
+def as_rows(wide: DataFrame, name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each column except those to ``keep`` into a row of its name and its value."""
-    kept = list(keep)
-    turned = [f"`{column}`" for column in wide.columns if column not in kept]
-    return wide.unpivot(kept, turned, name, value)
+    turned = [f"`{column}`" for column in wide.columns if column not in keep]
+    return wide.unpivot(list(keep), turned, name, value)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,13 +33,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
 
 
-def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """Combine one-row frames with different columns into one row. Spark runs them in parallel."""
-    stacked = union_all(single_rows)
-    return totals(stacked.coalesce(1), {name: f"max(`{name}`)" for name in stacked.columns})
+def side_by_side(*frames: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Combine frames that have one row per key, or one row in all, and different columns.
+
+    This is a full outer join in which null is a key like any. Spark runs the frames in parallel.
+    """
+    stacked = union_all(frames)
+    values = (column for column in stacked.columns if column not in keys)
+    return stacked.groupBy(*keys).agg(*named({name: f"max(`{name}`)" for name in values}))
+
+
+def listing(spark: SparkSession, column: str, values: Sequence[str | int]) -> DataFrame:
+    """The fixed rows of a report, which it shows even where the data has nothing for them."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
 def count_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row with the number of rows of each named frame, from a single job."""
     tagged = union_all(rows.selectExpr(f"{no} AS no") for no, rows in enumerate(frames.values()))
-    return totals(tagged, counts_of({name: f"no = {no}" for no, name in enumerate(frames)}))
+    return tagged.select(counts_of({name: f"no = {no}" for no, name in enumerate(frames)}))

@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from snapmart.operators.joins import find_hot_keys, lookup
 from snapmart.operators.keys import latest_per_key
+from snapmart.operators.running import cut_into_slices
 from snapmart.operators.sizing import materialize
-from snapmart.session import task_row_limit
-
-_SECONDS_PER_CHUNK = 600
-_IN_CHUNK = "PARTITION BY _key, _chunk ORDER BY _at"
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+from snapmart.session import shuffle_partitions
 
 
 def to_versions(
@@ -21,81 +19,104 @@ def to_versions(
 
     Returns the key, ``version_no``, the tracked columns, ``valid_from`` and ``valid_to``, which is
     null while the version lasts. A deletion ends a version without opening one. Of the entries at
-    one instant, the highest ``sequence`` counts.
+    one instant, the highest ``sequence`` counts. Entries without a key are ignored.
 
-    A key with more entries than one task should order is cut into ten-minute chunks. Each chunk is
-    told what the others contribute and is then handled like a whole key.
+    Ordinary keys take one shuffle. The history of a hot key is cut into slices, which learn from a
+    small summary what happened before and after them.
     """
-    entries = log.where(f"{key} IS NOT NULL").selectExpr(
-        f"{key} AS _key",
-        f"{at} AS _at",
-        f"{sequence} AS _sequence",
-        f"IF({deleted}, NULL, struct({', '.join(tracked)})) AS _state",
+    entries = log.where(F.isnotnull(key)).select(
+        F.col(key).alias("_key"),
+        F.col(at).alias("_at"),
+        F.col(sequence).alias("_sequence"),
+        F.when(~F.col(deleted), F.struct(*tracked)).alias("_state"),
     )
-    limit = task_row_limit(log.sparkSession)
-    busy_keys = materialize(entries.groupBy("_key").count().where(f"count > {limit}").drop("count"))
-    states = latest_per_key(entries, ["_key", "_at"], ["_sequence"])
-
-    if busy_keys.rows:
-        lookup = busy_keys.for_join()
-        chunked = states.join(lookup, "_key", "left_semi").selectExpr(
-            "*", f"unix_seconds(_at) DIV {_SECONDS_PER_CHUNK} AS _chunk"
-        )
-        versions = _versions(_whole(states.join(lookup, "_key", "left_anti"))).unionByName(
-            _versions(chunked.join(_chunk_context(chunked), ["_key", "_chunk"]))
-        )
+    is_hot = find_hot_keys(entries, ["_key"])
+    if is_hot is None:
+        turns = _turns_of_whole_keys(entries)
     else:
-        versions = _versions(_whole(states))
-    return versions.selectExpr(f"_key AS {key}", "version_no", "_state.*", "valid_from", "valid_to")
+        turns = _turns_of_whole_keys(entries.where(~is_hot)).unionByName(
+            _turns_of_sliced_keys(entries.where(is_hot))
+        )
+    return turns.where("_state IS NOT NULL").selectExpr(
+        f"_key AS {key}",
+        "CAST(_versions AS int) AS version_no",
+        "_state.*",
+        "_at AS valid_from",
+        "_next_turn AS valid_to",
+    )
 
 
-def _whole(states: DataFrame) -> DataFrame:
-    """Treat each key as a single chunk with nothing before or after it."""
-    return states.selectExpr(
-        "*", "0 AS _chunk", "NULL AS _state_before", "0 AS _versions_before", "NULL AS _next_turn"
+def _turns_of_whole_keys(entries: DataFrame) -> DataFrame:
+    """The entries that alter the state, with the ``_versions`` so far and the ``_next_turn``."""
+    history = Window.partitionBy("_key").orderBy("_at", "_sequence")
+    return (
+        entries.withColumn("_next_entry", F.lead("_at").over(history))
+        .where("NOT _at <=> _next_entry")
+        .withColumn("_previous", F.lag("_state").over(history))
+        .where("NOT _state <=> _previous")
+        .select(
+            "_key",
+            "_at",
+            "_state",
+            F.count("_state").over(_so_far(history)).alias("_versions"),
+            F.lead("_at").over(history).alias("_next_turn"),
+        )
     )
 
 
-def _chunk_context(chunked: DataFrame) -> DataFrame:
-    """For each chunk: the state and the versions before it, and the first turn after it."""
-    inner = chunked.selectExpr(
-        "*",
-        f"""row_number() OVER ({_IN_CHUNK}) > 1
-            AND NOT _state <=> lag(_state) OVER ({_IN_CHUNK}) AS _turns""",
-    )
-    chunks = inner.groupBy("_key", "_chunk").agg(
-        F.expr("min(_at) AS _first_at"),
-        F.expr("min_by(_state, _at) AS _first_state"),
-        F.expr("max_by(_state, _at) AS _last_state"),
-        F.expr("count_if(_turns AND _state IS NOT NULL) AS _inner_versions"),
-        F.expr("min(IF(_turns, _at, NULL)) AS _inner_turn"),
+def _turns_of_sliced_keys(entries: DataFrame) -> DataFrame:
+    """Like ``_turns_of_whole_keys``, with no window longer than a slice or the list of slices."""
+    spark = entries.sparkSession
+    states = latest_per_key(entries, ["_key", "_at"], ["_sequence"])
+    sliced = cut_into_slices(states, ["_key", "_at"], shuffle_partitions(spark))
+    in_slice = Window.partitionBy("_key", "_slice").orderBy("_at")
+    # Null for the first entry of a slice, which only the summary can judge.
+    turns_inside = F.when(
+        F.row_number().over(in_slice) > 1,
+        ~F.col("_state").eqNullSafe(F.lag("_state").over(in_slice)),
     )
-    forward = "PARTITION BY _key ORDER BY _chunk"
-    starts_with_turn = "NOT _first_state <=> _state_before"
-    opened = f"_inner_versions + CAST({starts_with_turn} AND _first_state IS NOT NULL AS int)"
-    first_turn = f"IF({starts_with_turn}, _first_at, _inner_turn)"
-    return chunks.selectExpr("*", f"lag(_last_state) OVER ({forward}) AS _state_before").selectExpr(
-        "_key",
-        "_chunk",
-        "_state_before",
-        f"coalesce(sum({opened}) OVER ({forward} {_EARLIER}), 0) AS _versions_before",
-        f"min({first_turn}) OVER ({forward} DESC {_EARLIER}) AS _next_turn",
+    marked = sliced.withColumn("_turns", turns_inside)
+    versions = F.col("_versions_before") + F.count("_state").over(_so_far(in_slice))
+    return (
+        lookup(marked, materialize(_summarise_slices(marked)), ["_key", "_slice"], "inner")
+        .where("coalesce(_turns, _starts_with_turn)")
+        .select(
+            "_key",
+            "_at",
+            "_state",
+            versions.alias("_versions"),
+            F.coalesce(F.lead("_at").over(in_slice), "_turn_after").alias("_next_turn"),
+        )
     )
 
 
-def _versions(chunks: DataFrame) -> DataFrame:
-    """Keep the entries at which the state turns, and let each last until the next."""
-    previous = f"IF(row_number() OVER ({_IN_CHUNK}) = 1, _state_before, lag(_state) OVER ({_IN_CHUNK}))"
-    opened = f"count(_state) OVER ({_IN_CHUNK} ROWS UNBOUNDED PRECEDING)"
+def _summarise_slices(marked: DataFrame) -> DataFrame:
+    """Per slice: whether it starts with a turn, the versions before it and the turn after it."""
+    forward = Window.partitionBy("_key").orderBy("_slice")
+    backward = Window.partitionBy("_key").orderBy(F.desc("_slice"))
+    earlier, later = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (forward, backward))
+    opened = F.expr("_inner_versions + int(_starts_with_turn AND _first_state IS NOT NULL)")
+    first_turn = F.expr("IF(_starts_with_turn, _first_at, _first_inner_turn)")
     return (
-        chunks.selectExpr("*", f"{previous} AS _previous")
-        .where("NOT _state <=> _previous")
-        .selectExpr(
+        marked.groupBy("_key", "_slice")
+        .agg(
+            F.expr("min(_at) AS _first_at"),
+            F.expr("min_by(_state, _at) AS _first_state"),
+            F.expr("max_by(_state, _at) AS _last_state"),
+            F.expr("count_if(_turns AND _state IS NOT NULL) AS _inner_versions"),
+            F.expr("min(IF(_turns, _at, NULL)) AS _first_inner_turn"),
+        )
+        .withColumn("_state_before", F.lag("_last_state").over(forward))
+        .withColumn("_starts_with_turn", F.expr("NOT _first_state <=> _state_before"))
+        .select(
             "_key",
-            "_state",
-            f"CAST(_versions_before + {opened} AS int) AS version_no",
-            "_at AS valid_from",
-            f"coalesce(lead(_at) OVER ({_IN_CHUNK}), _next_turn) AS valid_to",
+            "_slice",
+            "_starts_with_turn",
+            F.coalesce(F.sum(opened).over(earlier), F.lit(0)).alias("_versions_before"),
+            F.min(first_turn).over(later).alias("_turn_after"),
         )
-        .where("_state IS NOT NULL")
     )
+
+
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

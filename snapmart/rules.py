@@ -17,12 +17,17 @@ JOB_LEVELS = ("Junior", "Mid", "Senior", "Director")
 
 # The performance ratings with their scores, from the best to the worst.
 RATING_SCORES = {"Excellent": 4, "Good": 3, "Satisfactory": 2, "Needs Improvement": 1}
-TOP_SCORE = max(RATING_SCORES.values())
+RATINGS = tuple(RATING_SCORES)
+BEST_RATING, WORST_RATING = RATINGS[0], RATINGS[-1]
 
 # The employment statuses that reports single out.
 ACTIVE = "Active"
 TERMINATED = "Terminated"
 
+# Employees whose salaries are comparable, and stand in for each other's invalid ones.
+PAY_GROUP = ("department", "job_level")
+HAS_PAY_GROUP = "department IS NOT NULL AND job_level IS NOT NULL"
+
 # The seed of every sample, draw and holdout split.
 SEED = 42
 

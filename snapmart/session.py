@@ -1,8 +1,9 @@
 """The Spark session, its shared folder, and the limits that operators read from it."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -21,14 +22,18 @@ DEFAULT_TASK_ROWS = 200_000
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A warehouse run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_choosing_shared_dir = threading.Lock()
+
 
 def build_session(
-    master: str | None = None, settings: dict[str, str] | None = None
+    master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run in any other session."""
     builder = SparkSession.builder.appName("snapmart")
@@ -43,24 +48,30 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def task_row_limit(spark: SparkSession) -> int:
-    """The most rows of one group that an operator orders in a single task before splitting it."""
+    """The most rows of one group that an operator gives to a single task before splitting it."""
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach, made ready for ``DataFrame.checkpoint``.
 
     A cluster has to name it. Only a local session falls back to a temporary folder.
     """
     context = spark.sparkContext
-    active = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or active
-    if not folder:
-        if not context.master.startswith("local"):
-            raise SnapmartError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="snapmart-")
-    if not active:
-        context.setCheckpointDir(folder)
+    with _choosing_shared_dir:
+        active = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or active
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise SnapmartError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="snapmart-")
+        if not active:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
