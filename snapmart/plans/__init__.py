@@ -1 +1 @@
-"""The warehouse's logic, as functions from DataFrames to DataFrames. Nothing here publishes."""
+"""The warehouse's logic, as functions from DataFrames to DataFrames. Nothing is published here."""

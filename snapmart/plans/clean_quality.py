@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart import rules
-from snapmart.functions.labels import is_one_of
 from snapmart.functions.numbers import percent
 from snapmart.operators.constraints import ConstrainedTable
-from snapmart.operators.totals import as_rows, counts_of, side_by_side, totals, union_all
+from snapmart.operators.totals import as_rows, counts_of, named, side_by_side, union_all
 from snapmart.plans.cleaning import with_flags
 
 # The rules that every clean row meets, and that the repairs exist to establish.
@@ -45,23 +44,20 @@ def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_D
     conditions = {
         **_RULE_CHECKS,
         **{f"NULL - {column}": f"{column} IS NULL" for column in _EXPECTED_COLUMNS},
-        "Invalid job_level": f"NOT {is_one_of('job_level', rules.JOB_LEVELS)}",
+        "Invalid job_level": "NOT has_known_level",
         "Salary < 0": "salary < 0",
         "Salary > 1M": f"salary > {rules.MAX_PLAUSIBLE_SALARY}",
         "future_hire_dates": f"hire_date > DATE '{as_of}'",
         "invalid_hire_year": "hire_year != year(hire_date)",
     }
-    counts = totals(
-        clean,
-        {
-            "all_rows": "count(*)",
-            "Row count - clean": "count(*)",
-            **counts_of(conditions),
-            "corrected_rows": "sum(CAST(was_corrected AS int))",
-            "total_corrections": "sum(correction_count)",
-        },
+    counts = clean.withColumn("has_known_level", F.col("job_level").isin(*rules.JOB_LEVELS)).agg(
+        F.expr("count(*) AS all_rows"),
+        F.expr("count(*) AS `Row count - clean`"),
+        *counts_of(conditions),
+        F.expr("sum(int(was_corrected)) AS corrected_rows"),
+        F.expr("sum(correction_count) AS total_corrections"),
     )
-    base = f"IF({is_one_of('check_name', _RULE_CHECKS)}, all_rows, NULL)"
+    pct = F.when(F.col("check_name").isin(*_RULE_CHECKS), percent("cnt", "all_rows"))
     return union_all(
         [
             raw.selectExpr("'Row count - raw' AS check_name", "count(*) AS cnt"),
@@ -69,7 +65,7 @@ def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_D
                 "'Unique employee_ids' AS check_name", "count(DISTINCT employee_id) AS cnt"
             ),
             as_rows(counts, "check_name", "cnt", keep=["all_rows"]).select(
-                "check_name", "cnt", percent("cnt", base).alias("pct")
+                "check_name", "cnt", pct.alias("pct")
             ),
         ]
     )
@@ -96,31 +92,30 @@ def summary_report(rows: DataFrame) -> DataFrame:
         F.expr("sum(CAST(tenure_years AS decimal(9,1))) AS tenure_total"),
         F.expr("count(tenure_years) AS tenures"),
     )
+    # The mean is divided out with many decimals, because avg would round it twice.
+    mean_tenure = "CAST(sum(tenure_total) AS decimal(20,1)) / CAST(sum(tenures) AS decimal(16,0))"
+    overall = {
+        "SUMMARY": "coalesce(sum(records), 0)",
+        "Departments": "count(DISTINCT department)",
+        "Job levels": "count(DISTINCT job_level)",
+        "Min hire year": "min(first_year)",
+        "Max hire year": "max(last_year)",
+        "Min tenure": "min(shortest)",
+        "Max tenure": "max(longest)",
+        "Avg tenure": f"round({mean_tenure}, 1)",
+    }
     metrics = side_by_side(
-        totals(per_group, {"SUMMARY": "coalesce(sum(records), 0)"} | _SUMMARY_METRICS),
-        totals(rows, {"Unique employees": "count(DISTINCT employee_id)"}),
+        per_group.select(named(overall)),
+        rows.selectExpr("count(DISTINCT employee_id) AS `Unique employees`"),
     )
-    as_text = totals(metrics, {name: f"CAST(`{name}` AS string)" for name in metrics.columns})
+    as_text = metrics.select(named({name: f"string(`{name}`)" for name in metrics.columns}))
     return as_rows(as_text, "metric", "value")
 
 
-# The mean is divided out once, with many decimals, because avg would round it twice.
-_SUMMARY_METRICS = {
-    "Departments": "count(DISTINCT department)",
-    "Job levels": "count(DISTINCT job_level)",
-    "Min hire year": "min(first_year)",
-    "Max hire year": "max(last_year)",
-    "Min tenure": "min(shortest)",
-    "Max tenure": "max(longest)",
-    "Avg tenure": """round(try_divide(CAST(sum(tenure_total) AS decimal(20,1)),
-                                      CAST(sum(tenures) AS decimal(16,0))), 1)""",
-}
-
-
 def issue_counts(raw: DataFrame) -> DataFrame:
     """How many landing rows each repairable issue affects, and how many have any."""
     issues = {**rules.ISSUES, "any_issue": " OR ".join(rules.ISSUES.values())}
-    counts = totals(raw, {"all_rows": "count(*)", **counts_of(issues)})
+    counts = raw.agg(F.expr("count(*) AS all_rows"), *counts_of(issues))
     return as_rows(counts, "issue", "records", keep=["all_rows"]).select(
         "issue", "records", percent("records", "all_rows").alias("pct")
     )
@@ -138,22 +133,16 @@ def correction_counts(raw: DataFrame) -> DataFrame:
 
 def repair_impact(repaired: DataFrame) -> DataFrame:
     """Each department's payroll, age, experience and share of top ratings around the repairs."""
-    measures = {
-        "payroll": ("CAST(sum({}) AS decimal(23,3))", "raw_salary", "exact_salary"),
-        "avg_age": ("avg({})", "raw_age", "age"),
-        "avg_experience": ("avg({})", "raw_experience_years", "experience_years"),
-        "excellent_pct": (
-            "100 * avg(CAST({} = 'Excellent' AS int))",
-            "raw_performance_rating",
-            "performance_rating",
-        ),
-    }
+    best = f"'{rules.BEST_RATING}'"
     return repaired.groupBy("department").agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(was_corrected) AS corrected_records"),
-        *(
-            F.expr(f"{aggregate.format(column)} AS {name}_{moment}")
-            for name, (aggregate, before, after) in measures.items()
-            for moment, column in (("before", before), ("after", after))
-        ),
+        F.expr("CAST(sum(raw_salary) AS decimal(23,3)) AS payroll_before"),
+        F.expr("CAST(sum(exact_salary) AS decimal(23,3)) AS payroll_after"),
+        F.expr("avg(raw_age) AS avg_age_before"),
+        F.expr("avg(age) AS avg_age_after"),
+        F.expr("avg(raw_experience_years) AS avg_experience_before"),
+        F.expr("avg(experience_years) AS avg_experience_after"),
+        F.expr(f"avg(100 * int(raw_performance_rating = {best})) AS excellent_pct_before"),
+        F.expr(f"avg(100 * int(performance_rating = {best})) AS excellent_pct_after"),
     )

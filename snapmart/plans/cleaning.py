@@ -5,27 +5,20 @@
 3. An age that is too low for the repaired experience is raised to the lowest possible one.
 4. A missing rating becomes the most frequent rating of the department.
 
-Medians and modes come from the unrepaired rows. They are small tables that are computed first, so
-the repair itself is one scan without a shuffle.
+Medians and modes are small tables that are computed first, so the repair itself is one scan
+without a shuffle.
 """
 
-from dataclasses import dataclass
 from datetime import date
-from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart import rules
+from snapmart import rules, schemas
 from snapmart.functions.dates import iso_date, tenure_years
-from snapmart.operators.quantiles import MEDIAN, quantiles
-from snapmart.operators.running import running_totals
-from snapmart.operators.sampling import with_draw
-from snapmart.operators.sizing import Sized, materialize
-from snapmart.schemas import CLEAN
-from snapmart.session import concurrently
-
-PEER_GROUP = ("department", "job_level")
+from snapmart.operators.joins import lookup
+from snapmart.operators.totals import named
+from snapmart.plans.imputation import EXACT_SALARY, RepairValues, repair_values
 
 # The flag that the clean table sets for each issue.
 FLAGS = {
@@ -36,104 +29,14 @@ FLAGS = {
 }
 REPAIRED_COLUMNS = ("experience_years", "salary", "age", "performance_rating")
 
-# A rank error of at most one in this many values.
-APPROXIMATE_ACCURACY = 2_000
-
-_EXACT_SALARY = "decimal(11,3)"
-
-
-@dataclass(frozen=True)
-class RepairValues:
-    """The replacements that a snapshot supplies for invalid salaries and missing ratings."""
-
-    group_medians: Sized
-    global_median: Decimal | None
-    rating_modes: Sized
-
-
-def salary_medians(raw: DataFrame) -> DataFrame:
-    """The exact median of the valid salaries per department and level, and over all of them."""
-    medians = quantiles(_scoped_salaries(raw), "salary", MEDIAN, by=["scope", *PEER_GROUP])
-    return medians.frame.selectExpr(
-        "scope",
-        *PEER_GROUP,
-        "value_count AS salaries",
-        f"CAST(median AS {_EXACT_SALARY}) AS median_salary",
-    )
-
-
-def estimated_salary_medians(raw: DataFrame) -> DataFrame:
-    """Like ``salary_medians``, but from a single scan that builds a quantile sketch per group."""
-    estimate = f"percentile_approx(CAST(salary AS double), 0.5, {APPROXIMATE_ACCURACY})"
-    return (
-        _scoped_salaries(raw)
-        .groupBy("scope", *PEER_GROUP)
-        .agg(F.expr("count(*) AS salaries"), F.expr(f"{estimate} AS median_salary"))
-    )
-
-
-def with_global_row(medians: DataFrame) -> DataFrame:
-    """Report medians as doubles, with the global row present even if no salary is valid."""
-    fallback = medians.sparkSession.range(1, numPartitions=1).selectExpr(
-        "'global' AS scope", "0L AS salaries"
-    )
-    return (
-        medians.unionByName(fallback, allowMissingColumns=True)
-        .groupBy("scope", *PEER_GROUP)
-        .agg(
-            F.expr("max(salaries) AS salaries"),
-            F.expr("CAST(max(median_salary) AS double) AS median_salary"),
-        )
-    )
-
-
-def rating_modes(raw: DataFrame) -> DataFrame:
-    """Each department's most frequent rating. A tie goes to the first label in code-point order."""
-    rated = "performance_rating IS NOT NULL"
-    return (
-        raw.where("department IS NOT NULL")
-        .groupBy("department", "performance_rating")
-        .count()
-        .groupBy("department")
-        .agg(
-            F.expr(f"min(IF({rated}, struct(-count AS n, performance_rating), NULL)) AS first"),
-            F.expr(f"max(IF({rated}, struct(count AS n, performance_rating), NULL)) AS last"),
-            F.expr(f"sum(IF({rated}, count, 0)) AS rated_rows"),
-            F.expr(f"sum(IF({rated}, 0, count)) AS missing_rows"),
-        )
-        .selectExpr(
-            "department",
-            "first.performance_rating AS mode_rating",
-            "coalesce(last.n, 0) AS mode_rows",
-            "rated_rows",
-            "missing_rows",
-            "NOT first.performance_rating <=> last.performance_rating AS is_tie",
-        )
-    )
-
-
-def repair_values(raw: DataFrame) -> RepairValues:
-    """Compute and measure the medians and modes of a snapshot."""
-    medians, modes = concurrently(
-        raw.sparkSession,
-        lambda: materialize(
-            salary_medians(raw), overall="max(IF(scope = 'global', median_salary, NULL))"
-        ),
-        lambda: materialize(rating_modes(raw).select("department", "mode_rating")),
-    )
-    per_group = medians.frame.where("scope = 'group'").selectExpr(
-        *PEER_GROUP, "median_salary AS group_median"
-    )
-    return RepairValues(medians.derive(per_group), medians.metrics["overall"], modes)
-
 
 def with_flags(rows: DataFrame) -> DataFrame:
     """Add the four repair flags and their summary. A flag is null where its operand is null."""
-    return rows.selectExpr("*", *(f"{issue} AS {flag}" for flag, issue in FLAGS.items())).selectExpr(
-        "*",
-        f"{' OR '.join(FLAGS)} AS was_corrected",
-        f"{' + '.join(f'CAST({flag} AS int)' for flag in FLAGS)} AS correction_count",
-    )
+    summary = {
+        "was_corrected": " OR ".join(FLAGS),
+        "correction_count": " + ".join(f"int({flag})" for flag in FLAGS),
+    }
+    return rows.select("*", *named(FLAGS)).select("*", *named(summary))
 
 
 def with_hire_fields(rows: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
@@ -144,31 +47,24 @@ def with_hire_fields(rows: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> Data
 
 
 def repair(rows: DataFrame, values: RepairValues, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
-    """Apply the repairs to a batch or a stream of employee records.
+    """Apply the repairs to employee records.
 
     Besides the clean columns and any others of the input, the result has each repaired column's
     old value as ``raw_<column>``, the ``exact_salary`` as a decimal, and the ``group_median``.
     """
-    overall = "NULL" if values.global_median is None else f"{values.global_median}BD"
-    salary = f"IF(was_salary_corrected, coalesce(group_median, {overall}), salary)"
-    untouched = [column for column in rows.columns if column not in REPAIRED_COLUMNS]
-    repaired = (
-        with_flags(rows)
-        .join(values.group_medians.for_join(), list(PEER_GROUP), "left")
-        .join(values.rating_modes.for_join(), "department", "left")
-        .selectExpr(
-            *untouched,
-            *FLAGS,
-            "was_corrected",
-            "correction_count",
-            "group_median",
-            *(f"{column} AS raw_{column}" for column in REPAIRED_COLUMNS),
-            f"{rules.REPAIRED_EXPERIENCE} AS experience_years",
-            f"CAST({salary} AS {_EXACT_SALARY}) AS exact_salary",
-            f"CAST({salary} AS double) AS salary",
-            f"IF(was_age_corrected, {rules.LOWEST_AGE}, age) AS age",
-            "coalesce(performance_rating, mode_rating) AS performance_rating",
-        )
+    with_median = lookup(with_flags(rows), values.group_medians, rules.PAY_GROUP)
+    with_mode = lookup(with_median, values.rating_modes, ["department"])
+    median = F.coalesce("group_median", F.lit(values.global_median))
+    salary = F.when(F.col("was_salary_corrected"), median).otherwise(F.col("salary"))
+    repaired = with_mode.withColumns(
+        {
+            **{f"raw_{column}": F.col(column) for column in REPAIRED_COLUMNS},
+            "experience_years": F.expr(rules.REPAIRED_EXPERIENCE),
+            "exact_salary": salary.cast(EXACT_SALARY),
+            "salary": salary.cast("double"),
+            "age": F.expr(f"IF(was_age_corrected, {rules.LOWEST_AGE}, age)"),
+            "performance_rating": F.expr("coalesce(performance_rating, mode_rating)"),
+        }
     )
     return with_hire_fields(repaired, as_of)
 
@@ -180,85 +76,43 @@ def repair_snapshot(raw: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFr
 
 def clean(raw: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
     """The clean table's rows: one per landing row."""
-    return repair_snapshot(raw, as_of).select(*CLEAN.names)
+    return repair_snapshot(raw, as_of).selectExpr(*schemas.CLEAN.names)
 
 
 def audit_log(repaired: DataFrame) -> DataFrame:
     """One row per repair: the employee, the column, the rule, and the old and the new value."""
-
-    def entry(flag: str, column: str, rule: str, old: str, new: str, rating: str = "NULL") -> str:
-        return f"""IF({flag}, struct(
-            '{column}' AS column_name,
-            IF({new} IS NULL AND {rating} IS NULL, 'unresolved', {rule}) AS rule_name,
-            CAST({old} AS decimal(13,3)) AS old_number,
-            CAST({new} AS decimal(13,3)) AS new_number,
-            CAST({rating} AS string) AS new_rating), NULL)"""
-
-    entries = [
-        entry(
-            "was_exp_corrected",
-            "experience_years",
-            "'set_to_zero'",
-            "raw_experience_years",
-            "experience_years",
-        ),
-        entry(
+    entries = F.array(
+        _number_entry("was_exp_corrected", "experience_years", "'set_to_zero'"),
+        _number_entry(
             "was_salary_corrected",
             "salary",
             "IF(group_median IS NULL, 'global_median', 'group_median')",
-            "raw_salary",
-            "exact_salary",
         ),
-        entry("was_age_corrected", "age", "'experience_floor'", "raw_age", "age"),
-        entry(
-            "was_rating_imputed",
-            "performance_rating",
-            "'department_mode'",
-            "NULL",
-            "NULL",
-            rating="performance_rating",
+        _number_entry("was_age_corrected", "age", "'experience_floor'"),
+        F.expr(
+            """struct(was_rating_imputed AS was_applied, 'performance_rating' AS column_name,
+                      'department_mode' AS rule, NULL AS old_number, NULL AS new_number,
+                      performance_rating AS new_rating)"""
         ),
-    ]
-    return (
-        repaired.where("was_corrected")
-        .selectExpr("employee_id", f"inline(array({', '.join(entries)}))")
-        .where("column_name IS NOT NULL")
     )
-
-
-def drawn_ratings(raw: DataFrame, seed: int = rules.SEED) -> DataFrame:
-    """For each unrated row, a rating drawn from the mix of its department.
-
-    Unlike the mode, the draw leaves the department's distribution as it is. Each label owns a run
-    of tickets as long as its count, and each row draws one ticket.
-    """
-    mix = materialize(
-        raw.where("department IS NOT NULL AND performance_rating IS NOT NULL")
-        .groupBy("department", "performance_rating")
-        .agg(F.expr("count(*) AS tickets"))
-    )
-    runs = mix.derive(
-        running_totals(mix, ["performance_rating"], {"tickets": "tickets"}, within=["department"])
-    )
-    unrated = raw.where("performance_rating IS NULL").select("employee_id", "department")
-    holds_ticket = """unrated.department = runs.department
-        AND pmod(draw, tickets_total) BETWEEN tickets_before AND tickets_before + tickets - 1"""
     return (
-        with_draw(unrated, seed, "draw")
-        .alias("unrated")
-        .join(runs.for_join().alias("runs"), F.expr(holds_ticket), "left")
-        .selectExpr("employee_id", "unrated.department", "performance_rating AS imputed_rating")
+        repaired.where("was_corrected")
+        .withColumn("salary", F.col("exact_salary"))
+        .select("employee_id", F.inline(entries))
+        .where("was_applied")
+        .selectExpr(
+            "employee_id",
+            "column_name",
+            "IF(new_number IS NULL AND new_rating IS NULL, 'unresolved', rule) AS rule_name",
+            "CAST(old_number AS decimal(13,3)) AS old_number",
+            "CAST(new_number AS decimal(13,3)) AS new_number",
+            "new_rating",
+        )
     )
 
 
-def _scoped_salaries(raw: DataFrame) -> DataFrame:
-    """Each valid salary once for the global scope, and once more if it has a peer group."""
-    return (
-        raw.where(rules.VALID_SALARY)
-        .selectExpr(
-            "salary",
-            "stack(2, 'global', NULL, NULL, 'group', department, job_level) AS (scope, dept, level)",
-        )
-        .where("scope = 'global' OR (dept IS NOT NULL AND level IS NOT NULL)")
-        .selectExpr("scope", "dept AS department", "level AS job_level", "salary")
+def _number_entry(flag: str, column: str, rule: str) -> Column:
+    return F.expr(
+        f"""struct({flag} AS was_applied, '{column}' AS column_name, {rule} AS rule,
+                   raw_{column} AS old_number, {column} AS new_number, NULL AS new_rating)"""
     )

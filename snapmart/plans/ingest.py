@@ -7,14 +7,11 @@ only counts per file are shuffled, so one huge file spreads over the cluster lik
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.csv_fields import (
-    field_kind,
-    field_value,
-    is_well_quoted,
-    number_fits,
-    split_fields,
-)
-from snapmart.operators.sizing import Sized
+from snapmart.functions import csv_fields
+from snapmart.functions.labels import first_that_holds
+from snapmart.operators.joins import lookup
+from snapmart.operators.sizing import Measured
+from snapmart.operators.totals import union_all
 from snapmart.schemas import LANDING, TEXT
 
 FIELD_COUNT = len(LANDING)
@@ -22,59 +19,52 @@ LOADED = "LOADED"
 REFUSED = "REFUSED"
 
 _IS_DATA = "record_no != 0"
+_VALUE_KINDS = ("missing", "integer", "decimal", "text")
 
 
-def judge_records(records: DataFrame) -> DataFrame:
-    """Add the first ``reason`` for which a record is bad, and the ``bad_column`` for a number.
+def bad_records(records: DataFrame) -> DataFrame:
+    """The records that break the landing schema, unchanged and with the first ``reason``.
 
-    The reasons are quoting, field_count and number. Headers and good records have none.
+    The reasons are quoting, field_count and number. For a number, ``bad_column`` says which.
     """
-    unfit = " ".join(
-        f"WHEN NOT {number_fits(f'fields[{i}]', column.dataType)} THEN '{column.name}'"
-        for i, column in enumerate(LANDING)
+    unfit_numbers = {
+        column.name: ~csv_fields.number_fits(f"fields[{place}]", column.dataType)
+        for place, column in enumerate(LANDING)
         if column.dataType != TEXT
-    )
+    }
+    is_complete = F.size("fields") == FIELD_COUNT
+    reasons = {
+        "quoting": F.isnull("fields"),
+        "field_count": ~is_complete,
+        "number": F.isnotnull("bad_column"),
+    }
+    doubtful = records.where(_IS_DATA).where(~csv_fields.plainly_fits("record_text", LANDING))
     return (
-        _with_checked_fields(records)
-        .selectExpr(
-            "*",
-            f"IF(size(fields) = {FIELD_COUNT}, CASE {unfit} END, NULL) AS bad_column",
-        )
+        _with_fields(doubtful)
+        .withColumn("bad_column", F.when(is_complete, first_that_holds(unfit_numbers)))
+        .withColumn("reason", first_that_holds(reasons))
         .selectExpr(
             "file_name",
             "record_no",
-            f"""CASE WHEN NOT ({_IS_DATA}) THEN NULL
-                     WHEN fields IS NULL THEN 'quoting'
-                     WHEN size(fields) != {FIELD_COUNT} THEN 'field_count'
-                     WHEN bad_column IS NOT NULL THEN 'number' END AS reason""",
+            # A filter would be pushed below the projections and split a record anew for every
+            # use of a field. A generator drops the same rows and stays above them.
+            "explode(IF(reason IS NULL, NULL, array(reason))) AS reason",
             "bad_column",
             "record_text",
         )
     )
 
 
-def bad_records(records: DataFrame) -> DataFrame:
-    """The records that break the landing schema, unchanged and with the reason."""
-    # A filter would be pushed below the projections and split each record once per use of a
-    # field. A generator stays above them.
-    return judge_records(records).selectExpr(
-        "file_name",
-        "record_no",
-        "explode(IF(reason IS NULL, NULL, array(reason))) AS reason",
-        "bad_column",
-        "record_text",
-    )
-
-
-def file_verdicts(records: DataFrame) -> DataFrame:
-    """Per file: records sent, records bad, rows to load, status, and the first bad record."""
+def file_verdicts(records: DataFrame, bad: DataFrame) -> DataFrame:
+    """Per file: records sent, records ``bad``, rows to load, status, and the first bad record."""
+    sent = records.selectExpr("file_name", f"{_IS_DATA} AS is_sent")
     return (
-        judge_records(records)
+        union_all([sent, bad.selectExpr("file_name", "record_no AS bad_record_no")])
         .groupBy("file_name")
         .agg(
-            F.expr(f"count_if({_IS_DATA}) AS source_records"),
-            F.expr("count(reason) AS bad_records"),
-            F.expr("min(IF(reason IS NULL, NULL, record_no)) AS first_bad_record_no"),
+            F.expr("count_if(is_sent) AS source_records"),
+            F.expr("count(bad_record_no) AS bad_records"),
+            F.expr("min(bad_record_no) AS first_bad_record_no"),
         )
         .selectExpr(
             "file_name",
@@ -87,19 +77,18 @@ def file_verdicts(records: DataFrame) -> DataFrame:
     )
 
 
-def landing_rows(records: DataFrame, verdicts: Sized) -> DataFrame:
+def landing_rows(records: DataFrame, verdicts: Measured) -> DataFrame:
     """The typed rows of the files that the verdicts admit, each with its ``file_name``."""
-    admitted = verdicts.derive(verdicts.frame.where(f"status = '{LOADED}'").select("file_name"))
+    admitted = verdicts.where(f"status = '{LOADED}'").select("file_name")
     values = (
-        F.expr(field_value(f"fields[{i}]", column.dataType)).alias(
+        csv_fields.field_value(f"fields[{place}]", column.dataType).alias(
             column.name, metadata=column.metadata
         )
-        for i, column in enumerate(LANDING)
+        for place, column in enumerate(LANDING)
     )
     return (
-        records.where(_IS_DATA)
-        .join(admitted.for_join(), "file_name", "left_semi")
-        .select("file_name", split_fields(F.col("record_text")).alias("fields"))
+        lookup(records.where(_IS_DATA), admitted, ["file_name"], "left_semi")
+        .select("file_name", csv_fields.split_fields("record_text").alias("fields"))
         .select("file_name", *values)
     )
 
@@ -110,18 +99,15 @@ def inferred_field_types(records: DataFrame) -> DataFrame:
     Every value takes part, not a sample. Records that cannot be cut into the expected fields count
     for nothing, but their file is still listed.
     """
+    is_usable = f"{_IS_DATA} AND size(fields) = {FIELD_COUNT}"
     no_values = f"array_repeat(CAST(NULL AS string), {FIELD_COUNT})"
-    kinds = ("missing", "integer", "decimal", "text")
     return (
-        _with_checked_fields(records)
-        .selectExpr(
-            "file_name",
-            f"posexplode(IF(size(fields) = {FIELD_COUNT}, fields, {no_values})) AS (place, field)",
-        )
-        .groupBy("file_name", "place", field_kind("field").alias("kind"))
+        _with_fields(records)
+        .selectExpr("file_name", f"posexplode(IF({is_usable}, fields, {no_values})) AS (no, field)")
+        .groupBy("file_name", "no", csv_fields.field_kind("field").alias("kind"))
         .count()
-        .groupBy("file_name", F.expr("place + 1 AS field_no"))
-        .agg(*(F.expr(f"sum(IF(kind = '{kind}', count, 0)) AS {kind}_values") for kind in kinds))
+        .groupBy("file_name", F.expr("no + 1 AS field_no"))
+        .agg(*(F.expr(f"sum(IF(kind = '{k}', count, 0)) AS {k}_values") for k in _VALUE_KINDS))
         .selectExpr(
             "file_name",
             "field_no",
@@ -129,13 +115,12 @@ def inferred_field_types(records: DataFrame) -> DataFrame:
                     WHEN decimal_values > 0 THEN 'decimal'
                     WHEN integer_values > 0 THEN 'integer'
                     ELSE 'unknown' END AS inferred_type""",
-            *(f"{kind}_values" for kind in kinds),
+            *(f"{kind}_values" for kind in _VALUE_KINDS),
         )
     )
 
 
-def _with_checked_fields(records: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each well-quoted data record. For the others they are null."""
-    text = F.col("record_text")
-    usable = F.expr(_IS_DATA) & is_well_quoted(text)
-    return records.withColumn("fields", F.when(usable, split_fields(text)))
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each record, or null if its quoting is broken."""
+    fields = csv_fields.split_fields("record_text")
+    return records.withColumn("fields", F.when(csv_fields.is_well_quoted("record_text"), fields))

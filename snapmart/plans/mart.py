@@ -1,14 +1,17 @@
 """Reading the star: putting the dimensions' labels on facts, or on totals of facts."""
 
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Callable, Iterable
+from functools import cache
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart import table_names
 from snapmart.functions.labels import rating_score
-from snapmart.sources.tables import Tables
-from snapmart.star_model import DIMENSIONS, FACT_TABLE, HIRE_DATE, RATING, Dimension
+from snapmart.operators.totals import named, sums_of
+from snapmart.sources.tables import open_tables
+from snapmart.star_model import DIMENSIONS, HIRE_DATE, RATING, Dimension
 
 # What reports call the fields of the calendar.
 _CALENDAR_LABELS = {
@@ -27,62 +30,63 @@ _LABELS = {
 
 # Sums, so that they can be added up again. Spark drops those that a report does not use.
 _SUMS = {
-    "headcount": "1",
-    "payroll": "salary",
-    "tenure_total": "CAST(tenure_years AS decimal(10,1))",
-    "age_total": "age",
+    "headcount": "count(*)",
+    "payroll": "sum(salary)",
+    "tenure_total": "sum(CAST(tenure_years AS decimal(8,1)))",
+    "age_total": "sum(age)",
 }
 ADDITIVE_MEASURES = tuple(_SUMS)
 
+PAYROLL_TYPE = "decimal(20,2)"
+
 
 class Mart:
     """A star schema, built here or delivered. A fact's key may lack its dimension row.
 
-    Dimensions are stored tables, so Spark knows their size and broadcasts them if they are small.
+    ``read`` gives the table of a name. Dimensions are stored tables, so Spark knows their size and
+    broadcasts them only if they are small.
     """
 
-    def __init__(self, tables: Tables) -> None:
-        self._tables = tables
+    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+        self._read = cache(read)
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Self:
+        """The mart in a warehouse or in a plain folder of tables."""
+        return cls(open_tables(spark, location).read)
 
-    @cached_property
+    @property
     def facts(self) -> DataFrame:
-        return self._tables.read(FACT_TABLE)
+        return self._read(table_names.FACT)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        return self._tables.read(dimension.table)
+        return self._read(dimension.table)
 
     def label(self, rows: DataFrame, *labels: str) -> DataFrame:
         """Add labels to rows that have the fact's keys. They are null for an orphan key."""
         for dimension in _dimensions_of(labels):
-            wanted = [label for label in labels if _LABELS[label] is dimension]
-            lookup = self.dimension(dimension).select(
-                F.expr(f"{dimension.key} AS {dimension.fact_key}"),
-                *(_label_column(label) for label in wanted),
-            )
-            rows = rows.join(lookup, dimension.fact_key, "left")
+            wanted = (_label_column(label) for label in labels if _LABELS[label] is dimension)
+            key = F.expr(f"{dimension.key} AS {dimension.fact_key}")
+            members = self.dimension(dimension).select(key, *wanted)
+            rows = rows.join(members, dimension.fact_key, "left")
         return rows
 
     def totals(self, *labels: str) -> DataFrame:
         """``headcount``, ``payroll``, ``tenure_total`` and ``age_total`` per combination of labels.
 
+        The result grows with the dimensions and not with the facts, so reports may put windows
+        over all of it.
+
         Facts are added up by their integer keys first, so that only the sums are labelled. Dates
         are the exception: a year has 365 keys, and labelling first leaves far fewer groups.
         """
         calendar = [label for label in labels if label in _CALENDAR_LABELS]
         others = [label for label in labels if label not in _CALENDAR_LABELS]
         keys = [dimension.fact_key for dimension in _dimensions_of(others)]
-        by_key = (
-            self.label(self.facts, *calendar)
-            .groupBy(*calendar, *keys)
-            .agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in _SUMS.items()))
-        )
-        return add_up(self.label(by_key, *others), *labels) if others else by_key
-
-
-def add_up(totals: DataFrame, *labels: str) -> DataFrame:
-    """Roll totals up to fewer labels."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in ADDITIVE_MEASURES)
-    return totals.groupBy(*labels).agg(*sums)
+        by_key = self.label(self.facts, *calendar).groupBy(*calendar, *keys).agg(*named(_SUMS))
+        if not others:
+            return by_key
+        return self.label(by_key, *others).groupBy(*labels).agg(*sums_of(ADDITIVE_MEASURES))
 
 
 def _dimensions_of(labels: Iterable[str]) -> list[Dimension]:

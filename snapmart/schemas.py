@@ -49,6 +49,15 @@ LANDING = StructType(
     ]
 )
 
+# The landing table of a warehouse also says where each row came from.
+TRACED_LANDING = StructType(
+    [
+        *LANDING.fields,
+        _column("file_name", TEXT, "The export file that delivered the row, if one did."),
+        _column("last_change_id", LONG, "The change that delivered the row, if one did."),
+    ]
+)
+
 # CSV files cut into records. record_no orders the records of a file, and 0 is its header.
 CSV_RECORDS = StructType(
     [_column("file_name", TEXT), _column("record_no", LONG), _column("record_text", TEXT)]
@@ -95,3 +104,20 @@ CLEAN = StructType(
 )
 
 STAMPED_CLEAN = StructType([*CLEAN.fields, _column("cleaned_at", TimestampType())])
+
+# Edits with the values that the cleaning repairs or derives.
+CLEAN_CHANGES = StructType(
+    [
+        CHANGES["change_id"],
+        CHANGES["employee_id"],
+        CHANGES["changed_at"],
+        CLEAN["experience_years"],
+        CLEAN["age"],
+        CLEAN["salary"],
+        CLEAN["performance_rating"],
+        CLEAN["hire_date"],
+        CLEAN["tenure_years"],
+        CLEAN["was_corrected"],
+        CLEAN["correction_count"],
+    ]
+)

@@ -1 +1 @@
-"""Where tables come from and where they go: Parquet folders, CSV files and the warehouse."""
+"""Where rows come from and go to: CSV files, folders of Parquet tables, and the warehouse."""

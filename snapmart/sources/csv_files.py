@@ -1,26 +1,37 @@
-"""CSV files on disk: cutting incoming ones into records, and writing lossless exports."""
+"""Cutting incoming CSV files into records, in parallel even within one huge file.
 
-import uuid
+Spark reads a file with quoted line breaks in a single task, because a split cannot know whether it
+starts inside quotes. Here the file is read in splits all the same. Only a line with an odd number
+of quotes enters or leaves a quoted field, so pairing those few lines up gives the records that
+span several lines. All other lines are records already and are not shuffled.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from snapmart.errors import MissingInputError
+from snapmart.operators.joins import lookup
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import materialize
-from snapmart.session import fresh_dir
+from snapmart.sources.files import staged
 
 # A quote that stays open for more lines than this is taken for a mistake. The record is then
 # reported as badly quoted, which refuses its file, instead of swallowing the rest of the file.
 MAX_LINES_PER_RECORD = 10_000
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_ORIGIN_AND_LINE = (
+    "_metadata.file_path AS file_name",
+    "_metadata.file_block_start AS split_start",
+    "value AS line",
+)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Cut the CSV files at a path into ``file_name``, ``record_no`` and ``record_text``."""
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a CSV file, a folder of such files or a pattern, for ``as_records``."""
     try:
         text = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
@@ -29,97 +40,68 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         raise
     if not text.inputFiles():
         raise MissingInputError(f"There are no files in {path}.")
-    return assemble_records(_with_origin(text))
+    return text.selectExpr(*_ORIGIN_AND_LINE)
 
 
-def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
-    """The lines of the files that arrive in a folder, for ``assemble_records`` in each batch."""
+def stream_lines(spark: SparkSession, pattern: str, max_bytes_per_batch: int) -> DataFrame:
+    """The lines of the files that arrive. Each batch holds whole files, for ``as_records``."""
     reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _with_origin(reader.text(folder, lineSep="\n"))
+    return reader.text(pattern, lineSep="\n").selectExpr(*_ORIGIN_AND_LINE)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join the lines that belong to one record. ``record_no`` is its first line, counted from 0.
+@contextmanager
+def as_records(lines: DataFrame) -> Iterator[DataFrame]:
+    """``file_name``, ``record_no`` and ``record_text``, for use within the block.
 
-    Spark reads a file with quoted line breaks in a single task, because a split cannot know whether
-    it starts inside quotes. Here the file is read in splits all the same. Only a line with an odd
-    number of quotes enters or leaves a quoted field, so pairing those few lines up gives the
-    records that span several lines. All other lines are records already and are not shuffled.
+    ``record_no`` is the line on which the record starts, counted from 0.
     """
-    numbered = _number_lines(lines)
-    inner_lines = materialize(_lines_of_long_records(numbered)).for_join()
-    keys = ["file_name", "line_no"]
-    in_order = "transform(array_sort(collect_list(struct(line_no, line))), part -> part.line)"
-    joined = (
-        numbered.join(inner_lines, keys)
-        .groupBy("file_name", "record_no")
-        .agg(F.expr(f"array_join({in_order}, char(10)) AS line"))
-    )
-    single = numbered.join(inner_lines, keys, "left_anti").selectExpr(
-        "file_name", "line_no AS record_no", "line"
-    )
-    return single.unionByName(joined).selectExpr(
-        "file_name",
-        "record_no",
-        "IF(endswith(line, char(13)), left(line, length(line) - 1), line) AS record_text",
-    )
-
-
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of UTF-8 files with headers. Null is an empty field, empty text ``""``."""
-    keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**_DIALECT, **keep_blanks).csv(folder)
-
-
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote, value for value. Each task's file is read by one task."""
-    return (
-        spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-        # Left at their defaults, these two read "" as null and drop NUL characters.
-        .options(nullValue=uuid.uuid4().hex, charToEscapeQuoteEscaping='"')
-        .csv(folder)
-    )
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS line",
-    )
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 0 and mark those with an odd number of quotes."""
-    spark = lines.sparkSession
     marked = lines.selectExpr(
         "*",
         "monotonically_increasing_id() AS line_id",
-        """(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1 AS toggles""",
+        """(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1 AS has_odd_quotes""",
     )
     # The ids depend on how Spark splits the files, so all later steps must share one copy.
-    folder = fresh_dir(spark, "csv-lines")
-    marked.write.parquet(folder)
-    staged = spark.read.schema(marked.schema).parquet(folder)
+    with staged(marked, "csv-lines") as stable:
+        yield _join_long_records(_number_lines(stable))
+
 
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Turn the ids, which are consecutive within a split, into each file's ``line_no``."""
+    split = ["file_name", "split_start"]
     splits = materialize(
-        staged.groupBy("file_name", "split_start").agg(
-            F.expr("count(*) AS lines"), F.expr("min(line_id) AS first_id")
-        )
+        lines.groupBy(*split).agg(F.expr("count(*) AS lines"), F.expr("min(line_id) AS first_id"))
     )
     offsets = running_totals(splits, ["split_start"], {"lines": "lines"}, within=["file_name"])
-    return staged.join(splits.derive(offsets).for_join(), ["file_name", "split_start"]).selectExpr(
-        "file_name", "lines_before + line_id - first_id AS line_no", "line", "toggles"
+    return lookup(lines, splits.derive(offsets), split, "inner").selectExpr(
+        "file_name", "lines_before + line_id - first_id AS line_no", "line", "has_odd_quotes"
+    )
+
+
+def _join_long_records(lines: DataFrame) -> DataFrame:
+    place = ["file_name", "line_no"]
+    parts = materialize(_parts_of_long_records(lines))
+    in_order = "array_sort(collect_list(struct(line_no, line))).line"
+    long_records = (
+        lookup(lines, parts, place, "inner")
+        .groupBy("file_name", "record_no")
+        .agg(F.expr(f"array_join({in_order}, char(10)) AS line"))
+    )
+    short_records = lookup(lines, parts, place, "left_anti").selectExpr(
+        "file_name", "line_no AS record_no", "line"
+    )
+    return short_records.unionByName(long_records).selectExpr(
+        "file_name",
+        "record_no",
+        "IF(endswith(line, char(13)), left(line, length(line) - 1), line) AS record_text",
     )
 
 
-def _lines_of_long_records(numbered: DataFrame) -> DataFrame:
+def _parts_of_long_records(lines: DataFrame) -> DataFrame:
     """The ``line_no`` and ``record_no`` of each line that is only a part of a record."""
-    toggles = materialize(numbered.where("toggles").select("file_name", "line_no"))
+    ends = materialize(lines.where("has_odd_quotes").select("file_name", "line_no"))
     return (
-        running_totals(toggles, ["line_no"], {"toggles": "1"}, within=["file_name"])
-        .groupBy("file_name", F.expr("toggles_before DIV 2"))
+        running_totals(ends, ["line_no"], {"ends": "1"}, within=["file_name"])
+        .groupBy("file_name", F.expr("ends_before DIV 2"))
         .agg(F.expr("min(line_no) AS record_no"), F.expr("max(line_no) AS last_line"))
         .where(f"last_line - record_no BETWEEN 1 AND {MAX_LINES_PER_RECORD - 1}")
         .selectExpr("file_name", "record_no", "explode(sequence(record_no, last_line)) AS line_no")

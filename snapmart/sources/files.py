@@ -1,43 +1,58 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapmart.session import fresh_dir
 
 
 class FileSystem:
     """Hadoop's file system for a location, configured like the session's own readers."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if the folder is absent."""
-        if not self.exists(folder):
+        if not self.is_folder(folder):
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Write a file that must not exist yet."""
-        stream = self._fs.create(self._path(path), False)
-        try:
+        with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def rename_unless_taken(self, source: str, target: str) -> bool:
         """Give a file its final name in one step. False if that name is in use."""
         return not self.exists(target) and self._fs.rename(self._path(source), self._path(target))
 
     def remove(self, path: str) -> None:
+        """Remove a file or folder that the caller has made itself, under a random name."""
         self._fs.delete(self._path(path), True)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Write rows to the shared folder and read them back. The files last until the block ends."""
+    spark = rows.sparkSession
+    folder = fresh_dir(spark, label)
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        FileSystem(spark, folder).remove(folder)

@@ -1,18 +1,17 @@
 """Reading input tables by name, from a warehouse or from a plain folder of Parquet tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from snapmart import schemas
+from snapmart import schemas, table_names
 from snapmart.errors import MissingInputError
+from snapmart.sources.csv_files import as_records, read_lines
 from snapmart.sources.files import FileSystem
 from snapmart.sources.warehouse import Release, Warehouse
-from snapmart.star_model import DIMENSIONS, FACT_TABLE, HIRE_DATE, Dimension
-
-LANDING_TABLE = "employees_raw"
-CLEAN_TABLE = "employees_clean"
-RECORDS_TABLE = "export_records"
-CHANGES_TABLE = "employee_changes"
+from snapmart.star_model import DIMENSIONS, HIRE_DATE, Dimension
 
 
 def _delivered_dimension(dimension: Dimension) -> StructType:
@@ -32,12 +31,12 @@ _DELIVERED_FACT = StructType(
     ]
 )
 
-# Each table with its name and schema in a plain folder.
-_DELIVERED = {
-    LANDING_TABLE: (LANDING_TABLE, schemas.LANDING),
-    RECORDS_TABLE: (RECORDS_TABLE, schemas.CSV_RECORDS),
-    CHANGES_TABLE: (CHANGES_TABLE, schemas.CHANGES),
-    FACT_TABLE: ("mart_fact", _DELIVERED_FACT),
+# Each table that can be delivered, with its name and schema in a plain folder.
+DELIVERED = {
+    table_names.LANDING: (table_names.LANDING, schemas.LANDING),
+    table_names.CSV_RECORDS: (table_names.CSV_RECORDS, schemas.CSV_RECORDS),
+    table_names.CHANGES: (table_names.CHANGES, schemas.CHANGES),
+    table_names.FACT: ("mart_fact", _DELIVERED_FACT),
     **{d.table: (d.delivered_table, _delivered_dimension(d)) for d in DIMENSIONS},
 }
 
@@ -50,24 +49,25 @@ class TableFolder:
         self.folder = folder.rstrip("/")
         self._files = FileSystem(spark, folder)
 
+    def has(self, table: str) -> bool:
+        return table in DELIVERED and self._files.exists(f"{self.folder}/{_entry_name(table)}")
+
     def read(self, table: str) -> DataFrame:
-        name, schema = self._locate(table)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        reader = self.spark.read.schema(self._schema(table))
+        return reader.parquet(f"{self.folder}/{_entry_name(table)}")
 
     def stream(self, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are in it and that are added to it."""
-        name, schema = self._locate(table)
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(self._schema(table))
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # As a pattern, the path may also name a single file; as a plain path, only a folder.
-        return reader.parquet(f"{self.folder}/{{{name}}}")
+        return reader.parquet(f"{self.folder}/{{{_entry_name(table)}}}")
 
-    def _locate(self, table: str) -> tuple[str, StructType]:
-        name, schema = _DELIVERED[table]
-        if not self._files.exists(f"{self.folder}/{name}.parquet"):
-            raise MissingInputError(f"{self.folder}/{name}.parquet does not exist.")
-        return f"{name}.parquet", schema
+    def _schema(self, table: str) -> StructType:
+        if not self.has(table):
+            raise MissingInputError(f"{self.folder} has no table {table}.")
+        return DELIVERED[table][1]
 
 
 Tables = Release | TableFolder
@@ -79,11 +79,26 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return release if release.number else TableFolder(spark, location)
 
 
+@contextmanager
+def open_export(spark: SparkSession, source: str) -> Iterator[DataFrame]:
+    """The records of an export, for use within the block."""
+    tables = TableFolder(spark, source)
+    if tables.has(table_names.CSV_RECORDS):
+        yield tables.read(table_names.CSV_RECORDS)
+    else:
+        with as_records(read_lines(spark, source)) as records:
+            yield records
+
+
 def read_landing(tables: Tables) -> DataFrame:
     """The employee columns of the landing table, without what a merge has added to it."""
-    return tables.read(LANDING_TABLE).select(*schemas.LANDING.names)
+    return tables.read(table_names.LANDING).selectExpr(*schemas.LANDING.names)
 
 
 def read_raw(spark: SparkSession, location: str) -> DataFrame:
     """The unrepaired snapshot at a location."""
     return read_landing(open_tables(spark, location))
+
+
+def _entry_name(table: str) -> str:
+    return f"{DELIVERED[table][0]}.parquet"

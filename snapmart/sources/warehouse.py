@@ -1,8 +1,8 @@
-"""A folder of Parquet tables that readers only ever see in a complete, checked state.
+"""A folder of tables that readers only ever see in a complete, checked state.
 
 Spark's overwrite deletes a table before it writes the new one, and cannot replace several tables
-together. So jobs write each table to a new folder and then publish a small JSON file, a release,
-that names the folders of all tables::
+together. So jobs write each table to a new folder, check it, and then publish a small JSON file,
+a release, that names the folders of all tables::
 
     <root>/tables/<table>/<random id>/part-*.parquet
     <root>/releases/0000000007.json
@@ -14,60 +14,66 @@ keeps a consistent view for as long as it runs.
 
 import json
 import logging
-import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict
-from typing import Any
+from dataclasses import asdict, dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapmart.errors import MissingInputError, PublishConflictError
 from snapmart.session import fresh_dir
+from snapmart.sources.csv_export import read_csv, write_csv
 from snapmart.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-_RELEASE_FILE = re.compile(r"(\d+)\.json")
-
 # A local rename replaces its target, so threads of one process have to take turns.
 _publishing = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """What a release says about one table. Its folders are relative to the warehouse."""
+
+    schema: dict[str, Any]
+    folders: list[str]
+    comment: str | None = None
+    format: str = "parquet"
+
+
+@dataclass
 class Release:
     """The tables of a warehouse at one moment, with the reports of the jobs that wrote them."""
 
-    def __init__(
-        self, warehouse: "Warehouse", number: int, tables: dict[str, dict], notes: dict[str, Any]
-    ) -> None:
-        self.warehouse = warehouse
-        self.spark = warehouse.spark
-        self.number = number
-        self.tables = tables
-        self.notes = notes
+    spark: SparkSession
+    root: str
+    number: int
+    tables: dict[str, StoredTable]
+    reports: dict[str, dict[str, Any]]
 
     def has(self, table: str) -> bool:
         return table in self.tables
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table's files."""
-        return [f"{self.warehouse.root}/{folder}" for folder in self._entry(table)["folders"]]
+        return [f"{self.root}/{folder}" for folder in self._stored(table).folders]
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._entry(table)["schema"])
-
-    def comment(self, table: str) -> str | None:
-        return self._entry(table)["comment"]
+        return StructType.fromJson(self._stored(table).schema)
 
     def read(self, table: str) -> DataFrame:
+        if self._stored(table).format == "csv":
+            return read_csv(self.spark, self.folders(table), self.schema(table))
         return self.spark.read.schema(self.schema(table)).parquet(*self.folders(table))
 
-    def _entry(self, table: str) -> dict:
+    def _stored(self, table: str) -> StoredTable:
         if table not in self.tables:
-            raise MissingInputError(f"The warehouse {self.warehouse.root} has no table {table}.")
+            raise MissingInputError(f"The warehouse {self.root} has no table {table}.")
         return self.tables[table]
 
 
@@ -75,60 +81,55 @@ class Draft(Release):
     """The next release while a job prepares it. The job reads its own writes; nobody else does."""
 
     def __init__(self, base: Release) -> None:
-        super().__init__(base.warehouse, base.number, dict(base.tables), dict(base.notes))
+        super().__init__(base.spark, base.root, base.number, dict(base.tables), dict(base.reports))
         self.base = base
         self.own_folders: list[str] = []
 
     def create(self, table: str, schema: StructType, comment: str | None = None) -> None:
         """Declare an empty table, in place of any table of that name."""
-        self.tables[table] = {"schema": schema.jsonValue(), "comment": comment, "folders": []}
+        self.tables[table] = StoredTable(schema.jsonValue(), [], comment)
 
     def write(self, table: str, rows: DataFrame, comment: str | None = None) -> DataFrame:
         """Replace a table and return it as read from the new files."""
-        folder = self._write_parquet(table, rows)
-        self.adopt(table, folder, rows.schema, comment)
+        folder = self._new_folder(table)
+        rows.write.parquet(f"{self.root}/{folder}")
+        self.tables[table] = StoredTable(rows.schema.jsonValue(), [folder], comment)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def write_sparse(self, table: str, rows: DataFrame, comment: str | None = None) -> DataFrame:
+        """``write`` the few rows that a filter left of a large table, without a file per task."""
+        return self.write(table, rows.hint("rebalance"), comment)
+
+    def write_csv(self, table: str, rows: DataFrame, comment: str | None = None) -> DataFrame:
+        """Replace a table by CSV files and return it as read from them."""
+        folder = self._new_folder(table)
+        write_csv(rows, f"{self.root}/{folder}")
+        self.tables[table] = StoredTable(rows.schema.jsonValue(), [folder], comment, "csv")
+        return self.read(table)
+
+    def append(self, table: str, rows: DataFrame, comment: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as read back."""
-        if not self.has(table):
-            return self.write(table, rows)
-        entry, schema = self.tables[table], self.schema(table)
-        folder = self._write_parquet(table, rows.select(*schema.names))
-        self.tables[table] = {**entry, "folders": [*entry["folders"], self._relative(folder)]}
-        return self.spark.read.schema(schema).parquet(folder)
+        earlier = self.tables.get(table)
+        if earlier is None:
+            return self.write(table, rows, comment)
+        added = self.write(table, rows.select(*self.schema(table).names))
+        self.tables[table] = replace(earlier, folders=earlier.folders + self.tables[table].folders)
+        return added
 
     def drop(self, table: str) -> None:
         """Leave a table out of the release. Its files stay for the earlier releases."""
         self.tables.pop(table, None)
 
-    def new_folder(self, table: str) -> str:
-        """An unused path for a table's files. It is removed again if the draft fails."""
-        folder = f"{self.warehouse.root}/tables/{table}/{uuid.uuid4().hex}"
-        self.own_folders.append(folder)
-        return folder
-
-    def adopt(self, table: str, folder: str, schema: StructType, comment: str | None) -> None:
-        """Make the files in a ``new_folder`` the whole content of a table."""
-        self.tables[table] = {
-            "schema": schema.jsonValue(),
-            "comment": comment,
-            "folders": [self._relative(folder)],
-        }
-
     def report(self, job: str, report: Any) -> None:
         """Log a job's report, a dataclass, and keep it with the release."""
         log.info("%s: %s", job, report)
-        self.notes[job] = asdict(report)
+        self.reports[job] = asdict(report)
 
-    def _write_parquet(self, table: str, rows: DataFrame) -> str:
-        folder = self.new_folder(table)
-        rows.write.parquet(folder)
+    def _new_folder(self, table: str) -> str:
+        folder = f"tables/{table}/{uuid.uuid4().hex}"
+        self.own_folders.append(f"{self.root}/{folder}")
         return folder
 
-    def _relative(self, folder: str) -> str:
-        return folder.removeprefix(f"{self.warehouse.root}/")
-
 
 class Warehouse:
     """The releases below one root folder."""
@@ -139,21 +140,21 @@ class Warehouse:
         self._files = FileSystem(spark, root)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None, job: str) -> "Warehouse":
+    def at(cls, spark: SparkSession, root: str | None) -> Self:
         """The warehouse at ``root`` or, without one, a new warehouse in the shared folder."""
-        return cls(spark, root or fresh_dir(spark, job))
+        return cls(spark, root or fresh_dir(spark, "warehouse"))
 
     def current(self) -> Release:
         """The latest release. Before the first one, that is an empty release with number 0."""
-        files = map(_RELEASE_FILE.fullmatch, self._files.names_in(f"{self.root}/releases"))
-        number = max((int(match[1]) for match in files if match), default=0)
+        return self.release(self._latest_number())
+
+    def release(self, number: int) -> Release:
+        """The warehouse as it was when a release was published."""
         if not number:
-            return Release(self, 0, {}, {})
+            return Release(self.spark, self.root, 0, {}, {})
         content = json.loads(self._files.read_text(self._release_path(number)))
-        return Release(self, number, content["tables"], content["notes"])
-
-    def read(self, table: str) -> DataFrame:
-        return self.current().read(table)
+        tables = {name: StoredTable(**stored) for name, stored in content["tables"].items()}
+        return Release(self.spark, self.root, number, tables, content["reports"])
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
@@ -166,24 +167,53 @@ class Warehouse:
                 self._files.remove(folder)
             raise
         with _publishing:
-            while not self._try_publish(draft):
-                log.info("Another job published to %s first; trying again.", self.root)
-
-    def _try_publish(self, draft: Draft) -> bool:
+            self._publish(draft)
+
+    def ensure(self, table: str, schema: StructType, comment: str | None = None) -> None:
+        """Publish an empty table, unless there is one of that name."""
+        if not self.current().has(table):
+            with self.draft() as draft:
+                draft.create(table, schema, comment)
+
+    def superseded_folders(self, keep_releases: int) -> list[str]:
+        """The folders that only releases before the last ``keep_releases`` refer to.
+
+        No job deletes published files. This is the list for whoever manages the storage.
+        """
+        if keep_releases < 1:
+            raise ValueError("At least the current release has to be kept.")
+        latest = self._latest_number()
+        last_use = {}
+        for number in range(1, latest + 1):
+            release = self.release(number)
+            for table in release.tables:
+                last_use.update(dict.fromkeys(release.folders(table), number))
+        return sorted(folder for folder, used in last_use.items() if used <= latest - keep_releases)
+
+    def _publish(self, draft: Draft) -> None:
         latest = self.current()
+        tables = _merge_changes(draft.base.tables, draft.tables, latest.tables)
         content = {
-            "tables": _merge_changes(draft.base.tables, draft.tables, latest.tables),
-            "notes": _merge_changes(draft.base.notes, draft.notes, latest.notes),
+            "tables": {name: asdict(stored) for name, stored in sorted(tables.items())},
+            "reports": _merge_changes(draft.base.reports, draft.reports, latest.reports),
         }
         pending = f"{self.root}/releases/pending-{uuid.uuid4().hex}"
-        target = self._release_path(latest.number + 1)
         self._files.create_text(pending, json.dumps(content, indent=1, default=str))
-        if self._files.rename_unless_taken(pending, target):
-            return True
-        self._files.remove(pending)
-        if not self._files.exists(target):
-            raise OSError(f"Could not publish {target}.")
-        return False
+        if not self._files.rename_unless_taken(pending, self._release_path(latest.number + 1)):
+            self._files.remove(pending)
+            raise PublishConflictError(f"Another job published to {self.root} at the same moment.")
+        log.info("Published release %d of %s.", latest.number + 1, self.root)
+
+    def _latest_number(self) -> int:
+        """Releases are numbered without gaps, so a few probes find the last of thousands."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._release_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _release_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:010d}.json"
@@ -192,7 +222,7 @@ class Warehouse:
 def _merge_changes(base: dict, mine: dict, latest: dict) -> dict:
     """Apply what a draft changed to the latest release, keeping what other jobs published since."""
     merged = dict(latest)
-    for name in sorted(base.keys() | mine.keys()):
+    for name in base.keys() | mine.keys():
         if mine.get(name) == base.get(name):
             continue
         if latest.get(name) != base.get(name):

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-FACT_TABLE = "fact_employee"
 MAX_EMPLOYEE_ID_LENGTH = 20
 MEASURES = ("salary", "age", "experience_years", "tenure_years")
 
