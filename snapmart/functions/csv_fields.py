@@ -1,90 +1,106 @@
-"""Strict RFC 4180 fields. Operands are column names or Spark SQL expressions.
+"""Strict RFC 4180 records and their fields.
 
-Spark's CSV reader forgives stray quotes and cannot say why it refuses a record. A load that is
+Spark's CSV parser forgives stray quotes and cannot say why it refuses a record. A load that is
 all or nothing per file needs a firm verdict with a reason, so records are judged by the patterns
-below. Their quantifiers are possessive: matching takes linear time and no stack, however long a
-field is.
+below, and only good ones are given to the parser. The patterns repeat groups possessively, so
+matching takes linear time and no stack, however long a field is.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructType
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_INTEGER = r"[+-]?+[0-9]++"
-_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+"
+# RFC 4180 quoting. A fixed line separator keeps carriage returns inside values as they are.
+DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
+
+# The parser takes every value that equals its null marker for null, by default also a quoted "".
+# With a marker that no value equals, only an unquoted empty field is null.
+EMPTY_TEXT_IS_NOT_NULL = {"nullValue": uuid.uuid4().hex}
+
+# What a field can look like, each with the number that ``field_kind`` gives it.
+FIELD_KINDS = {"missing": 0, "integer": 1, "decimal": 2, "text": 3}
+
+_FIELD = r'(?>"[^"]*(?:""[^"]*)*+"|[^",\r\n]*)'
+_INTEGER = r"[+-]?[0-9]+"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]+)?"
 
 # Every number of this many digits is within the 32-bit range.
 _SAFE_INTEGER_DIGITS = 9
 
 
-def plainly_fits(record: str, schema: StructType) -> Column:
+def plainly_fits(record: Column, schema: StructType) -> Column:
     """Whether a record fits a schema beyond doubt: its numbers are bare and too short to overflow.
 
     One match settles nearly every record. The others may still fit, and need a closer look.
     """
-    return F.expr(_matches(record, ",".join(_plain_pattern(field.dataType) for field in schema)))
+    return _matches(record, ",".join(_plain_pattern(field.dataType) for field in schema))
 
 
-def is_well_quoted(record: str) -> Column:
+def is_well_quoted(record: Column) -> Column:
     """Whether every field is wholly quoted, or else free of quotes and line breaks."""
-    return F.expr(_matches(record, f"{_FIELD}(?:,{_FIELD})*+"))
+    return _matches(record, f"{_FIELD}(?:,{_FIELD})*+")
 
 
-def split_fields(record: str) -> Column:
+def split_fields(record: Column) -> Column:
     """The fields of a well-quoted record as an array, each still in its quotes."""
-    return F.expr(
-        rf"""IF(contains({record}, '"'),
-                regexp_extract_all({record} || ',', r'\G({_FIELD}),'),
-                split({record}, ','))"""
-    )
-
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
-def field_value(field: str, data_type: DataType) -> Column:
-    """A field as a value of a type. An unquoted empty field is null, a quoted one empty text."""
-    if isinstance(data_type, StringType):
-        return F.expr(f"IF({field} = '', NULL, {_unquoted(field)})")
-    return F.expr(_bare(field)).try_cast(data_type.simpleString())
 
-
-def number_fits(field: str, data_type: DataType) -> Column:
+def number_fits(field: Column, data_type: DataType) -> Column:
     """Whether a field is null or a plainly written number within the range of a numeric type.
 
     Extra decimals are rounded away. Exponents, and a point in an integer, do not fit.
     """
     digits = _INTEGER if isinstance(data_type, IntegerType) else _NUMBER
-    is_number = F.expr(_matches(_bare(field), digits))
-    return F.expr(f"{field} = ''") | (is_number & field_value(field, data_type).isNotNull())
+    is_in_range = F.btrim(field, F.lit('" ')).try_cast(data_type.simpleString()).isNotNull()
+    return (field == "") | (_matches(field, _padded(digits)) & is_in_range)
+
+
+def field_kind(field: Column) -> Column:
+    """Which of the ``FIELD_KINDS`` a field is, without its quotes and outer spaces."""
+    # Most text shows in its first character, which is cheaper to test than a pattern.
+    is_text = (F.ascii(field) > ord("9")) | ~_matches(field, _padded(f"(?:{_NUMBER})?"))
+    return (
+        F.when(is_text, FIELD_KINDS["text"])
+        .when(field.contains("."), FIELD_KINDS["decimal"])
+        .when(field.rlike("[0-9]"), FIELD_KINDS["integer"])
+        .when(field.isNotNull(), FIELD_KINDS["missing"])
+    )
 
 
-def field_kind(field: str) -> Column:
-    """What a field looks like: missing, integer, decimal or text. Null stays null."""
-    return F.expr(
-        f"""CASE WHEN {_bare(field)} = '' THEN 'missing'
-                 WHEN NOT {_matches(_bare(field), _NUMBER)} THEN 'text'
-                 WHEN contains({field}, '.') THEN 'decimal'
-                 WHEN {field} IS NOT NULL THEN 'integer' END"""
-    )
+def parse_texts(record: Column, schema: StructType) -> Column:
+    """A good record as a struct with the text of each field of a schema."""
+    texts = ", ".join(f"{name} string" for name in schema.names)
+    return F.from_csv(record, texts, DIALECT | EMPTY_TEXT_IS_NOT_NULL)
+
+
+def typed_values(texts: str, schema: StructType) -> list[Column]:
+    """The schema's columns from the result of ``parse_texts``. Only numbers are trimmed."""
+
+    def typed(name: str, data_type: DataType) -> str:
+        if isinstance(data_type, StringType):
+            return f"{texts}.{name}"
+        return f"CAST(trim({texts}.{name}) AS {data_type.simpleString()})"
+
+    return [F.expr(f"{typed(field.name, field.dataType)} AS {field.name}") for field in schema]
 
 
 def _plain_pattern(data_type: DataType) -> str:
     if isinstance(data_type, IntegerType):
-        return rf"(?:-?+[0-9]{{1,{_SAFE_INTEGER_DIGITS}}}+)?+"
+        return rf"(?:-?[0-9]{{1,{_SAFE_INTEGER_DIGITS}}})?"
     if isinstance(data_type, DecimalType):
         # One digit is left free, because rounding can carry into it.
         digits = data_type.precision - data_type.scale - 1
-        return rf"(?:-?+[0-9]{{1,{digits}}}+(?:\.[0-9]++)?+)?+"
+        return rf"(?:-?[0-9]{{1,{digits}}}(?:\.[0-9]+)?)?"
     return _FIELD
 
 
-def _unquoted(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
-def _bare(field: str) -> str:
-    return f"trim({_unquoted(field)})"
+def _padded(pattern: str) -> str:
+    return f'"? *+{pattern} *+"?'
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"regexp_like({text}, r'\A{pattern}\z')"
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

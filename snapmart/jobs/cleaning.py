@@ -47,12 +47,12 @@ def correction_audit_log(
 
 def salary_repair_medians(spark: SparkSession, source: str) -> DataFrame:
     """The exact medians that replace invalid salaries: per department and level, and overall."""
-    return imputation.median_report(imputation.salary_medians(read_raw(spark, source)))
+    return imputation.salary_medians(read_raw(spark, source))
 
 
 def approx_salary_medians(spark: SparkSession, source: str) -> DataFrame:
-    """The repair medians from one scan instead of two, within 0.05% of the ranks."""
-    return imputation.median_report(imputation.estimated_salary_medians(read_raw(spark, source)))
+    """The repair medians within 0.1% of the ranks, which mostly saves the second scan."""
+    return imputation.salary_medians(read_raw(spark, source), imputation.MEDIAN_RANK_ERROR)
 
 
 def department_rating_modes(spark: SparkSession, source: str) -> DataFrame:

@@ -38,7 +38,8 @@ def run_warehouse(
         raw.replace_landing(draft, records)
         repeated_ids = clean.rebuild(draft, read_landing(draft), as_of)
         clean.run_checks(draft, as_of)
-        mart.rebuild(draft, clean.read_or_derive(draft), repeated_ids)
+        clean_rows = clean.read_or_derive(draft)
+        mart.rebuild(draft, clean_rows, mart.find_keys(clean_rows, repeated_ids))
         mart.run_checks(draft)
     return _control_totals(draft)
 

@@ -47,7 +47,7 @@ def clean_summary_report(
     spark: SparkSession, source: str, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The snapshot in nine lines of text: its size, distinct counts, hire years and tenures."""
-    return clean_quality.summary_report(cleaning.with_hire_fields(read_raw(spark, source), as_of))
+    return clean_quality.summary_report(clean.read_labels(open_tables(spark, source), as_of))
 
 
 def check_mart(spark: SparkSession, source: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snapmart import table_names
 from snapmart.layers import clean, mart
 from snapmart.operators.totals import union_all
-from snapmart.plans import cleaning, dimensions, facts, mart_quality
+from snapmart.plans import dimensions, facts, mart_quality
 from snapmart.rules import SNAPSHOT_DATE
-from snapmart.sources.tables import open_tables, read_landing, read_raw
+from snapmart.session import concurrently
+from snapmart.sources.tables import open_tables, read_landing
 from snapmart.sources.warehouse import Release, Warehouse
 from snapmart.star_model import HIRE_DATE, LABEL_DIMENSIONS, LOCATION, RATING, Dimension
 
@@ -47,10 +48,14 @@ def mart_rejected_rows(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Quarantine the clean rows that the mart refuses; return their id, name and all reasons."""
-    rows = clean.read_or_derive(open_tables(spark, source), as_of)
-    judged = facts.with_rejection_reasons(rows, facts.repeated_ids(rows))
+    tables = open_tables(spark, source)
+    rows, repeated_ids = concurrently(
+        spark,
+        lambda: clean.read_or_derive(tables, as_of),
+        lambda: facts.repeated_ids(clean.read_labels(tables)),
+    )
     with Warehouse.at(spark, warehouse).draft() as draft:
-        rejected = draft.write_sparse(table_names.REJECTED, facts.rejected_rows(judged))
+        rejected = draft.write_sparse(table_names.REJECTED, facts.rejected_rows(rows, repeated_ids))
     return rejected.select("employee_id", "full_name", "reasons")
 
 
@@ -64,7 +69,8 @@ def reconcile_layers(spark: SparkSession, source: str, warehouse: str | None = N
     if not all(map(tables.has, _LATER_LAYERS)):
         with Warehouse.at(spark, warehouse).draft() as tables:
             repeated_ids = clean.rebuild(tables, raw)
-            mart.rebuild(tables, clean.read_or_derive(tables), repeated_ids)
+            rows = clean.read_or_derive(tables)
+            mart.rebuild(tables, rows, mart.find_keys(rows, repeated_ids))
     return mart_quality.layer_reconciliation(raw, *map(tables.read, _LATER_LAYERS))
 
 
@@ -95,7 +101,7 @@ def build_dim_performance_rating(
 
 def build_dim_date(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Publish and return the calendar: every day from the first hire to the last."""
-    calendar = dimensions.calendar(cleaning.with_hire_fields(read_raw(spark, source)))
+    calendar = dimensions.calendar(clean.read_labels(open_tables(spark, source)))
     with Warehouse.at(spark, warehouse).draft() as draft:
         mart.require_no_facts(draft)
         return draft.write(HIRE_DATE.table, calendar)
@@ -117,17 +123,22 @@ def upsert_dim_location(
 
 
 def _publish_star(spark: SparkSession, source: str, warehouse: str | None, as_of: date) -> Release:
+    tables = open_tables(spark, source)
+    rows, keys = concurrently(
+        spark,
+        lambda: clean.read_or_derive(tables, as_of),
+        lambda: mart.find_keys(clean.read_labels(tables)),
+    )
     with Warehouse.at(spark, warehouse).draft() as draft:
-        mart.rebuild(draft, clean.read_or_derive(open_tables(spark, source), as_of))
+        mart.rebuild(draft, rows, keys)
     return draft
 
 
 def _publish_dimensions(
     spark: SparkSession, source: str, warehouse: str | None, wanted: Sequence[Dimension]
 ) -> Release:
-    """The repairs neither add nor remove a label, so the landing rows have the same members."""
+    rows = clean.read_labels(open_tables(spark, source))
     with Warehouse.at(spark, warehouse).draft() as draft:
         mart.require_no_facts(draft)
-        values = dimensions.dimension_values(read_raw(spark, source), wanted)
-        mart.write_dimensions(draft, values, wanted)
+        mart.write_dimensions(draft, dimensions.dimension_values(rows, wanted), wanted)
     return draft

@@ -91,6 +91,16 @@ def read_or_derive(tables: Tables, as_of: date = rules.SNAPSHOT_DATE) -> DataFra
     return cleaning.clean(read_landing(tables), as_of)
 
 
+def read_labels(tables: Tables, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
+    """Like ``read_or_derive``, for jobs that need only the ids, the hire fields and the labels.
+
+    The repairs neither add nor remove any of these, so no medians have to be computed.
+    """
+    if tables.has(table_names.CLEAN):
+        return tables.read(table_names.CLEAN)
+    return cleaning.with_hire_fields(read_landing(tables), as_of)
+
+
 def _write_and_count(draft: Draft, clean: DataFrame) -> Row:
     """Write the table, then take all counts from one scan of its files."""
     stamped = clean.withColumn("cleaned_at", F.current_timestamp())

@@ -67,7 +67,7 @@ def expected_salaries(mart: Mart) -> DataFrame:
             standardization=False,
             solver="normal",
         )
-        log_salary = FEATURES.fit(regression, cells.frame)
+        log_salary = FEATURES.fit(regression, cells)
     expected = F.exp(log_salary).alias("expected_salary")
     return employees.select("employee_id", *_BASELINE_GROUP, "salary", "is_holdout", expected)
 

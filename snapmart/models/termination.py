@@ -65,7 +65,7 @@ def termination_risks(mart: Mart) -> DataFrame:
         regression = LogisticRegression(
             weightCol="weight", regParam=_SHRINKAGE / trained_on, standardization=False, tol=1e-4
         )
-        risk = 1 / (1 + F.exp(-FEATURES.fit(regression, cells.frame)))
+        risk = 1 / (1 + F.exp(-FEATURES.fit(regression, cells)))
     else:
         # With one outcome or none, all that can be estimated is the rate, by Laplace's rule.
         risk = F.lit((terminated + 1) / (trained_on + 2))

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart import rules
+from snapmart.operators.sizing import Measured
 from snapmart.operators.totals import named
+from snapmart.session import shuffle_partitions
 
 # One employee in this many is held out.
 HOLDOUT_ONE_IN = 5
@@ -26,6 +28,8 @@ MAX_LABELS = 2_000
 # Years of experience or tenure beyond this are errors, and must not dominate a score.
 MAX_YEARS = 50
 
+_CELLS_PER_TASK = 20_000
+
 
 def is_held_out() -> Column:
     """Whether an employee is kept from training. The id alone decides, so every run agrees."""
@@ -53,27 +57,31 @@ class Features:
     def add_to(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *named({**self.labels, **self.numbers}))
 
-    def fit(self, regression: Estimator, cells: DataFrame) -> Column:
+    def fit(self, regression: Estimator, cells: Measured) -> Column:
         """Fit a linear model and return its score, the sum of a row's effects, as an expression.
 
         Scoring then builds no vectors and runs in generated code, within the scan of the facts.
         """
-        tags = [F.concat_ws("=", F.lit(name), name) for name in self.labels]
+        tags = F.array(*(F.concat_ws("=", F.lit(name), name) for name in self.labels))
         stages = [
             CountVectorizer(inputCol="tags", outputCol="one_hot", vocabSize=MAX_LABELS),
             VectorAssembler(inputCols=["one_hot", *self.numbers], outputCol="features"),
             regression,
         ]
-        tagged = cells.withColumn("tags", F.array(*tags))
+        tasks = min(1 + cells.rows // _CELLS_PER_TASK, shuffle_partitions(cells.frame.sparkSession))
+        tagged = cells.frame.repartition(tasks, *self.names).withColumn("tags", tags)
         vectorizer, _, model = Pipeline(stages=stages).fit(tagged).stages
         weights = dict(zip([*vectorizer.vocabulary, *self.numbers], model.coefficients.toArray()))
 
-        effects = (_effect(tag, name, weights) for tag, name in zip(tags, self.labels))
+        effects = (_effect(name, weights) for name in self.labels)
         slopes = (F.col(name) * float(weights[name]) for name in self.numbers)
         return sum([*effects, *slopes], start=F.lit(model.intercept))
 
 
-def _effect(tag: Column, feature: str, weights: Mapping[str, float]) -> Column:
-    own = {name: weight for name, weight in weights.items() if name.partition("=")[0] == feature}
-    table = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
-    return F.coalesce(F.try_element_at(table, tag), F.lit(0.0))
+def _effect(feature: str, weights: Mapping[str, float]) -> Column:
+    """The weight of a row's tag, which is ``feature=label``, or just ``feature`` for a null."""
+    prefix = f"{feature}="
+    by_label = {tag.removeprefix(prefix): w for tag, w in weights.items() if tag.startswith(prefix)}
+    table = F.from_json(F.lit(json.dumps(by_label)), "map<string, double>")
+    known = F.coalesce(F.try_element_at(table, feature), F.lit(0.0))
+    return F.when(F.isnull(feature), float(weights.get(feature, 0))).otherwise(known)

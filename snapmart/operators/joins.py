@@ -40,6 +40,13 @@ def lookup(
     return _join(salted, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def lookup_where(rows: DataFrame, needed: str, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for the rows that meet a SQL condition. The others get nulls at no cost."""
+    masked = {f"_needed_{key}": F.expr(f"IF({needed}, {key}, NULL)") for key in keys}
+    renamed = table.derive(table.frame.withColumnsRenamed(dict(zip(keys, masked))))
+    return lookup(rows.withColumns(masked), renamed, list(masked)).drop(*masked)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The condition that a row's key has too many rows for one task; None if no key has.
 

@@ -21,10 +21,8 @@ def one_per_key(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
     return (
         frame.where(F.isnotnull(key))
         .groupBy(key)
-        .agg(
-            F.expr("count(*) = 1 AS is_unique"),
-            *(F.first(column).alias(column) for column in columns),
-        )
+        .agg(F.expr("count(*) = 1 AS is_unique"), F.first(F.struct(*columns)).alias("_row"))
+        .select(key, "is_unique", "_row.*")
     )
 
 

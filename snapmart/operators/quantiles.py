@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.operators.bands import FINE, band_cells, band_of, cell_aggregates, holds_rank
+from snapmart.operators import bands
 from snapmart.operators.joins import lookup
 from snapmart.operators.sizing import Measured, materialize
 from snapmart.session import task_row_limit
@@ -27,14 +27,16 @@ MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 EXTREMES = {"min_value": 0.0, "max_value": 1.0}
 
-_LARGEST_MIXED_CELL = "coalesce(max(IF(_low < _high, _rows, 0)), 0)"
+# Beyond this many bands, a list of them would let most values pass anyway.
+_MAX_LISTED_BANDS = 2_000
 
 
 @dataclass(frozen=True)
 class Quantile:
     """Quantile ``p`` of ``count`` sorted values, the first of which has the rank ``start``.
 
-    It is interpolated linearly at position p*(count-1). ``count`` and ``start`` are SQL.
+    It is interpolated linearly at position p*(count-1). ``count`` and ``start`` are SQL. The
+    position is kept as a fraction of whole numbers, which is exact and cheap for every cell.
     """
 
     p: float
@@ -44,22 +46,30 @@ class Quantile:
     @property
     def touches_cell(self) -> str:
         """The SQL condition that a cell holds one of the two values around the position."""
-        return f"{self._holds('floor')} OR {self._holds('ceil')}"
+        return " OR ".join(map(bands.holds_rank, self._ranks))
 
     def of_cells(self, value: str) -> Column:
         """The aggregate that interpolates between single-valued cells. Decimals stay exact."""
-        decimals = -Decimal(str(self.p)).as_tuple().exponent
-        share = f"CAST(max({self._position}) % 1 AS decimal({decimals + 1},{decimals}))"
-        lower = f"max(IF({self._holds('floor')}, {value}, NULL))"
-        upper = f"max(IF({self._holds('ceil')}, {value}, NULL))"
+        numerator, denominator = self._position
+        step = 1 / Decimal(denominator)
+        decimals = -step.as_tuple().exponent
+        remainder = f"max({numerator}) % {denominator}"
+        share = f"CAST({remainder} * {step}BD AS decimal({decimals + 1},{decimals}))"
+        lower, upper = (f"max(IF({bands.holds_rank(r)}, {value}, NULL))" for r in self._ranks)
         return F.expr(f"{lower} * (1 - {share}) + {upper} * {share}")
 
     @property
-    def _position(self) -> str:
-        return f"({self.p}BD * ({self.count} - 1))"
+    def _position(self) -> tuple[str, int]:
+        numerator, denominator = Decimal(str(self.p)).as_integer_ratio()
+        return f"(({self.count} - 1) * {numerator})", denominator
 
-    def _holds(self, rounding: str) -> str:
-        return holds_rank(f"{self.start} + CAST({rounding}({self._position}) AS bigint)")
+    @property
+    def _ranks(self) -> tuple[str, str]:
+        numerator, denominator = self._position
+        return (
+            f"{self.start} + {numerator} DIV {denominator}",
+            f"{self.start} + ({numerator} + {denominator - 1}) DIV {denominator}",
+        )
 
 
 def quantiles(
@@ -68,37 +78,43 @@ def quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     weight: str = "1",
+    rank_error: float = 0.0,
 ) -> Measured:
     """The keys, the ``value_count`` and a column for each named quantile of the non-null values.
 
     Values must be finite and have at most 15 digits, unless they are doubles. A row stands for
     ``weight`` equal ones. Groups without values give no row, but without keys there is always one.
+
+    With a ``rank_error``, a cell with at most that share of its group's values is not cut further.
+    The result is then off by at most that share of the ranks, and mostly takes a single scan.
     """
-    value_type = frame.schema[value].dataType.simpleString()
-    values = frame.where(F.isnotnull(value)).select(
+    values = frame.where(f"{value} IS NOT NULL").select(
         *by,
-        band_of(value, FINE).alias("_band"),
+        bands.band_of(value, bands.FINEST if rank_error else bands.FINE).alias("_band"),
         F.expr(f"CAST({value} AS double) AS _value"),
         F.expr(f"{weight} AS _weight"),
     )
     wanted = {name: Quantile(p) for name, p in probabilities.items()}
     is_needed = " OR ".join(quantile.touches_cell for quantile in wanted.values())
+    is_open = f"_low < _high AND _rows > {rank_error}D * value_count + 1"
 
     def keep_needed(cells: DataFrame) -> Measured:
-        return materialize(cells.where(is_needed), largest_mixed=_LARGEST_MIXED_CELL)
+        return materialize(
+            cells.where(is_needed),
+            largest_open=f"coalesce(max(IF({is_open}, _rows, 0)), 0)",
+            bands="collect_set(_band)",
+        )
 
     limit = task_row_limit(frame.sparkSession)
-    cells = keep_needed(band_cells(values, by))
-    while cells.metrics["largest_mixed"] > limit:
+    cells = keep_needed(bands.band_cells(values, by))
+    while cells.metrics["largest_open"] > limit:
         slice_no = f"floor(try_divide(_value - _low, _high - _low) * {limit})"
         cells = keep_needed(_split(cells, values, by, slice_no))
-    single = _split(cells, values, by, "_value") if cells.metrics["largest_mixed"] else cells.frame
+    settled = _split(cells, values, by, "_value") if cells.metrics["largest_open"] else cells.frame
 
-    exact_value = f"CAST(_low AS {value_type})"
+    exact_value = f"CAST(_low AS {frame.schema[value].dataType.simpleString()})"
     return cells.derive(
-        single.where(is_needed)
-        .groupBy(*by)
-        .agg(
+        settled.groupBy(*by).agg(
             F.expr("coalesce(max(value_count), 0) AS value_count"),
             *(quantile.of_cells(exact_value).alias(name) for name, quantile in wanted.items()),
         )
@@ -107,15 +123,17 @@ def quantiles(
 
 def _split(cells: Measured, values: DataFrame, by: Sequence[str], slice_no: str) -> DataFrame:
     """Scan the values again and cut every cell into one cell per SQL slice number."""
+    if len(needed := sorted(cells.metrics["bands"])) <= _MAX_LISTED_BANDS:
+        # Testing the band first spares most values the far dearer lookup of their group.
+        values = values.where(f"_band IN ({', '.join(map(str, needed))})")
     slices = (
         lookup(values, cells, [*by, "_band"], "inner", nulls_match=True)
         .where("_value BETWEEN _low AND _high")
         .groupBy(*by, "_band", "value_count", "_before", F.expr(f"{slice_no} AS _slice"))
-        .agg(*cell_aggregates())
+        .agg(*bands.cell_aggregates())
     )
-    if by:
-        # A group has few cells. Gathering them here lets the final aggregate reuse the shuffle.
-        slices = slices.repartition(*by)
+    # A group has few cells. Gathering them here lets the final aggregate reuse the shuffle.
+    slices = slices.repartition(*by) if by else slices.repartition(1)
     so_far = (
         Window.partitionBy(*by, "_before")
         .orderBy("_low")

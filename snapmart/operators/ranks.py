@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.bands import COARSE, band_cells, band_of
 from snapmart.operators.joins import lookup
+from snapmart.operators.keys import count_copies
 from snapmart.operators.sizing import Measured, materialize
 from snapmart.session import task_row_limit
 
@@ -33,11 +34,11 @@ def with_ranks(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         return ranked
 
     # A crowded band still has few distinct values. They are ranked, and its rows look them up.
-    crowded = bands.where(F.col("_rows") > limit)
-    cells = _value_cells(banded, crowded, value, by)
+    crowded = placed.where(F.col("_rows") > limit).select(*banded.columns)
+    cells = _value_cells(crowded, bands, value, by)
     ranks = materialize(cells.selectExpr(*by, value, "value_count", "_before AS lower_values"))
-    remaining = placed.where(F.col("_rows") > limit).select(*rows.columns)
-    return ranked.unionByName(lookup(remaining, ranks, [*by, value], "inner", nulls_match=True))
+    looked_up = lookup(crowded.drop("_band"), ranks, [*by, value], "inner", nulls_match=True)
+    return ranked.unionByName(looked_up)
 
 
 def value_cells(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -54,13 +55,12 @@ def _band(rows: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, Me
 
 def _value_cells(banded: DataFrame, bands: Measured, value: str, by: Sequence[str]) -> DataFrame:
     so_far = (
-        Window.partitionBy(*by, "_before")
+        Window.partitionBy(*by, "_band")
         .orderBy(value)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        lookup(banded, bands, [*by, "_band"], "inner", nulls_match=True)
-        .groupBy(*by, value, "value_count", "_before")
-        .agg(F.expr("count(*) AS _rows"))
-        .withColumn("_before", F.expr("_before - _rows") + F.sum("_rows").over(so_far))
+    counted = count_copies(banded, [*by, "_band", value])
+    in_band = counted.withColumn("_so_far", F.sum("copies").over(so_far))
+    return lookup(in_band, bands, [*by, "_band"], "inner", nulls_match=True).selectExpr(
+        *by, value, "copies AS _rows", "_before + _so_far - copies AS _before", "value_count"
     )

@@ -15,6 +15,7 @@ from snapmart.operators.quantiles import QUARTILES, Quantile
 from snapmart.operators.ranks import value_cells
 from snapmart.operators.sizing import Measured, materialize
 from snapmart.operators.totals import union_all
+from snapmart.sources.files import staged
 
 _RUN = ("first_rank", "kept", "passes")
 
@@ -25,18 +26,18 @@ def trim_outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     Returns the keys, the number of ``passes`` that removed something, the rows ``kept`` and
     ``removed``, and the ``low``, ``median`` and ``high`` of those kept.
     """
-    cells = materialize(value_cells(rows, value, by)).frame
-    whole_groups = cells.where("_before = 0").selectExpr(
-        *by, "0L AS first_rank", "value_count AS kept", "0 AS passes"
-    )
-    runs = materialize(whole_groups)
-    stable = []
-    while True:
-        trimmed = materialize(_trim_once(cells, runs, value, by), shrunk="count_if(has_shrunk)")
-        stable.append(trimmed.frame.where("NOT has_shrunk"))
-        if not trimmed.metrics["shrunk"]:
-            break
-        runs = trimmed.where("has_shrunk").select(*by, *_RUN)
+    with staged(value_cells(rows, value, by), "ranked-values") as cells:
+        whole_groups = cells.where("_before = 0").selectExpr(
+            *by, "0L AS first_rank", "value_count AS kept", "0 AS passes"
+        )
+        runs = materialize(whole_groups)
+        stable = []
+        while True:
+            trimmed = materialize(_trim_once(cells, runs, value, by), shrunk="count_if(has_shrunk)")
+            stable.append(trimmed.frame.where("NOT has_shrunk"))
+            if not trimmed.metrics["shrunk"]:
+                break
+            runs = trimmed.where("has_shrunk").select(*by, *_RUN)
     return union_all(stable).select(*by, "passes", "kept", "removed", "low", "median", "high")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapmart import rules, schemas
 from snapmart.functions.dates import iso_date, tenure_years
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import lookup_where
 from snapmart.operators.totals import named
 from snapmart.plans.imputation import EXACT_SALARY, RepairValues, repair_values
 
@@ -52,11 +52,12 @@ def repair(rows: DataFrame, values: RepairValues, as_of: date = rules.SNAPSHOT_D
     Besides the clean columns and any others of the input, the result has each repaired column's
     old value as ``raw_<column>``, the ``exact_salary`` as a decimal, and the ``group_median``.
     """
-    with_median = lookup(with_flags(rows), values.group_medians, rules.PAY_GROUP)
-    with_mode = lookup(with_median, values.rating_modes, ["department"])
+    rows = with_flags(rows)
+    rows = lookup_where(rows, "was_salary_corrected", values.group_medians, rules.PAY_GROUP)
+    rows = lookup_where(rows, "was_rating_imputed", values.rating_modes, ["department"])
     median = F.coalesce("group_median", F.lit(values.global_median))
     salary = F.when(F.col("was_salary_corrected"), median).otherwise(F.col("salary"))
-    repaired = with_mode.withColumns(
+    repaired = rows.withColumns(
         {
             **{f"raw_{column}": F.col(column) for column in REPAIRED_COLUMNS},
             "experience_years": F.expr(rules.REPAIRED_EXPERIENCE),

@@ -3,6 +3,7 @@
 All of them come from the unrepaired rows of a snapshot.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -16,15 +17,15 @@ from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sampling import with_draw
 from snapmart.operators.sizing import Measured, materialize
-from snapmart.operators.totals import listing, side_by_side
+from snapmart.operators.totals import union_all
 from snapmart.rules import PAY_GROUP
 from snapmart.session import concurrently
 
 # A median of amounts in cents can end in half a cent.
 EXACT_SALARY = "decimal(11,3)"
 
-# An estimated median is off by at most one rank in this many.
-MEDIAN_ACCURACY = 2_000
+# An estimated median is off by at most this share of the ranks.
+MEDIAN_RANK_ERROR = 0.0009
 
 
 @dataclass(frozen=True)
@@ -38,47 +39,25 @@ class RepairValues:
 
 def repair_values(raw: DataFrame) -> RepairValues:
     """Compute and measure the medians and modes of a snapshot."""
-    global_median = "max(IF(scope = 'global', median_salary, NULL))"
-    medians, modes = concurrently(
+    per_group, overall, modes = concurrently(
         raw.sparkSession,
-        lambda: materialize(salary_medians(raw), global_median=global_median),
+        lambda: materialize(_group_medians(raw)),
+        lambda: _global_median(raw).first(),
         lambda: materialize(rating_modes(raw).select("department", "mode_rating")),
     )
-    group_medians = medians.where("scope = 'group'").select(
-        *PAY_GROUP, F.expr("median_salary AS group_median")
-    )
-    return RepairValues(group_medians, medians.metrics["global_median"], modes)
+    group_medians = per_group.select(*PAY_GROUP, F.expr("median_salary AS group_median"))
+    return RepairValues(group_medians, overall.median_salary, modes)
 
 
-def salary_medians(raw: DataFrame) -> DataFrame:
-    """The exact median of the valid salaries per department and level, and over all of them."""
-    medians = quantiles(_scoped_salaries(raw), "salary", MEDIAN, by=["scope", *PAY_GROUP])
-    return medians.frame.selectExpr(
-        "scope",
-        *PAY_GROUP,
-        "value_count AS salaries",
-        f"CAST(median AS {EXACT_SALARY}) AS median_salary",
+def salary_medians(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
+    """The median of the valid salaries per department and level, and over all of them."""
+    scopes = concurrently(
+        raw.sparkSession,
+        lambda: _group_medians(raw, rank_error).withColumn("scope", F.lit("group")),
+        lambda: _global_median(raw, rank_error).withColumn("scope", F.lit("global")),
     )
-
-
-def estimated_salary_medians(raw: DataFrame) -> DataFrame:
-    """Like ``salary_medians``, but from a single scan that builds a quantile sketch per group."""
-    estimate = f"percentile_approx(CAST(salary AS double), 0.5, {MEDIAN_ACCURACY})"
-    return (
-        _scoped_salaries(raw)
-        .groupBy("scope", *PAY_GROUP)
-        .agg(F.expr("count(*) AS salaries"), F.expr(f"{estimate} AS median_salary"))
-    )
-
-
-def median_report(medians: DataFrame) -> DataFrame:
-    """Medians as doubles, with the global row present even if no salary is valid."""
-    global_row = listing(medians.sparkSession, "scope", ["global"])
-    return side_by_side(medians, global_row, keys=["scope", *PAY_GROUP]).selectExpr(
-        "scope",
-        *PAY_GROUP,
-        "coalesce(salaries, 0) AS salaries",
-        "CAST(median_salary AS double) AS median_salary",
+    return union_all(scopes).selectExpr(
+        "scope", *PAY_GROUP, "salaries", "double(median_salary) AS median_salary"
     )
 
 
@@ -143,11 +122,16 @@ def drawn_ratings(raw: DataFrame, seed: int = rules.SEED) -> DataFrame:
     )
 
 
-def _scoped_salaries(raw: DataFrame) -> DataFrame:
-    """Each valid salary once for the global scope, and once more if it has a pay group."""
-    return (
-        raw.where(rules.VALID_SALARY)
-        .selectExpr("salary", "stack(2, 'global', NULL, NULL, 'group', department, job_level)")
-        .toDF("salary", "scope", *PAY_GROUP)
-        .where(f"scope = 'global' OR ({rules.HAS_PAY_GROUP})")
+def _group_medians(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
+    return _medians(raw.where(rules.HAS_PAY_GROUP), PAY_GROUP, rank_error)
+
+
+def _global_median(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
+    return _medians(raw, (), rank_error)
+
+
+def _medians(rows: DataFrame, by: Sequence[str], rank_error: float) -> DataFrame:
+    valid = rows.where(rules.VALID_SALARY)
+    return quantiles(valid, "salary", MEDIAN, by, rank_error=rank_error).frame.selectExpr(
+        *by, "value_count AS salaries", f"CAST(median AS {EXACT_SALARY}) AS median_salary"
     )

@@ -11,7 +11,7 @@ from snapmart.functions import csv_fields
 from snapmart.functions.labels import first_that_holds
 from snapmart.operators.joins import lookup
 from snapmart.operators.sizing import Measured
-from snapmart.operators.totals import union_all
+from snapmart.operators.totals import named, union_all
 from snapmart.schemas import LANDING, TEXT
 
 FIELD_COUNT = len(LANDING)
@@ -19,7 +19,6 @@ LOADED = "LOADED"
 REFUSED = "REFUSED"
 
 _IS_DATA = "record_no != 0"
-_VALUE_KINDS = ("missing", "integer", "decimal", "text")
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def bad_records(records: DataFrame) -> DataFrame:
     The reasons are quoting, field_count and number. For a number, ``bad_column`` says which.
     """
     unfit_numbers = {
-        column.name: ~csv_fields.number_fits(f"fields[{place}]", column.dataType)
+        column.name: ~csv_fields.number_fits(F.expr(f"fields[{place}]"), column.dataType)
         for place, column in enumerate(LANDING)
         if column.dataType != TEXT
     }
@@ -38,9 +37,9 @@ def bad_records(records: DataFrame) -> DataFrame:
         "field_count": ~is_complete,
         "number": F.isnotnull("bad_column"),
     }
-    doubtful = records.where(_IS_DATA).where(~csv_fields.plainly_fits("record_text", LANDING))
+    is_doubtful = ~csv_fields.plainly_fits(F.col("record_text"), LANDING)
     return (
-        _with_fields(doubtful)
+        _with_fields(records.where(_IS_DATA).where(is_doubtful))
         .withColumn("bad_column", F.when(is_complete, first_that_holds(unfit_numbers)))
         .withColumn("reason", first_that_holds(reasons))
         .selectExpr(
@@ -80,16 +79,10 @@ def file_verdicts(records: DataFrame, bad: DataFrame) -> DataFrame:
 def landing_rows(records: DataFrame, verdicts: Measured) -> DataFrame:
     """The typed rows of the files that the verdicts admit, each with its ``file_name``."""
     admitted = verdicts.where(f"status = '{LOADED}'").select("file_name")
-    values = (
-        csv_fields.field_value(f"fields[{place}]", column.dataType).alias(
-            column.name, metadata=column.metadata
-        )
-        for place, column in enumerate(LANDING)
-    )
     return (
         lookup(records.where(_IS_DATA), admitted, ["file_name"], "left_semi")
-        .select("file_name", csv_fields.split_fields("record_text").alias("fields"))
-        .select("file_name", *values)
+        .withColumn("texts", csv_fields.parse_texts(F.col("record_text"), LANDING))
+        .select("file_name", *csv_fields.typed_values("texts", LANDING))
     )
 
 
@@ -101,13 +94,17 @@ def inferred_field_types(records: DataFrame) -> DataFrame:
     """
     is_usable = f"{_IS_DATA} AND size(fields) = {FIELD_COUNT}"
     no_values = f"array_repeat(CAST(NULL AS string), {FIELD_COUNT})"
+    counts = {
+        f"{kind}_values": f"sum(IF(kind = {number}, count, 0))"
+        for kind, number in csv_fields.FIELD_KINDS.items()
+    }
     return (
         _with_fields(records)
         .selectExpr("file_name", f"posexplode(IF({is_usable}, fields, {no_values})) AS (no, field)")
-        .groupBy("file_name", "no", csv_fields.field_kind("field").alias("kind"))
+        .groupBy("file_name", "no", csv_fields.field_kind(F.col("field")).alias("kind"))
         .count()
         .groupBy("file_name", F.expr("no + 1 AS field_no"))
-        .agg(*(F.expr(f"sum(IF(kind = '{k}', count, 0)) AS {k}_values") for k in _VALUE_KINDS))
+        .agg(*named(counts))
         .selectExpr(
             "file_name",
             "field_no",
@@ -115,12 +112,13 @@ def inferred_field_types(records: DataFrame) -> DataFrame:
                     WHEN decimal_values > 0 THEN 'decimal'
                     WHEN integer_values > 0 THEN 'integer'
                     ELSE 'unknown' END AS inferred_type""",
-            *(f"{kind}_values" for kind in _VALUE_KINDS),
+            *counts,
         )
     )
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
     """Add the ``fields`` of each record, or null if its quoting is broken."""
-    fields = csv_fields.split_fields("record_text")
-    return records.withColumn("fields", F.when(csv_fields.is_well_quoted("record_text"), fields))
+    text = F.col("record_text")
+    fields = F.when(csv_fields.is_well_quoted(text), csv_fields.split_fields(text))
+    return records.withColumn("fields", fields)

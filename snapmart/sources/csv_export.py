@@ -1,28 +1,20 @@
 """CSV files that read back value for value: null is an empty field, and empty text is ``""``."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. A fixed line separator keeps carriage returns inside values as they are.
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-
-# The reader takes every value that equals its null marker for null, by default also "".
-_MARKER_THAT_NO_VALUE_EQUALS = uuid.uuid4().hex
+from snapmart.functions.csv_fields import DIALECT, EMPTY_TEXT_IS_NOT_NULL
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of UTF-8 files, each with a header."""
-    keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**_DIALECT, **keep_blanks).csv(folder)
+    rows.write.options(**DIALECT).csv(
+        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def read_csv(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Each file was written by one task and is read by one."""
-    return (
-        spark.read.schema(schema)
-        .options(**_DIALECT, nullValue=_MARKER_THAT_NO_VALUE_EQUALS)
-        .options(multiLine=True, mode="FAILFAST", enforceSchema=False)
-        .csv(folders)
+    return spark.read.options(**DIALECT, **EMPTY_TEXT_IS_NOT_NULL).csv(
+        folders, schema, header=True, multiLine=True, mode="FAILFAST", enforceSchema=False
     )

@@ -25,7 +25,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapmart.errors import MissingInputError, PublishConflictError
+from snapmart.errors import MissingInputError, PublishConflictError, SnapmartError
 from snapmart.session import fresh_dir
 from snapmart.sources.csv_export import read_csv, write_csv
 from snapmart.sources.files import FileSystem
@@ -97,7 +97,7 @@ class Draft(Release):
         return self.read(table)
 
     def write_sparse(self, table: str, rows: DataFrame, comment: str | None = None) -> DataFrame:
-        """``write`` the few rows that a filter left of a large table, without a file per task."""
+        """``write`` rows that are spread thinly over many tasks, without a file for each task."""
         return self.write(table, rows.hint("rebalance"), comment)
 
     def write_csv(self, table: str, rows: DataFrame, comment: str | None = None) -> DataFrame:
@@ -175,13 +175,19 @@ class Warehouse:
             with self.draft() as draft:
                 draft.create(table, schema, comment)
 
+    def compact(self, table: str) -> None:
+        """Publish a table that has grown by many small appends as one folder of large files."""
+        with self.draft() as draft:
+            if len(draft.folders(table)) > 1:
+                draft.write_sparse(table, draft.read(table), draft.tables[table].comment)
+
     def superseded_folders(self, keep_releases: int) -> list[str]:
         """The folders that only releases before the last ``keep_releases`` refer to.
 
         No job deletes published files. This is the list for whoever manages the storage.
         """
         if keep_releases < 1:
-            raise ValueError("At least the current release has to be kept.")
+            raise SnapmartError("At least the current release has to be kept.")
         latest = self._latest_number()
         last_use = {}
         for number in range(1, latest + 1):

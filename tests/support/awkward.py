@@ -38,23 +38,23 @@ TRICKY_TEXTS = (
     "\\N",
     "null",
     "# no comment",
-    "﻿marked",
+    "\ufeffmarked",
     "nul\x00inside",
     "\x00",
-    "café",
-    "café",
-    "～",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\uff5e",
     "\U0001f600",
 )
 
 _EMPLOYEE_VALUES = {
     "full_name": TRICKY_TEXTS,
-    "department": ("Plant", "sales", "Sales ", "", "～", "\U0001f600" * 100, "d" * 101),
+    "department": ("Plant", "sales", "Sales ", "", "\uff5e", "\U0001f600" * 100, "d" * 101),
     "job_title": (*TRICKY_TEXTS, "long " * 5_000),
     "hire_date": (
         *("2020-02-29", "2021-02-29", "2019-12-31", "2026-12-31", "2027-01-18", "2027-01-19"),
         *("2020-3-5", " 2020-03-05", "2020-03-05\n", "2020-03-05T00", "03/05/2020", "2020", ""),
-        *("0000-01-01", "2020-13-01", "2016-05-31", "٢020-03-05"),
+        *("0000-01-01", "2020-13-01", "2016-05-31", "\u0662020-03-05"),
     ),
     "performance_rating": (None, "Excellent", "Satisfactory", "Needs Improvement", "good", ""),
     "experience_years": (-3, 0, 18, 19, INT_MAX, INT_MIN),
@@ -114,7 +114,7 @@ BAD_RECORDS = (
     (csv_record(age="\t40"), "number", "age"),
     (csv_record(age='"40\n"'), "number", "age"),
     (csv_record(age='"""40"""'), "number", "age"),
-    (csv_record(age="٤٠"), "number", "age"),
+    (csv_record(age="\u0664\u0660"), "number", "age"),
     (csv_record(year="2147483648", age="x"), "number", "year"),
     (csv_record(salary="99999999.995"), "number", "salary"),
     (csv_record(salary="1" + "0" * 60), "number", "salary"),
