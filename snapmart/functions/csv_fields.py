@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructType
 
-# RFC 4180 quoting. A fixed line separator keeps carriage returns inside values as they are.
-DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
+# RFC 4180 quoting. A fixed line separator keeps carriage returns inside values as they are. Left
+# unset, the escape of the escape is NUL, which the parser would then drop from quoted values.
+DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 # The parser takes every value that equals its null marker for null, by default also a quoted "".
 # With a marker that no value equals, only an unquoted empty field is null.

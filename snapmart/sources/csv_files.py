@@ -24,7 +24,8 @@ from snapmart.sources.files import staged
 MAX_LINES_PER_RECORD = 10_000
 
 _ORIGIN_AND_LINE = (
-    "_metadata.file_path AS file_name",
+    # The path is a URI, in which a plus sign is no space.
+    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
     "_metadata.file_block_start AS split_start",
     "value AS line",
 )
