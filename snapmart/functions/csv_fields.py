@@ -23,7 +23,8 @@ EMPTY_TEXT_IS_NOT_NULL = {"nullValue": uuid.uuid4().hex}
 # What a field can look like, each with the number that ``field_kind`` gives it.
 FIELD_KINDS = {"missing": 0, "integer": 1, "decimal": 2, "text": 3}
 
-_FIELD = r'(?>"[^"]*(?:""[^"]*)*+"|[^",\r\n]*)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?>"{_QUOTED_TEXT}"|[^",\r\n]*)'
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER = rf"{_INTEGER}(?:\.[0-9]+)?"
 
@@ -36,7 +37,8 @@ def plainly_fits(record: Column, schema: StructType) -> Column:
 
     One match settles nearly every record. The others may still fit, and need a closer look.
     """
-    return _matches(record, ",".join(_plain_pattern(field.dataType) for field in schema))
+    fields = ",".join(_plain_pattern(field.dataType) for field in schema)
+    return _matches(record, fields) & F.is_valid_utf8(record)
 
 
 def is_well_quoted(record: Column) -> Column:
@@ -44,6 +46,21 @@ def is_well_quoted(record: Column) -> Column:
     return _matches(record, f"{_FIELD}(?:,{_FIELD})*+")
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line enters or leaves a quoted field, or else has a stray quote."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def can_start_long_record(line: Column) -> Column:
+    """Whether a line is whole fields and then the start of a quoted one."""
+    return _matches(line, f'(?:{_FIELD},)*+"{_QUOTED_TEXT}')
+
+
+def can_end_long_record(line: Column) -> Column:
+    """Whether a line is the end of a quoted field and then whole fields."""
+    return _matches(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?')
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a well-quoted record as an array, each still in its quotes."""
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))

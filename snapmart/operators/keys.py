@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# How many consecutive serial numbers ``count_distinct`` keeps in the bits of one bigint.
+_KEYS_PER_WORD = 50
+
 
 def count_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys, null included, with the number of ``copies`` of each."""
@@ -16,6 +19,30 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_copies(frame, keys).where("copies > 1")
 
 
+def count_distinct(frame: DataFrame, key: str, name: str) -> DataFrame:
+    """One row with the exact number of distinct non-null values of a text key.
+
+    Keys that differ only in their last two digits share a row, in which each has one bit. Serial
+    numbers then take a fiftieth of the memory, and of the shuffle where they are stored roughly in
+    order. Any other key has a row to itself.
+    """
+    digits = frame.where(F.isnotnull(key)).selectExpr(
+        f"{key} AS _key",
+        f"ascii(right({key}, 2)) - ascii('0') AS _tens",
+        f"ascii(right({key}, 1)) - ascii('0') AS _ones",
+    )
+    is_serial = "octet_length(_key) > 1 AND _tens BETWEEN 0 AND 9 AND _ones BETWEEN 0 AND 9"
+    return (
+        digits.selectExpr("_key", f"IF({is_serial}, 10 * _tens + _ones, NULL) AS _ending")
+        .groupBy(
+            F.expr("IF(_ending IS NULL, _key, left(_key, length(_key) - 2))"),
+            F.expr(f"_ending DIV {_KEYS_PER_WORD}"),
+        )
+        .agg(F.expr(f"bit_or(shiftleft(1L, coalesce(_ending % {_KEYS_PER_WORD}, 0))) AS _word"))
+        .selectExpr(f"coalesce(sum(bit_count(_word)), 0) AS `{name}`")
+    )
+
+
 def one_per_key(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per non-null key, with ``is_unique``. Only then do the columns mean anything."""
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from snapmart import rules
 from snapmart.functions.numbers import percent
 from snapmart.operators.constraints import ConstrainedTable
+from snapmart.operators.keys import count_distinct
 from snapmart.operators.totals import as_rows, counts_of, named, side_by_side, union_all
 from snapmart.plans.cleaning import with_flags
 
@@ -57,13 +58,12 @@ def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_D
         F.expr("sum(int(was_corrected)) AS corrected_rows"),
         F.expr("sum(correction_count) AS total_corrections"),
     )
+    unique_ids = count_distinct(clean, "employee_id", "cnt")
     pct = F.when(F.col("check_name").isin(*_RULE_CHECKS), percent("cnt", "all_rows"))
     return union_all(
         [
             raw.selectExpr("'Row count - raw' AS check_name", "count(*) AS cnt"),
-            clean.selectExpr(
-                "'Unique employee_ids' AS check_name", "count(DISTINCT employee_id) AS cnt"
-            ),
+            unique_ids.withColumn("check_name", F.lit("Unique employee_ids")),
             as_rows(counts, "check_name", "cnt", keep=["all_rows"]).select(
                 "check_name", "cnt", pct.alias("pct")
             ),
@@ -106,7 +106,7 @@ def summary_report(rows: DataFrame) -> DataFrame:
     }
     metrics = side_by_side(
         per_group.select(named(overall)),
-        rows.selectExpr("count(DISTINCT employee_id) AS `Unique employees`"),
+        count_distinct(rows, "employee_id", "Unique employees"),
     )
     as_text = metrics.select(named({name: f"string(`{name}`)" for name in metrics.columns}))
     return as_rows(as_text, "metric", "value")

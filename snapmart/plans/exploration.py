@@ -11,7 +11,7 @@ from snapmart.functions.dates import iso_date
 from snapmart.functions.labels import position_in
 from snapmart.functions.numbers import percent, rounded_percent
 from snapmart.operators.distributions import box_stats, histogram
-from snapmart.operators.keys import count_copies
+from snapmart.operators.keys import count_copies, count_distinct
 from snapmart.operators.quantiles import MEDIAN, QUARTILES, quantiles
 from snapmart.operators.running import numbered, running_totals
 from snapmart.operators.sampling import sample_rows
@@ -46,7 +46,7 @@ def key_findings(raw: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT job_level) AS job_levels"),
         *named({name: f"coalesce(sum({name}), 0)" for name in counted}),
     )
-    employees = raw.selectExpr("count(DISTINCT employee_id) AS unique_employees")
+    employees = count_distinct(raw, "employee_id", "unique_employees")
     median = quantiles(raw.where(rules.VALID_SALARY), "salary", MEDIAN).frame
     defects = ((name, percent(name, "total_records").alias(f"{name}_pct")) for name in _DEFECTS)
     return side_by_side(overall, employees, median).select(

@@ -24,7 +24,8 @@ _IS_DATA = "record_no != 0"
 def bad_records(records: DataFrame) -> DataFrame:
     """The records that break the landing schema, unchanged and with the first ``reason``.
 
-    The reasons are quoting, field_count and number. For a number, ``bad_column`` says which.
+    The reasons are quoting, field_count, number and encoding. For a number, ``bad_column`` says
+    which. A record that is not UTF-8 is shown with a replacement character for each bad byte.
     """
     unfit_numbers = {
         column.name: ~csv_fields.number_fits(F.expr(f"fields[{place}]"), column.dataType)
@@ -36,6 +37,7 @@ def bad_records(records: DataFrame) -> DataFrame:
         "quoting": F.isnull("fields"),
         "field_count": ~is_complete,
         "number": F.isnotnull("bad_column"),
+        "encoding": ~F.is_valid_utf8("record_text"),
     }
     is_doubtful = ~csv_fields.plainly_fits(F.col("record_text"), LANDING)
     return (
@@ -49,7 +51,7 @@ def bad_records(records: DataFrame) -> DataFrame:
             # use of a field. A generator drops the same rows and stays above them.
             "explode(IF(reason IS NULL, NULL, array(reason))) AS reason",
             "bad_column",
-            "record_text",
+            "make_valid_utf8(record_text) AS record_text",
         )
     )
 

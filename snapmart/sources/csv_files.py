@@ -9,36 +9,34 @@ span several lines. All other lines are records already and are not shuffled.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.errors import MissingInputError
+from snapmart.functions import csv_fields
 from snapmart.operators.joins import lookup
 from snapmart.operators.running import running_totals
-from snapmart.operators.sizing import materialize
-from snapmart.sources.files import staged
+from snapmart.operators.sizing import Measured, materialize
+from snapmart.sources.files import FileSystem, staged
 
-# A quote that stays open for more lines than this is taken for a mistake. The record is then
-# reported as badly quoted, which refuses its file, instead of swallowing the rest of the file.
-MAX_LINES_PER_RECORD = 10_000
+# A record becomes one row, so it has to fit in a task. A quote that stays open for more lines than
+# this is reported as bad quoting, which refuses its file instead of failing the whole load.
+MAX_LINES_PER_RECORD = 1_000_000
 
 _ORIGIN_AND_LINE = (
-    # The path is a URI, in which a plus sign is no space.
-    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
+    "_metadata.file_path AS file_uri",
     "_metadata.file_block_start AS split_start",
     "value AS line",
 )
+_SPLIT = ("file_uri", "split_start")
+_PLACE = ("file_name", "line_no")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, a folder of such files or a pattern, for ``as_records``."""
-    try:
-        text = spark.read.text(path, lineSep="\n")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInputError(f"{path} does not exist.") from error
-        raise
+    if not FileSystem(spark, path).has_match(path):
+        raise MissingInputError(f"{path} does not exist.")
+    text = spark.read.text(path, lineSep="\n")
     if not text.inputFiles():
         raise MissingInputError(f"There are no files in {path}.")
     return text.selectExpr(*_ORIGIN_AND_LINE)
@@ -56,54 +54,78 @@ def as_records(lines: DataFrame) -> Iterator[DataFrame]:
 
     ``record_no`` is the line on which the record starts, counted from 0.
     """
-    marked = lines.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS line_id",
-        """(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1 AS has_odd_quotes""",
-    )
+    marks = {
+        "line_id": F.monotonically_increasing_id(),
+        "has_odd_quotes": csv_fields.has_odd_quotes(F.col("line")),
+    }
     # The ids depend on how Spark splits the files, so all later steps must share one copy.
-    with staged(marked, "csv-lines") as stable:
-        yield _join_long_records(_number_lines(stable))
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Turn the ids, which are consecutive within a split, into each file's ``line_no``."""
-    split = ["file_name", "split_start"]
+    with staged(lines.withColumns(marks), "csv-lines") as stable:
+        splits = _describe_splits(stable)
+        records = lookup(stable, splits, _SPLIT, "inner").selectExpr(
+            "file_name", "line_id + id_to_line_no AS line_no", "line", "has_odd_quotes"
+        )
+        if splits.metrics["odd_lines"]:
+            records = _join_long_records(records)
+        yield records.selectExpr(
+            "file_name",
+            "line_no AS record_no",
+            "IF(endswith(line, char(13)), left(line, length(line) - 1), line) AS record_text",
+        )
+
+
+def _describe_splits(lines: DataFrame) -> Measured:
+    """Each split's ``file_name``, and what turns its consecutive ids into line numbers."""
     splits = materialize(
-        lines.groupBy(*split).agg(F.expr("count(*) AS lines"), F.expr("min(line_id) AS first_id"))
+        lines.groupBy(*_SPLIT).agg(
+            # A plus sign in a path is no encoded space.
+            F.expr("url_decode(replace(file_uri, '+', '%2B')) AS file_name"),
+            F.expr("count(*) AS lines"),
+            F.expr("count_if(has_odd_quotes) AS odd_lines"),
+            F.expr("min(line_id) AS first_id"),
+        ),
+        odd_lines="sum(odd_lines)",
     )
-    offsets = running_totals(splits, ["split_start"], {"lines": "lines"}, within=["file_name"])
-    return lookup(lines, splits.derive(offsets), split, "inner").selectExpr(
-        "file_name", "lines_before + line_id - first_id AS line_no", "line", "has_odd_quotes"
+    placed = running_totals(splits, ["split_start"], {"lines": "lines"}, within=["file_uri"])
+    return splits.derive(
+        placed.selectExpr(*_SPLIT, "file_name", "lines_before - first_id AS id_to_line_no")
     )
 
 
 def _join_long_records(lines: DataFrame) -> DataFrame:
-    place = ["file_name", "line_no"]
+    """Replace the lines that are only parts of a record by one long line per record."""
     parts = materialize(_parts_of_long_records(lines))
     in_order = "array_sort(collect_list(struct(line_no, line))).line"
-    long_records = (
-        lookup(lines, parts, place, "inner")
-        .groupBy("file_name", "record_no")
+    long_lines = materialize(
+        lookup(lines, parts, _PLACE, "inner")
+        .groupBy("file_name", "first_line")
         .agg(F.expr(f"array_join({in_order}, char(10)) AS line"))
+        .withColumnRenamed("first_line", "line_no")
     )
-    short_records = lookup(lines, parts, place, "left_anti").selectExpr(
-        "file_name", "line_no AS record_no", "line"
-    )
-    return short_records.unionByName(long_records).selectExpr(
-        "file_name",
-        "record_no",
-        "IF(endswith(line, char(13)), left(line, length(line) - 1), line) AS record_text",
-    )
+    whole_lines = lookup(lines, parts, _PLACE, "left_anti").select(*_PLACE, "line")
+    return whole_lines.unionByName(long_lines.frame)
 
 
 def _parts_of_long_records(lines: DataFrame) -> DataFrame:
-    """The ``line_no`` and ``record_no`` of each line that is only a part of a record."""
-    ends = materialize(lines.where("has_odd_quotes").select("file_name", "line_no"))
+    """The ``line_no`` of each line that is only a part of a record, and its ``first_line``.
+
+    Lines with stray quotes do not fit together. They stay apart, and each is a bad record.
+    """
+    ends = materialize(
+        lines.where("has_odd_quotes").select(
+            *_PLACE,
+            csv_fields.can_start_long_record(F.col("line")).alias("can_start"),
+            csv_fields.can_end_long_record(F.col("line")).alias("can_end"),
+        )
+    )
     return (
         running_totals(ends, ["line_no"], {"ends": "1"}, within=["file_name"])
         .groupBy("file_name", F.expr("ends_before DIV 2"))
-        .agg(F.expr("min(line_no) AS record_no"), F.expr("max(line_no) AS last_line"))
-        .where(f"last_line - record_no BETWEEN 1 AND {MAX_LINES_PER_RECORD - 1}")
-        .selectExpr("file_name", "record_no", "explode(sequence(record_no, last_line)) AS line_no")
+        .agg(
+            F.expr("min(line_no) AS first_line"),
+            F.expr("max(line_no) AS last_line"),
+            F.expr("min_by(can_start, line_no) AND max_by(can_end, line_no) AS ends_fit"),
+        )
+        .where(f"ends_fit AND last_line - first_line BETWEEN 1 AND {MAX_LINES_PER_RECORD - 1}")
+        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+        .select(*_PLACE, "first_line")
     )

@@ -19,14 +19,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.isDirectory(self._path(path))
-
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's entries; none if the folder is absent."""
-        if not self.is_folder(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+    def has_match(self, pattern: str) -> bool:
+        """Whether a path, which may have wildcards, names any file or folder."""
+        return bool(self._fs.globStatus(self._path(pattern)))
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:

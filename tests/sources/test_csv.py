@@ -8,7 +8,7 @@ import pytest
 
 from snapmart import schemas
 from snapmart.errors import MissingInputError
-from snapmart.jobs.loading import load_raw_csv, load_reconciliation
+from snapmart.jobs.loading import load_bad_records, load_raw_csv, load_reconciliation
 from snapmart.sources.csv_export import read_csv, write_csv
 from snapmart.sources.csv_files import as_records, read_lines
 from tests.support.awkward import TRICKY_TEXTS
@@ -53,7 +53,8 @@ def test_a_compressed_file_without_a_last_line_end_is_read(spark, tmp_path):
 
 def test_a_stray_quote_refuses_its_own_file_only(spark, tmp_path):
     stray = csv_record(full_name='5" disk')
-    files = {"one.csv": [stray, csv_record()], "two.csv": [stray, stray], "none.csv": [csv_record()]}
+    good = csv_record()
+    files = {"one.csv": [stray, good], "two.csv": [stray, stray], "none.csv": [good]}
     verdicts = load_reconciliation(spark, write_csv_files(tmp_path, files)).collect()
     assert {Path(row.file_name).name: row.status for row in verdicts} == {
         "one.csv": "REFUSED",
@@ -62,8 +63,25 @@ def test_a_stray_quote_refuses_its_own_file_only(spark, tmp_path):
     }
 
 
+def test_the_records_between_two_stray_quotes_are_not_blamed(spark, tmp_path):
+    unclosed = csv_record(full_name='"never closed')
+    folder = write_csv_files(tmp_path, {"a+b 100%.csv": [unclosed, *[csv_record()] * 5, unclosed]})
+    bad = load_bad_records(spark, folder).collect()
+    assert sorted(row.record_no for row in bad) == [1, 7]
+    assert {(Path(row.file_name).name, row.record_text) for row in bad} == {
+        ("a+b 100%.csv", unclosed)
+    }
+
+
+def test_a_file_in_another_encoding_is_refused(spark, tmp_path):
+    file = tmp_path / "staff.csv"
+    file.write_bytes(f"{CSV_HEADER}\n{csv_record(city='Brüme')}\n".encode("latin-1"))
+    bad = load_bad_records(spark, str(file)).select("reason", "record_text")
+    assert rows_of(bad) == [("encoding", csv_record(city="Br\ufffdme"))]
+
+
 def test_missing_input_is_an_error(spark, tmp_path):
-    for path in (tmp_path, tmp_path / "absent.csv"):
+    for path in (tmp_path, tmp_path / "absent.csv", tmp_path / "*.csv"):
         with pytest.raises(MissingInputError):
             load_raw_csv(spark, str(path))
 
