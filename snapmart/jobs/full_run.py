@@ -36,10 +36,8 @@ def run_warehouse(
         raw.create_landing(draft)
         clean.recreate(draft)
         raw.replace_landing(draft, records)
-        repeated_ids = clean.rebuild(draft, read_landing(draft), as_of)
-        clean.run_checks(draft, as_of)
-        clean_rows = clean.read_or_derive(draft)
-        mart.rebuild(draft, clean_rows, mart.find_keys(clean_rows, repeated_ids))
+        clean.rebuild(draft, read_landing(draft), as_of)
+        mart.rebuild(draft, source=draft)
         mart.run_checks(draft)
     return _control_totals(draft)
 

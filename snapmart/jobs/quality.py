@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.layers import clean
-from snapmart.operators.constraints import count_violations
 from snapmart.plans import clean_quality, cleaning, mart_quality
 from snapmart.plans.mart import Mart
 from snapmart.rules import SNAPSHOT_DATE
@@ -37,10 +36,10 @@ def check_clean_layer(spark: SparkSession, source: str, as_of: date = SNAPSHOT_D
 def clean_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     """The rows that break the clean table's key and rules, before and after the repairs."""
     tables = open_tables(spark, source)
-    return count_violations(
-        clean_quality.layer_constraints("raw", read_landing(tables)),
-        clean_quality.layer_constraints("clean", clean.read_or_derive(tables)),
-    ).withColumnRenamed("table_name", "layer")
+    raw, cleaned = read_landing(tables), clean.read_or_derive(tables)
+    before = clean_quality.layer_violations("raw", raw, ids=raw)
+    after = clean_quality.layer_violations("clean", cleaned, ids=clean.read_labels(tables))
+    return before.unionByName(after)
 
 
 def clean_summary_report(
@@ -65,4 +64,4 @@ def mart_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
 
     A mart that was built here has passed these before it was published. A delivered one has not.
     """
-    return count_violations(*mart_quality.star_constraints(Mart.at(spark, source)))
+    return mart_quality.constraint_violations(Mart.at(spark, source))

@@ -52,7 +52,7 @@ def mart_rejected_rows(
     rows, repeated_ids = concurrently(
         spark,
         lambda: clean.read_or_derive(tables, as_of),
-        lambda: facts.repeated_ids(clean.read_labels(tables)),
+        lambda: clean.read_repeated_ids(tables),
     )
     with Warehouse.at(spark, warehouse).draft() as draft:
         rejected = draft.write_sparse(table_names.REJECTED, facts.rejected_rows(rows, repeated_ids))
@@ -67,10 +67,10 @@ def reconcile_layers(spark: SparkSession, source: str, warehouse: str | None = N
     tables = open_tables(spark, source)
     raw = read_landing(tables)
     if not all(map(tables.has, _LATER_LAYERS)):
-        with Warehouse.at(spark, warehouse).draft() as tables:
-            repeated_ids = clean.rebuild(tables, raw)
-            rows = clean.read_or_derive(tables)
-            mart.rebuild(tables, rows, mart.find_keys(rows, repeated_ids))
+        with Warehouse.at(spark, warehouse).draft() as draft:
+            clean.rebuild(draft, raw)
+            mart.rebuild(draft, source=draft)
+        tables = draft
     return mart_quality.layer_reconciliation(raw, *map(tables.read, _LATER_LAYERS))
 
 
@@ -123,14 +123,8 @@ def upsert_dim_location(
 
 
 def _publish_star(spark: SparkSession, source: str, warehouse: str | None, as_of: date) -> Release:
-    tables = open_tables(spark, source)
-    rows, keys = concurrently(
-        spark,
-        lambda: clean.read_or_derive(tables, as_of),
-        lambda: mart.find_keys(clean.read_labels(tables)),
-    )
     with Warehouse.at(spark, warehouse).draft() as draft:
-        mart.rebuild(draft, rows, keys)
+        mart.rebuild(draft, open_tables(spark, source), as_of)
     return draft
 
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from snapmart import rules, schemas, table_names
 from snapmart.errors import ValidationError, reconcile
-from snapmart.operators.sizing import Measured
-from snapmart.operators.totals import counts_of
-from snapmart.plans import clean_quality, cleaning, facts
+from snapmart.operators.sizing import Measured, materialize, measure
+from snapmart.plans import clean_quality, cleaning
+from snapmart.plans.clean_quality import (
+    BLOCKING_CHECKS,
+    CLEAN_ROWS,
+    RAW_ROWS,
+    UNIQUE_IDS,
+    null_check,
+)
 from snapmart.session import concurrently
 from snapmart.sources.tables import Tables, read_landing
 from snapmart.sources.warehouse import Draft
@@ -40,41 +46,46 @@ class ExportReport:
 def recreate(draft: Draft) -> None:
     """Start the clean layer afresh, with an empty clean table."""
     draft.create(table_names.CLEAN, schemas.STAMPED_CLEAN, schemas.CLEAN_COMMENT)
+    draft.drop(table_names.REPEATED_IDS)
 
 
-def rebuild(draft: Draft, raw: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> Measured:
-    """Write and verify the clean table. Returns its repeated ids, which the mart refuses.
+def rebuild(draft: Draft, raw: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> None:
+    """Write the clean table, with one time stamp for all rows, and run the checks on it."""
+    stamped = cleaning.clean(raw, as_of).withColumn("cleaned_at", F.current_timestamp())
+    draft.write(table_names.CLEAN, stamped, schemas.CLEAN_COMMENT)
+    run_checks(draft, raw, as_of)
 
-    Missing and repeated ids and unreadable dates are reported. They do not stop the job, because
-    no repair could have prevented them.
+
+def run_checks(draft: Draft, raw: DataFrame, as_of: date) -> None:
+    """Run the quality suite on the written table, report it, and list the repeated ids.
+
+    Lost rows and failed repairs stop the job. Missing and repeated ids and unreadable dates are
+    only reported, because no repair could have prevented them.
     """
-    written, repeated, landed = concurrently(
+    counts, repeated, landed = concurrently(
         draft.spark,
-        lambda: _write_and_count(draft, cleaning.clean(raw, as_of)),
-        lambda: facts.repeated_ids(raw),
+        lambda: clean_quality.row_checks(draft.read(table_names.CLEAN), as_of).first().asDict(),
+        lambda: _list_repeated_ids(draft),
         lambda: raw.selectExpr("count(*) AS rows", "count(hire_date) AS hire_dates").first(),
     )
-    reconcile(raw_rows=landed.rows, clean_rows=written.rows)
-    if broken := {name: written[name] for name in clean_quality.ROW_CONSTRAINTS if written[name]}:
-        raise ValidationError(f"Clean rows break constraints: {broken}")
+    rows, without_id = counts[CLEAN_ROWS], counts[null_check("employee_id")]
+    totals = {RAW_ROWS: landed.rows, UNIQUE_IDS: rows - without_id - repeated.rows + repeated.ids}
+    draft.report("clean_checks", CheckReport(totals | counts))
+
+    reconcile(raw_rows=landed.rows, clean_rows=rows)
+    if failed := {check: counts[check] for check in BLOCKING_CHECKS if counts[check]}:
+        raise ValidationError(f"Clean rows fail checks: {failed}")
 
     report = CleanReport(
         as_of=as_of,
-        rows=written.rows,
-        corrected_rows=written.corrected_rows,
-        rows_without_id=written.rows_without_id,
-        repeated_ids=repeated.rows,
-        rows_with_repeated_id=repeated.metrics["rows"],
-        unreadable_hire_dates=landed.hire_dates - written.hire_dates,
+        rows=rows,
+        corrected_rows=counts["corrected_rows"] or 0,
+        rows_without_id=without_id,
+        repeated_ids=repeated.ids,
+        rows_with_repeated_id=repeated.rows,
+        unreadable_hire_dates=landed.hire_dates - (rows - counts[null_check("hire_date")]),
     )
     draft.report("clean", report)
-    return repeated
-
-
-def run_checks(draft: Draft, as_of: date = rules.SNAPSHOT_DATE) -> None:
-    """Run the quality suite on the clean table and keep its counts with the release."""
-    suite = clean_quality.check_suite(read_landing(draft), draft.read(table_names.CLEAN), as_of)
-    draft.report("clean_checks", CheckReport({row.check_name: row.cnt for row in suite.collect()}))
 
 
 def export(draft: Draft, clean: DataFrame) -> DataFrame:
@@ -101,15 +112,15 @@ def read_labels(tables: Tables, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
     return cleaning.with_hire_fields(read_landing(tables), as_of)
 
 
-def _write_and_count(draft: Draft, clean: DataFrame) -> Row:
-    """Write the table, then take all counts from one scan of its files."""
-    stamped = clean.withColumn("cleaned_at", F.current_timestamp())
-    violations = {name: f"NOT ({rule})" for name, rule in clean_quality.ROW_CONSTRAINTS.items()}
-    counts = draft.write(table_names.CLEAN, stamped, schemas.CLEAN_COMMENT).agg(
-        F.expr("count(*) AS rows"),
-        F.expr("count_if(was_corrected) AS corrected_rows"),
-        F.expr("count_if(employee_id IS NULL) AS rows_without_id"),
-        F.expr("count(hire_date) AS hire_dates"),
-        *counts_of(violations),
-    )
-    return counts.first()
+def read_repeated_ids(tables: Tables) -> Measured:
+    """The repeated ids as the clean layer listed them or, without one, as the rows have them."""
+    if tables.has(table_names.REPEATED_IDS):
+        return measure(tables.read(table_names.REPEATED_IDS))
+    return materialize(clean_quality.repeated_ids(read_labels(tables)))
+
+
+def _list_repeated_ids(draft: Draft) -> Row:
+    """Write the table of repeated ids, and count these ``ids`` and the ``rows`` that have them."""
+    repeated = clean_quality.repeated_ids(draft.read(table_names.CLEAN))
+    listed = draft.write_sparse(table_names.REPEATED_IDS, repeated)
+    return listed.selectExpr("count(*) AS ids", "coalesce(sum(copies), 0) AS rows").first()

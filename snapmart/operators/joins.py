@@ -27,14 +27,17 @@ def lookup(
     """
     if table.fits_broadcast:
         return _join(rows, F.broadcast(table.frame), keys, how, nulls_match)
+
+    # A hash join spares the sort of the large side, but cannot spill.
+    other = table.frame.hint("shuffle_hash") if table.fits_hash_join else table.frame
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
-        return _join(rows, table.frame, keys, how, nulls_match)
+        return _join(rows, other, keys, how, nulls_match)
 
     # The partition of origin spreads even identical rows, and is the same when a task is retried.
     salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.frame.withColumn(
+    copied = other.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     )
     return _join(salted, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")

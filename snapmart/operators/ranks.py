@@ -59,6 +59,9 @@ def _value_cells(banded: DataFrame, bands: Measured, value: str, by: Sequence[st
         .orderBy(value)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    if bands.metrics["largest"] <= task_row_limit(banded.sparkSession):
+        # No band needs reducing first, so the count and the window can share one shuffle.
+        banded = banded.repartition(*by, "_band")
     counted = count_copies(banded, [*by, "_band", value])
     in_band = counted.withColumn("_so_far", F.sum("copies").over(so_far))
     return lookup(in_band, bands, [*by, "_band"], "inner", nulls_match=True).selectExpr(

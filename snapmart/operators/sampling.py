@@ -2,19 +2,23 @@
 
 ``rand`` gives other numbers when the same table is split differently or loaded again. A hash of
 the row does not, but gives all copies of a row the same number. So copies are counted and numbered
-first, and the hash covers that number too.
+first, and each copy's draw depends on its number too.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.operators.joins import lookup
 from snapmart.operators.keys import count_copies
+from snapmart.operators.sizing import materialize
 from snapmart.session import shuffle_partitions, task_row_limit
 
-# Twice a sample and this many more rows are expected to pass the first cut. The chance that too
-# few do is below one in 10^200.
-_SPARE_ROWS = 1_000
-_LOWEST_DRAW, _POSSIBLE_DRAWS = -(2**63), 2**64
+# A row that is expected this often in a spot check is missed, that is seen less than the second
+# number of times, with a chance below one in 10^15.
+_EXPECTED_SIGHTINGS, _REQUIRED_SIGHTINGS = 60, 10
 
 
 def with_draw(frame: DataFrame, seed: int, name: str) -> DataFrame:
@@ -32,19 +36,44 @@ def with_draw(frame: DataFrame, seed: int, name: str) -> DataFrame:
     copies = few.unionByName(many).selectExpr(
         *columns, f"explode(sequence(_start, least(_start + {block}, copies) - 1)) AS _copy"
     )
-    # The hash skips nulls, so it is told separately where they are.
-    draw = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "_copy")
-    return copies.select(*columns, draw.alias(name))
+    return copies.select(*columns, _row_hash([*columns, "_copy"], seed).alias(name))
 
 
 def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample without replacement of exactly ``size`` rows, or all if there are fewer.
 
-    These are the rows with the lowest draws. A first cut leaves only about twice as many to be
-    ordered; without it, every task would hand in a whole sample of its own.
+    These are the rows with the lowest draws. A row's hash gives it a lot between 0 and 1, and the
+    draws of its n copies are (lot + 0) / n, (lot + 1) / n and so on. Only the draws below a cut
+    are ordered. It lies twenty standard deviations above what the sample needs.
+    """
+    cut = min(1.0, (size + 20 * math.sqrt(size) + 100) / max(frame.count(), 1))
+    lot = F.shiftrightunsigned(_row_hash(frame.columns, seed), 11) / 2**53
+    contenders = _contenders(frame.withColumn("_lot", lot), cut, seed)
+    return (
+        count_copies(contenders, contenders.columns)
+        .withColumn("_below_cut", F.ceil(F.col("copies") * cut - F.col("_lot")))
+        .where("_below_cut > 0")
+        .withColumn("_copy", F.expr("explode(sequence(0, _below_cut - 1))"))
+        .orderBy(F.expr("(_lot + _copy) / copies"), *frame.columns)
+        .limit(size)
+        .select(*frame.columns)
+    )
+
+
+def _contenders(rows: DataFrame, cut: float, seed: int) -> DataFrame:
+    """Leave out most of the rows that cannot make the cut, so that they need not be shuffled.
+
+    A row with a high lot makes it only if it has so many copies that a spot check shows them.
     """
-    drawn = with_draw(frame, seed, "_draw")
-    rows, candidates = frame.count(), 2 * size + _SPARE_ROWS
-    if candidates < rows:
-        drawn = drawn.where(F.col("_draw") < _LOWEST_DRAW + _POSSIBLE_DRAWS * candidates // rows)
-    return drawn.orderBy("_draw", *frame.columns).limit(size).drop("_draw")
+    share = math.sqrt(_EXPECTED_SIGHTINGS * cut)
+    if share > 1 / 3:
+        return rows
+    sightings = count_copies(rows.select("_lot").sample(share, seed), ["_lot"])
+    frequent = materialize(sightings.where(F.col("copies") >= _REQUIRED_SIGHTINGS))
+    has_chance = (F.col("_lot") < share) | F.isnotnull("copies")
+    return lookup(rows, frequent, ["_lot"]).where(has_chance).drop("copies")
+
+
+def _row_hash(columns: Sequence[str], seed: int) -> Column:
+    # The hash skips nulls, so it is told separately where they are.
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

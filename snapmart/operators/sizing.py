@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from snapmart.session import broadcast_limit, shared_dir, task_row_limit
+from snapmart.session import broadcast_limit, shared_dir, shuffle_partitions, task_row_limit
 
 _BYTES_PER_VALUE = 16
 
@@ -39,6 +39,12 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size <= broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def fits_hash_join(self) -> bool:
+        """Whether one shuffle partition of the table is no larger than a broadcast may be."""
+        spark = self.frame.sparkSession
+        return self.size <= broadcast_limit(spark) * shuffle_partitions(spark)
+
     @property
     def fits_task(self) -> bool:
         return self.rows <= task_row_limit(self.frame.sparkSession) and self.fits_broadcast

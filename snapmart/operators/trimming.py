@@ -17,7 +17,8 @@ from snapmart.operators.sizing import Measured, materialize
 from snapmart.operators.totals import union_all
 from snapmart.sources.files import staged
 
-_RUN = ("first_rank", "kept", "passes")
+_GROUP = ["_group"]
+_RUN = ("_group", "first_rank", "kept", "passes")
 
 
 def trim_outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -26,36 +27,46 @@ def trim_outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     Returns the keys, the number of ``passes`` that removed something, the rows ``kept`` and
     ``removed``, and the ``low``, ``median`` and ``high`` of those kept.
     """
-    with staged(value_cells(rows, value, by), "ranked-values") as cells:
-        whole_groups = cells.where("_before = 0").selectExpr(
-            *by, "0L AS first_rank", "value_count AS kept", "0 AS passes"
-        )
-        runs = materialize(whole_groups)
-        stable = []
-        while True:
-            trimmed = materialize(_trim_once(cells, runs, value, by), shrunk="count_if(has_shrunk)")
-            stable.append(trimmed.frame.where("NOT has_shrunk"))
-            if not trimmed.metrics["shrunk"]:
-                break
-            runs = trimmed.where("has_shrunk").select(*by, *_RUN)
-    return union_all(stable).select(*by, "passes", "kept", "removed", "low", "median", "high")
+    # Every pass looks up each value's group, which costs far less by number than by text.
+    groups = materialize(
+        rows.select(*by).distinct().withColumn("_group", F.monotonically_increasing_id())
+    )
+    values = lookup(rows.select(*by, value), groups, by, "inner", nulls_match=True)
+    with staged(value_cells(values, value, _GROUP), "ranked-values") as cells:
+        stable = _trim_until_stable(cells, value)
+    return lookup(stable, groups, _GROUP, "inner").select(
+        *by, "passes", "kept", "removed", "low", "median", "high"
+    )
+
+
+def _trim_until_stable(cells: DataFrame, value: str) -> DataFrame:
+    whole_groups = cells.where("_before = 0").selectExpr(
+        "_group", "0L AS first_rank", "value_count AS kept", "0 AS passes"
+    )
+    runs, stable = materialize(whole_groups), []
+    while True:
+        trimmed = materialize(_trim_once(cells, runs, value), shrunk="count_if(has_shrunk)")
+        stable.append(trimmed.frame.where("NOT has_shrunk"))
+        if not trimmed.metrics["shrunk"]:
+            return union_all(stable)
+        runs = trimmed.where("has_shrunk").select(*_RUN)
 
 
-def _trim_once(cells: DataFrame, runs: Measured, value: str, by: Sequence[str]) -> DataFrame:
+def _trim_once(cells: DataFrame, runs: Measured, value: str) -> DataFrame:
     """Take the quartiles of each run of ranks, then shrink the run to the values within fences."""
     quartiles = {name: Quantile(p, "kept", "first_rank") for name, p in QUARTILES.items()}
     fences = runs.derive(
-        lookup(cells, runs, by, "inner", nulls_match=True)
+        lookup(cells, runs, _GROUP, "inner")
         .where(" OR ".join(quartile.touches_cell for quartile in quartiles.values()))
-        .groupBy(*by, *_RUN)
+        .groupBy(*_RUN)
         .agg(*(quartile.of_cells(value).alias(name) for name, quartile in quartiles.items()))
-        .selectExpr(*by, *_RUN, "median", *FENCES)
+        .selectExpr(*_RUN, "median", *FENCES)
     )
     return (
-        lookup(cells, fences, by, "inner", nulls_match=True)
+        lookup(cells, fences, _GROUP, "inner")
         .where("_before >= first_rank AND _before < first_rank + kept")
         .where(f"{value} BETWEEN low_fence AND high_fence")
-        .groupBy(*by)
+        .groupBy("_group")
         .agg(
             F.expr("min(_before) AS first_rank"),
             F.expr("sum(_rows) AS kept"),

@@ -11,24 +11,31 @@ from pyspark.sql import functions as F
 
 from snapmart import rules
 from snapmart.functions.numbers import percent
-from snapmart.operators.constraints import ConstrainedTable
-from snapmart.operators.keys import count_distinct
+from snapmart.operators.constraints import ConstrainedTable, count_violations
+from snapmart.operators.keys import count_distinct, repeated_keys
 from snapmart.operators.totals import as_rows, counts_of, named, side_by_side, union_all
 from snapmart.plans.cleaning import with_flags
 
+RAW_ROWS = "Row count - raw"
+CLEAN_ROWS = "Row count - clean"
+UNIQUE_IDS = "Unique employee_ids"
+
 # The rules that every clean row meets, and that the repairs exist to establish.
-ROW_CONSTRAINTS = {
+_ROW_CONSTRAINTS = {
     "salary_positive": rules.VALID_SALARY,
     "age_experience": f"NOT ({rules.TOO_YOUNG})",
 }
 
-# These checks also report their share of all rows.
-_RULE_CHECKS = {
+# A clean table in which one of these checks finds a row is not published.
+BLOCKING_CHECKS = {
     "Negative salaries": rules.INVALID_SALARY,
     "Age/Exp violations": rules.TOO_YOUNG,
-    "Negative tenure": "tenure_years < 0",
-    "Negative experience": "experience_years < 0",
+    "Negative experience": rules.ISSUES["negative_experience"],
 }
+
+# These checks also report their share of all rows.
+_RULE_CHECKS = {**BLOCKING_CHECKS, "Negative tenure": "tenure_years < 0"}
+
 _EXPECTED_COLUMNS = (
     "employee_id",
     "department",
@@ -40,30 +47,38 @@ _EXPECTED_COLUMNS = (
 )
 
 
-def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
-    """The quality suite of the clean layer: ``check_name``, ``cnt`` and, for rules, ``pct``."""
+def row_checks(clean: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
+    """One row with a count for each check that needs nothing but a scan of the clean rows."""
     conditions = {
         **_RULE_CHECKS,
-        **{f"NULL - {column}": f"{column} IS NULL" for column in _EXPECTED_COLUMNS},
+        **{null_check(column): f"{column} IS NULL" for column in _EXPECTED_COLUMNS},
         "Invalid job_level": "NOT has_known_level",
         "Salary < 0": "salary < 0",
         "Salary > 1M": f"salary > {rules.MAX_PLAUSIBLE_SALARY}",
         "future_hire_dates": f"hire_date > DATE '{as_of}'",
         "invalid_hire_year": "hire_year != year(hire_date)",
     }
-    counts = clean.withColumn("has_known_level", F.col("job_level").isin(*rules.JOB_LEVELS)).agg(
-        F.expr("count(*) AS all_rows"),
-        F.expr("count(*) AS `Row count - clean`"),
+    return clean.withColumn("has_known_level", F.col("job_level").isin(*rules.JOB_LEVELS)).agg(
+        F.count("*").alias(CLEAN_ROWS),
         *counts_of(conditions),
         F.expr("sum(int(was_corrected)) AS corrected_rows"),
         F.expr("sum(correction_count) AS total_corrections"),
     )
-    unique_ids = count_distinct(clean, "employee_id", "cnt")
+
+
+def null_check(column: str) -> str:
+    """The name of the check that counts a column's nulls."""
+    return f"NULL - {column}"
+
+
+def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
+    """The quality suite of the clean layer: ``check_name``, ``cnt`` and, for rules, ``pct``."""
+    counts = row_checks(clean, as_of).withColumn("all_rows", F.col(CLEAN_ROWS))
     pct = F.when(F.col("check_name").isin(*_RULE_CHECKS), percent("cnt", "all_rows"))
     return union_all(
         [
-            raw.selectExpr("'Row count - raw' AS check_name", "count(*) AS cnt"),
-            unique_ids.withColumn("check_name", F.lit("Unique employee_ids")),
+            raw.selectExpr(f"'{RAW_ROWS}' AS check_name", "count(*) AS cnt"),
+            count_distinct(clean, "employee_id", "cnt").withColumn("check_name", F.lit(UNIQUE_IDS)),
             as_rows(counts, "check_name", "cnt", keep=["all_rows"]).select(
                 "check_name", "cnt", pct.alias("pct")
             ),
@@ -71,14 +86,22 @@ def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_D
     )
 
 
-def layer_constraints(layer: str, rows: DataFrame) -> ConstrainedTable:
-    """The primary key and the row constraints of the clean table, applied to any layer."""
-    return ConstrainedTable(
-        layer,
-        rows,
-        checks={"employee_id_not_null": "employee_id IS NOT NULL", **ROW_CONSTRAINTS},
-        unique={"employee_id_unique": ["employee_id"]},
-    )
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """The non-null employee ids that occur in several rows, with their number of ``copies``."""
+    return repeated_keys(rows.where("employee_id IS NOT NULL"), ["employee_id"])
+
+
+def layer_violations(layer: str, rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of a layer that break the clean table's primary key and row constraints.
+
+    The ``ids`` of the rows come separately. If two layers have theirs from the same table, Spark
+    shuffles them only once.
+    """
+    checks = {"employee_id_not_null": "employee_id IS NOT NULL", **_ROW_CONSTRAINTS}
+    return count_violations(
+        ConstrainedTable(layer, rows, checks=checks),
+        ConstrainedTable(layer, ids, unique={"employee_id_unique": ["employee_id"]}),
+    ).withColumnRenamed("table_name", "layer")
 
 
 def summary_report(rows: DataFrame) -> DataFrame:

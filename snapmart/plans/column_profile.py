@@ -26,8 +26,8 @@ CATEGORICAL_COLUMNS = (
 
 # 2^16 registers estimate a distinct count with a standard error of 0.4%.
 DISTINCT_SKETCH_BITS = 16
-# An estimated quartile is off by at most one rank in this many.
-QUARTILE_ACCURACY = 1_000
+# A sketch of this size misses a quartile by less than 0.07% of the ranks in 99 runs of 100.
+QUARTILE_SKETCH_SIZE = 4_096
 
 
 def numeric_summary(raw: DataFrame) -> DataFrame:
@@ -111,20 +111,29 @@ def sketched_profile(raw: DataFrame) -> DataFrame:
 
     One scan builds sketches of a fixed size, and only they are shuffled.
     """
-    probabilities = ", ".join(map(str, QUARTILES.values()))
+    probabilities = ", ".join(f"{p}D" for p in QUARTILES.values())
+
+    def quartiles(column: str) -> str:
+        if column not in NUMERIC_COLUMNS:
+            return "CAST(NULL AS array<double>)"
+        sketch = f"kll_sketch_agg_double({column}, {QUARTILE_SKETCH_SIZE})"
+        estimates = f"kll_sketch_get_quantile_double({sketch}, array({probabilities}))"
+        return f"IF(count({column}_hash) > 0, {estimates}, NULL)"
 
     def profile(column: str) -> str:
-        # Hashed first, because the sketch takes neither decimals nor empty text.
-        hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
-        distinct = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))"
-        sketch = f"percentile_approx(double({column}), array({probabilities}), {QUARTILE_ACCURACY})"
-        quartiles = sketch if column in NUMERIC_COLUMNS else "CAST(NULL AS array<double>)"
-        return f"struct(count({column}) AS non_null, {distinct} AS estimate, {quartiles} AS q)"
-
-    profiles = raw.select(named({column: profile(column) for column in raw.columns}))
+        distinct = f"hll_sketch_estimate(hll_sketch_agg({column}_hash, {DISTINCT_SKETCH_BITS}))"
+        return f"""struct(count({column}_hash) AS non_null, {distinct} AS estimate,
+                          {quartiles(column)} AS quartiles)"""
+
+    # Values are hashed first, because the distinct sketch takes neither decimals nor empty text.
+    inputs = raw.selectExpr(
+        *(f"nvl2({column}, xxhash64({column}), NULL) AS {column}_hash" for column in raw.columns),
+        *(f"double({column}) AS {column}" for column in NUMERIC_COLUMNS),
+    )
+    profiles = inputs.select(named({column: profile(column) for column in raw.columns}))
     return as_rows(profiles, "column_name", "profile").selectExpr(
         "column_name",
         "profile.non_null",
         "least(profile.estimate, profile.non_null) AS distinct_estimate",
-        *(f"profile.q[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
+        *(f"profile.quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
     )

@@ -11,6 +11,7 @@ HISTORY = "employee_history"
 
 # The clean layer.
 CLEAN = "employees_clean"
+REPEATED_IDS = "repeated_ids"
 CLEAN_EXPORT = "employees_clean_csv"
 CLEAN_CHANGES = "clean_changes"
 

@@ -11,6 +11,7 @@ from snapmart.jobs.cleaning import clean_employees, correction_audit_log, export
 from snapmart.jobs.quality import check_clean_layer, data_quality_report
 from snapmart.plans import cleaning
 from snapmart.sources.warehouse import Warehouse
+from tests.support.compare import rows_of
 from tests.support.tables import employee, frame, write_tables
 
 CASES = [
@@ -90,13 +91,17 @@ def test_the_published_table_has_one_stamp_and_a_report(spark, source, root):
         "rows_with_repeated_id": 3,
         "unreadable_hire_dates": 1,
     }
+    assert rows_of(release.read("repeated_ids")) == [("thrice", 3)]
+    suite = check_clean_layer(spark, source, as_of=date(2021, 3, 15)).select("check_name", "cnt")
+    assert release.reports["clean_checks"]["counts"] == dict(rows_of(suite))
 
 
 @pytest.mark.parametrize(
     ("fault", "message"),
     [
-        (lambda rows: rows.withColumn("salary", F.lit(0.0)), "salary_positive"),
-        (lambda rows: rows.withColumn("age", F.lit(21)), "age_experience"),
+        (lambda rows: rows.withColumn("salary", F.lit(0.0)), "Negative salaries"),
+        (lambda rows: rows.withColumn("age", F.lit(21)), "Age/Exp violations"),
+        (lambda rows: rows.withColumn("experience_years", F.lit(-1)), "Negative experience"),
         (lambda rows: rows.distinct(), "do not reconcile"),
     ],
 )

@@ -12,6 +12,7 @@ from snapmart.jobs.profiling import (
     approx_column_profile,
     explore_raw_snapshot,
 )
+from snapmart.operators import sampling
 from snapmart.operators.quantiles import QUARTILES
 from snapmart.operators.sampling import sample_rows
 from snapmart.plans.column_profile import NUMERIC_COLUMNS
@@ -90,6 +91,15 @@ def test_copies_are_sampled_like_any_rows_however_the_table_is_split(any_spark):
     assert set(rows_of(sample_rows(rows, 3_000, seed=2))) != set(sample)
 
 
+def test_the_spot_check_of_a_large_table_does_not_alter_its_sample(spark, monkeypatch):
+    value = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN -int(sqrt(id)) ELSE id END"
+    rows = spark.range(1_500_000).selectExpr(f"{value} AS value")
+    sample = rows_of(sample_rows(rows, 300, seed=1))
+    monkeypatch.setattr(sampling, "_contenders", lambda all_rows, *_: all_rows)
+    assert_same_rows(sample, rows_of(sample_rows(rows, 300, seed=1)))
+    assert sum(1 for (value,) in sample if value and value < 0) == pytest.approx(100, abs=30)
+
+
 def test_drawn_ratings_follow_the_mix_of_each_department(any_spark):
     mixes = {"Sales": {"Good": 70, "Excellent": 2, "good": 1, "": 27}, "Plant": {"Satisfactory": 1}}
     rated = [

@@ -56,13 +56,23 @@ def test_keys_that_fit_in_a_task_are_not_hot(spark):
 
 
 def test_the_measured_text_decides_about_a_broadcast(spark):
-    session = session_with(spark, {BROADCAST_BYTES: 5_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings = {BROADCAST_BYTES: 5_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, settings)
     table = materialize(session.range(3).selectExpr("string(id) AS key", "space(2000) AS note"))
     rows = skewed_rows(session)
     assert "Broadcast" not in plan_of(lookup(rows, table, ["key"]))
     assert "Broadcast" in plan_of(lookup(rows, table.select("key"), ["key"]))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(100, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_a_hash_join_needs_partitions_that_fit_in_memory(spark, limit, join):
+    settings = {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1, TASK_ROWS: 8}
+    session = session_with(spark, settings)
+    joined = lookup(skewed_rows(session), materialize(notes(session)), ["key"], "left_anti")
+    assert join in plan_of(joined)
+    assert joined.count() == 399
+
+
 @pytest.mark.parametrize("gauge", [materialize, measure])
 def test_measuring_gives_rows_text_and_metrics(spark, gauge):
     table = gauge(notes(spark), last_note="max(note)")

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from snapmart.jobs import dashboards, profiling, quality
-from snapmart.layers import mart
-from snapmart.plans import changes, cleaning, facts
+from snapmart.layers.clean import read_repeated_ids
+from snapmart.plans import changes, cleaning, dimensions, facts
 from snapmart.sources.tables import open_tables, read_raw
+from snapmart.star_model import NUMBERED_DIMENSIONS
 from tests.support.sessions import plan_of
 
 
@@ -23,8 +24,9 @@ def columns_read(frame, table):
 
 def test_cleaning_and_building_facts_shuffle_no_employees(spark, sample_dir):
     clean = cleaning.clean(read_raw(spark, sample_dir))
-    keys = mart.find_keys(clean)
-    for rows in (clean, facts.fact_table(clean, keys.repeated_ids, keys.dimension_values)):
+    repeated = read_repeated_ids(open_tables(spark, sample_dir))
+    values = dimensions.dimension_values(clean, NUMBERED_DIMENSIONS)
+    for rows in (clean, facts.fact_table(clean, repeated, values)):
         assert "Exchange" not in operators(rows)
         assert len(columns_read(rows, "employees_raw")) == 1
 
@@ -52,6 +54,7 @@ def test_all_mart_checks_share_one_scan_of_the_facts(spark, sample_dir):
 
 
 def test_outdated_changes_are_dropped_before_the_shuffle(spark, sample_dir):
-    steps = operators(changes.winning_changes(open_tables(spark, sample_dir).read("employee_changes")))
+    feed = open_tables(spark, sample_dir).read("employee_changes")
+    steps = operators(changes.winning_changes(feed))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
     assert steps.count("Exchange") == 1
