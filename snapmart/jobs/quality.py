@@ -17,7 +17,7 @@ def data_quality_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def correction_distribution(spark: SparkSession, source: str) -> DataFrame:
-    """How many rows need no, one or several repairs, which tells stray errors from systemic ones."""
+    """How many rows need no, one or several repairs: stray errors, or systemic ones."""
     return clean_quality.correction_counts(read_raw(spark, source))
 
 

@@ -16,7 +16,6 @@ from snapmart.operators.joins import lookup
 from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.sizing import materialize
 from snapmart.plans.mart import Mart
-from snapmart.session import concurrently
 
 FEATURES = Features(
     labels={
@@ -75,14 +74,13 @@ def expected_salaries(mart: Mart) -> DataFrame:
 def evaluate(scored: DataFrame) -> SalaryModelReport:
     """Compare the expected salaries and the median baseline with the held-out salaries."""
     training = scored.where(f"{rules.VALID_SALARY} AND NOT is_holdout")
-    medians, overall = concurrently(
-        scored.sparkSession,
-        lambda: materialize(quantiles(training, "salary", MEDIAN, _BASELINE_GROUP).frame),
-        lambda: quantiles(training, "salary", MEDIAN).frame.first(),
+    medians = materialize(
+        quantiles(training, "salary", MEDIAN, _BASELINE_GROUP, with_total=True).frame,
+        overall="max(IF(is_total, median, NULL))",
     )
     errors = (
         lookup(scored.where("is_holdout"), medians, _BASELINE_GROUP)
-        .withColumn("baseline", F.coalesce("median", F.lit(overall.median)))
+        .withColumn("baseline", F.coalesce("median", F.lit(medians.metrics["overall"])))
         .selectExpr(
             "count(*) AS holdout_rows",
             "avg(abs(expected_salary - salary)) AS model_error",

@@ -62,15 +62,18 @@ class Features:
 
         Scoring then builds no vectors and runs in generated code, within the scan of the facts.
         """
-        tags = F.array(*(F.concat_ws("=", F.lit(name), name) for name in self.labels))
+        tags = F.array(*(F.concat_ws("=", F.lit(key), key) for key in self.labels)).alias("tags")
         stages = [
             CountVectorizer(inputCol="tags", outputCol="one_hot", vocabSize=MAX_LABELS),
             VectorAssembler(inputCols=["one_hot", *self.numbers], outputCol="features"),
             regression,
         ]
         tasks = min(1 + cells.rows // _CELLS_PER_TASK, shuffle_partitions(cells.frame.sparkSession))
-        tagged = cells.frame.repartition(tasks, *self.names).withColumn("tags", tags)
-        vectorizer, _, model = Pipeline(stages=stages).fit(tagged).stages
+        spread = cells.frame.repartition(tasks, *self.names).persist()
+        try:
+            vectorizer, _, model = Pipeline(stages=stages).fit(spread.select("*", tags)).stages
+        finally:
+            spread.unpersist()
         weights = dict(zip([*vectorizer.vocabulary, *self.numbers], model.coefficients.toArray()))
 
         effects = (_effect(name, weights) for name in self.labels)

@@ -26,19 +26,27 @@ def band_of(value: str, resolution: int) -> Column:
     return F.expr(f"CAST(signum({number}) * ln(1 + abs({number})) * {resolution} AS int)")
 
 
-def band_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One cell per group and ``_band``, from rows with a ``_value`` and a ``_weight``."""
+def count_bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and ``_band``, from rows with a ``_value`` and a ``_weight``."""
+    return values.groupBy(*by, "_band").agg(*cell_aggregates())
+
+
+def merge_bands(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add counted bands up to those of larger groups."""
+    return counted.groupBy(*by, "_band").agg(
+        F.expr("sum(_rows) AS _rows"), F.expr("min(_low) AS _low"), F.expr("max(_high) AS _high")
+    )
+
+
+def as_cells(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put each group's counted bands in order, which makes them cells."""
     ordered = Window.partitionBy(*by).orderBy("_band")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        values.groupBy(*by, "_band")
-        .agg(*cell_aggregates())
-        .select(
-            "*",
-            (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before"),
-            F.sum("_rows").over(group).alias("value_count"),
-        )
+    return counted.select(
+        "*",
+        (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(group).alias("value_count"),
     )
 
 

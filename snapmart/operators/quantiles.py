@@ -79,6 +79,7 @@ def quantiles(
     by: Sequence[str] = (),
     weight: str = "1",
     rank_error: float = 0.0,
+    with_total: bool = False,
 ) -> Measured:
     """The keys, the ``value_count`` and a column for each named quantile of the non-null values.
 
@@ -87,6 +88,8 @@ def quantiles(
 
     With a ``rank_error``, a cell with at most that share of its group's values is not cut further.
     The result is then off by at most that share of the ranks, and mostly takes a single scan.
+
+    ``with_total`` adds a group of all values, marked ``is_total``, from the same scans.
     """
     values = frame.where(f"{value} IS NOT NULL").select(
         *by,
@@ -94,6 +97,12 @@ def quantiles(
         F.expr(f"CAST({value} AS double) AS _value"),
         F.expr(f"{weight} AS _weight"),
     )
+    counted = bands.count_bands(values, by)
+    if with_total:
+        values, counted = _also_in_total(values, by), _also_in_total(counted, by)
+        by = [*by, "is_total"]
+        counted = bands.merge_bands(counted, by)
+
     wanted = {name: Quantile(p) for name, p in probabilities.items()}
     is_needed = " OR ".join(quantile.touches_cell for quantile in wanted.values())
     is_open = f"_low < _high AND _rows > {rank_error}D * value_count + 1"
@@ -106,7 +115,7 @@ def quantiles(
         )
 
     limit = task_row_limit(frame.sparkSession)
-    cells = keep_needed(bands.band_cells(values, by))
+    cells = keep_needed(bands.as_cells(counted, by))
     while cells.metrics["largest_open"] > limit:
         slice_no = f"floor(try_divide(_value - _low, _high - _low) * {limit})"
         cells = keep_needed(_split(cells, values, by, slice_no))
@@ -121,6 +130,12 @@ def quantiles(
     )
 
 
+def _also_in_total(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each row twice: as it is, and with null keys as a part of the total."""
+    both = rows.withColumn("is_total", F.expr("explode(array(false, true))"))
+    return both.withColumns({key: F.expr(f"IF(is_total, NULL, {key})") for key in by})
+
+
 def _split(cells: Measured, values: DataFrame, by: Sequence[str], slice_no: str) -> DataFrame:
     """Scan the values again and cut every cell into one cell per SQL slice number."""
     if len(needed := sorted(cells.metrics["bands"])) <= _MAX_LISTED_BANDS:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.operators.bands import COARSE, band_cells, band_of
+from snapmart.operators.bands import COARSE, as_cells, band_of, count_bands
 from snapmart.operators.joins import lookup
 from snapmart.operators.keys import count_copies
 from snapmart.operators.sizing import Measured, materialize
@@ -23,7 +23,7 @@ def with_ranks(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """
     banded, bands = _band(rows, value, by)
     placed = lookup(banded, bands, [*by, "_band"], "inner", nulls_match=True)
-    in_band = Window.partitionBy(*by, "_band").orderBy(value)
+    in_band = Window.partitionBy("_band_id").orderBy(value)
     limit = task_row_limit(rows.sparkSession)
     ranked = placed.where(F.col("_rows") <= limit).select(
         *rows.columns,
@@ -49,7 +49,8 @@ def value_cells(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def _band(rows: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, Measured]:
     """The rows with their ``_band``, and the table of all bands."""
     banded = rows.where(F.isnotnull(value)).withColumn("_band", band_of(value, COARSE))
-    cells = band_cells(banded.selectExpr(*by, "_band", f"{value} AS _value", "1 AS _weight"), by)
+    counted = count_bands(banded.selectExpr(*by, "_band", f"{value} AS _value", "1 AS _weight"), by)
+    cells = as_cells(counted, by).withColumn("_band_id", F.monotonically_increasing_id())
     return banded, materialize(cells.drop("_low", "_high"), largest="coalesce(max(_rows), 0)")
 
 

@@ -10,7 +10,7 @@ from snapmart.operators.keys import repeated_keys
 from snapmart.operators.quantiles import QUARTILES, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import materialize
-from snapmart.operators.totals import as_rows, listing, named, side_by_side
+from snapmart.operators.totals import as_rows, named, side_by_side
 from snapmart.schemas import LANDING, TEXT
 
 NUMERIC_COLUMNS = tuple(column.name for column in LANDING if column.dataType != TEXT)
@@ -33,16 +33,13 @@ QUARTILE_SKETCH_SIZE = 4_096
 def numeric_summary(raw: DataFrame) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of each numeric column."""
     numbers = raw.select(named({column: f"double({column})" for column in NUMERIC_COLUMNS}))
+    describe = """struct(avg({0}) AS mean, stddev_samp({0}) AS std_dev,
+                         min({0}) AS min_value, max({0}) AS max_value)"""
+    described = numbers.select(named({name: describe.format(name) for name in NUMERIC_COLUMNS}))
+    moments = as_rows(described, "column_name", "moments").select("column_name", "moments.*")
     values = as_rows(numbers, "column_name", "value")
-    moments = values.groupBy("column_name").agg(
-        F.expr("avg(value) AS mean"),
-        F.expr("stddev_samp(value) AS std_dev"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-    )
     quartiles = quantiles(values, "value", QUARTILES, by=["column_name"]).frame
-    every_column = listing(raw.sparkSession, "column_name", NUMERIC_COLUMNS)
-    return side_by_side(every_column, moments, quartiles, keys=["column_name"]).selectExpr(
+    return side_by_side(moments, quartiles, keys=["column_name"]).selectExpr(
         "column_name",
         "coalesce(value_count, 0) AS value_count",
         "mean",

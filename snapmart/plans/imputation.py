@@ -3,7 +3,6 @@
 All of them come from the unrepaired rows of a snapshot.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -17,7 +16,7 @@ from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sampling import with_draw
 from snapmart.operators.sizing import Measured, materialize
-from snapmart.operators.totals import union_all
+from snapmart.operators.totals import listing, side_by_side
 from snapmart.rules import PAY_GROUP
 from snapmart.session import concurrently
 
@@ -39,25 +38,25 @@ class RepairValues:
 
 def repair_values(raw: DataFrame) -> RepairValues:
     """Compute and measure the medians and modes of a snapshot."""
-    per_group, overall, modes = concurrently(
+    medians, modes = concurrently(
         raw.sparkSession,
-        lambda: materialize(_group_medians(raw)),
-        lambda: _global_median(raw).first(),
+        lambda: materialize(_medians(raw), overall="max(IF(is_total, median, NULL))"),
         lambda: materialize(rating_modes(raw).select("department", "mode_rating")),
     )
-    group_medians = per_group.select(*PAY_GROUP, F.expr("median_salary AS group_median"))
-    return RepairValues(group_medians, overall.median_salary, modes)
+    per_group = medians.where("NOT is_total").select(*PAY_GROUP, F.expr("median AS group_median"))
+    return RepairValues(per_group, medians.metrics["overall"], modes)
 
 
 def salary_medians(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
     """The median of the valid salaries per department and level, and over all of them."""
-    scopes = concurrently(
-        raw.sparkSession,
-        lambda: _group_medians(raw, rank_error).withColumn("scope", F.lit("group")),
-        lambda: _global_median(raw, rank_error).withColumn("scope", F.lit("global")),
-    )
-    return union_all(scopes).selectExpr(
-        "scope", *PAY_GROUP, "salaries", "double(median_salary) AS median_salary"
+    scope = F.expr("IF(is_total, 'global', 'group')")
+    medians = _medians(raw, rank_error).withColumn("scope", scope)
+    always_listed = listing(raw.sparkSession, "scope", ["global"])
+    return side_by_side(medians, always_listed, keys=["scope", *PAY_GROUP]).selectExpr(
+        "scope",
+        *PAY_GROUP,
+        "coalesce(value_count, 0) AS salaries",
+        "double(median) AS median_salary",
     )
 
 
@@ -122,16 +121,10 @@ def drawn_ratings(raw: DataFrame, seed: int = rules.SEED) -> DataFrame:
     )
 
 
-def _group_medians(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
-    return _medians(raw.where(rules.HAS_PAY_GROUP), PAY_GROUP, rank_error)
-
-
-def _global_median(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
-    return _medians(raw, (), rank_error)
-
-
-def _medians(rows: DataFrame, by: Sequence[str], rank_error: float) -> DataFrame:
-    valid = rows.where(rules.VALID_SALARY)
-    return quantiles(valid, "salary", MEDIAN, by, rank_error=rank_error).frame.selectExpr(
-        *by, "value_count AS salaries", f"CAST(median AS {EXACT_SALARY}) AS median_salary"
+def _medians(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
+    """A salary without a department or a level counts only towards the total."""
+    valid = raw.where(rules.VALID_SALARY)
+    medians = quantiles(valid, "salary", MEDIAN, PAY_GROUP, rank_error=rank_error, with_total=True)
+    return medians.frame.where(f"is_total OR {rules.HAS_PAY_GROUP}").withColumn(
+        "median", F.col("median").cast(EXACT_SALARY)
     )

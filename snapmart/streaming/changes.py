@@ -7,7 +7,6 @@ every ``change_id`` in Spark's state store, and have no watermark that would for
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapmart import rules, schemas, table_names
 from snapmart.functions.dates import MICROS_PER_DAY, utc_date

@@ -15,7 +15,7 @@ def test_each_topic_finds_its_planted_segment(any_spark, tmp_path):
         (30, {"location_key": 3, "salary": 25_000}),
         (25, {"department_key": 2, "performance_rating_key": 4, "hire_date_key": 2}),
         # As extreme as can be, but too small to matter.
-        (2, {"department_key": 3, "performance_rating_key": 4, "work_mode_key": 2, "status_key": 2}),
+        (2, dict(department_key=3, performance_rating_key=4, work_mode_key=2, status_key=2)),
         # Orphans belong to no segment.
         (3, {"department_key": 99, "location_key": 99, "hire_date_key": 99, "salary": -1}),
     ]

@@ -52,6 +52,13 @@ def test_quantiles_of_decimals_are_exact(any_spark, groups):
     }
 
 
+def test_the_total_is_apart_from_the_group_of_null_keys(any_spark, groups):
+    result = quantiles(amounts(any_spark, groups), "amount", MEDIAN, ["name"], with_total=True)
+    found = {(row.name, row.is_total): Fraction(row.median) for row in result.frame.collect()}
+    assert found.pop((None, True)) == exact_quantile(sum(groups.values(), []), 0.5)
+    assert found == {(name, False): exact_quantile(values, 0.5) for name, values in groups.items()}
+
+
 def test_doubles_that_crowd_ever_closer_are_told_apart(any_spark):
     values = [1 + 2.0**-power for power in range(10, 51)]
     frame = any_spark.createDataFrame([(value,) for value in values], "x double")

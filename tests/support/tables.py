@@ -96,7 +96,8 @@ def change(
 
 
 def deletion(change_id: int, employee_id: str | None, hour: float) -> Record:
-    return change(change_id, employee_id, hour, is_deleted=True, **dict.fromkeys(_ORDINARY_EMPLOYEE))
+    no_values = dict.fromkeys(_ORDINARY_EMPLOYEE)
+    return change(change_id, employee_id, hour, is_deleted=True, **no_values)
 
 
 def csv_record(employee_id: str = "E1", **fields: str) -> str:

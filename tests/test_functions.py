@@ -17,7 +17,8 @@ def value_of(spark, column, **inputs):
 
 def test_only_real_days_in_the_exact_form_are_read(spark):
     readable = ["2020-02-29", "0001-01-01", "9999-12-31", "1582-10-10"]
-    unreadable = ["2021-02-29", "0000-01-01", "2020-1-05", " 2020-01-05", "2020-01-05\n", "2020", ""]
+    unreadable = ["2021-02-29", "0000-01-01", "2020-1-05", " 2020-01-05", "2020-01-05\n"]
+    unreadable += ["2020", ""]
     texts = spark.createDataFrame([(text,) for text in readable + unreadable], "text string")
     assert dict(rows_of(texts.select("text", iso_date("text")))) == {
         **{text: date.fromisoformat(text) for text in readable},
@@ -26,7 +27,8 @@ def test_only_real_days_in_the_exact_form_are_read(spark):
 
 
 def test_tenure_equals_exact_rounding_for_every_day_of_a_century(spark):
-    days = spark.range(-4_000, 36_525).selectExpr("id", f"DATE '{SNAPSHOT_DATE}' - int(id) AS hired")
+    hired = f"DATE '{SNAPSHOT_DATE}' - int(id) AS hired"
+    days = spark.range(-4_000, 36_525).selectExpr("id", hired)
     for day_count, tenure in rows_of(days.select("id", tenure_years("hired", SNAPSHOT_DATE))):
         assert tenure == (day_count / Decimal("365.25")).quantize(Decimal("0.1"), ROUND_HALF_UP)
 
