@@ -11,6 +11,14 @@ MICROS_PER_DAY = 86_400_000_000
 # Exactly yyyy-MM-dd. The calendar has no year 0000.
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The other forms in which people and systems write a day.
+_OTHER_FORMS = (
+    *("yyyy-M-d", "yyyy/M/d", "yyyy.M.d", "yyyyMMdd"),
+    *("d-M-yyyy", "d/M/yyyy", "d.M.yyyy", "M-d-yyyy", "M/d/yyyy"),
+    *("d-MMM-yyyy", "d MMM yyyy", "d MMMM yyyy", "MMM d, yyyy", "MMMM d, yyyy"),
+)
+_PADDING_OR_TIME = r"\A\s+|(?:[ T][0-9]{1,2}:[0-9:.]+Z?)?\s*\z"
+
 
 def iso_date(text: str) -> Column:
     """The day in a text column, or null unless the text is exactly a real yyyy-MM-dd day.
@@ -21,6 +29,13 @@ def iso_date(text: str) -> Column:
     return F.when(column.rlike(_ISO_DAY), column.try_cast("date"))
 
 
+def possible_dates(text: str) -> Column:
+    """An array of the days that a text column can mean. 03/05/2020 has two, 27/11/2018 has one."""
+    day = F.regexp_replace(text, _PADDING_OR_TIME, "")
+    readings = F.array(*(F.try_to_date(day, form) for form in _OTHER_FORMS))
+    return F.array_distinct(F.filter(readings, lambda reading: F.year(reading).between(1, 9999)))
+
+
 def tenure_years(hired: str, as_of: date) -> Column:
     """The years from a date column until ``as_of``, rounded to one decimal.
 

@@ -2,13 +2,16 @@
 
 Every fact counts, whatever its status. A fact whose key has no dimension row is not lost: it shows
 under a null label. Only the hiring reports leave out facts that have no date.
+
+A report takes ``filters`` in the way a dashboard takes slicers: with ``{"country": ["Norland"]}``
+all its counts, shares and ranks are those of that country.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import table_names
 from snapmart.plans import compensation, hiring, performance, recommendations, workforce
-from snapmart.plans.mart import Mart
+from snapmart.plans.mart import Filters, Mart
 from snapmart.sources.warehouse import Warehouse
 
 
@@ -31,106 +34,139 @@ def workforce_cube(spark: SparkSession, source: str, warehouse: str | None = Non
         return draft.write(table_names.WORKFORCE_CUBE, cube)
 
 
-def headline_kpis(spark: SparkSession, source: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, source: str, filters: Filters | None = None) -> DataFrame:
     """The overview: headcount, payroll, four averages, and the departments and sites in use."""
-    return workforce.headline_figures(Mart.at(spark, source))
+    return workforce.headline_figures(Mart.at(spark, source, filters))
 
 
-def headcount_by_department(spark: SparkSession, source: str) -> DataFrame:
+def headcount_by_department(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The headcount and share of each department."""
-    return workforce.headcount_by(Mart.at(spark, source), "department_name")
+    return workforce.headcount_by(Mart.at(spark, source, filters), "department_name")
 
 
-def workforce_by_location(spark: SparkSession, source: str) -> DataFrame:
+def workforce_by_location(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The headcount of each city, as a share of the company and of its country."""
-    return workforce.headcount_by_location(Mart.at(spark, source))
+    return workforce.headcount_by_location(Mart.at(spark, source, filters))
 
 
-def workforce_by_job_level(spark: SparkSession, source: str) -> DataFrame:
+def workforce_by_job_level(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The headcount and share of each job level, with its place in the pyramid."""
-    return workforce.level_pyramid(Mart.at(spark, source))
+    return workforce.level_pyramid(Mart.at(spark, source, filters))
 
 
-def status_distribution(spark: SparkSession, source: str) -> DataFrame:
+def status_distribution(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The headcount and share of each employment status."""
-    return workforce.headcount_by(Mart.at(spark, source), "status_name")
+    return workforce.headcount_by(Mart.at(spark, source, filters), "status_name")
 
 
-def work_mode_mix(spark: SparkSession, source: str) -> DataFrame:
+def work_mode_mix(spark: SparkSession, source: str, filters: Filters | None = None) -> DataFrame:
     """The headcount and share of each work mode."""
-    return workforce.headcount_by(Mart.at(spark, source), "work_mode_name")
+    return workforce.headcount_by(Mart.at(spark, source, filters), "work_mode_name")
 
 
-def age_distribution(spark: SparkSession, source: str) -> DataFrame:
+def age_distribution(spark: SparkSession, source: str, filters: Filters | None = None) -> DataFrame:
     """The headcount of each age, with its share and the share of that age or younger."""
-    return workforce.age_structure(Mart.at(spark, source))
+    return workforce.age_structure(Mart.at(spark, source, filters))
 
 
-def performance_distribution(spark: SparkSession, source: str) -> DataFrame:
+def performance_distribution(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The headcount and share of each rating, with its score."""
-    return workforce.headcount_by(Mart.at(spark, source), "performance_rating", "rating_score")
+    mart = Mart.at(spark, source, filters)
+    return workforce.headcount_by(mart, "performance_rating", "rating_score")
 
 
-def average_rating_by_department(spark: SparkSession, source: str) -> DataFrame:
+def average_rating_by_department(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """Each department's mean score and its share of top ratings."""
-    return performance.department_scores(Mart.at(spark, source))
+    return performance.department_scores(Mart.at(spark, source, filters))
 
 
-def high_performers(spark: SparkSession, source: str) -> DataFrame:
+def high_performers(spark: SparkSession, source: str, filters: Filters | None = None) -> DataFrame:
     """Everyone with the top rating, with department, level, location, status and pay."""
-    return performance.top_rated_employees(Mart.at(spark, source))
+    return performance.top_rated_employees(Mart.at(spark, source, filters))
 
 
-def department_salary_ranking(spark: SparkSession, source: str) -> DataFrame:
+def department_salary_ranking(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The departments ranked by mean salary. Equal means share a rank."""
-    return compensation.department_ranking(Mart.at(spark, source))
+    return compensation.department_ranking(Mart.at(spark, source, filters))
 
 
-def salary_benchmark_by_level(spark: SparkSession, source: str) -> DataFrame:
+def salary_benchmark_by_level(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The mean, range and exact quartiles of each job level's salaries."""
-    return compensation.level_benchmark(Mart.at(spark, source))
+    return compensation.level_benchmark(Mart.at(spark, source, filters))
 
 
-def payroll_cost(spark: SparkSession, source: str) -> DataFrame:
+def payroll_cost(spark: SparkSession, source: str, filters: Filters | None = None) -> DataFrame:
     """The payroll of each department and level, to the cent, with totals and shares."""
-    return compensation.payroll_breakdown(Mart.at(spark, source))
+    return compensation.payroll_breakdown(Mart.at(spark, source, filters))
 
 
-def salary_by_tenure_band(spark: SparkSession, source: str) -> DataFrame:
+def salary_by_tenure_band(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The mean salary of those with under 2, under 5, under 10 and more years of tenure."""
-    return compensation.pay_by_tenure(Mart.at(spark, source))
+    return compensation.pay_by_tenure(Mart.at(spark, source, filters))
 
 
-def pay_position_by_employee(spark: SparkSession, source: str) -> DataFrame:
+def pay_position_by_employee(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """Each employee's salary as a ratio and a percentile among the same level at the same site."""
-    return compensation.pay_positions(Mart.at(spark, source))
+    return compensation.pay_positions(Mart.at(spark, source, filters))
 
 
-def hiring_trend_and_growth(spark: SparkSession, source: str) -> DataFrame:
+def hiring_trend_and_growth(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """The hires of each year, their change on the year before, and the growth they add up to."""
-    return hiring.yearly_trend(Mart.at(spark, source))
+    return hiring.yearly_trend(Mart.at(spark, source, filters))
 
 
-def hiring_by_location(spark: SparkSession, source: str) -> DataFrame:
+def hiring_by_location(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """Each country's hires per year, in how many cities, and its share of the year."""
-    return hiring.by_country(Mart.at(spark, source))
+    return hiring.by_country(Mart.at(spark, source, filters))
 
 
-def hiring_seasonality(spark: SparkSession, source: str) -> DataFrame:
+def hiring_seasonality(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """How the hires of all years spread over the four quarters."""
-    return hiring.by_quarter(Mart.at(spark, source))
+    return hiring.by_quarter(Mart.at(spark, source, filters))
 
 
-def hiring_split_by_department(spark: SparkSession, source: str) -> DataFrame:
+def hiring_split_by_department(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """Each department's hires per year, and its share of the year."""
-    return hiring.by_department(Mart.at(spark, source))
+    return hiring.by_department(Mart.at(spark, source, filters))
 
 
-def turnover_by_hire_cohort(spark: SparkSession, source: str) -> DataFrame:
+def turnover_by_hire_cohort(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """How much of each department's yearly intake was terminated, next to the year's whole."""
-    return hiring.cohort_turnover(Mart.at(spark, source))
+    return hiring.cohort_turnover(Mart.at(spark, source, filters))
 
 
-def dashboard_recommendations(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_recommendations(
+    spark: SparkSession, source: str, filters: Filters | None = None
+) -> DataFrame:
     """A finding and a recommendation each on retention, pay, performance and hiring."""
-    return recommendations.findings(Mart.at(spark, source))
+    return recommendations.findings(Mart.at(spark, source, filters))

@@ -112,6 +112,11 @@ def salary_box_by_level(spark: SparkSession, source: str) -> DataFrame:
     return exploration.salary_boxes(read_raw(spark, source))
 
 
+def salary_outliers(spark: SparkSession, source: str) -> DataFrame:
+    """Everyone whose positive salary lies beyond the box-plot fences of their job level."""
+    return exploration.salary_outliers(read_raw(spark, source))
+
+
 def salary_bands_trimmed(spark: SparkSession, source: str) -> DataFrame:
     """A plausible salary band for each department and level.
 

@@ -61,10 +61,16 @@ def histogram(
     )
 
 
+def outliers(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The rows outside their group's ``low_fence`` and ``high_fence``, with these two."""
+    fences = _fences(frame, value, by).select(*by, "low_fence", "high_fence")
+    fenced = lookup(frame, fences, by, "inner", nulls_match=True)
+    return fenced.where(f"{value} NOT BETWEEN low_fence AND high_fence")
+
+
 def box_stats(frame: DataFrame, value: str, by: Sequence[str], weight: str = "1") -> Measured:
     """Per group: ``records``, exact quartiles, both whiskers and the number of ``outliers``."""
-    quartiles = quantiles(frame, value, QUARTILES, by, weight).frame
-    fences = materialize(quartiles.selectExpr("*", *FENCES))
+    fences = _fences(frame, value, by, weight)
     is_inside = f"{value} BETWEEN low_fence AND high_fence"
     return fences.derive(
         lookup(frame.where(F.isnotnull(value)), fences, by, "inner", nulls_match=True)
@@ -77,3 +83,8 @@ def box_stats(frame: DataFrame, value: str, by: Sequence[str], weight: str = "1"
             F.expr(f"sum(IF({is_inside}, 0, {weight})) AS outliers"),
         )
     )
+
+
+def _fences(frame: DataFrame, value: str, by: Sequence[str], weight: str = "1") -> Measured:
+    quartiles = quantiles(frame, value, QUARTILES, by, weight).frame
+    return materialize(quartiles.selectExpr("*", *FENCES))

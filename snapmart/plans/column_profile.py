@@ -85,14 +85,19 @@ def duplicates(raw: DataFrame) -> DataFrame:
     ).withColumn("duplicate_ids", F.lit(shared_ids.metrics["extra_copies"]).cast("bigint"))
 
 
-def value_counts(raw: DataFrame) -> DataFrame:
-    """The non-null values of each categorical column with their count, share and rank."""
-    counts = materialize(
-        as_rows(raw.select(*CATEGORICAL_COLUMNS), "column_name", "value")
+def label_counts(rows: DataFrame) -> DataFrame:
+    """The ``records`` of each non-null ``value`` of each categorical column, from one scan."""
+    return (
+        as_rows(rows.select(*CATEGORICAL_COLUMNS), "column_name", "value")
         .where("value IS NOT NULL")
         .groupBy("column_name", "value")
         .agg(F.expr("count(*) AS records"))
     )
+
+
+def value_counts(raw: DataFrame) -> DataFrame:
+    """The non-null values of each categorical column with their count, share and rank."""
+    counts = materialize(label_counts(raw))
     amounts = {"labels": "1", "records": "records"}
     return running_totals(counts, [F.desc("records"), "value"], amounts, ["column_name"]).select(
         "column_name",

@@ -13,7 +13,8 @@ from snapmart.operators.keys import one_per_key
 from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import materialize
-from snapmart.operators.totals import side_by_side
+from snapmart.operators.totals import named, side_by_side
+from snapmart.plans.column_profile import CATEGORICAL_COLUMNS, label_counts
 from snapmart.plans.mart import Mart
 from snapmart.sources.files import staged
 
@@ -77,3 +78,33 @@ def level_moves(raw: DataFrame, mart: Mart) -> DataFrame:
         percent("employees", "leavers_total").alias("pct_of_from"),
         F.expr("median AS median_pay_ratio"),
     )
+
+
+def drift(raw: DataFrame, mart: Mart) -> DataFrame:
+    """Per categorical column: how far its mix of labels has moved, and which label moved most.
+
+    ``drift_pct`` is the share of the employees who would need another label to restore the old
+    mix. Shares are of the non-null labels; without any on one side there is no figure.
+    """
+    in_mart = {column: COMPARED_FIELDS[column] for column in CATEGORICAL_COLUMNS}
+    published = mart.label(mart.facts, *in_mart.values()).select(named(in_mart))
+    counts = materialize(
+        side_by_side(
+            label_counts(published).withColumnRenamed("records", "old"),
+            label_counts(raw).withColumnRenamed("records", "new"),
+            keys=["column_name", "value"],
+        ).fillna(0)
+    )
+    return (
+        running_totals(counts, ["value"], {"old": "old", "new": "new"}, within=["column_name"])
+        .withColumn("shift", percent("new", "new_total") - percent("old", "old_total"))
+        .withColumn("largest_first", F.expr("IF(shift != 0, struct(-abs(shift), value), NULL)"))
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(abs(shift)) / 2 AS drift_pct"),
+            F.expr("count_if(old = 0) AS new_labels"),
+            F.expr("count_if(new = 0) AS vanished_labels"),
+            F.expr("min_by(value, largest_first) AS most_shifted_label"),
+            F.expr("min_by(shift, largest_first) AS largest_shift_pct"),
+        )
+    )

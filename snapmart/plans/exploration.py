@@ -10,7 +10,7 @@ from snapmart import rules
 from snapmart.functions.dates import iso_date
 from snapmart.functions.labels import position_in
 from snapmart.functions.numbers import percent, rounded_percent
-from snapmart.operators.distributions import box_stats, histogram
+from snapmart.operators.distributions import box_stats, histogram, outliers
 from snapmart.operators.keys import count_copies, count_distinct
 from snapmart.operators.quantiles import MEDIAN, QUARTILES, quantiles
 from snapmart.operators.running import numbered, running_totals
@@ -140,12 +140,22 @@ def tenure_boxes(raw: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame
 
 def salary_boxes(raw: DataFrame) -> DataFrame:
     """A box plot of the valid salaries per job level, from the lowest level up."""
-    salaries = raw.where(rules.VALID_SALARY).where(F.col("job_level").isin(*rules.JOB_LEVELS))
-    boxes = box_stats(salaries, "salary", ["job_level"]).frame
+    boxes = box_stats(_salaries_of_known_levels(raw), "salary", ["job_level"]).frame
     placed = boxes.withColumn("position", position_in("job_level", rules.JOB_LEVELS))
     return _box_report(placed, "job_level")
 
 
+def salary_outliers(raw: DataFrame) -> DataFrame:
+    """The single points of that box plot: the employees beyond the fences of their level."""
+    return outliers(_salaries_of_known_levels(raw), "salary", ["job_level"]).selectExpr(
+        "employee_id",
+        *rules.PAY_GROUP,
+        "salary",
+        "double(low_fence) AS low_fence",
+        "double(high_fence) AS high_fence",
+    )
+
+
 def salary_bands(raw: DataFrame) -> DataFrame:
     """Per department and level, the range of valid salaries that is left without any outliers."""
     salaries = raw.where(rules.VALID_SALARY).where(rules.HAS_PAY_GROUP)
@@ -196,6 +206,10 @@ def _label_shares(raw: DataFrame, column: str, labels: Sequence[str], base: Colu
     )
 
 
+def _salaries_of_known_levels(raw: DataFrame) -> DataFrame:
+    return raw.where(rules.VALID_SALARY).where(F.col("job_level").isin(*rules.JOB_LEVELS))
+
+
 def _frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Ages and tenures take few values. One scan counts them; the charts need only the counts."""
     return materialize(count_copies(rows, columns)).frame

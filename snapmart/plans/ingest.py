@@ -18,7 +18,8 @@ FIELD_COUNT = len(LANDING)
 LOADED = "LOADED"
 REFUSED = "REFUSED"
 
-_IS_DATA = "record_no != 0"
+# Record 0 of every file is its header.
+IS_DATA = "record_no != 0"
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def bad_records(records: DataFrame) -> DataFrame:
     }
     is_doubtful = ~csv_fields.plainly_fits(F.col("record_text"), LANDING)
     return (
-        _with_fields(records.where(_IS_DATA).where(is_doubtful))
+        _with_fields(records.where(IS_DATA).where(is_doubtful))
         .withColumn("bad_column", F.when(is_complete, first_that_holds(unfit_numbers)))
         .withColumn("reason", first_that_holds(reasons))
         .selectExpr(
@@ -58,7 +59,7 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 def file_verdicts(records: DataFrame, bad: DataFrame) -> DataFrame:
     """Per file: records sent, records ``bad``, rows to load, status, and the first bad record."""
-    sent = records.selectExpr("file_name", f"{_IS_DATA} AS is_sent")
+    sent = records.selectExpr("file_name", f"{IS_DATA} AS is_sent")
     return (
         union_all([sent, bad.selectExpr("file_name", "record_no AS bad_record_no")])
         .groupBy("file_name")
@@ -82,7 +83,7 @@ def landing_rows(records: DataFrame, verdicts: Measured) -> DataFrame:
     """The typed rows of the files that the verdicts admit, each with its ``file_name``."""
     admitted = verdicts.where(f"status = '{LOADED}'").select("file_name")
     return (
-        lookup(records.where(_IS_DATA), admitted, ["file_name"], "left_semi")
+        lookup(records.where(IS_DATA), admitted, ["file_name"], "left_semi")
         .withColumn("texts", csv_fields.parse_texts(F.col("record_text"), LANDING))
         .select("file_name", *csv_fields.typed_values("texts", LANDING))
     )
@@ -94,7 +95,7 @@ def inferred_field_types(records: DataFrame) -> DataFrame:
     Every value takes part, not a sample. Records that cannot be cut into the expected fields count
     for nothing, but their file is still listed.
     """
-    is_usable = f"{_IS_DATA} AND size(fields) = {FIELD_COUNT}"
+    is_usable = f"{IS_DATA} AND size(fields) = {FIELD_COUNT}"
     no_values = f"array_repeat(CAST(NULL AS string), {FIELD_COUNT})"
     counts = {
         f"{kind}_values": f"sum(IF(kind = {number}, count, 0))"

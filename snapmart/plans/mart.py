@@ -1,6 +1,6 @@
 """Reading the star: putting the dimensions' labels on facts, or on totals of facts."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 from typing import Self
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart import table_names
+from snapmart.errors import SnapmartError
 from snapmart.functions.labels import rating_score
 from snapmart.operators.totals import named, sums_of
 from snapmart.sources.tables import open_tables
@@ -39,6 +40,9 @@ ADDITIVE_MEASURES = tuple(_SUMS)
 
 PAYROLL_TYPE = "decimal(20,2)"
 
+# The values that facts must have for some labels, such as {"hire_year": [2024, 2025]}.
+Filters = Mapping[str, list]
+
 
 class Mart:
     """A star schema, built here or delivered. A fact's key may lack its dimension row.
@@ -51,9 +55,10 @@ class Mart:
         self._read = cache(read)
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> Self:
+    def at(cls, spark: SparkSession, location: str, filters: Filters | None = None) -> Self:
         """The mart in a warehouse or in a plain folder of tables."""
-        return cls(open_tables(spark, location).read)
+        mart = cls(open_tables(spark, location).read)
+        return mart.narrowed(filters) if filters else mart
 
     @property
     def facts(self) -> DataFrame:
@@ -62,6 +67,16 @@ class Mart:
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._read(dimension.table)
 
+    def narrowed(self, filters: Filters) -> Self:
+        """The same star with only the facts that pass all filters. The dimensions stay whole."""
+        if unknown := sorted(filters.keys() - _LABELS.keys()):
+            raise SnapmartError(f"Cannot filter on {unknown}, only on {sorted(_LABELS)}.")
+        facts = self.label(self.facts, *filters)
+        for label, values in filters.items():
+            facts = facts.where(F.col(label).isin(values))
+        facts = facts.select(*self.facts.columns)
+        return type(self)(lambda table: facts if table == table_names.FACT else self._read(table))
+
     def label(self, rows: DataFrame, *labels: str) -> DataFrame:
         """Add labels to rows that have the fact's keys. They are null for an orphan key."""
         for dimension in _dimensions_of(labels):

@@ -131,6 +131,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[Record]]:
     files = {
         "good.csv": GOOD_RECORDS,
         "again.csv": GOOD_RECORDS[-3:],
+        "resent.csv": GOOD_RECORDS[-3:][::-1],
         "header only.csv": [],
         "bad.csv": [*GOOD_RECORDS[:2], *(text for text, _, _ in BAD_RECORDS)],
         "all bad.csv": [""],
