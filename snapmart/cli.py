@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import jobs, streaming
 from snapmart.errors import MissingInputError, SnapmartError
+from snapmart.layers import clean, raw
+from snapmart.quality_document import quality_document
+from snapmart.rules import SNAPSHOT_DATE
 from snapmart.session import build_session
 from snapmart.sources import catalog
 from snapmart.sources.warehouse import Release, Warehouse
 
 # The options of ``run`` that are passed on to the jobs that take them.
-_JOB_OPTIONS = ("warehouse", "as_of", "every")
+_JOB_OPTIONS = ("warehouse", "as_of", "every", "filters")
+
+# Results are printed in the order of these columns, and then of the others from left to right.
+_RANK_COLUMNS = ("column_name", "anomaly", "position", "salary_rank")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -64,14 +70,24 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("jobs", _list_jobs)
+    command("init", _initialise, "warehouse")
     run = command("run", _run_job, "job", "source")
     run.add_argument("--warehouse", help="the warehouse to publish to")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day on which tenure is measured")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
+    run.add_argument(
+        "--filter",
+        dest="filters",
+        action=_AddFilter,
+        metavar="LABEL=VALUE",
+        help="narrow a dashboard report; several values of one label are alternatives",
+    )
     sql = command("sql", _run_sql, "warehouse", "statement")
     for with_result in (run, sql):
         with_result.add_argument("--show", type=int, default=40, help="how many rows to print")
         with_result.add_argument("--output", help="write all rows to this new Parquet folder")
+    report = command("report", _print_report, "source")
+    report.add_argument("--as-of", type=date.fromisoformat, default=SNAPSHOT_DATE)
     command("status", _print_status, "warehouse")
     command("register", _register, "warehouse", "database")
     command("compact", _compact, "warehouse", "table")
@@ -80,12 +96,30 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+class _AddFilter(argparse.Action):
+    """Gathers repeated LABEL=VALUE options into the values of each label."""
+
+    def __call__(self, parser, namespace, text, option_string=None) -> None:
+        label, equals_sign, value = text.partition("=")
+        if not equals_sign:
+            parser.error(f"{option_string} takes {self.metavar}")
+        namespace.filters = namespace.filters or {}
+        namespace.filters.setdefault(label, []).append(value)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in all_jobs().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _initialise(args: argparse.Namespace) -> None:
+    """Create the landing table unless it exists, and start the clean layer afresh."""
+    with Warehouse(_session(), args.warehouse).draft() as draft:
+        raw.create_landing(draft)
+        clean.recreate(draft)
+
+
 def _run_job(args: argparse.Namespace) -> None:
     """Run a job on a warehouse, a folder of Parquet tables or a CSV export."""
     job = all_jobs().get(args.job)
@@ -104,6 +138,11 @@ def _run_sql(args: argparse.Namespace) -> None:
     _deliver(release.spark.sql(args.statement), args)
 
 
+def _print_report(args: argparse.Namespace) -> None:
+    """Print the data quality report of a warehouse or a folder of tables as Markdown."""
+    print(quality_document(_session(), args.source, args.as_of))
+
+
 def _print_status(args: argparse.Namespace) -> None:
     """Print the current release of a warehouse as JSON: its tables and the jobs' reports."""
     release = _current_release(args)
@@ -131,7 +170,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=100)
+        ranks_first = sorted(result.columns, key=lambda column: column not in _RANK_COLUMNS)
+        result.orderBy(*ranks_first).show(args.show, truncate=100)
 
 
 def _current_release(args: argparse.Namespace) -> Release:

@@ -18,9 +18,6 @@ from snapmart.sources.tables import open_tables, read_landing
 from snapmart.sources.warehouse import Release, Warehouse
 from snapmart.star_model import HIRE_DATE, LABEL_DIMENSIONS, LOCATION, RATING, Dimension
 
-# The tables that account for the landing rows further on.
-_LATER_LAYERS = (table_names.CLEAN, table_names.FACT, table_names.REJECTED)
-
 
 def build_star_schema(
     spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = SNAPSHOT_DATE
@@ -66,12 +63,12 @@ def reconcile_layers(spark: SparkSession, source: str, warehouse: str | None = N
     """
     tables = open_tables(spark, source)
     raw = read_landing(tables)
-    if not all(map(tables.has, _LATER_LAYERS)):
+    if not all(map(tables.has, mart.RECONCILED_TABLES)):
         with Warehouse.at(spark, warehouse).draft() as draft:
             clean.rebuild(draft, raw)
             mart.rebuild(draft, source=draft)
         tables = draft
-    return mart_quality.layer_reconciliation(raw, *map(tables.read, _LATER_LAYERS))
+    return mart_quality.layer_reconciliation(raw, *map(tables.read, mart.RECONCILED_TABLES))
 
 
 def build_label_dimensions(

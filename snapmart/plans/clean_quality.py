@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart import rules
+from snapmart.functions.labels import pass_or_fail
 from snapmart.functions.numbers import percent
 from snapmart.operators.constraints import ConstrainedTable, count_violations
 from snapmart.operators.keys import count_distinct, repeated_keys
@@ -36,6 +37,12 @@ BLOCKING_CHECKS = {
 # These checks also report their share of all rows.
 _RULE_CHECKS = {**BLOCKING_CHECKS, "Negative tenure": "tenure_years < 0"}
 
+_REPAIR_TOTALS = {
+    "corrected_rows": "sum(int(was_corrected))",
+    "total_corrections": "sum(correction_count)",
+}
+
+# The columns whose nulls are counted.
 _EXPECTED_COLUMNS = (
     "employee_id",
     "department",
@@ -61,8 +68,7 @@ def row_checks(clean: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame
     return clean.withColumn("has_known_level", F.col("job_level").isin(*rules.JOB_LEVELS)).agg(
         F.count("*").alias(CLEAN_ROWS),
         *counts_of(conditions),
-        F.expr("sum(int(was_corrected)) AS corrected_rows"),
-        F.expr("sum(correction_count) AS total_corrections"),
+        *named(_REPAIR_TOTALS),
     )
 
 
@@ -86,6 +92,23 @@ def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_D
     )
 
 
+def scorecard(suite: DataFrame) -> DataFrame:
+    """The suite with the count ``expected`` of each check and a ``status``, failed checks first.
+
+    Every landing row should give one clean row with an id of its own. Totals are not judged.
+    """
+    name = F.col("check_name")
+    raw_rows = F.expr(f"max(IF(check_name = '{RAW_ROWS}', cnt, NULL)) OVER ()")
+    expected = F.when(name.isin(CLEAN_ROWS, UNIQUE_IDS), raw_rows).when(
+        ~name.isin(RAW_ROWS, *_REPAIR_TOTALS), 0
+    )
+    return (
+        suite.select("check_name", "cnt", expected.alias("expected"))
+        .withColumn("status", F.when(F.isnotnull("expected"), pass_or_fail("cnt = expected")))
+        .orderBy(F.asc_nulls_last("status"), "check_name")
+    )
+
+
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """The non-null employee ids that occur in several rows, with their number of ``copies``."""
     return repeated_keys(rows.where("employee_id IS NOT NULL"), ["employee_id"])

@@ -1,0 +1,56 @@
+"""The data quality report as a Markdown document, for those who sign a snapshot off."""
+
+from collections.abc import Iterable
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapmart import table_names
+from snapmart.layers import clean, mart
+from snapmart.plans import clean_quality, mart_quality
+from snapmart.plans.mart import Mart
+from snapmart.rules import SNAPSHOT_DATE
+from snapmart.session import concurrently
+from snapmart.sources.tables import Tables, open_tables, read_landing
+
+
+def quality_document(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DATE) -> str:
+    """What was wrong with a snapshot, what was repaired, and how the layers pass their checks."""
+    sections = _sections(open_tables(spark, source), as_of)
+    tables = concurrently(spark, *(partial(_markdown, rows) for rows in sections.values()))
+    parts = (f"## {title}\n\n{table}" for title, table in zip(sections, tables))
+    return "\n\n".join([f"# Data quality of the snapshot of {as_of}", *parts])
+
+
+def _sections(tables: Tables, as_of: date) -> dict[str, DataFrame]:
+    """The sections for which there are tables. None has more than two dozen rows."""
+    raw = read_landing(tables)
+    suite = clean_quality.check_suite(raw, clean.read_or_derive(tables, as_of), as_of)
+    sections = {
+        "The snapshot": clean_quality.summary_report(clean.read_labels(tables, as_of)),
+        "Issues in the delivered rows": clean_quality.issue_counts(raw),
+        "Repairs per row": clean_quality.correction_counts(raw).orderBy("correction_count"),
+        "Checks of the clean layer": clean_quality.scorecard(suite),
+    }
+    if tables.has(table_names.FACT):
+        sections["Checks of the mart"] = mart_quality.check_suite(Mart(tables.read))
+    if all(map(tables.has, mart.RECONCILED_TABLES)):
+        layers = map(tables.read, mart.RECONCILED_TABLES)
+        sections["From layer to layer"] = mart_quality.layer_reconciliation(raw, *layers)
+    return sections
+
+
+def _markdown(rows: DataFrame) -> str:
+    def line(cells: Iterable[object]) -> str:
+        return f"| {' | '.join(map(_cell, cells))} |"
+
+    return "\n".join(map(line, [rows.columns, ["---"] * len(rows.columns), *rows.collect()]))
+
+
+def _cell(value: object) -> str:
+    if isinstance(value, float):
+        return f"{value:,.2f}"
+    if isinstance(value, int):
+        return f"{value:,}"
+    return "" if value is None else str(value)

@@ -1,7 +1,14 @@
 import json
 
 from snapmart.cli import all_jobs, main
-from tests.support.tables import csv_record, write_csv_files
+from tests.support.tables import (
+    DIMENSIONS,
+    csv_record,
+    employee,
+    fact,
+    write_csv_files,
+    write_tables,
+)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -15,6 +22,7 @@ def test_a_warehouse_is_built_step_by_step_and_queried(spark, tmp_path, root, ca
     records = [csv_record("E1"), csv_record("E2", salary="-1")]
     export = write_csv_files(tmp_path / "export", {"staff.csv": records})
     assert main(["run", "load_raw_csv", export, "--warehouse", root]) == 0
+    assert main(["init", root]) == 0
     assert main(["run", "clean_employees", root, "--warehouse", root, "--as-of", "2022-03-15"]) == 0
     assert main(["run", "build_star_schema", root, "--warehouse", root]) == 0
 
@@ -26,7 +34,32 @@ def test_a_warehouse_is_built_step_by_step_and_queried(spark, tmp_path, root, ca
     capsys.readouterr()
     assert main(["status", root]) == 0
     status = json.loads(capsys.readouterr().out)
-    assert (status["release"], status["reports"]["clean"]["corrected_rows"]) == (3, 1)
+    assert (status["release"], status["reports"]["clean"]["corrected_rows"]) == (4, 1)
+
+    assert main(["report", root, "--as-of", "2022-03-15"]) == 0
+    report = capsys.readouterr().out
+    assert "| nonpositive_salary | 1 | 50.00 |" in report
+    assert "| 2 | 2 | 2 | 0 | 0 | PASS | PASS |" in report
+    assert "FAIL" not in report
+
+
+def test_the_report_judges_each_check_and_needs_no_mart(spark, tmp_path, capsys):
+    source = write_tables(tmp_path, employees_raw=[employee(), employee(job_level="L3")])
+    assert main(["report", source]) == 0
+    report = capsys.readouterr().out
+    assert [line for line in report.splitlines() if "FAIL" in line] == [
+        "| Invalid job_level | 1 | 0 | FAIL |",
+        "| Unique employee_ids | 1 | 2 | FAIL |",
+    ]
+    assert "mart" not in report
+
+
+def test_filters_are_passed_on_to_a_report(spark, tmp_path, capsys):
+    facts = [fact(f"E{no}", hire_date_key=no, work_mode_key=no) for no in (1, 3, 4)]
+    source = write_tables(tmp_path, mart_fact=facts, **DIMENSIONS)
+    years = ["--filter", "hire_year=2020", "--filter", "hire_year=2021"]
+    assert main(["run", "work_mode_mix", source, *years]) == 0
+    assert "|On-site|1|50.0|\n|Remote|1|50.0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_refusal_is_a_message_and_an_exit_code(spark, root, capsys):
