@@ -1,5 +1,6 @@
 """The job that builds all layers of the warehouse from an export."""
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from snapmart.operators.totals import union_all
 from snapmart.plans.mart import PAYROLL_TYPE
 from snapmart.rules import SNAPSHOT_DATE
 from snapmart.sources.tables import open_export, read_landing
-from snapmart.sources.warehouse import Release, Warehouse
+from snapmart.sources.warehouse import Draft, Release, Warehouse
+
+_Stage = Callable[[Draft], None]
 
 # The tables that a run accounts for, with their layers.
 _LAYERS = {
@@ -24,22 +27,50 @@ _LAYERS = {
 
 
 def run_warehouse(
-    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    as_of: date = SNAPSHOT_DATE,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Load an export, clean it, build the star and check both; return each table's totals.
 
     All layers are published together as one release, with the report of every stage. If a stage
     fails or the run is stopped, readers keep the previous release and the run can be repeated.
+    A run with a ``run_id`` keeps its finished stages, and resumes after them under the same id.
     Refused files and rejected rows are set aside and do not fail the run.
     """
-    with open_export(spark, source) as records, Warehouse.at(spark, warehouse).draft() as draft:
+    # Each stage is named after the report that shows it to be finished.
+    stages: dict[str, _Stage] = {
+        "load": lambda draft: _load(draft, source),
+        "clean": lambda draft: clean.rebuild(draft, read_landing(draft), as_of),
+        "star": lambda draft: mart.rebuild(draft, source=draft),
+        "mart_checks": mart.run_checks,
+    }
+    target = Warehouse.at(spark, warehouse)
+    with target.draft() as draft:
         raw.create_landing(draft)
         clean.recreate(draft)
+        if run_id:
+            raw.forget_loads(draft)
+            draft.adopt(_run_unfinished(stages, target.of_run(run_id)))
+        else:
+            for stage in stages.values():
+                stage(draft)
+        return _control_totals(draft)
+
+
+def _load(draft: Draft, source: str) -> None:
+    with open_export(draft.spark, source) as records:
         raw.replace_landing(draft, records)
-        clean.rebuild(draft, read_landing(draft), as_of)
-        mart.rebuild(draft, source=draft)
-        mart.run_checks(draft)
-    return _control_totals(draft)
+
+
+def _run_unfinished(stages: Mapping[str, _Stage], run: Warehouse) -> Release:
+    for report, stage in stages.items():
+        if report not in run.current().reports:
+            with run.draft() as draft:
+                stage(draft)
+    return run.current()
 
 
 def _control_totals(release: Release) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapmart.functions import csv_fields
 from snapmart.functions.labels import first_that_holds
 from snapmart.operators.joins import lookup
-from snapmart.operators.sizing import Measured
+from snapmart.operators.sizing import materialize
 from snapmart.operators.totals import named, union_all
 from snapmart.schemas import LANDING, TEXT
 
@@ -79,11 +79,11 @@ def file_verdicts(records: DataFrame, bad: DataFrame) -> DataFrame:
     )
 
 
-def landing_rows(records: DataFrame, verdicts: Measured) -> DataFrame:
-    """The typed rows of the files that the verdicts admit, each with its ``file_name``."""
-    admitted = verdicts.where(f"status = '{LOADED}'").select("file_name")
+def landing_rows(records: DataFrame, bad: DataFrame) -> DataFrame:
+    """The typed rows of the files without any ``bad`` record, each with its ``file_name``."""
+    refused = materialize(bad.select("file_name").distinct())
     return (
-        lookup(records.where(IS_DATA), admitted, ["file_name"], "left_semi")
+        lookup(records.where(IS_DATA), refused, ["file_name"], "left_anti")
         .withColumn("texts", csv_fields.parse_texts(F.col("record_text"), LANDING))
         .select("file_name", *csv_fields.typed_values("texts", LANDING))
     )

@@ -10,6 +10,9 @@ a release, that names the folders of all tables::
 The highest release is the current one. Publishing is a single rename: a job that stops before it
 has changed nothing, and can simply be run again. Published folders are never touched, so a reader
 keeps a consistent view for as long as it runs.
+
+A long job can keep its finished stages as releases of its own, under ``<root>/runs/<run id>``,
+which readers do not see.
 """
 
 import json
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -116,6 +120,11 @@ class Draft(Release):
         self.tables[table] = replace(earlier, folders=earlier.folders + self.tables[table].folders)
         return added
 
+    def adopt(self, other: Release) -> None:
+        """Take over the tables and reports of another release of the warehouse. No file moves."""
+        self.tables.update(other.tables)
+        self.reports.update(other.reports)
+
     def drop(self, table: str) -> None:
         """Leave a table out of the release. Its files stay for the earlier releases."""
         self.tables.pop(table, None)
@@ -134,9 +143,10 @@ class Draft(Release):
 class Warehouse:
     """The releases below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, releases: str = "releases") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._releases = f"{self.root}/{releases}"
         self._files = FileSystem(spark, root)
 
     @classmethod
@@ -144,6 +154,10 @@ class Warehouse:
         """The warehouse at ``root`` or, without one, a new warehouse in the shared folder."""
         return cls(spark, root or fresh_dir(spark, "warehouse"))
 
+    def of_run(self, run_id: str) -> Self:
+        """The private releases of one run. Their tables lie with the published ones."""
+        return type(self)(self.spark, self.root, f"runs/{quote(run_id, safe='')}")
+
     def current(self) -> Release:
         """The latest release. Before the first one, that is an empty release with number 0."""
         return self.release(self._latest_number())
@@ -203,7 +217,7 @@ class Warehouse:
             "tables": {name: asdict(stored) for name, stored in sorted(tables.items())},
             "reports": _merge_changes(draft.base.reports, draft.reports, latest.reports),
         }
-        pending = f"{self.root}/releases/pending-{uuid.uuid4().hex}"
+        pending = f"{self._releases}/pending-{uuid.uuid4().hex}"
         self._files.create_text(pending, json.dumps(content, indent=1, default=str))
         if not self._files.rename_unless_taken(pending, self._release_path(latest.number + 1)):
             self._files.remove(pending)
@@ -222,7 +236,7 @@ class Warehouse:
         return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _release_path(self, number: int) -> str:
-        return f"{self.root}/releases/{number:010d}.json"
+        return f"{self._releases}/{number:010d}.json"
 
 
 def _merge_changes(base: dict, mine: dict, latest: dict) -> dict:

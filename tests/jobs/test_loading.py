@@ -7,13 +7,14 @@ import pytest
 
 from snapmart import schemas
 from snapmart.errors import ValidationError
+from snapmart.jobs.changes import merge_employee_changes
 from snapmart.jobs.full_run import run_warehouse
 from snapmart.jobs.loading import load_raw_csv
-from snapmart.layers import clean, mart
+from snapmart.layers import clean, mart, raw
 from snapmart.plans import ingest
 from snapmart.sources.warehouse import Warehouse
 from tests.support.awkward import BAD_RECORDS, GOOD_RECORDS
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_statement, assert_same_rows, rows_of
 from tests.support.tables import csv_record, export_records, frame, write_csv_files, write_tables
 
 
@@ -86,3 +87,21 @@ def test_a_full_run_publishes_all_layers_or_none(spark, tmp_path, root, monkeypa
     assert release.number == 1
     assert release.reports["clean_checks"]["counts"]["NULL - hire_date"] == 1
     assert release.reports["mart_checks"]["counts"]["Orphan hire_date_key"] == 0
+
+
+def test_a_named_run_resumes_after_its_finished_stages(spark, awkward_dir, root, monkeypatch):
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    merge_employee_changes(spark, awkward_dir, root)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(mart, "rebuild", stop)
+        run_warehouse(spark, awkward_dir, root, run_id="2027-01-04T02:00")
+    assert Warehouse(spark, root).current().number == 1
+
+    monkeypatch.setattr(raw, "replace_landing", stop)
+    monkeypatch.setattr(clean, "rebuild", stop)
+    for _ in range(2):
+        totals = run_warehouse(spark, awkward_dir, root, run_id="2027-01-04T02:00")
+        assert_matches_statement(totals, "run_warehouse", awkward_dir)
+    assert not Warehouse(spark, root).current().has("applied_changes")
