@@ -27,6 +27,7 @@ _LABELS = {
     **{name: d for d in DIMENSIONS if d is not HIRE_DATE for name in d.attributes.values()},
     **dict.fromkeys(_CALENDAR_LABELS, HIRE_DATE),
     "rating_score": RATING,
+    **{d.found_key: d for d in DIMENSIONS},
 }
 
 # Sums, so that they can be added up again. Spark drops those that a report does not use.
@@ -111,4 +112,6 @@ def _dimensions_of(labels: Iterable[str]) -> list[Dimension]:
 def _label_column(label: str) -> Column:
     if label == "rating_score":
         return rating_score("performance_rating").alias(label)
+    if label == _LABELS[label].found_key:
+        return F.expr(f"{_LABELS[label].key} AS {label}")
     return F.expr(f"{_CALENDAR_LABELS.get(label, label)} AS {label}")

@@ -12,7 +12,7 @@ from snapmart.functions.numbers import percent, ratio
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import materialize
 from snapmart.plans.mart import PAYROLL_TYPE, Mart
-from snapmart.star_model import MEASURES
+from snapmart.star_model import DEPARTMENT, LOCATION, MEASURES
 
 _MODEL_LABELS = (
     "department_name",
@@ -42,15 +42,15 @@ def labelled_employees(mart: Mart) -> DataFrame:
 def headline_figures(mart: Mart) -> DataFrame:
     """One row with the eight figures of the overview."""
     rated = "sum(IF(rating_score IS NULL, 0, headcount))"
-    return mart.totals("department_name", "country", "city", "rating_score").agg(
+    return mart.totals(DEPARTMENT.found_key, LOCATION.found_key, "rating_score").agg(
         F.expr("coalesce(sum(headcount), 0) AS headcount"),
         F.sum("payroll").cast(PAYROLL_TYPE).alias("payroll"),
         ratio("sum(payroll)", "sum(headcount)").alias("avg_salary"),
         ratio("sum(tenure_total)", "sum(headcount)").alias("avg_tenure"),
         ratio("sum(age_total)", "sum(headcount)").alias("avg_age"),
         ratio("sum(rating_score * headcount)", rated).alias("avg_rating_score"),
-        F.expr("count(DISTINCT department_name) AS departments"),
-        F.expr("count(DISTINCT country, city) AS locations"),
+        F.count_distinct(DEPARTMENT.found_key).alias("departments"),
+        F.count_distinct(LOCATION.found_key).alias("locations"),
     )
 
 

@@ -21,6 +21,11 @@ class Dimension:
     """The natural key: each clean column with the name that it has in the dimension."""
     max_length: int | None = None
 
+    @property
+    def found_key(self) -> str:
+        """What reports call the key of the member that a fact found. An orphan has none."""
+        return f"found_{self.fact_key}"
+
 
 DEPARTMENT = Dimension(
     name="department",

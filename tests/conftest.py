@@ -13,7 +13,8 @@ from tests.support.tables import SCHEMAS, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -4,12 +4,16 @@ import pytest
 
 from snapmart.errors import SnapmartError
 from snapmart.jobs import dashboards
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import TWIN_KEY, awkward_tables
 from tests.support.compare import assert_matches_statement
-from tests.support.tables import DIMENSIONS, write_tables
+from tests.support.tables import write_tables
 
 FILTERS = {"country": ["Norland"], "hire_year": [2020, 2024], "department_name": ["Sales", "Plant"]}
-MATCHING_KEYS = {"location_key": (1, 2), "hire_date_key": (1, 2, 4), "department_key": (1, 2)}
+MATCHING_KEYS = {
+    "location_key": (1, 2, TWIN_KEY),
+    "hire_date_key": (1, 2, 4, TWIN_KEY),
+    "department_key": (1, 2, TWIN_KEY),
+}
 
 
 @pytest.mark.parametrize(
@@ -22,12 +26,13 @@ MATCHING_KEYS = {"location_key": (1, 2), "hire_date_key": (1, 2, 4), "department
     ],
 )
 def test_filters_narrow_counts_shares_and_ranks(spark, awkward_dir, tmp_path, report):
+    tables = awkward_tables()
     matching = [
         fact
-        for fact in awkward_tables()["mart_fact"]
+        for fact in tables.pop("mart_fact")
         if all(fact[key] in keys for key, keys in MATCHING_KEYS.items())
     ]
-    narrow_mart = write_tables(tmp_path, mart_fact=matching, **DIMENSIONS)
+    narrow_mart = write_tables(tmp_path, mart_fact=matching, **tables)
     assert_matches_statement(report(spark, awkward_dir, FILTERS), report.__name__, narrow_mart)
 
 

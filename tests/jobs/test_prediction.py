@@ -5,6 +5,7 @@ import pytest
 
 from snapmart.jobs.prediction import salary_expectation_model, termination_risk_model
 from snapmart.sources.warehouse import Warehouse
+from tests.support.awkward import TWIN_KEY
 from tests.support.compare import rows_of, run_sql
 from tests.support.tables import DIMENSIONS, fact, write_tables
 
@@ -71,7 +72,7 @@ def test_orphans_and_extreme_values_get_sound_scores(any_spark, awkward_dir):
     assert not expected.is_holdout[expected.salary <= 0].any()
 
     risks = termination_risk_model(any_spark, awkward_dir).toPandas()
-    known = run_sql("SELECT employee_id FROM mart_fact WHERE status_key IN (1, 2)", awkward_dir)
+    known = run_sql(f"SELECT * FROM mart_fact WHERE status_key IN (1, 2, {TWIN_KEY})", awkward_dir)
     assert sorted(risks.employee_id) == sorted(known["employee_id"].to_pylist())
     assert risks.risk.between(0, 1).all()
 

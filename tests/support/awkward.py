@@ -68,14 +68,17 @@ _EMPLOYEE_VALUES = {
     "job_level": ("Junior", "Senior", "junior", "", "l" * 51, "ends with a return\r"),
 }
 
+# Under this key, every dimension has its first member a second time.
+TWIN_KEY = 50
+
 _FACT_VALUES = {
-    "department_key": (2, 2, 3, 4, 98, 99),
-    "job_level_key": (2, 3, 4, 5, 98, 99),
-    "location_key": (2, 3, 4, -1, 2**40),
-    "hire_date_key": (2, 3, 4, 0, 20200315),
-    "performance_rating_key": (2, 3, 4, 5, 99),
-    "status_key": (2, 2, 3, 4, 99),
-    "work_mode_key": (2, 3, 99),
+    "department_key": (2, 2, 3, 4, 98, 99, TWIN_KEY),
+    "job_level_key": (2, 3, 4, 5, 98, 99, TWIN_KEY),
+    "location_key": (2, 3, 4, -1, 2**40, TWIN_KEY),
+    "hire_date_key": (2, 3, 4, 0, 20200315, TWIN_KEY),
+    "performance_rating_key": (2, 3, 4, 5, 99, TWIN_KEY),
+    "status_key": (2, 2, 3, 4, 99, TWIN_KEY),
+    "work_mode_key": (2, 3, 99, TWIN_KEY),
     "salary": ("0", "-5.55", "0.01", "50000.01", "50001.00", "72000.10", "99999999.99"),
     "age": (17, 18, -1, INT_MAX),
     "experience_years": (0, -2, INT_MAX),
@@ -141,10 +144,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[Record]]:
         "export_records": export_records(files),
         "employee_changes": _changes(chance),
         "mart_fact": [fact(f"E{no}", **_oddities(chance, _FACT_VALUES, 0.4)) for no in range(300)],
-        **DIMENSIONS,
+        **{name: [*members, _twin(members[0])] for name, members in DIMENSIONS.items()},
     }
 
 
+def _twin(member: Record) -> Record:
+    key_column = next(iter(member))
+    return member | {key_column: TWIN_KEY}
+
+
 def _employees(chance: random.Random) -> list[Record]:
     ids = [f"E{no}" for no in range(100, 400)] + ["E100", "E101", "e102", "", None, None]
     rows = [employee(no, **_odd_employee_values(chance)) for no in [*ids, "i" * 20, "i" * 21]]
