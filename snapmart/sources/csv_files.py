@@ -37,8 +37,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if not FileSystem(spark, path).has_match(path):
         raise MissingInputError(f"{path} does not exist.")
     text = spark.read.text(path, lineSep="\n")
-    if not text.inputFiles():
-        raise MissingInputError(f"There are no files in {path}.")
+    if text.isEmpty():
+        raise MissingInputError(f"There is nothing to read in {path}.")
     return text.selectExpr(*_ORIGIN_AND_LINE)
 
 

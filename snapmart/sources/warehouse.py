@@ -22,7 +22,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 from urllib.parse import quote
 
@@ -59,6 +59,7 @@ class Release:
     number: int
     tables: dict[str, StoredTable]
     reports: dict[str, dict[str, Any]]
+    _opened: dict[str, tuple[StoredTable, DataFrame]] = field(default_factory=dict, repr=False)
 
     def has(self, table: str) -> bool:
         return table in self.tables
@@ -71,6 +72,13 @@ class Release:
         return StructType.fromJson(self._stored(table).schema)
 
     def read(self, table: str) -> DataFrame:
+        """A table's rows. Its files are listed once, however often it is read."""
+        stored = self._stored(table)
+        if table not in self._opened or self._opened[table][0] != stored:
+            self._opened[table] = (stored, self._open(table))
+        return self._opened[table][1]
+
+    def _open(self, table: str) -> DataFrame:
         if self._stored(table).format == "csv":
             return read_csv(self.spark, self.folders(table), self.schema(table))
         return self.spark.read.schema(self.schema(table)).parquet(*self.folders(table))

@@ -1,12 +1,14 @@
 """Streams that repair and monitor the employee changes.
 
 The feed delivers at least once, and a redelivery may be any time late. So the streams remember
-every ``change_id`` in Spark's state store, and have no watermark that would forget or drop one.
+every change, and have no watermark that would forget or drop one. The table of repaired changes is
+its own memory. The monitor keeps only counts, and remembers in Spark's state store.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart import rules, schemas, table_names
 from snapmart.functions.dates import MICROS_PER_DAY, utc_date
@@ -44,12 +46,12 @@ def stream_clean_changes(
     edits = _edits(tables).selectExpr("change_id", "employee_id", "changed_at", *_NEEDED_FOR_REPAIR)
 
     def append_repaired(draft: Draft, batch: DataFrame) -> None:
-        draft.append(table_names.CLEAN_CHANGES, cleaning.repair(batch, values, as_of))
+        new = _not_yet_in(draft.read(table_names.CLEAN_CHANGES), batch)
+        draft.append(table_names.CLEAN_CHANGES, cleaning.repair(new, values, as_of))
 
     target = Warehouse.at(spark, warehouse)
     target.ensure(table_names.CLEAN_CHANGES, schemas.CLEAN_CHANGES)
-    first_deliveries = edits.dropDuplicates(["change_id"])
-    release = run_stream("stream_clean_changes", first_deliveries, target, append_repaired, every)
+    release = run_stream("stream_clean_changes", edits, target, append_repaired, every)
     return release.read(table_names.CLEAN_CHANGES)
 
 
@@ -66,7 +68,7 @@ def stream_issue_monitor(
         "department",
         *named({name: f"IF({condition}, 1L, 0L)" for name, condition in _MONITORED.items()}),
     )
-    increments = flagged.dropDuplicates(["change_id"]).drop("change_id")
+    increments = _first_deliveries(flagged).drop("change_id")
 
     def add_to_counts(draft: Draft, batch: DataFrame) -> None:
         counts = draft.read(table_names.DAILY_ISSUES).unionByName(batch).groupBy(*_MONITOR_KEY)
@@ -80,3 +82,30 @@ def stream_issue_monitor(
 
 def _edits(tables: TableFolder) -> DataFrame:
     return tables.stream(table_names.CHANGES, MAX_BYTES_PER_BATCH).where("NOT is_deleted")
+
+
+def _not_yet_in(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """One copy of each change of a batch that a table lacks.
+
+    Ids grow with time, so the batch's range of ids lets Parquet skip most of the table.
+    """
+    if table.isEmpty():
+        return batch.distinct()
+    lowest, highest = batch.selectExpr("min(change_id)", "max(change_id)").first()
+    known = table.select("change_id").where(F.col("change_id").between(lowest, highest))
+    return batch.distinct().join(known, "change_id", "left_anti")
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task. An aggregate merges them
+    before the shuffle. Its times are those of the batches, which Spark keeps when it repeats one.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

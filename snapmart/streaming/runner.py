@@ -16,12 +16,13 @@ from snapmart.sources.warehouse import Draft, Release, Warehouse
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 # Nothing may be dropped for being late, so state never expires. It is kept on disk, not in the
-# heap, and a batch saves only what it changed.
+# heap, a batch saves only what it changed, and no lookup is spent on counting its rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -50,7 +51,8 @@ def run_stream(
             draft.report(name, StreamProgress(batch_no))
 
     writer = (
-        stream.writeStream.foreachBatch(publish)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(publish)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
