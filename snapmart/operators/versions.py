@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import find_hot_keys, lookup
-from snapmart.operators.keys import latest_per_key
+from snapmart.operators.keys import latest_per_key, sort_prefix
 from snapmart.operators.running import cut_into_slices
 from snapmart.operators.sizing import materialize
 from snapmart.session import shuffle_partitions
@@ -48,9 +48,10 @@ def to_versions(
 
 def _turns_of_whole_keys(entries: DataFrame) -> DataFrame:
     """The entries that alter the state, with the ``_versions`` so far and the ``_next_turn``."""
-    history = Window.partitionBy("_key").orderBy("_at", "_sequence")
+    history = Window.partitionBy("_key_hash", "_key").orderBy("_at", "_sequence")
     return (
-        entries.withColumn("_next_entry", F.lead("_at").over(history))
+        entries.withColumn("_key_hash", sort_prefix(["_key"]))
+        .withColumn("_next_entry", F.lead("_at").over(history))
         .where("NOT _at <=> _next_entry")
         .withColumn("_previous", F.lag("_state").over(history))
         .where("NOT _state <=> _previous")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.labels import all_that_hold
 from snapmart.functions.numbers import percent, ratio
-from snapmart.operators.keys import one_per_key
+from snapmart.operators.keys import pair_up
 from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import materialize
@@ -33,12 +33,10 @@ COMPARED_FIELDS = {
 
 def differences(raw: DataFrame, mart: Mart) -> DataFrame:
     """Per employee id: whether it is added, removed, changed, unchanged or ambiguous, and how."""
-    new = one_per_key(raw, "employee_id", list(COMPARED_FIELDS)).withColumnsRenamed(
-        {field: f"new_{field}" for field in COMPARED_FIELDS}
-    )
-    paired = new.join(mart.facts.withColumn("is_published", F.lit(True)), "employee_id", "full")
+    new = raw.select("employee_id", *named({f"new_{field}": field for field in COMPARED_FIELDS}))
+    paired = pair_up(new, mart.facts.withColumn("is_published", F.lit(True)), "employee_id", "full")
     labels = (name for name in COMPARED_FIELDS.values() if name != "salary")
-    differs = {new: F.expr(f"NOT new_{new} <=> {old}") for new, old in COMPARED_FIELDS.items()}
+    differs = {name: F.expr(f"NOT new_{name} <=> {old}") for name, old in COMPARED_FIELDS.items()}
     return (
         mart.label(paired, *labels)
         .withColumn("fields", F.when(F.expr("is_unique AND is_published"), all_that_hold(differs)))
@@ -57,9 +55,9 @@ def differences(raw: DataFrame, mart: Mart) -> DataFrame:
 
 def level_moves(raw: DataFrame, mart: Mart) -> DataFrame:
     """How many employees went from each level to each other, and their median change in pay."""
-    new = one_per_key(raw, "employee_id", ["job_level", "salary"]).where("is_unique")
+    new = raw.selectExpr("employee_id", "job_level", "salary AS new_salary")
     pay_ratio = F.when(F.expr("new_salary > 0 AND salary > 0"), ratio("new_salary", "salary"))
-    paired = mart.facts.join(new.withColumnRenamed("salary", "new_salary"), "employee_id")
+    paired = pair_up(new, mart.facts, "employee_id", "inner").where("is_unique")
     moves = mart.label(paired, "job_level_name").select(
         F.expr("job_level_name AS from_level"),
         F.expr("job_level AS to_level"),

@@ -75,7 +75,10 @@ class Mart:
         facts = self.label(self.facts, *filters)
         for label, values in filters.items():
             facts = facts.where(F.col(label).isin(values))
-        facts = facts.select(*self.facts.columns)
+        return self.with_facts(facts.select(*self.facts.columns))
+
+    def with_facts(self, facts: DataFrame) -> Self:
+        """The same dimensions around other facts."""
         return type(self)(lambda table: facts if table == table_names.FACT else self._read(table))
 
     def label(self, rows: DataFrame, *labels: str) -> DataFrame:

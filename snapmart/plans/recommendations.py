@@ -4,15 +4,14 @@ Segments are ranked by their excess in people or in money, not by their rate. A
 with one leaver is no finding; a large one that is a few points above the company is.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart import rules
-from snapmart.functions.labels import first_that_holds
-from snapmart.functions.numbers import percent
-from snapmart.operators.sizing import materialize
+from snapmart.functions.numbers import percent, ratio
 from snapmart.operators.totals import union_all
 from snapmart.plans.mart import Mart
 
@@ -25,14 +24,9 @@ class Topic:
     """A question that is put to every segment, and the words for the answer."""
 
     name: str
-    cells: tuple[str, ...]
-    """The labels by which the facts are added up. No other topic may start with the same one."""
-    segment: str
-    """The SQL that names a cell's segment; null for a cell that is part of none."""
-    actual: str
-    expected: str
-    base: str
-    """The SQL for a cell's amount, its amount at the benchmark, and what both are shares of."""
+    segments: Callable[[Mart], DataFrame]
+    """Gives each ``segment`` its ``employees``, its ``actual`` amount, the amount ``expected`` at
+    the benchmark, and the ``base`` of which both are shares."""
     finding: str
     """A format for the segment, its percentage and the benchmark's."""
     recommendation: str
@@ -40,45 +34,75 @@ class Topic:
     more_is_worse: bool = True
 
 
+def _terminations(mart: Mart) -> DataFrame:
+    return _against_company(
+        mart.totals("work_mode_name", "job_level_name", "status_name"),
+        segment="work_mode_name || ' ' || job_level_name",
+        counted=f"status_name = '{rules.TERMINATED}'",
+        among="true",
+    )
+
+
+def _pay(mart: Mart) -> DataFrame:
+    """Each country's payroll against what its mix of levels costs in the whole company."""
+    paid = mart.with_facts(mart.facts.where(rules.VALID_SALARY))
+    per_level = "OVER (PARTITION BY job_level_name)"
+    return (
+        paid.totals("country", "job_level_name")
+        .withColumn("level_mean", ratio(f"sum(payroll) {per_level}", f"sum(headcount) {per_level}"))
+        .groupBy(F.expr("country AS segment"))
+        .agg(
+            F.expr("sum(headcount) AS employees"),
+            F.expr("sum(payroll) AS actual"),
+            F.expr("sum(headcount * level_mean) AS expected"),
+        )
+        .withColumn("base", F.col("expected"))
+    )
+
+
+def _lowest_ratings(mart: Mart) -> DataFrame:
+    return _against_company(
+        mart.totals("department_name", "performance_rating"),
+        segment="department_name",
+        counted=f"performance_rating = '{rules.WORST_RATING}'",
+        among="performance_rating IS NOT NULL",
+    )
+
+
+def _hires(mart: Mart) -> DataFrame:
+    dated = mart.totals("hire_quarter").where("hire_quarter IS NOT NULL")
+    return dated.selectExpr(
+        "'Q' || hire_quarter AS segment",
+        "headcount AS employees",
+        "headcount AS actual",
+        "sum(headcount) OVER () / 4 AS expected",
+        "sum(headcount) OVER () AS base",
+    )
+
+
 TOPICS = (
     Topic(
         name="retention",
-        cells=("work_mode_name", "job_level_name"),
-        segment="work_mode_name || ' ' || job_level_name",
-        actual="terminated",
-        expected="headcount * (sum(terminated) OVER () / sum(headcount) OVER ())",
-        base="headcount",
+        segments=_terminations,
         finding="Of the %s employees, %.1f%% were terminated, against %.1f%% company-wide.",
         recommendation="Start retention work with %s employees: exit reasons, growth, flexibility.",
     ),
     Topic(
         name="compensation",
-        cells=("country", "job_level_name"),
-        segment="country",
-        actual="payroll",
-        expected="paid * level_mean",
-        base="paid * level_mean",
+        segments=_pay,
         finding="Pay in %s is %.1f%% of the company's for the same levels, not %.0f%%.",
         recommendation="Check the pay bands of %s against the local market.",
         more_is_worse=False,
     ),
     Topic(
         name="performance",
-        cells=("department_name",),
-        segment="department_name",
-        actual="lowest_rated",
-        expected="rated * try_divide(sum(lowest_rated) OVER (), sum(rated) OVER ())",
-        base="rated",
+        segments=_lowest_ratings,
         finding="In %s, %.1f%% have the lowest rating, against %.1f%% company-wide.",
         recommendation="Direct coaching to %s, and calibrate its ratings with the others.",
     ),
     Topic(
         name="hiring",
-        cells=("hire_quarter",),
-        segment="'Q' || hire_quarter",
-        actual="dated",
-        expected="sum(dated) OVER () / 4",
-        base="sum(dated) OVER ()",
+        segments=_hires,
         finding="%s takes %.1f%% of all hires, against %.0f%% if they were spread evenly.",
         recommendation="Plan recruiting and onboarding capacity for the peak in %s.",
     ),
@@ -86,51 +110,31 @@ TOPICS = (
 
 
 def findings(mart: Mart) -> DataFrame:
-    """A row per topic: its ``segment``, the figures, the ``finding`` and the ``recommendation``."""
-    cells = materialize(_cells(mart)).frame
-    return union_all(
-        _finding(cells.where(F.col("topic") == topic.name), topic, number)
-        for number, topic in enumerate(TOPICS, 1)
-    )
+    """A row per topic: its ``segment``, the figures, the ``finding`` and the ``recommendation``.
 
+    Each topic reads only its own one to three columns of the facts.
+    """
+    return union_all(_finding(mart, topic, number) for number, topic in enumerate(TOPICS, 1))
 
-def _cells(mart: Mart) -> DataFrame:
-    """The totals of all topics from one scan. They grow with the dimensions, not with the facts."""
-    labels = list(dict.fromkeys(label for topic in TOPICS for label in topic.cells))
-    grouped_by = {topic.name: F.grouping(topic.cells[0]) == 0 for topic in TOPICS}
+
+def _against_company(totals: DataFrame, segment: str, counted: str, among: str) -> DataFrame:
+    """How many of each segment meet a SQL condition, and how many would at the company's rate."""
+    company_rate = ratio("sum(actual) OVER ()", "sum(base) OVER ()")
     return (
-        mart.label(mart.facts, *labels, "status_name", "performance_rating")
-        .withColumn("is_dated", F.isnotnull("hire_quarter"))
-        .groupingSets([list(topic.cells) for topic in TOPICS], *labels)
+        totals.groupBy(F.expr(f"{segment} AS segment"))
         .agg(
-            first_that_holds(grouped_by).alias("topic"),
-            F.expr("count(*) AS headcount"),
-            F.expr("count_if(is_dated) AS dated"),
-            F.expr(f"count_if(status_name = '{rules.TERMINATED}') AS terminated"),
-            F.expr("count(performance_rating) AS rated"),
-            F.expr(f"count_if(performance_rating = '{rules.WORST_RATING}') AS lowest_rated"),
-            F.expr(f"count_if({rules.VALID_SALARY}) AS paid"),
-            F.expr(f"sum(IF({rules.VALID_SALARY}, salary, 0)) AS payroll"),
+            F.expr("sum(headcount) AS employees"),
+            F.expr(f"sum(IF({counted}, headcount, 0)) AS actual"),
+            F.expr(f"sum(IF({among}, headcount, 0)) AS base"),
         )
+        .withColumn("expected", F.col("base") * company_rate)
     )
 
 
-def _finding(cells: DataFrame, topic: Topic, number: int) -> DataFrame:
-    per_level = "OVER (PARTITION BY job_level_name)"
-    level_mean = f"try_divide(double(sum(payroll) {per_level}), sum(paid) {per_level})"
+def _finding(mart: Mart, topic: Topic, number: int) -> DataFrame:
     excess = "actual - expected" if topic.more_is_worse else "expected - actual"
     worst = (
-        cells.withColumn("level_mean", F.expr(level_mean))
-        .selectExpr(
-            f"{topic.segment} AS segment",
-            "headcount AS employees",
-            f"double({topic.actual}) AS actual",
-            f"double({topic.expected}) AS expected",
-            f"double({topic.base}) AS base",
-        )
-        .groupBy("segment")
-        .sum("employees", "actual", "expected", "base")
-        .toDF("segment", "employees", "actual", "expected", "base")
+        topic.segments(mart)
         .where(f"segment IS NOT NULL AND {excess} >= 1")
         .selectExpr(f"max_by(struct(*), struct({excess}, segment)) AS worst")
         .select(

@@ -6,8 +6,9 @@ import pytest
 
 from snapmart.jobs import dashboards, profiling, quality
 from snapmart.layers.clean import read_repeated_ids
-from snapmart.plans import changes, cleaning, dimensions, facts
-from snapmart.sources.tables import open_tables, read_raw
+from snapmart.plans import changes, cleaning, comparison, dimensions, facts
+from snapmart.plans.mart import Mart
+from snapmart.sources.tables import open_tables, read_landing, read_raw
 from snapmart.star_model import NUMBERED_DIMENSIONS
 from tests.support.sessions import plan_of
 
@@ -58,3 +59,14 @@ def test_outdated_changes_are_dropped_before_the_shuffle(spark, sample_dir):
     steps = operators(changes.winning_changes(feed))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
     assert steps.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("plan", "shuffles"),
+    [
+        (lambda tables: changes.history(tables.read("employee_changes")), 1),
+        (lambda tables: comparison.differences(read_landing(tables), Mart(tables.read)), 2),
+    ],
+)
+def test_each_large_table_is_shuffled_once(spark, sample_dir, plan, shuffles):
+    assert operators(plan(open_tables(spark, sample_dir))).count("Exchange") == shuffles
