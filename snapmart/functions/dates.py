@@ -1,5 +1,6 @@
 """Reading hire dates and deriving calendar values from them."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -32,7 +33,13 @@ def iso_date(text: str) -> Column:
 def possible_dates(text: str) -> Column:
     """An array of the days that a text column can mean. 03/05/2020 has two, 27/11/2018 has one."""
     day = F.regexp_replace(text, _PADDING_OR_TIME, "")
-    readings = F.array(*(F.try_to_date(day, form) for form in _OTHER_FORMS))
+
+    def read_as(form: str) -> Column:
+        # A parse that fails costs many times more than a look at the separators first.
+        shape = re.sub("[yMd]+", "[0-9A-Za-z]+", re.escape(form))
+        return F.when(day.rlike(rf"\A{shape}\z"), F.try_to_date(day, form))
+
+    readings = F.array(*map(read_as, _OTHER_FORMS))
     return F.array_distinct(F.filter(readings, lambda reading: F.year(reading).between(1, 9999)))
 
 
