@@ -91,7 +91,6 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--as-of", type=date.fromisoformat, default=SNAPSHOT_DATE)
     command("status", _print_status, "warehouse")
     command("register", _register, "warehouse", "database")
-    command("compact", _compact, "warehouse", "table")
     superseded = command("superseded", _list_superseded, "warehouse")
     superseded.add_argument("--keep", type=int, default=3, help="how many releases to keep")
     return parser
@@ -157,11 +156,6 @@ def _register(args: argparse.Namespace) -> None:
     print("\n".join(catalog.register_views(_current_release(args), args.database)))
 
 
-def _compact(args: argparse.Namespace) -> None:
-    """Rewrite a table that has grown by many small appends into few large files."""
-    Warehouse(_session(), args.warehouse).compact(args.table)
-
-
 def _list_superseded(args: argparse.Namespace) -> None:
     """List the folders that the latest releases of a warehouse no longer need."""
     print("\n".join(Warehouse(_session(), args.warehouse).superseded_folders(args.keep)))

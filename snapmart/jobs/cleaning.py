@@ -51,8 +51,8 @@ def salary_repair_medians(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_salary_medians(spark: SparkSession, source: str) -> DataFrame:
-    """The repair medians within 0.1% of the ranks, which mostly saves the second scan."""
-    return imputation.salary_medians(read_raw(spark, source), imputation.MEDIAN_RANK_ERROR)
+    """The repair medians within 0.1% of the ranks, from one scan instead of two."""
+    return imputation.estimated_salary_medians(read_raw(spark, source))
 
 
 def department_rating_modes(spark: SparkSession, source: str) -> DataFrame:

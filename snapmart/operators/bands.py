@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 FINE = 512
 # Bands of 3%, for when all of a group's bands are kept and not just a few.
 COARSE = 32
-# Bands of 0.025%, for estimates that should not need a second scan.
-FINEST = 4_096
 
 
 def band_of(value: str, resolution: int) -> Column:

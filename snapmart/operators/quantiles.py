@@ -78,22 +78,17 @@ def quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     weight: str = "1",
-    rank_error: float = 0.0,
     with_total: bool = False,
 ) -> Measured:
     """The keys, the ``value_count`` and a column for each named quantile of the non-null values.
 
     Values must be finite and have at most 15 digits, unless they are doubles. A row stands for
     ``weight`` equal ones. Groups without values give no row, but without keys there is always one.
-
-    With a ``rank_error``, a cell with at most that share of its group's values is not cut further.
-    The result is then off by at most that share of the ranks, and mostly takes a single scan.
-
     ``with_total`` adds a group of all values, marked ``is_total``, from the same scans.
     """
     values = frame.where(f"{value} IS NOT NULL").select(
         *by,
-        bands.band_of(value, bands.FINEST if rank_error else bands.FINE).alias("_band"),
+        bands.band_of(value, bands.FINE).alias("_band"),
         F.expr(f"CAST({value} AS double) AS _value"),
         F.expr(f"{weight} AS _weight"),
     )
@@ -105,12 +100,11 @@ def quantiles(
 
     wanted = {name: Quantile(p) for name, p in probabilities.items()}
     is_needed = " OR ".join(quantile.touches_cell for quantile in wanted.values())
-    is_open = f"_low < _high AND _rows > {rank_error}D * value_count + 1"
 
     def keep_needed(cells: DataFrame) -> Measured:
         return materialize(
             cells.where(is_needed),
-            largest_open=f"coalesce(max(IF({is_open}, _rows, 0)), 0)",
+            largest_open="coalesce(max(IF(_low < _high, _rows, 0)), 0)",
             bands="collect_set(_band)",
         )
 

@@ -53,8 +53,10 @@ class Measured:
         """Pass the bounds on to a filter, projection or aggregate of this table."""
         return replace(self, frame=frame)
 
-    def where(self, condition: Column | str) -> Self:
-        return self.derive(self.frame.where(condition))
+    def where(self, condition: Column | str, rows: int | None = None) -> Self:
+        """Filter the table. If the ``rows`` that pass were measured too, they are the new bound."""
+        filtered = self.derive(self.frame.where(condition))
+        return filtered if rows is None else replace(filtered, rows=rows)
 
     def select(self, *columns: Column | str) -> Self:
         return self.derive(self.frame.select(*columns))

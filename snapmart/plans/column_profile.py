@@ -10,7 +10,8 @@ from snapmart.operators.keys import repeated_keys
 from snapmart.operators.quantiles import QUARTILES, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import materialize
-from snapmart.operators.totals import as_rows, named, side_by_side
+from snapmart.operators.sketches import estimated_profile
+from snapmart.operators.totals import as_rows, listing, named, side_by_side
 from snapmart.schemas import LANDING, TEXT
 
 NUMERIC_COLUMNS = tuple(column.name for column in LANDING if column.dataType != TEXT)
@@ -24,11 +25,6 @@ CATEGORICAL_COLUMNS = (
     "city",
 )
 
-# 2^16 registers estimate a distinct count with a standard error of 0.4%.
-DISTINCT_SKETCH_BITS = 16
-# A sketch of this size misses a quartile by less than 0.07% of the ranks in 99 runs of 100.
-QUARTILE_SKETCH_SIZE = 4_096
-
 
 def numeric_summary(raw: DataFrame) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of each numeric column."""
@@ -109,33 +105,8 @@ def value_counts(raw: DataFrame) -> DataFrame:
 
 
 def sketched_profile(raw: DataFrame) -> DataFrame:
-    """Each column's non-null count with estimates of its distinct values and its quartiles.
-
-    One scan builds sketches of a fixed size, and only they are shuffled.
-    """
-    probabilities = ", ".join(f"{p}D" for p in QUARTILES.values())
-
-    def quartiles(column: str) -> str:
-        if column not in NUMERIC_COLUMNS:
-            return "CAST(NULL AS array<double>)"
-        sketch = f"kll_sketch_agg_double({column}, {QUARTILE_SKETCH_SIZE})"
-        estimates = f"kll_sketch_get_quantile_double({sketch}, array({probabilities}))"
-        return f"IF(count({column}_hash) > 0, {estimates}, NULL)"
-
-    def profile(column: str) -> str:
-        distinct = f"hll_sketch_estimate(hll_sketch_agg({column}_hash, {DISTINCT_SKETCH_BITS}))"
-        return f"""struct(count({column}_hash) AS non_null, {distinct} AS estimate,
-                          {quartiles(column)} AS quartiles)"""
-
-    # Values are hashed first, because the distinct sketch takes neither decimals nor empty text.
-    inputs = raw.selectExpr(
-        *(f"nvl2({column}, xxhash64({column}), NULL) AS {column}_hash" for column in raw.columns),
-        *(f"double({column}) AS {column}" for column in NUMERIC_COLUMNS),
-    )
-    profiles = inputs.select(named({column: profile(column) for column in raw.columns}))
-    return as_rows(profiles, "column_name", "profile").selectExpr(
-        "column_name",
-        "profile.non_null",
-        "least(profile.estimate, profile.non_null) AS distinct_estimate",
-        *(f"profile.quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
-    )
+    """Each column's non-null count with estimates of its distinct values and its quartiles."""
+    profile = estimated_profile(raw, NUMERIC_COLUMNS, QUARTILES)
+    every_column = listing(raw.sparkSession, "column_name", raw.columns)
+    listed = side_by_side(every_column, profile, keys=["column_name"])
+    return listed.fillna(0, subset=["non_null", "distinct_estimate"])

@@ -16,6 +16,7 @@ from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sampling import with_draw
 from snapmart.operators.sizing import Measured, materialize
+from snapmart.operators.sketches import estimated_quantiles
 from snapmart.operators.totals import listing, side_by_side
 from snapmart.rules import PAY_GROUP
 from snapmart.session import concurrently
@@ -23,8 +24,8 @@ from snapmart.session import concurrently
 # A median of amounts in cents can end in half a cent.
 EXACT_SALARY = "decimal(11,3)"
 
-# An estimated median is off by at most this share of the ranks.
-MEDIAN_RANK_ERROR = 0.0009
+# A salary without a department or a level counts only towards the median of everybody.
+_IS_SCOPE = f"is_total OR {rules.HAS_PAY_GROUP}"
 
 
 @dataclass(frozen=True)
@@ -47,17 +48,15 @@ def repair_values(raw: DataFrame) -> RepairValues:
     return RepairValues(per_group, medians.metrics["overall"], modes)
 
 
-def salary_medians(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
+def salary_medians(raw: DataFrame) -> DataFrame:
     """The median of the valid salaries per department and level, and over all of them."""
-    scope = F.expr("IF(is_total, 'global', 'group')")
-    medians = _medians(raw, rank_error).withColumn("scope", scope)
-    always_listed = listing(raw.sparkSession, "scope", ["global"])
-    return side_by_side(medians, always_listed, keys=["scope", *PAY_GROUP]).selectExpr(
-        "scope",
-        *PAY_GROUP,
-        "coalesce(value_count, 0) AS salaries",
-        "double(median) AS median_salary",
-    )
+    return _median_report(_medians(raw))
+
+
+def estimated_salary_medians(raw: DataFrame) -> DataFrame:
+    """Like ``salary_medians``, from one scan instead of two."""
+    valid = raw.where(rules.VALID_SALARY)
+    return _median_report(estimated_quantiles(valid, "salary", MEDIAN, PAY_GROUP).where(_IS_SCOPE))
 
 
 def rating_modes(raw: DataFrame) -> DataFrame:
@@ -121,10 +120,18 @@ def drawn_ratings(raw: DataFrame, seed: int = rules.SEED) -> DataFrame:
     )
 
 
-def _medians(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
-    """A salary without a department or a level counts only towards the total."""
+def _medians(raw: DataFrame) -> DataFrame:
     valid = raw.where(rules.VALID_SALARY)
-    medians = quantiles(valid, "salary", MEDIAN, PAY_GROUP, rank_error=rank_error, with_total=True)
-    return medians.frame.where(f"is_total OR {rules.HAS_PAY_GROUP}").withColumn(
-        "median", F.col("median").cast(EXACT_SALARY)
+    medians = quantiles(valid, "salary", MEDIAN, PAY_GROUP, with_total=True).frame
+    return medians.where(_IS_SCOPE).withColumn("median", F.col("median").cast(EXACT_SALARY))
+
+
+def _median_report(medians: DataFrame) -> DataFrame:
+    scoped = medians.withColumn("scope", F.expr("IF(is_total, 'global', 'group')"))
+    always_listed = listing(medians.sparkSession, "scope", ["global"])
+    return side_by_side(scoped, always_listed, keys=["scope", *PAY_GROUP]).selectExpr(
+        "scope",
+        *PAY_GROUP,
+        "coalesce(value_count, 0) AS salaries",
+        "double(median) AS median_salary",
     )

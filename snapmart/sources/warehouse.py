@@ -36,6 +36,9 @@ from snapmart.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
+# The folders of this many appends are merged into one, so that a stream cannot pile them up.
+APPENDS_PER_FOLDER = 100
+
 # A local rename replaces its target, so threads of one process have to take turns.
 _publishing = threading.Lock()
 
@@ -48,6 +51,8 @@ class StoredTable:
     folders: list[str]
     comment: str | None = None
     format: str = "parquet"
+    appends: int = 0
+    """How many of the last folders hold a single append each."""
 
 
 @dataclass
@@ -75,13 +80,13 @@ class Release:
         """A table's rows. Its files are listed once, however often it is read."""
         stored = self._stored(table)
         if table not in self._opened or self._opened[table][0] != stored:
-            self._opened[table] = (stored, self._open(table))
+            self._opened[table] = (stored, self._open(table, self.folders(table)))
         return self._opened[table][1]
 
-    def _open(self, table: str) -> DataFrame:
+    def _open(self, table: str, folders: list[str]) -> DataFrame:
         if self._stored(table).format == "csv":
-            return read_csv(self.spark, self.folders(table), self.schema(table))
-        return self.spark.read.schema(self.schema(table)).parquet(*self.folders(table))
+            return read_csv(self.spark, folders, self.schema(table))
+        return self.spark.read.schema(self.schema(table)).parquet(*folders)
 
     def _stored(self, table: str) -> StoredTable:
         if table not in self.tables:
@@ -121,12 +126,16 @@ class Draft(Release):
 
     def append(self, table: str, rows: DataFrame, comment: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as read back."""
-        earlier = self.tables.get(table)
-        if earlier is None:
-            return self.write(table, rows, comment)
-        added = self.write(table, rows.select(*self.schema(table).names))
-        self.tables[table] = replace(earlier, folders=earlier.folders + self.tables[table].folders)
-        return added
+        if not self.has(table):
+            self.create(table, rows.schema, comment)
+        if self.tables[table].appends >= APPENDS_PER_FOLDER:
+            self._merge_appends(table)
+        earlier, folder = self.tables[table], self._new_folder(table)
+        rows.select(*self.schema(table).names).write.parquet(f"{self.root}/{folder}")
+        # The first rows of a table are its bulk, and are never rewritten.
+        appends = earlier.appends + 1 if earlier.folders else 0
+        self.tables[table] = replace(earlier, folders=[*earlier.folders, folder], appends=appends)
+        return self._open(table, self.folders(table)[-1:])
 
     def adopt(self, other: Release) -> None:
         """Take over the tables and reports of another release of the warehouse. No file moves."""
@@ -142,6 +151,13 @@ class Draft(Release):
         log.info("%s: %s", job, report)
         self.reports[job] = asdict(report)
 
+    def _merge_appends(self, table: str) -> None:
+        stored, merged = self.tables[table], self._new_folder(table)
+        appended = self._open(table, self.folders(table)[-stored.appends :])
+        appended.hint("rebalance").write.parquet(f"{self.root}/{merged}")
+        folders = [*stored.folders[: -stored.appends], merged]
+        self.tables[table] = replace(stored, folders=folders, appends=0)
+
     def _new_folder(self, table: str) -> str:
         folder = f"tables/{table}/{uuid.uuid4().hex}"
         self.own_folders.append(f"{self.root}/{folder}")
@@ -197,12 +213,6 @@ class Warehouse:
             with self.draft() as draft:
                 draft.create(table, schema, comment)
 
-    def compact(self, table: str) -> None:
-        """Publish a table that has grown by many small appends as one folder of large files."""
-        with self.draft() as draft:
-            if len(draft.folders(table)) > 1:
-                draft.write_sparse(table, draft.read(table), draft.tables[table].comment)
-
     def superseded_folders(self, keep_releases: int) -> list[str]:
         """The folders that only releases before the last ``keep_releases`` refer to.
 

@@ -4,12 +4,12 @@ Every batch becomes one release, which also records the batch's number. After a
 the last batch from its checkpoint, and the number shows whether it was published already.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from snapmart.session import default_settings
 from snapmart.sources.warehouse import Draft, Release, Warehouse
 
 # A backlog is worked off in batches of about this size, so that a failure loses little work.
@@ -56,23 +56,11 @@ def run_stream(
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_on_disk(stream.sparkSession):
+    # A stream copies the settings as it starts.
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return warehouse.current()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open. A stream copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -11,6 +11,7 @@ import pytest
 from snapmart.operators.distributions import histogram
 from snapmart.operators.quantiles import EXTREMES, MEDIAN, QUARTILES, quantiles
 from snapmart.operators.ranks import with_ranks
+from snapmart.operators.sketches import estimated_profile, estimated_quantiles
 from snapmart.operators.trimming import trim_outliers
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -78,10 +79,21 @@ def test_without_keys_there_is_a_row_even_without_values(spark):
 
 def test_estimates_keep_within_the_rank_error(any_spark, groups):
     frame = amounts(any_spark, groups)
-    for row in quantiles(frame, "amount", MEDIAN, ["name"], rank_error=0.05).frame.collect():
-        values = groups[row.name]
-        assert sum(value < row.median for value in values) <= 0.55 * len(values) + 1
-        assert sum(value > row.median for value in values) <= 0.55 * len(values) + 1
+    for row in estimated_quantiles(frame, "amount", MEDIAN, ["name"]).collect():
+        values = [*map(float, sum(groups.values(), []) if row.is_total else groups[row.name])]
+        assert sum(value < row.median for value in values) <= 0.501 * len(values) + 1
+        assert sum(value > row.median for value in values) <= 0.501 * len(values) + 1
+
+
+def test_merged_sketches_of_many_values_stay_accurate(spark):
+    rows = 4_000_000
+    frame = spark.range(rows, numPartitions=16).selectExpr("id % 2 AS parity", "id AS x")
+    estimates = estimated_quantiles(frame, "x", QUARTILES, ["parity"]).collect()
+    profile = estimated_profile(frame.select("x"), ["x"], QUARTILES).first()
+    assert profile.distinct_estimate == pytest.approx(rows, rel=0.02)
+    for row in [*estimates, profile]:
+        for name, p in QUARTILES.items():
+            assert row[name] == pytest.approx(p * rows, abs=0.001 * rows)
 
 
 def test_ranks_count_the_strictly_lower_values(any_spark, groups):

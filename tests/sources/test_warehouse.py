@@ -60,13 +60,16 @@ def test_the_latest_of_many_releases_is_found(warehouse):
         assert warehouse.current().number == number
 
 
-def test_compacting_keeps_the_rows_and_supersedes_the_small_folders(spark, warehouse):
-    with warehouse.draft() as draft:
-        draft.append("numbers", spark.range(3, 5))
-    small_folders = warehouse.current().folders("numbers")
-    warehouse.compact("numbers")
-
-    assert sorted(row.id for row in warehouse.current().read("numbers").collect()) == [*range(5)]
+def test_many_appends_are_merged_and_their_folders_superseded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("snapmart.sources.warehouse.APPENDS_PER_FOLDER", 3)
+    for number in range(3, 7):
+        bulk, *small_folders = warehouse.current().folders("numbers")
+        with warehouse.draft() as draft:
+            assert draft.append("numbers", spark.range(number, number + 1)).count() == 1
+
+    release = warehouse.current()
+    assert sorted(row.id for row in release.read("numbers").collect()) == [*range(7)]
+    assert (len(release.folders("numbers")), release.folders("numbers")[0]) == (3, bulk)
     assert warehouse.superseded_folders(keep_releases=1) == sorted(small_folders)
     assert warehouse.superseded_folders(keep_releases=2) == []
 
