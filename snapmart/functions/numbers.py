@@ -26,7 +26,9 @@ def rounded_percent(part: str, whole: str) -> Column:
 def to_cents(amount: str) -> Column:
     """A clean salary rounded half away from zero to cents.
 
-    A median can end in half a cent, which a double holds only approximately. Restoring the three
-    exact decimals first makes 3.515 round to 3.52 even if the double lies just below it.
+    A median can end in half a cent, which a double holds only approximately. Restoring the whole
+    thousandths first makes 3.515 round to 3.52 even if the double lies just below it. That is also
+    faster than casting the double, which Spark does by way of text.
     """
-    return F.expr(f"CAST(CAST({amount} AS decimal(11,3)) AS decimal(10,2))")
+    thousandths = f"CAST(bigint(rint(double({amount}) * 1000)) AS decimal(11,0))"
+    return F.expr(f"CAST({thousandths} * 0.001 AS decimal(10,2))")

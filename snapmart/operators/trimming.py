@@ -43,13 +43,18 @@ def _trim_until_stable(cells: DataFrame, value: str) -> DataFrame:
     whole_groups = cells.where("_before = 0").selectExpr(
         "_group", "0L AS first_rank", "value_count AS kept", "0 AS passes"
     )
-    runs, stable = materialize(whole_groups), []
+    runs = materialize(whole_groups, values="sum(kept)")
+    stable, values_in_cells = [], runs.metrics["values"]
     while True:
-        trimmed = materialize(_trim_once(cells, runs, value), shrunk="count_if(has_shrunk)")
+        trimmed = materialize(_trim_once(cells, runs, value), open="sum(IF(has_shrunk, kept, 0))")
         stable.append(trimmed.frame.where("NOT has_shrunk"))
-        if not trimmed.metrics["shrunk"]:
+        if not (open_values := trimmed.metrics["open"]):
             return union_all(stable)
         runs = trimmed.where("has_shrunk").select(*_RUN)
+        if open_values < values_in_cells / 4:
+            # A few groups that take many passes should not cost a scan of all the others each time.
+            cells = materialize(lookup(cells, runs, _GROUP, "left_semi")).frame
+            values_in_cells = open_values
 
 
 def _trim_once(cells: DataFrame, runs: Measured, value: str) -> DataFrame:

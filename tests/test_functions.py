@@ -2,6 +2,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapmart.functions.dates import iso_date, padded_month_name, tenure_years, utc_date
 from snapmart.functions.numbers import percent, rounded_percent, to_cents
@@ -57,3 +58,10 @@ def test_a_percentage_of_nothing_is_null(spark):
 
 def test_half_a_cent_rounds_up_although_its_double_lies_below(spark):
     assert value_of(spark, to_cents("x"), x="(2.02D + 5.01D) / 2") == Decimal("3.52")
+
+
+@pytest.mark.parametrize("start", [-99_999_999_990, -50_000, 99_999_899_990])
+def test_every_amount_in_thousandths_rounds_like_its_exact_value(spark, start):
+    amounts = spark.range(start, start + 100_001).selectExpr("id * 0.001 AS exact")
+    wrong = amounts.where(to_cents("double(exact)") != F.round("exact", 2))
+    assert wrong.isEmpty()
