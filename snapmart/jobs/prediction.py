@@ -1,4 +1,4 @@
-"""Jobs that learn from a mart, publish a score per employee, and report the holdout quality."""
+"""Jobs that learn from a mart, publish the weights and scores, and report the holdout quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,14 @@ def salary_expectation_model(
 
     The report compares the error of both on the fifth of the employees that was held out.
     """
-    expected = salary.expected_salaries(Mart.at(spark, source))
+    mart = Mart.at(spark, source)
+    model = salary.learn(mart)
     with Warehouse.at(spark, warehouse).draft() as draft:
-        scored = draft.write(table_names.EXPECTED_SALARIES, expected)
+        if model:
+            draft.write(table_names.SALARY_WEIGHTS, model.weights(spark))
+        else:
+            draft.drop(table_names.SALARY_WEIGHTS)
+        scored = draft.write(table_names.EXPECTED_SALARIES, salary.expected_salaries(mart, model))
         draft.report("salary_model", salary.evaluate(scored))
     return scored.select("employee_id", "salary", "is_holdout", "expected_salary")
 
@@ -29,8 +34,11 @@ def termination_risk_model(
 
     The report gives the area under the ROC curve and the calibration on the held-out fifth.
     """
-    risks = termination.termination_risks(Mart.at(spark, source))
+    mart = Mart.at(spark, source)
+    model = termination.learn(mart)
+    risks = termination.termination_risks(mart, model)
     with Warehouse.at(spark, warehouse).draft() as draft:
+        draft.write(table_names.TERMINATION_WEIGHTS, model.weights(spark))
         scored = draft.write(table_names.TERMINATION_RISKS, risks)
         draft.report("termination_model", termination.evaluate(scored))
     return scored

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart import rules
-from snapmart.models.training import Features, is_held_out, years_in_steps
+from snapmart.models.training import AdditiveModel, Features, is_held_out, years_in_steps
 from snapmart.operators.joins import lookup
 from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.sizing import materialize
@@ -26,8 +26,8 @@ FEATURES = Features(
         "of_rating": "performance_rating",
     },
     numbers={
-        "experience": years_in_steps("experience_years", 1),
-        "tenure": years_in_steps("tenure_years", 3),
+        "per_year_of_experience": years_in_steps("experience_years", 1),
+        "per_3_years_of_tenure": years_in_steps("tenure_years", 3),
     },
 )
 
@@ -37,6 +37,8 @@ _SHRINKAGE = 1.0
 # The baseline predicts the median of these groups, as the cleaning does.
 _BASELINE_GROUP = ("department_key", "job_level_key")
 
+_IS_TRAINING = f"{rules.VALID_SALARY} AND NOT is_holdout"
+
 
 @dataclass(frozen=True)
 class SalaryModelReport:
@@ -46,34 +48,36 @@ class SalaryModelReport:
     """Mean absolute errors on the holdout."""
 
 
-def expected_salaries(mart: Mart) -> DataFrame:
-    """Every fact with ``is_holdout`` and an ``expected_salary``, null if nothing can be learned."""
-    labels = ("department_name", "job_level_name", "country", "city", "performance_rating")
-    employees = FEATURES.add_to(mart.label(mart.facts, *labels)).withColumn(
-        "is_holdout", F.expr(rules.VALID_SALARY) & is_held_out()
-    )
+def learn(mart: Mart) -> AdditiveModel | None:
+    """Fit the logarithm of the valid salaries outside the holdout; None if there are none."""
     cells = materialize(
-        employees.where(f"{rules.VALID_SALARY} AND NOT is_holdout")
+        _employees(mart)
+        .where(_IS_TRAINING)
         .groupBy(*FEATURES.names)
         .agg(F.expr("count(*) AS weight"), F.expr("avg(ln(salary)) AS label")),
         employees="sum(weight)",
     )
-    log_salary = F.lit(None)
-    if cells.rows:
-        regression = LinearRegression(
-            weightCol="weight",
-            regParam=_SHRINKAGE / cells.metrics["employees"],
-            standardization=False,
-            solver="normal",
-        )
-        log_salary = FEATURES.fit(regression, cells)
-    expected = F.exp(log_salary).alias("expected_salary")
-    return employees.select("employee_id", *_BASELINE_GROUP, "salary", "is_holdout", expected)
+    if not cells.rows:
+        return None
+    regression = LinearRegression(
+        weightCol="weight",
+        regParam=_SHRINKAGE / cells.metrics["employees"],
+        standardization=False,
+        solver="normal",
+    )
+    return FEATURES.fit(regression, cells)
+
+
+def expected_salaries(mart: Mart, model: AdditiveModel | None) -> DataFrame:
+    """Every fact with ``is_holdout`` and an ``expected_salary``, which is null without a model."""
+    expected = F.exp(model.score if model else F.lit(None)).alias("expected_salary")
+    copied = ("employee_id", *_BASELINE_GROUP, "salary", "is_holdout")
+    return _employees(mart).select(*copied, expected)
 
 
 def evaluate(scored: DataFrame) -> SalaryModelReport:
     """Compare the expected salaries and the median baseline with the held-out salaries."""
-    training = scored.where(f"{rules.VALID_SALARY} AND NOT is_holdout")
+    training = scored.where(_IS_TRAINING)
     medians = materialize(
         quantiles(training, "salary", MEDIAN, _BASELINE_GROUP, with_total=True).frame,
         overall="max(IF(is_total, median, NULL))",
@@ -88,3 +92,9 @@ def evaluate(scored: DataFrame) -> SalaryModelReport:
         )
     )
     return SalaryModelReport(**errors.first().asDict())
+
+
+def _employees(mart: Mart) -> DataFrame:
+    labels = ("department_name", "job_level_name", "country", "city", "performance_rating")
+    is_holdout = F.expr(rules.VALID_SALARY) & is_held_out()
+    return FEATURES.add_to(mart.label(mart.facts, *labels)).withColumn("is_holdout", is_holdout)

@@ -3,6 +3,7 @@
 Age is no predictor on purpose. The model describes a resemblance in one snapshot, not a cause.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart import rules
-from snapmart.models.training import Features, is_held_out, years_in_steps
+from snapmart.models.training import AdditiveModel, Features, is_held_out, years_in_steps
 from snapmart.operators.sizing import materialize
 from snapmart.plans.mart import Mart
 
@@ -24,9 +25,9 @@ FEATURES = Features(
     },
     numbers={
         # Steps of about 10%. Next to level and country, this measures pay against the peers.
-        "pay": "floor(10 * ln(greatest(double(salary), 10000)))",
-        "experience": years_in_steps("experience_years", 5),
-        "tenure": years_in_steps("tenure_years", 2),
+        "per_pay_step": "floor(10 * ln(greatest(double(salary), 10000)))",
+        "per_5_years_of_experience": years_in_steps("experience_years", 5),
+        "per_2_years_of_tenure": years_in_steps("tenure_years", 2),
     },
 )
 
@@ -45,31 +46,33 @@ class RiskModelReport:
     terminated_share: float | None
 
 
-def termination_risks(mart: Mart) -> DataFrame:
-    """Every active or terminated employee with ``is_terminated``, ``is_holdout`` and ``risk``."""
-    labelled = mart.label(mart.facts, "status_name", *FEATURES.labels.values())
-    employees = (
-        FEATURES.add_to(labelled.where(F.col("status_name").isin(rules.ACTIVE, rules.TERMINATED)))
-        .withColumn("is_terminated", F.col("status_name") == rules.TERMINATED)
-        .withColumn("is_holdout", is_held_out())
-    )
+def learn(mart: Mart) -> AdditiveModel:
+    """Fit the log odds of being terminated to the employees outside the holdout."""
     cells = materialize(
-        employees.where("NOT is_holdout")
+        _employees(mart)
+        .where("NOT is_holdout")
         .groupBy(*FEATURES.names, F.expr("int(is_terminated) AS label"))
         .agg(F.expr("count(*) AS weight")),
-        employees="coalesce(sum(weight), 0)",
+        active="coalesce(sum(weight * (1 - label)), 0)",
         terminated="coalesce(sum(weight * label), 0)",
     )
-    trained_on, terminated = cells.metrics["employees"], cells.metrics["terminated"]
-    if 0 < terminated < trained_on:
-        regression = LogisticRegression(
-            weightCol="weight", regParam=_SHRINKAGE / trained_on, standardization=False, tol=1e-4
-        )
-        risk = 1 / (1 + F.exp(-FEATURES.fit(regression, cells)))
-    else:
+    active, terminated = cells.metrics["active"], cells.metrics["terminated"]
+    if not (active and terminated):
         # With one outcome or none, all that can be estimated is the rate, by Laplace's rule.
-        risk = F.lit((terminated + 1) / (trained_on + 2))
-    return employees.select("employee_id", "is_terminated", "is_holdout", risk.alias("risk"))
+        return AdditiveModel(intercept=math.log((terminated + 1) / (active + 1)))
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=_SHRINKAGE / (active + terminated),
+        standardization=False,
+        tol=1e-4,
+    )
+    return FEATURES.fit(regression, cells)
+
+
+def termination_risks(mart: Mart, model: AdditiveModel) -> DataFrame:
+    """Every active or terminated employee with ``is_terminated``, ``is_holdout`` and ``risk``."""
+    risk = 1 / (1 + F.exp(-model.score))
+    return _employees(mart).select("employee_id", "is_terminated", "is_holdout", risk.alias("risk"))
 
 
 def evaluate(scored: DataFrame) -> RiskModelReport:
@@ -92,3 +95,11 @@ def evaluate(scored: DataFrame) -> RiskModelReport:
         )
     )
     return RiskModelReport(**quality.first().asDict())
+
+
+def _employees(mart: Mart) -> DataFrame:
+    labelled = mart.label(mart.facts, "status_name", *FEATURES.labels.values())
+    status = F.col("status_name")
+    return FEATURES.add_to(labelled.where(status.isin(rules.ACTIVE, rules.TERMINATED))).withColumns(
+        {"is_terminated": status == rules.TERMINATED, "is_holdout": is_held_out()}
+    )

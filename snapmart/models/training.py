@@ -7,11 +7,11 @@ once, however often the solver passes over its input.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart import rules
@@ -41,6 +41,33 @@ def years_in_steps(column: str, step: int) -> str:
     return f"floor(least(greatest(double({column}), 0), {MAX_YEARS}) / {step})"
 
 
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A fitted linear model: an effect for each value of a label, and a slope for each number."""
+
+    intercept: float
+    effects: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
+    slopes: Mapping[str, float] = field(default_factory=dict)
+
+    @property
+    def score(self) -> Column:
+        """The sum for a row. It builds no vectors, and runs in generated code within the scan."""
+        effects = (_effect(feature, weights) for feature, weights in self.effects.items())
+        slopes = (F.col(feature) * slope for feature, slope in self.slopes.items())
+        return sum([*effects, *slopes], start=F.lit(self.intercept))
+
+    def weights(self, spark: SparkSession) -> DataFrame:
+        """The model as a table of ``feature``, ``label`` and ``weight``."""
+        rows = [
+            ("intercept", None, self.intercept),
+            *((feature, None, slope) for feature, slope in self.slopes.items()),
+            *((name, *effect) for name in self.effects for effect in self.effects[name].items()),
+        ]
+        entries = json.dumps([dict(zip(("feature", "label", "weight"), row)) for row in rows])
+        schema = "array<struct<feature: string, label: string, weight: double>>"
+        return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(entries), schema)))
+
+
 @dataclass(frozen=True)
 class Features:
     """The predictors of an additive model, as named SQL expressions."""
@@ -57,11 +84,9 @@ class Features:
     def add_to(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *named({**self.labels, **self.numbers}))
 
-    def fit(self, regression: Estimator, cells: Measured) -> Column:
-        """Fit a linear model and return its score, the sum of a row's effects, as an expression.
-
-        Scoring then builds no vectors and runs in generated code, within the scan of the facts.
-        """
+    def fit(self, regression: Estimator, cells: Measured) -> AdditiveModel:
+        """Fit a linear estimator to cells that have the features, a ``label`` and a ``weight``."""
+        # A tag is feature=value, or just the feature for a null.
         tags = F.array(*(F.concat_ws("=", F.lit(key), key) for key in self.labels)).alias("tags")
         stages = [
             CountVectorizer(inputCol="tags", outputCol="one_hot", vocabSize=MAX_LABELS),
@@ -74,17 +99,18 @@ class Features:
             vectorizer, _, model = Pipeline(stages=stages).fit(spread.select("*", tags)).stages
         finally:
             spread.unpersist()
-        weights = dict(zip([*vectorizer.vocabulary, *self.numbers], model.coefficients.toArray()))
 
-        effects = (_effect(name, weights) for name in self.labels)
-        slopes = (F.col(name) * float(weights[name]) for name in self.numbers)
-        return sum([*effects, *slopes], start=F.lit(model.intercept))
+        coefficients = iter(model.coefficients.toArray().tolist())
+        effects = {feature: {} for feature in self.labels}
+        for tag in vectorizer.vocabulary:
+            feature, has_value, value = tag.partition("=")
+            effects[feature][value if has_value else None] = next(coefficients)
+        return AdditiveModel(model.intercept, effects, dict(zip(self.numbers, coefficients)))
 
 
-def _effect(feature: str, weights: Mapping[str, float]) -> Column:
-    """The weight of a row's tag, which is ``feature=label``, or just ``feature`` for a null."""
-    prefix = f"{feature}="
-    by_label = {tag.removeprefix(prefix): w for tag, w in weights.items() if tag.startswith(prefix)}
-    table = F.from_json(F.lit(json.dumps(by_label)), "map<string, double>")
+def _effect(feature: str, weights: Mapping[str | None, float]) -> Column:
+    """The weight of a row's value; 0 for a value that the training did not see."""
+    by_value = {value: weight for value, weight in weights.items() if value is not None}
+    table = F.from_json(F.lit(json.dumps(by_value)), "map<string, double>")
     known = F.coalesce(F.try_element_at(table, feature), F.lit(0.0))
-    return F.when(F.isnull(feature), float(weights.get(feature, 0))).otherwise(known)
+    return F.when(F.isnull(feature), weights.get(None, 0.0)).otherwise(known)

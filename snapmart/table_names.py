@@ -20,8 +20,12 @@ FACT = "fact_employee"
 DASHBOARD_MODEL = "dashboard_model"
 WORKFORCE_CUBE = "workforce_cube"
 CURRENT_WORKFORCE = "current_workforce"
+
+# The models' scores, and the weights that explain them.
 EXPECTED_SALARIES = "expected_salaries"
+SALARY_WEIGHTS = "salary_weights"
 TERMINATION_RISKS = "termination_risks"
+TERMINATION_WEIGHTS = "termination_weights"
 
 # What the current workforce is computed from.
 STARTING_POSITIONS = "starting_positions"

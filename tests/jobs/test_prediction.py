@@ -65,6 +65,15 @@ def test_held_out_values_do_not_reach_the_models(spark, tmp_path):
         assert row.is_holdout or row.risk == pytest.approx(first[no].risk)
 
 
+def test_the_published_weights_show_a_planted_premium(spark, tmp_path, root):
+    juniors = [fact(f"J{no}", job_level_key=1, salary=40_000) for no in range(300)]
+    seniors = [fact(f"S{no}", job_level_key=3, salary=60_000) for no in range(300)]
+    salary_expectation_model(spark, mart_of(tmp_path, juniors + seniors), root)
+    weights = Warehouse(spark, root).current().read("salary_weights").where("feature = 'of_level'")
+    by_level = dict(rows_of(weights.select("label", "weight")))
+    assert np.exp(by_level["Senior"] - by_level["Junior"]) == pytest.approx(1.5, rel=0.01)
+
+
 def test_orphans_and_extreme_values_get_sound_scores(any_spark, awkward_dir):
     expected = salary_expectation_model(any_spark, awkward_dir).toPandas()
     assert len(expected) == 300
