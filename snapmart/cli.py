@@ -22,7 +22,7 @@ from snapmart.sources import catalog
 from snapmart.sources.warehouse import Release, Warehouse
 
 # The options of ``run`` that are passed on to the jobs that take them.
-_JOB_OPTIONS = ("warehouse", "as_of", "run_id", "every", "filters")
+_JOB_OPTIONS = ("warehouse", "as_of", "run_id", "strict", "every", "filters")
 
 # Results are printed in the order of these columns, and then of the others from left to right.
 _RANK_COLUMNS = ("column_name", "anomaly", "position", "salary_rank")
@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--warehouse", help="the warehouse to publish to")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day on which tenure is measured")
     run.add_argument("--run-id", help="a name under which a stopped run can be resumed")
+    run.add_argument("--strict", action="store_true", help="fail rather than set anything aside")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     run.add_argument(
         "--filter",

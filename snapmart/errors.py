@@ -13,6 +13,10 @@ class ValidationError(SnapmartError):
     """Freshly written tables broke a constraint or did not reconcile with their source."""
 
 
+class IncompleteDataError(SnapmartError):
+    """A strict job would have had to set a file or a row aside."""
+
+
 class PublishConflictError(SnapmartError):
     """Another job replaced a table while this one was preparing its own version of it."""
 

@@ -32,19 +32,20 @@ def run_warehouse(
     warehouse: str | None = None,
     as_of: date = SNAPSHOT_DATE,
     run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load an export, clean it, build the star and check both; return each table's totals.
 
     All layers are published together as one release, with the report of every stage. If a stage
     fails or the run is stopped, readers keep the previous release and the run can be repeated.
     A run with a ``run_id`` keeps its finished stages, and resumes after them under the same id.
-    Refused files and rejected rows are set aside and do not fail the run.
+    Refused files and rejected rows are set aside, and fail the run only if it is ``strict``.
     """
     # Each stage is named after the report that shows it to be finished.
     stages: dict[str, _Stage] = {
-        "load": lambda draft: _load(draft, source),
+        "load": lambda draft: _load(draft, source, strict),
         "clean": lambda draft: clean.rebuild(draft, read_landing(draft), as_of),
-        "star": lambda draft: mart.rebuild(draft, source=draft),
+        "star": lambda draft: mart.rebuild(draft, source=draft, strict=strict),
         "mart_checks": mart.run_checks,
     }
     target = Warehouse.at(spark, warehouse)
@@ -60,9 +61,9 @@ def run_warehouse(
         return _control_totals(draft)
 
 
-def _load(draft: Draft, source: str) -> None:
+def _load(draft: Draft, source: str, strict: bool) -> None:
     with open_export(draft.spark, source) as records:
-        raw.replace_landing(draft, records)
+        raw.replace_landing(draft, records, strict)
 
 
 def _run_unfinished(stages: Mapping[str, _Stage], run: Warehouse) -> Release:

@@ -14,15 +14,18 @@ from snapmart.sources.tables import open_export, read_landing
 from snapmart.sources.warehouse import Warehouse
 
 
-def load_raw_csv(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def load_raw_csv(
+    spark: SparkSession, source: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
     """Replace the landing table by the typed rows of an export, and return them.
 
     A file with a single bad record is refused as a whole, so that the sender can correct it and
     nobody has to work out which half arrived. Its bad records go to a quarantine table. The load
-    is published only if the rows written equal the records admitted.
+    is published only if the rows written equal the records admitted and, if it is ``strict``, only
+    if no file is refused.
     """
     with open_export(spark, source) as records, Warehouse.at(spark, warehouse).draft() as draft:
-        raw.replace_landing(draft, records)
+        raw.replace_landing(draft, records, strict)
     return read_landing(draft)
 
 

@@ -20,15 +20,21 @@ from snapmart.star_model import HIRE_DATE, LABEL_DIMENSIONS, LOCATION, RATING, D
 
 
 def build_star_schema(
-    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    as_of: date = SNAPSHOT_DATE,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the seven dimensions and the fact table together, and return their row counts.
 
-    Rows that the fact table cannot take are set aside with their reasons. Nothing is published
-    unless all keys and columns are sound and facts and rejected rows add up to the clean rows.
+    Rows that the fact table cannot take are set aside with their reasons, or fail a ``strict``
+    build. Nothing is published unless all keys and columns are sound and facts and rejected rows
+    add up to the clean rows.
     """
-    star = _publish_star(spark, source, warehouse, as_of)
-    return mart_quality.row_counts({table: star.read(table) for table in mart.STAR_TABLES})
+    with Warehouse.at(spark, warehouse).draft() as draft:
+        mart.rebuild(draft, open_tables(spark, source), as_of, strict)
+    return mart_quality.row_counts({table: draft.read(table) for table in mart.STAR_TABLES})
 
 
 def build_fact_employee(
@@ -38,7 +44,9 @@ def build_fact_employee(
 
     The keys mean nothing without their dimensions, so the whole star is published with it.
     """
-    return _publish_star(spark, source, warehouse, as_of).read(table_names.FACT)
+    with Warehouse.at(spark, warehouse).draft() as draft:
+        mart.rebuild(draft, open_tables(spark, source), as_of)
+    return draft.read(table_names.FACT)
 
 
 def mart_rejected_rows(
@@ -119,12 +127,6 @@ def upsert_dim_location(
     return locations
 
 
-def _publish_star(spark: SparkSession, source: str, warehouse: str | None, as_of: date) -> Release:
-    with Warehouse.at(spark, warehouse).draft() as draft:
-        mart.rebuild(draft, open_tables(spark, source), as_of)
-    return draft
-
-
 def _publish_dimensions(
     spark: SparkSession, source: str, warehouse: str | None, wanted: Sequence[Dimension]
 ) -> Release:

@@ -71,7 +71,7 @@ def _turns_of_sliced_keys(entries: DataFrame) -> DataFrame:
     states = latest_per_key(entries, ["_key", "_at"], ["_sequence"])
     sliced = cut_into_slices(states, ["_key", "_at"], shuffle_partitions(spark))
     in_slice = Window.partitionBy("_key", "_slice").orderBy("_at")
-    # Null for the first entry of a slice, which only the summary can judge.
+    # Null for the first entry of a slice, which only the summary can settle.
     turns_inside = F.when(
         F.row_number().over(in_slice) > 1,
         ~F.col("_state").eqNullSafe(F.lag("_state").over(in_slice)),

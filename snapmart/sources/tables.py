@@ -50,7 +50,10 @@ class TableFolder:
         self._files = FileSystem(spark, folder)
 
     def has(self, table: str) -> bool:
-        return table in DELIVERED and self._files.exists(f"{self.folder}/{_entry_name(table)}")
+        # Some file systems fail when they are asked about a path below a file.
+        if table not in DELIVERED or not self._files.is_folder(self.folder):
+            return False
+        return self._files.exists(f"{self.folder}/{_entry_name(table)}")
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema(table))

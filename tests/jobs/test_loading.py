@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from snapmart import schemas
-from snapmart.errors import ValidationError
+from snapmart.errors import IncompleteDataError, ValidationError
 from snapmart.jobs.changes import merge_employee_changes
 from snapmart.jobs.full_run import run_warehouse
 from snapmart.jobs.loading import load_raw_csv
@@ -89,6 +89,16 @@ def test_a_full_run_publishes_all_layers_or_none(spark, tmp_path, root, monkeypa
     assert release.reports["mart_checks"]["counts"]["Orphan hire_date_key"] == 0
 
 
+@pytest.mark.parametrize(
+    ("record", "message"),
+    [("E2", "a, record 2: field_count"), (csv_record("E2", city=""), r"E2 \(location\)")],
+)
+def test_a_strict_run_sets_nothing_aside(spark, tmp_path, root, record, message):
+    with pytest.raises(IncompleteDataError, match=message):
+        run_warehouse(spark, export(tmp_path, a=[csv_record("E1"), record]), root, strict=True)
+    assert Warehouse(spark, root).current().number == 0
+
+
 def test_a_named_run_resumes_after_its_finished_stages(spark, awkward_dir, root, monkeypatch):
     def stop(*_, **__):
         raise KeyboardInterrupt
