@@ -12,7 +12,7 @@ from snapmart.layers import clean, mart, raw
 from snapmart.operators.totals import union_all
 from snapmart.plans.mart import PAYROLL_TYPE
 from snapmart.rules import SNAPSHOT_DATE
-from snapmart.sources.tables import open_export, read_landing
+from snapmart.sources.tables import read_landing
 from snapmart.sources.warehouse import Draft, Release, Warehouse
 
 _Stage = Callable[[Draft], None]
@@ -43,7 +43,7 @@ def run_warehouse(
     """
     # Each stage is named after the report that shows it to be finished.
     stages: dict[str, _Stage] = {
-        "load": lambda draft: _load(draft, source, strict),
+        "load": lambda draft: raw.replace_landing(draft, source, strict),
         "clean": lambda draft: clean.rebuild(draft, read_landing(draft), as_of),
         "star": lambda draft: mart.rebuild(draft, source=draft, strict=strict),
         "mart_checks": mart.run_checks,
@@ -61,11 +61,6 @@ def run_warehouse(
         return _control_totals(draft)
 
 
-def _load(draft: Draft, source: str, strict: bool) -> None:
-    with open_export(draft.spark, source) as records:
-        raw.replace_landing(draft, records, strict)
-
-
 def _run_unfinished(stages: Mapping[str, _Stage], run: Warehouse) -> Release:
     for report, stage in stages.items():
         if report not in run.current().reports:

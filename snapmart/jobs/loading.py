@@ -24,8 +24,8 @@ def load_raw_csv(
     is published only if the rows written equal the records admitted and, if it is ``strict``, only
     if no file is refused.
     """
-    with open_export(spark, source) as records, Warehouse.at(spark, warehouse).draft() as draft:
-        raw.replace_landing(draft, records, strict)
+    with Warehouse.at(spark, warehouse).draft() as draft:
+        raw.replace_landing(draft, source, strict)
     return read_landing(draft)
 
 

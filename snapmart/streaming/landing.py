@@ -1,5 +1,7 @@
 """The stream that lands export files as they arrive."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import schemas, table_names
@@ -22,16 +24,14 @@ def stream_load_csv(
     tables = TableFolder(spark, source)
     if tables.has(table_names.CSV_RECORDS):
         # Without a size limit: it could part the records of one file between two batches.
-        arrivals, land = tables.stream(table_names.CSV_RECORDS), raw.append_files
+        arrivals, open_batch = tables.stream(table_names.CSV_RECORDS), nullcontext
     else:
-        arrivals, land = stream_lines(spark, source, MAX_BYTES_PER_BATCH), _land_lines
+        arrivals, open_batch = stream_lines(spark, source, MAX_BYTES_PER_BATCH), as_records
+
+    def land(draft: Draft, batch: DataFrame) -> None:
+        raw.append_files(draft, open_batch(batch))
 
     target = Warehouse.at(spark, warehouse)
     target.ensure(table_names.LANDING, schemas.TRACED_LANDING, schemas.LANDING_COMMENT)
     landing = run_stream("stream_load_csv", arrivals, target, land, every).read(table_names.LANDING)
     return landing.selectExpr("file_name", *schemas.LANDING.names)
-
-
-def _land_lines(draft: Draft, lines: DataFrame) -> None:
-    with as_records(lines) as records:
-        raw.append_files(draft, records)
