@@ -9,24 +9,21 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import jobs, streaming
+from snapmart.documents import DOCUMENTS, in_reading_order
 from snapmart.errors import MissingInputError, SnapmartError
 from snapmart.layers import clean, raw
-from snapmart.quality_document import quality_document
-from snapmart.rules import SNAPSHOT_DATE
 from snapmart.session import build_session
 from snapmart.sources import catalog
 from snapmart.sources.warehouse import Release, Warehouse
 
-# The options of ``run`` that are passed on to the jobs that take them.
+# The options that are passed on to the jobs that take them.
 _JOB_OPTIONS = ("warehouse", "as_of", "run_id", "strict", "every", "filters")
 
-# Results are printed in the order of these columns, and then of the others from left to right.
-_RANK_COLUMNS = ("column_name", "anomaly", "position", "salary_rank")
-
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The batch and streaming jobs by name: the public functions that take ``(spark, source)``."""
@@ -73,23 +70,25 @@ def _parser() -> argparse.ArgumentParser:
     command("init", _initialise, "warehouse")
     run = command("run", _run_job, "job", "source")
     run.add_argument("--warehouse", help="the warehouse to publish to")
-    run.add_argument("--as-of", type=date.fromisoformat, help="the day on which tenure is measured")
     run.add_argument("--run-id", help="a name under which a stopped run can be resumed")
     run.add_argument("--strict", action="store_true", help="fail rather than set anything aside")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
-    run.add_argument(
-        "--filter",
-        dest="filters",
-        action=_AddFilter,
-        metavar="LABEL=VALUE",
-        help="narrow a dashboard report; several values of one label are alternatives",
-    )
+    report = command("report", _print_document)
+    report.add_argument("document", choices=DOCUMENTS)
+    report.add_argument("source")
+    for narrowable in (run, report):
+        narrowable.add_argument("--as-of", type=date.fromisoformat, help="the snapshot date")
+        narrowable.add_argument(
+            "--filter",
+            dest="filters",
+            action=_AddFilter,
+            metavar="LABEL=VALUE",
+            help="narrow a dashboard report; several values of one label are alternatives",
+        )
     sql = command("sql", _run_sql, "warehouse", "statement")
     for with_result in (run, sql):
         with_result.add_argument("--show", type=int, default=40, help="how many rows to print")
         with_result.add_argument("--output", help="write all rows to this new Parquet folder")
-    report = command("report", _print_report, "source")
-    report.add_argument("--as-of", type=date.fromisoformat, default=SNAPSHOT_DATE)
     command("status", _print_status, "warehouse")
     command("register", _register, "warehouse", "database")
     superseded = command("superseded", _list_superseded, "warehouse")
@@ -126,10 +125,7 @@ def _run_job(args: argparse.Namespace) -> None:
     job = all_jobs().get(args.job)
     if job is None:
         raise SnapmartError(f"There is no job {args.job}. 'snapmart jobs' lists them.")
-    options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name))}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        raise SnapmartError(f"{args.job} takes no {' or '.join(sorted(unknown))}.")
-    _deliver(job(_session(), args.source, **options), args)
+    _deliver(_call(job, args), args)
 
 
 def _run_sql(args: argparse.Namespace) -> None:
@@ -139,9 +135,9 @@ def _run_sql(args: argparse.Namespace) -> None:
     _deliver(release.spark.sql(args.statement), args)
 
 
-def _print_report(args: argparse.Namespace) -> None:
-    """Print the data quality report of a warehouse or a folder of tables as Markdown."""
-    print(quality_document(_session(), args.source, args.as_of))
+def _print_document(args: argparse.Namespace) -> None:
+    """Print the quality report, the exploration or the dashboard pages as Markdown."""
+    print(_call(DOCUMENTS[args.document], args))
 
 
 def _print_status(args: argparse.Namespace) -> None:
@@ -162,12 +158,18 @@ def _list_superseded(args: argparse.Namespace) -> None:
     print("\n".join(Warehouse(_session(), args.warehouse).superseded_folders(args.keep)))
 
 
+def _call(job: Callable, args: argparse.Namespace) -> Any:
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name, None))}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SnapmartError(f"{job.__name__} takes no {' or '.join(sorted(unknown))}.")
+    return job(_session(), args.source, **options)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        ranks_first = sorted(result.columns, key=lambda column: column not in _RANK_COLUMNS)
-        result.orderBy(*ranks_first).show(args.show, truncate=100)
+        in_reading_order(result).show(args.show, truncate=100)
 
 
 def _current_release(args: argparse.Namespace) -> Release:

@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.files import staged
 from snapmart.operators.distributions import FENCES
 from snapmart.operators.joins import lookup
 from snapmart.operators.quantiles import QUARTILES, Quantile
 from snapmart.operators.ranks import value_cells
 from snapmart.operators.sizing import Measured, materialize
 from snapmart.operators.totals import union_all
-from snapmart.sources.files import staged
 
 _GROUP = ["_group"]
 _RUN = ("_group", "first_rank", "kept", "passes")

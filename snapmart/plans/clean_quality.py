@@ -93,7 +93,7 @@ def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_D
 
 
 def scorecard(suite: DataFrame) -> DataFrame:
-    """The suite with the count ``expected`` of each check and a ``status``, failed checks first.
+    """The suite with the count ``expected`` of each check and a ``status``.
 
     Every landing row should give one clean row with an id of its own. Totals are not judged.
     """
@@ -102,11 +102,8 @@ def scorecard(suite: DataFrame) -> DataFrame:
     expected = F.when(name.isin(CLEAN_ROWS, UNIQUE_IDS), raw_rows).when(
         ~name.isin(RAW_ROWS, *_REPAIR_TOTALS), 0
     )
-    return (
-        suite.select("check_name", "cnt", expected.alias("expected"))
-        .withColumn("status", F.when(F.isnotnull("expected"), pass_or_fail("cnt = expected")))
-        .orderBy(F.asc_nulls_last("status"), "check_name")
-    )
+    status = F.when(F.isnotnull("expected"), pass_or_fail("cnt = expected"))
+    return suite.drop("pct").withColumn("expected", expected).withColumn("status", status)
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ third of its rows weighs no more in the join than any other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.files import staged
 from snapmart.functions.labels import all_that_hold
 from snapmart.functions.numbers import percent, ratio
 from snapmart.operators.keys import pair_up
@@ -16,7 +17,6 @@ from snapmart.operators.sizing import materialize
 from snapmart.operators.totals import named, side_by_side
 from snapmart.plans.column_profile import CATEGORICAL_COLUMNS, label_counts
 from snapmart.plans.mart import Mart
-from snapmart.sources.files import staged
 
 # The fields that are compared, in the order in which they are listed, with their name in the mart.
 COMPARED_FIELDS = {

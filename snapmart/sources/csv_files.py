@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.errors import MissingInputError
+from snapmart.files import FileSystem, staged
 from snapmart.functions import csv_fields
 from snapmart.operators.joins import lookup
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import Measured, materialize
-from snapmart.sources.files import FileSystem, staged
 
 # A record becomes one row, so it has to fit in a task. A quote that stays open for more lines than
 # this is reported as bad quoting, which refuses its file instead of failing the whole load.

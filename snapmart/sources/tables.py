@@ -8,8 +8,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from snapmart import schemas, table_names
 from snapmart.errors import MissingInputError
+from snapmart.files import FileSystem
 from snapmart.sources.csv_files import as_records, read_lines
-from snapmart.sources.files import FileSystem
 from snapmart.sources.warehouse import Release, Warehouse
 from snapmart.star_model import DIMENSIONS, HIRE_DATE, Dimension
 

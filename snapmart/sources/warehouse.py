@@ -30,9 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapmart.errors import MissingInputError, PublishConflictError, SnapmartError
+from snapmart.files import FileSystem
 from snapmart.session import fresh_dir
 from snapmart.sources.csv_export import read_csv, write_csv
-from snapmart.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from snapmart.errors import MissingInputError
+from snapmart.files import FileSystem
 from snapmart.session import default_settings
 from snapmart.sources.warehouse import Draft, Release, Warehouse
 
@@ -50,10 +52,16 @@ def run_stream(
             apply_batch(draft, batch)
             draft.report(name, StreamProgress(batch_no))
 
+    checkpoint = f"{warehouse.root}/streams/{name}"
+    has_run = name in warehouse.current().reports
+    if has_run and not FileSystem(warehouse.spark, checkpoint).exists(checkpoint):
+        # The batches would be numbered from 0 again, and new ones be taken for published.
+        raise MissingInputError(f"{name} cannot resume without its checkpoint {checkpoint}.")
+
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     # A stream copies the settings as it starts.

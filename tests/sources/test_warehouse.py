@@ -6,8 +6,8 @@ import pytest
 
 from snapmart import schemas
 from snapmart.errors import MissingInputError, PublishConflictError
+from snapmart.files import staged
 from snapmart.sources import catalog
-from snapmart.sources.files import staged
 from snapmart.sources.tables import open_tables
 from snapmart.sources.warehouse import Warehouse
 

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from snapmart.cli import all_jobs, main
 from tests.support.tables import (
     DIMENSIONS,
@@ -36,7 +38,7 @@ def test_a_warehouse_is_built_step_by_step_and_queried(spark, tmp_path, root, ca
     status = json.loads(capsys.readouterr().out)
     assert (status["release"], status["reports"]["clean"]["corrected_rows"]) == (4, 1)
 
-    assert main(["report", root, "--as-of", "2022-03-15"]) == 0
+    assert main(["report", "quality", root, "--as-of", "2022-03-15"]) == 0
     report = capsys.readouterr().out
     assert "| nonpositive_salary | 1 | 50.00 |" in report
     assert "| 2 | 2 | 2 | 0 | 0 | PASS | PASS |" in report
@@ -45,7 +47,7 @@ def test_a_warehouse_is_built_step_by_step_and_queried(spark, tmp_path, root, ca
 
 def test_the_report_judges_each_check_and_needs_no_mart(spark, tmp_path, capsys):
     source = write_tables(tmp_path, employees_raw=[employee(), employee(job_level="L3")])
-    assert main(["report", source]) == 0
+    assert main(["report", "quality", source]) == 0
     report = capsys.readouterr().out
     assert [line for line in report.splitlines() if "FAIL" in line] == [
         "| Invalid job_level | 1 | 0 | FAIL |",
@@ -54,6 +56,19 @@ def test_the_report_judges_each_check_and_needs_no_mart(spark, tmp_path, capsys)
     assert "mart" not in report
 
 
+@pytest.mark.parametrize(("document", "sections"), [("exploration", 16), ("dashboard", 13)])
+def test_odd_labels_do_not_break_a_document(spark, tmp_path, capsys, document, sections):
+    label = "a|b\nc"
+    dimensions = DIMENSIONS | {"mart_department": [{"department_key": 1, "department_name": label}]}
+    source = write_tables(
+        tmp_path, employees_raw=[employee(department=label)], mart_fact=[fact("E1")], **dimensions
+    )
+    assert main(["report", document, source]) == 0
+    text = capsys.readouterr().out
+    assert text.count("\n## ") == sections
+    assert "| a\\|b c | 1 |" in text
+
+
 def test_filters_are_passed_on_to_a_report(spark, tmp_path, capsys):
     facts = [fact(f"E{no}", hire_date_key=no, work_mode_key=no) for no in (1, 3, 4)]
     source = write_tables(tmp_path, mart_fact=facts, **DIMENSIONS)

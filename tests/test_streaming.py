@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from snapmart.errors import MissingInputError
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.changes import stream_clean_changes, stream_issue_monitor
 from snapmart.streaming.landing import stream_load_csv
+from snapmart.streaming.runner import StreamProgress
 from snapmart.streaming.workforce import stream_current_workforce
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_statement, rows_of
@@ -96,3 +98,10 @@ def test_only_a_refused_file_may_be_sent_again(spark, tmp_path, root):
         source = write_tables(tmp_path, export_records=export_records(files))
         landed = stream_load_csv(spark, source, root).select("file_name", "employee_id")
     assert sorted(rows_of(landed)) == [("bad", "E2"), ("good", "E1")]
+
+
+def test_a_stream_does_not_resume_without_its_checkpoint(spark, awkward_dir, root):
+    with Warehouse(spark, root).draft() as draft:
+        draft.report("stream_issue_monitor", StreamProgress(last_batch=3))
+    with pytest.raises(MissingInputError, match="checkpoint"):
+        stream_issue_monitor(spark, awkward_dir, root)
