@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart import table_names
 from snapmart.jobs import dashboards, profiling, quality, star
@@ -94,7 +95,8 @@ DOCUMENTS = {
 
 def in_reading_order(result: DataFrame) -> DataFrame:
     """A job's result sorted for display. The jobs themselves spend nothing on an order."""
-    return result.orderBy(*sorted(result.columns, key=lambda column: column not in _RANK_COLUMNS))
+    ranks_first = sorted(result.columns, key=lambda column: column not in _RANK_COLUMNS)
+    return result.orderBy(*map(F.asc_nulls_last, ranks_first))
 
 
 def _document(spark: SparkSession, source: str, title: str, sections: Mapping[str, Job]) -> str:
