@@ -30,7 +30,7 @@ def check_clean_layer(spark: SparkSession, source: str, as_of: date = SNAPSHOT_D
     """The 21 checks of the clean layer: counts, ids, rules, nulls, domains and repair totals."""
     tables = open_tables(spark, source)
     rows = clean.read_or_derive(tables, as_of)
-    return clean_quality.check_suite(read_landing(tables), rows, as_of)
+    return clean_quality.check_suite(read_landing(tables), rows, clean.read_labels(tables), as_of)
 
 
 def clean_constraint_violations(spark: SparkSession, source: str) -> DataFrame:

@@ -77,14 +77,19 @@ def null_check(column: str) -> str:
     return f"NULL - {column}"
 
 
-def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
-    """The quality suite of the clean layer: ``check_name``, ``cnt`` and, for rules, ``pct``."""
+def check_suite(
+    raw: DataFrame, clean: DataFrame, ids: DataFrame, as_of: date = rules.SNAPSHOT_DATE
+) -> DataFrame:
+    """The quality suite of the clean layer: ``check_name``, ``cnt`` and, for rules, ``pct``.
+
+    The ``ids`` of the clean rows come separately, so that counting them involves no repairs.
+    """
     counts = row_checks(clean, as_of).withColumn("all_rows", F.col(CLEAN_ROWS))
     pct = F.when(F.col("check_name").isin(*_RULE_CHECKS), percent("cnt", "all_rows"))
     return union_all(
         [
             raw.selectExpr(f"'{RAW_ROWS}' AS check_name", "count(*) AS cnt"),
-            count_distinct(clean, "employee_id", "cnt").withColumn("check_name", F.lit(UNIQUE_IDS)),
+            count_distinct(ids, "employee_id", "cnt").withColumn("check_name", F.lit(UNIQUE_IDS)),
             as_rows(counts, "check_name", "cnt", keep=["all_rows"]).select(
                 "check_name", "cnt", pct.alias("pct")
             ),

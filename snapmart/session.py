@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import Any
 
@@ -97,9 +97,22 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 
-    Small jobs then fill the gaps that large ones leave. All steps have ended by the time the
-    first error is raised, so that a caller can clean up safely.
+    Small jobs then fill the gaps that large ones leave. The first error cancels the other steps,
+    and is raised once all have ended, so that a caller can clean up safely.
     """
+    context, tag = spark.sparkContext, f"snapmart-{uuid.uuid4().hex}"
+
+    def run(step: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        ended, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, timeout=1).not_done
+    for future in ended:
+        if error := future.exception():
+            raise error
     return [future.result() for future in futures]

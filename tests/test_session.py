@@ -30,3 +30,12 @@ def test_concurrent_steps_have_all_ended_when_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, slow)
     assert ended
+
+
+def test_an_error_cancels_the_spark_jobs_of_the_other_steps(spark):
+    nap = "java_method('java.lang.Thread', 'sleep', 1L)"
+    slow_job = spark.range(60_000, numPartitions=1).selectExpr(nap)
+    started = time.monotonic()
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, lambda: concurrently(spark, slow_job.collect), lambda: 1 / 0)
+    assert time.monotonic() - started < 30
