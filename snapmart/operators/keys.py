@@ -1,10 +1,12 @@
-"""Operators over keys that should be unique but are not. All reduce a key before they shuffle."""
+"""Operators over keys that should be unique but are not. All reduce hot keys before a shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapmart.operators.joins import find_hot_keys
+
 # How many consecutive serial numbers ``count_distinct`` keeps in the bits of one bigint.
 _KEYS_PER_WORD = 50
 
@@ -43,23 +45,22 @@ def count_distinct(frame: DataFrame, key: str, name: str) -> DataFrame:
     )
 
 
-def one_per_key(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key, with ``is_unique``. Only then do the columns mean anything."""
-    return (
-        frame.groupBy(*keys)
-        .agg(F.expr("count(*) = 1 AS is_unique"), F.first(F.struct(*columns)).alias("_row"))
-        .select(*keys, "is_unique", "_row.*")
-    )
+def one_per_key(frame: DataFrame, key: str) -> DataFrame:
+    """One row per non-null key, with ``is_unique``. Only then do the other columns mean anything.
 
+    Reducing rows with text takes a sort, which is wasted on keys that come once. So only the hot
+    keys are reduced before the shuffle.
+    """
 
-def pair_up(frame: DataFrame, unique: DataFrame, key: str, how: str) -> DataFrame:
-    """Join ``one_per_key`` of a frame to a table in which the key is unique. Null is no key."""
-    keys = ["_key_hash", key]
-    left, right = (
-        side.where(F.isnotnull(key)).withColumn("_key_hash", sort_prefix([key]))
-        for side in (frame, unique)
-    )
-    return one_per_key(left, keys, frame.drop(key).columns).join(right, keys, how).drop("_key_hash")
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.expr("sum(copies) AS copies"), F.expr("first(_row) AS _row"))
+
+    whole_row = F.struct(*frame.drop(key).columns).alias("_row")
+    rows = frame.where(F.isnotnull(key)).select(key, F.expr("1L AS copies"), whole_row)
+    is_hot = find_hot_keys(rows, [key])
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+    return reduce(rows.repartition(key)).selectExpr(key, "copies = 1 AS is_unique", "_row.*")
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -67,14 +68,6 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
     Spark keeps only the best row per key before it shuffles, so a hot key costs nothing extra.
     """
-    newest_first = Window.partitionBy(sort_prefix(keys), *keys).orderBy(*map(F.desc, order_by))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order_by))
     placed = frame.withColumn("_place", F.row_number().over(newest_first))
     return placed.where("_place = 1").drop("_place")
-
-
-def sort_prefix(keys: Sequence[str]) -> Column:
-    """A hash to put before keys that Spark sorts only to bring equal ones together.
-
-    A sort is fast while the first eight bytes decide, and serial numbers all share theirs.
-    """
-    return F.xxhash64(*keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapmart.files import staged
 from snapmart.functions.labels import all_that_hold
 from snapmart.functions.numbers import percent, ratio
-from snapmart.operators.keys import pair_up
+from snapmart.operators.keys import one_per_key
 from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import materialize
@@ -34,7 +34,8 @@ COMPARED_FIELDS = {
 def differences(raw: DataFrame, mart: Mart) -> DataFrame:
     """Per employee id: whether it is added, removed, changed, unchanged or ambiguous, and how."""
     new = raw.select("employee_id", *named({f"new_{field}": field for field in COMPARED_FIELDS}))
-    paired = pair_up(new, mart.facts.withColumn("is_published", F.lit(True)), "employee_id", "full")
+    published = mart.facts.withColumn("is_published", F.lit(True))
+    paired = one_per_key(new, "employee_id").join(published, "employee_id", "full")
     labels = (name for name in COMPARED_FIELDS.values() if name != "salary")
     differs = {name: F.expr(f"NOT new_{name} <=> {old}") for name, old in COMPARED_FIELDS.items()}
     return (
@@ -57,7 +58,7 @@ def level_moves(raw: DataFrame, mart: Mart) -> DataFrame:
     """How many employees went from each level to each other, and their median change in pay."""
     new = raw.selectExpr("employee_id", "job_level", "salary AS new_salary")
     pay_ratio = F.when(F.expr("new_salary > 0 AND salary > 0"), ratio("new_salary", "salary"))
-    paired = pair_up(new, mart.facts, "employee_id", "inner").where("is_unique")
+    paired = one_per_key(new, "employee_id").where("is_unique").join(mart.facts, "employee_id")
     moves = mart.label(paired, "job_level_name").select(
         F.expr("job_level_name AS from_level"),
         F.expr("job_level AS to_level"),

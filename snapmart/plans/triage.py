@@ -39,7 +39,7 @@ def label_variants(raw: DataFrame) -> DataFrame:
     equally frequent ones, the first in code-point order is taken for the usual one.
     """
     letters = F.regexp_replace(F.lower("value"), r"[^\p{L}\p{M}\p{N}]", "")
-    spellings = materialize(label_counts(raw).withColumn("letters", letters).where("letters != ''"))
+    spellings = materialize(label_counts(raw).withColumn("letters", letters))
     label = ["column_name", "letters"]
     usual = spellings.frame.groupBy(*label).agg(
         F.expr("min_by(value, struct(-records, value)) AS usual_value"),
@@ -47,7 +47,7 @@ def label_variants(raw: DataFrame) -> DataFrame:
     )
     return (
         lookup(spellings.frame, spellings.derive(usual), label, "inner")
-        .where("value != usual_value")
+        .where("value != usual_value AND letters != ''")
         .drop("letters")
     )
 

@@ -1,6 +1,7 @@
 from itertools import product
 
-from snapmart.operators.keys import count_distinct
+from snapmart.operators.keys import count_distinct, one_per_key
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def test_no_two_keys_share_a_bit(spark):
@@ -13,3 +14,10 @@ def test_no_two_keys_share_a_bit(spark):
 def test_only_nulls_are_no_keys(spark):
     frame = spark.createDataFrame([(None,)], "key string")
     assert count_distinct(frame, "key", "keys").first()["keys"] == 0
+
+
+def test_hot_repeated_and_single_keys_each_give_one_row(any_spark):
+    rows = [*[("hot", "a")] * 300, ("twice", "b"), ("twice", "b"), ("once", None), (None, "c")]
+    reduced = one_per_key(any_spark.createDataFrame(rows, "key string, note string"), "key")
+    expected = [("hot", False, "a"), ("twice", False, "b"), ("once", True, None)]
+    assert_same_rows(rows_of(reduced), expected)
