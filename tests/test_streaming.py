@@ -1,6 +1,8 @@
 """The streams end with the batch result, whatever the order, the batches and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -105,3 +107,22 @@ def test_a_stream_does_not_resume_without_its_checkpoint(spark, awkward_dir, roo
         draft.report("stream_issue_monitor", StreamProgress(last_batch=3))
     with pytest.raises(MissingInputError, match="checkpoint"):
         stream_issue_monitor(spark, awkward_dir, root)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, root):
+    inbox = write_csv_files(tmp_path / "inbox", {"first.csv": [csv_record("E1")]})
+    write_csv_files(tmp_path, {"second.csv": [csv_record("E2")]})
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(stream_load_csv, spark, inbox, root, every="200 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "second.csv").rename(Path(inbox, "second.csv"))
+            # The first call can be answered by a look at the folder from before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(row.employee_id for row in running.result().collect()) == ["E1", "E2"]
