@@ -28,8 +28,9 @@ def lookup(
     if table.fits_broadcast:
         return _join(rows, F.broadcast(table.frame), keys, how, nulls_match)
 
-    # A hash join spares the sort of the large side, but cannot spill.
-    other = table.frame.hint("shuffle_hash") if table.fits_hash_join else table.frame
+    # A hash join spares the sort of the large side, but cannot spill. Without any hint, Spark
+    # would go by the size of compressed files, and might broadcast after all.
+    other = table.frame.hint("shuffle_hash" if table.fits_hash_join else "merge")
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return _join(rows, other, keys, how, nulls_match)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from snapmart.files import staged
 from snapmart.operators.joins import find_hot_keys, lookup, lookup_where
 from snapmart.operators.sizing import materialize, measure
 from snapmart.session import BROADCAST_BYTES, TASK_ROWS
@@ -64,6 +65,13 @@ def test_the_measured_text_decides_about_a_broadcast(spark):
     assert "Broadcast" in plan_of(lookup(rows, table.select("key"), ["key"]))
 
 
+def test_small_files_do_not_make_a_large_table_a_broadcast(spark):
+    session = session_with(spark, {BROADCAST_BYTES: 5_000})
+    compressible = session.range(100).selectExpr("string(id) AS key", "space(20000) AS note")
+    with staged(compressible, "test") as stored:
+        assert "Broadcast" not in plan_of(lookup(skewed_rows(session), measure(stored), ["key"]))
+
+
 @pytest.mark.parametrize(("limit", "join"), [(100, "ShuffledHashJoin"), (10, "SortMergeJoin")])
 def test_a_hash_join_needs_partitions_that_fit_in_memory(spark, limit, join):
     settings = {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1, TASK_ROWS: 8}
