@@ -59,6 +59,14 @@ def test_changes_count_once_across_stops(spark, tmp_path, root, monkeypatch, str
     assert_matches_statement(stream(spark, source, root), stream.__name__, source)
 
 
+@pytest.mark.parametrize("stream", [stream_clean_changes, stream_issue_monitor])
+def test_a_batch_of_only_deletions_adds_nothing(spark, tmp_path, root, stream):
+    source = write_tables(tmp_path, employees_raw=[employee()])
+    for delivery in (change(1, "A", hour=1), deletion(2, "A", hour=2)):
+        write_tables(tmp_path, employee_changes=[delivery])
+        assert_matches_statement(stream(spark, source, root), stream.__name__, source)
+
+
 def test_a_late_edit_does_not_undo_a_deletion(any_spark, tmp_path, root):
     snapshot = [employee("A"), employee("A"), employee("B", department="Plant", salary=-1)]
     source = write_tables(tmp_path, employees_raw=snapshot)
