@@ -30,10 +30,13 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Write a file that must not exist yet."""
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
 
     def rename_unless_taken(self, source: str, target: str) -> bool:
         """Give a file its final name in one step. False if that name is in use."""

@@ -12,7 +12,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType
 
 from snapmart.session import broadcast_limit, shared_dir, shuffle_partitions, task_row_limit
 
@@ -21,7 +21,10 @@ _BYTES_PER_VALUE = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """A flat DataFrame with measured upper bounds on its rows and on the text in its columns."""
+    """A DataFrame with measured upper bounds on its rows and on the text in its columns.
+
+    Binary values and arrays of numbers count as text. Other nested columns are not measured.
+    """
 
     frame: DataFrame
     rows: int
@@ -81,7 +84,7 @@ def measure(stored: DataFrame, **metrics: str) -> Measured:
 
 
 def _gauges(frame: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
-    text = {f"_bytes_{name}": f"sum(octet_length(`{name}`))" for name in _text_columns(frame)}
+    text = {f"_bytes_{name}": f"sum({size})" for name, size in _text_columns(frame).items()}
     aggregates = {"_rows": "count(*)", **text, **metrics}
     return [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
 
@@ -95,5 +98,13 @@ def _measured(frame: DataFrame, seen: Mapping[str, Any], metrics: Mapping[str, s
     )
 
 
-def _text_columns(frame: DataFrame) -> list[str]:
-    return [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
+def _text_columns(frame: DataFrame) -> dict[str, str]:
+    """The columns of varying width, each with the SQL for the bytes of one value."""
+    sizes = {}
+    for field in frame.schema:
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType):
+            sizes[field.name] = f"octet_length(`{field.name}`)"
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            sizes[field.name] = f"array_size(`{field.name}`) * {_BYTES_PER_VALUE}L"
+    return sizes

@@ -89,9 +89,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_dir(spark)}/snapmart/{label}-{uuid.uuid4().hex}"
+def fresh_dir(spark: SparkSession, label: str, below: str | None = None) -> str:
+    """A path that no other run uses, by default in the shared folder."""
+    return f"{below or shared_dir(spark) + '/snapmart'}/{label}-{uuid.uuid4().hex}"
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
