@@ -24,6 +24,8 @@ _PIECES = (
     "ids binary"
 )
 _IMPOSSIBLE = 2**62
+# Large portions, because the encoder goes through the words that it knows once for each.
+_BYTES_AT_ONCE = 16 * 1024 * 1024
 
 
 class Windows:
@@ -102,7 +104,7 @@ def pack_documents(
 
     def pack_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
         windows = Windows(sequence_length, max_padding)
-        for portion in portions(batches):
+        for portion in portions(batches, _BYTES_AT_ONCE):
             ids = encoder.value.encode(portion["text"])
             closed = Ragged.of(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
             yield _pieces(portion, closed, windows)

@@ -1,6 +1,7 @@
 """Token ids of whole batches of texts, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from snapmart.llm.arrays import Ragged, as_binary, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 128
 _DIVIDER = "~"
 _SPACING_PROBE = " The  cat's\tin\n\nthe 2 0 , . (hat) a b\r\n"
@@ -33,20 +34,17 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, with no special token added. Null has none."""
-        texts = texts.fill_null("")
+        texts = texts.cast(pa.string()).fill_null("")
         if self._drops_white_space:
             split = pc.ascii_split_whitespace(texts)
-            words = split.flatten().dictionary_encode()
-            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            packed = utf8_bytes(pa.array(self._recall(distinct), pa.binary()).take(words.indices))
+            packed = utf8_bytes(self._recall(split.flatten()))
             offsets = packed.offsets[split.offsets.to_numpy()]
         else:
-            ids = [self._ids(text).tobytes() for text in texts.to_pylist()]
-            packed = utf8_bytes(pa.array(ids, pa.binary()))
+            packed = utf8_bytes(self._tokenize_each(texts.to_pylist()))
             offsets = packed.offsets
         return Ragged(packed.values.view(ID_TYPE), offsets // ID_TYPE.itemsize)
 
@@ -72,20 +70,31 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            group = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(group, self._tokenize_words(group)))
-        return [self._known[word] for word in words]
-
-    def _tokenize_words(self, words: list[str]) -> list[bytes]:
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Only the words not met before are tokenized."""
+        if len(self._known_words) > _CACHED_WORDS:
+            self._forget()
+        known = len(self._known_words)
+        # A dictionary lists its values as they first occur, so the new words follow the known.
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        learned = (self._tokenize_words(new[start : start + _WORDS_PER_CALL]) for start in calls)
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        self._known_words = numbered.dictionary
+        return self._known_ids.take(numbered.indices[known:])
+
+    def _tokenize_words(self, words: Sequence[str]) -> pa.Array:
         """One call for all words, with a divider between them, unless a word has its id too."""
         ids = self._ids(f" {_DIVIDER} ".join(words))
         dividers = np.flatnonzero(ids == self._divider)
         if len(dividers) != len(words) - 1:
-            return [self._ids(word).tobytes() for word in words]
+            return self._tokenize_each(words)
         by_word = Ragged(ids, np.concatenate([[0], dividers, [len(ids)]]))
-        return as_binary(by_word.where(ids != self._divider)).to_numpy(zero_copy_only=False).tolist()
+        return as_binary(by_word.where(ids != self._divider))
+
+    def _tokenize_each(self, texts: Sequence[str]) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts], pa.binary())
