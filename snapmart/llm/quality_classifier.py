@@ -123,14 +123,19 @@ class CoTraining:
     def _pseudo_labels(
         self, unlabelled: DataFrame, classifiers: Mapping[str, Linear], quotas: Mapping[int, int]
     ) -> dict[str, pa.Table]:
-        """For each view, rows with the label that the other view is sure of."""
+        """For each view, rows with the label that the other view is sure of.
+
+        Where the views contradict each other, only the surer one teaches. Otherwise they would
+        just swap their opinions in every exchange.
+        """
         judged = unlabelled.select(
             "draw", F.struct(*_WIDTHS).alias("views"), *_log_odds(classifiers)
         )
         sure = {
-            (pupil, label): _probability(F.col(teacher) * (2 * label - 1)) >= self.confidence
+            (pupil, label): (_probability(sign * F.col(teacher)) >= self.confidence)
+            & (sign * (F.col(teacher) + F.col(pupil)) > 0)
             for pupil, teacher in _TEACHERS.items()
-            for label in quotas
+            for label, sign in ((1, 1), (0, -1))
         }
         available = judged.select(*(F.count_if(is_sure) for is_sure in sure.values())).first()
         # One more scan keeps just enough of the sure rows for all four draws.
