@@ -1,49 +1,25 @@
 """Running this package's Python inside tasks, on executors that need not have it installed."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.files import FileSystem
-from snapmart.session import fresh_dir
+from snapmart.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 
-_LIBRARY = Path(__file__).parents[1]
-_ARCHIVE = "snapmart-task-code.zip"
-_shipping = threading.Lock()
-
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Pass the Arrow batches of each partition through a function."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_values(column: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """Pass a column through a function of Arrow arrays. The other columns stay in the JVM."""
-    _ship_library(SparkSession.active())
+    ship_library(SparkSession.active())
     return F.arrow_udf(function, kind)(column)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Hand the sources to Spark, once. A library that runs from an archive was shipped already."""
-    context = spark.sparkContext
-    with _shipping:
-        if not _LIBRARY.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in _LIBRARY.rglob("*.py"):
-                archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-        path = f"{fresh_dir(spark, 'code')}/{_ARCHIVE}"
-        FileSystem(spark, path).create(path, content.getvalue())
-        context.addPyFile(path)
