@@ -15,9 +15,11 @@ from snapmart.errors import SnapmartError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.snapmart.broadcastBytes"
+ROUTING_BYTES = "spark.snapmart.routingBytes"
 TASK_ROWS = "spark.snapmart.taskRows"
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_ROUTING_BYTES = 512 * 1024 * 1024
 DEFAULT_TASK_ROWS = 200_000
 
 RECOMMENDED_SETTINGS = {
@@ -61,6 +63,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def routing_limit(spark: SparkSession) -> int:
+    """The largest size, in bytes, of a Bloom filter or a list of file splits that is broadcast.
+
+    It is higher than the broadcast limit, because these spare whole tables a shuffle.
+    """
+    return int(spark.conf.get(ROUTING_BYTES, str(DEFAULT_ROUTING_BYTES)))
+
+
 def task_row_limit(spark: SparkSession) -> int:
     """The most rows of one group that an operator gives to a single task before splitting it."""
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))

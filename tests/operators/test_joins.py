@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from snapmart.files import staged
 from snapmart.operators.joins import find_hot_keys, lookup, lookup_where
 from snapmart.operators.sizing import materialize, measure
-from snapmart.session import BROADCAST_BYTES, TASK_ROWS
+from snapmart.operators.sparse import screen, sparse_lookup
+from snapmart.session import BROADCAST_BYTES, ROUTING_BYTES, TASK_ROWS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.sessions import plan_of, session_with
+from tests.support.sessions import cramped, plan_of, session_with
 
 
 def skewed_rows(spark, rows=600):
@@ -33,6 +34,24 @@ def test_lookup_equals_a_plain_join(any_spark, how, nulls_match):
     assert_same_rows(rows_of(result), rows_of(rows.join(other, same, how).drop("other")))
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_lookup(spark, how, nulls_match):
+    def result(join, session):
+        one_per_key = materialize(notes(session).where("note != 'b'"))
+        return rows_of(join(skewed_rows(session), one_per_key, ["key"], how, nulls_match))
+
+    assert_same_rows(result(sparse_lookup, cramped(spark)), result(lookup, spark))
+
+
+@pytest.mark.parametrize(("limit", "most_candidates"), [(10**6, 5_000 + 950), (0, 100_000)])
+def test_a_screen_of_any_size_loses_no_key(spark, limit, most_candidates):
+    rows = session_with(spark, {ROUTING_BYTES: limit}).range(100_000)
+    candidates, others = screen(rows, materialize(rows.where("id % 20 = 0")), ["id"])
+    assert others.where("id % 20 = 0").isEmpty()
+    assert 100_000 - others.count() == candidates.count() <= most_candidates
+
+
 def test_lookup_where_leaves_the_other_rows_unmatched(any_spark):
     rows = any_spark.createDataFrame([("2", True), ("2", False), ("2", None)], ["key", "wanted"])
     result = lookup_where(rows, "wanted", materialize(notes(any_spark)), ["key"])
