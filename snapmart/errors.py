@@ -14,7 +14,7 @@ class ValidationError(SnapmartError):
 
 
 class IncompleteDataError(SnapmartError):
-    """A strict job would have had to set a file or a row aside."""
+    """A job would have had to pass over a file or, if it is strict, to set anything aside."""
 
 
 class PublishConflictError(SnapmartError):

@@ -26,6 +26,10 @@ class FileSystem:
         """Whether a path, which may have wildcards, names any file or folder."""
         return bool(self._fs.globStatus(self._path(pattern)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The files and folders that a path, which may have wildcards, names."""
+        return [str(found.getPath()) for found in self._fs.globStatus(self._path(pattern)) or []]
+
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

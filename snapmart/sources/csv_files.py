@@ -3,39 +3,42 @@
 Spark reads a file with quoted line breaks in a single task, because a split cannot know whether it
 starts inside quotes. Here the file is read in splits all the same. Only a line with an odd number
 of quotes enters or leaves a quoted field, so pairing those few lines up gives the records that
-span several lines. All other lines are records already and are not shuffled.
+span several lines. All other lines are records already and stay where they are.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.errors import MissingInputError
+from snapmart.errors import IncompleteDataError, MissingInputError
 from snapmart.files import FileSystem, staged
 from snapmart.functions import csv_fields
 from snapmart.operators.joins import lookup
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import Measured, materialize
-
-# A record becomes one row, so it has to fit in a task. A quote that stays open for more lines than
-# this is reported as bad quoting, which refuses its file instead of failing the whole load.
-MAX_LINES_PER_RECORD = 1_000_000
+from snapmart.operators.sparse import screen
+from snapmart.session import routing_limit
 
 _ORIGIN_AND_LINE = (
     "_metadata.file_path AS file_uri",
     "_metadata.file_block_start AS split_start",
     "value AS line",
 )
-_SPLIT = ("file_uri", "split_start")
-_PLACE = ("file_name", "line_no")
+_SPLIT = ["file_uri", "split_start"]
+
+# A CSV file, compressed or not, with a name that Spark's readers pass over. The "._" files that
+# macOS puts beside real ones hold no records.
+_HIDDEN_CSV = re.compile(r"/(_|\.(?!_))[^/]*\.csv(\.(gz|bz2|zst|lz4|snappy|deflate))?\Z", re.I)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, a folder of such files or a pattern, for ``as_records``."""
+    """The lines of a CSV file, the files in a folder or a pattern, for ``as_records``."""
     if not FileSystem(spark, path).has_match(path):
         raise MissingInputError(f"{path} does not exist.")
+    require_visible_names(spark, path)
     text = spark.read.text(path, lineSep="\n")
     if text.isEmpty():
         raise MissingInputError(f"There is nothing to read in {path}.")
@@ -44,15 +47,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, pattern: str, max_bytes_per_batch: int) -> DataFrame:
     """The lines of the files that arrive. Each batch holds whole files, for ``as_records``."""
+    require_visible_names(spark, pattern)
     reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.text(pattern, lineSep="\n").selectExpr(*_ORIGIN_AND_LINE)
 
 
+def require_visible_names(spark: SparkSession, path: str) -> None:
+    """Refuse an export, rather than load it in part, if Spark would not see some of its files."""
+    files = FileSystem(spark, path)
+    listed = files.matches(f"{path.rstrip('/')}/[_.]*" if files.is_folder(path) else path)
+    if hidden := sorted(filter(_HIDDEN_CSV.search, listed)):
+        raise IncompleteDataError(
+            f"Spark reads no file whose name starts with _ or a dot. Rename: {', '.join(hidden)}"
+        )
+
+
 @contextmanager
 def as_records(lines: DataFrame) -> Iterator[DataFrame]:
     """``file_name``, ``record_no`` and ``record_text``, for use within the block.
 
-    ``record_no`` is the line on which the record starts, counted from 0.
+    ``record_no`` is the line on which the record starts, counted from 0. A record may have any
+    number of lines. One that is too large for a row makes Spark fail the job.
     """
     marks = {
         "line_id": F.monotonically_increasing_id(),
@@ -61,9 +76,7 @@ def as_records(lines: DataFrame) -> Iterator[DataFrame]:
     # The ids depend on how Spark splits the files, so all later steps must share one copy.
     with staged(lines.withColumns(marks), "csv-lines") as stable:
         splits = _describe_splits(stable)
-        records = lookup(stable, splits, _SPLIT, "inner").selectExpr(
-            "file_name", "line_id + id_to_line_no AS line_no", "line", "has_odd_quotes"
-        )
+        records = _number_lines(stable, splits)
         if splits.metrics["odd_lines"]:
             records = _join_long_records(records)
         yield records.selectExpr(
@@ -74,8 +87,8 @@ def as_records(lines: DataFrame) -> Iterator[DataFrame]:
 
 
 def _describe_splits(lines: DataFrame) -> Measured:
-    """Each split's ``file_name``, and what turns its consecutive ids into line numbers."""
-    splits = materialize(
+    """Each split's ``file_name``, its ``lines``, and the first of their consecutive ids."""
+    return materialize(
         lines.groupBy(*_SPLIT).agg(
             # A plus sign in a path is no encoded space.
             F.expr("url_decode(replace(file_uri, '+', '%2B')) AS file_name"),
@@ -85,47 +98,75 @@ def _describe_splits(lines: DataFrame) -> Measured:
         ),
         odd_lines="sum(odd_lines)",
     )
-    placed = running_totals(splits, ["split_start"], {"lines": "lines"}, within=["file_uri"])
-    return splits.derive(
-        placed.selectExpr(*_SPLIT, "file_name", "lines_before - first_id AS id_to_line_no")
+
+
+def _number_lines(lines: DataFrame, splits: Measured) -> DataFrame:
+    """Give each line its ``line_no`` in its file, and its ``place`` among the lines of all files."""
+    in_file = running_totals(splits, ["split_start"], {"file": "lines"}, within=["file_uri"])
+    offsets = materialize(
+        running_totals(splits.derive(in_file), _SPLIT, {"export": "lines"}).selectExpr(
+            *_SPLIT,
+            "file_name",
+            "file_before - first_id AS to_line_no",
+            "export_before - first_id AS to_place",
+        )
     )
+    if offsets.size <= routing_limit(lines.sparkSession):
+        placed = lines.join(F.broadcast(offsets.frame), _SPLIT)
+    else:
+        placed = lookup(lines, offsets, _SPLIT, "inner")
+    numbers = ("line_id + to_line_no AS line_no", "line_id + to_place AS place")
+    return placed.selectExpr("file_name", *numbers, "line", "has_odd_quotes")
 
 
 def _join_long_records(lines: DataFrame) -> DataFrame:
-    """Replace the lines that are only parts of a record by one long line per record."""
+    """Replace the lines that are only parts of a record by one long line per record, made once."""
     parts = materialize(_parts_of_long_records(lines))
+    suspects, whole_lines = screen(lines, parts, ["place"])
     in_order = "array_sort(collect_list(struct(line_no, line))).line"
-    long_lines = materialize(
-        lookup(lines, parts, _PLACE, "inner")
-        .groupBy("file_name", "first_line")
-        .agg(F.expr(f"array_join({in_order}, char(10)) AS line"))
-        .withColumnRenamed("first_line", "line_no")
+    finished = materialize(
+        lookup(materialize(suspects).frame, parts, ["place"])
+        .groupBy("file_name", F.coalesce("first_place", "place").alias("place"))
+        .agg(F.min("line_no").alias("line_no"), F.expr(f"array_join({in_order}, char(10)) AS line"))
+        .drop("place")
     )
-    whole_lines = lookup(lines, parts, _PLACE, "left_anti").select(*_PLACE, "line")
-    return whole_lines.unionByName(long_lines.frame)
+    return whole_lines.select(*finished.frame.columns).union(finished.frame)
 
 
 def _parts_of_long_records(lines: DataFrame) -> DataFrame:
-    """The ``line_no`` of each line that is only a part of a record, and its ``first_line``.
+    """The ``place`` of each line that is only a part of a record, and the record's ``first_place``.
 
-    Lines with stray quotes do not fit together. They stay apart, and each is a bad record.
+    A record runs from a line that opens one to the next line with odd quotes, if that can end it.
+    Any other line with odd quotes stays alone as a bad record, and does not disturb the later ones.
     """
-    ends = materialize(
+    line = F.col("line")
+    odd = materialize(
         lines.where("has_odd_quotes").select(
-            *_PLACE,
-            csv_fields.can_start_long_record(F.col("line")).alias("can_start"),
-            csv_fields.can_end_long_record(F.col("line")).alias("can_end"),
+            "file_name",
+            "place",
+            F.expr("line_no = 0 AS is_header"),
+            csv_fields.can_start_long_record(line).alias("can_start"),
+            csv_fields.can_end_long_record(line).alias("can_end"),
         )
     )
+    # A line that can both start and end a record ends the open one, if there is one, and else
+    # opens one. Any other line settles by itself whether a record is open after it.
+    settles = "int(is_header OR NOT (can_start AND can_end))"
+    counted = running_totals(odd, ["place"], {"odd": "1", "settling": settles}, ["file_name"])
+    runs = odd.derive(counted.withColumn("run", F.expr(f"settling_before + {settles}")))
+    turns = {"turns": "int(can_start AND NOT is_header)"}
+    opening = "IF(can_start AND turns_before % 2 = 0, odd_before, NULL)"
+    ending = "IF(can_end, odd_before - 1, NULL)"
     return (
-        running_totals(ends, ["line_no"], {"ends": "1"}, within=["file_name"])
-        .groupBy("file_name", F.expr("ends_before DIV 2"))
+        running_totals(runs, ["place"], turns, ["file_name", "run"])
+        .withColumn("pair", F.expr(f"explode(array_compact(array({opening}, {ending})))"))
+        .groupBy("file_name", "pair")
         .agg(
-            F.expr("min(line_no) AS first_line"),
-            F.expr("max(line_no) AS last_line"),
-            F.expr("min_by(can_start, line_no) AND max_by(can_end, line_no) AS ends_fit"),
+            F.expr("min(place) AS first_place"),
+            F.expr("max(place) AS last_place"),
+            # Nobody checks a header, so it must not swallow a line that could start a record.
+            F.expr("any(is_header) AND every(can_start) AS is_doubtful"),
         )
-        .where(f"ends_fit AND last_line - first_line BETWEEN 1 AND {MAX_LINES_PER_RECORD - 1}")
-        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-        .select(*_PLACE, "first_line")
+        .where("first_place < last_place AND NOT is_doubtful")
+        .select(F.explode(F.sequence("first_place", "last_place")).alias("place"), "first_place")
     )

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from snapmart import schemas
-from snapmart.errors import MissingInputError
+from snapmart.errors import IncompleteDataError, MissingInputError
 from snapmart.jobs.loading import load_bad_records, load_raw_csv, load_reconciliation
 from snapmart.sources.csv_export import read_csv, write_csv
 from snapmart.sources.csv_files import as_records, read_lines
 from tests.support.awkward import TRICKY_TEXTS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.sessions import cramped
+from tests.support.sessions import cramped, plan_of
 from tests.support.tables import CSV_HEADER, csv_record, employee, frame, write_csv_files
 
 
@@ -73,6 +73,43 @@ def test_the_records_between_two_stray_quotes_are_not_blamed(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(
+    ("first_records", "sent", "bad"),
+    [
+        (['Employee "ID,rest'], 3, 0),
+        (['"Employee ID,rest'], 3, 0),
+        (['"Employee\nID",rest'], 3, 0),
+        ([CSV_HEADER, csv_record(full_name='5" disk')], 4, 1),
+        ([CSV_HEADER, csv_record(full_name='"never closed')], 4, 1),
+        ([CSV_HEADER, csv_record(full_name='never opened"')], 4, 1),
+    ],
+)
+def test_a_stray_quote_does_not_shift_later_records(spark, tmp_path, first_records, sent, bad):
+    two_lines = [csv_record(job_title=title) for title in ('"a\nb"', '"\nb"', '"a\n"')]
+    (tmp_path / "staff.csv").write_text("\n".join([*first_records, *two_lines]))
+    verdict = load_reconciliation(spark, str(tmp_path)).first()
+    assert (verdict.source_records, verdict.bad_records) == (sent, bad)
+
+
+def test_a_record_may_have_over_a_million_lines(spark, tmp_path):
+    title = "\n" * 1_000_100
+    folder = write_csv_files(tmp_path, {"staff.csv": [csv_record(job_title=f'"{title}"')]})
+    assert [row.job_title == title for row in load_raw_csv(spark, folder).collect()] == [True]
+
+
+def test_ordinary_lines_are_not_shuffled_even_if_no_table_is_broadcast(spark, tmp_path):
+    folder = write_csv_files(tmp_path, {"staff.csv": [csv_record(), csv_record(city='"a\nb"')]})
+    with as_records(read_lines(cramped(spark), folder)) as records:
+        assert ") Exchange" not in plan_of(records)
+
+
+@pytest.mark.parametrize("pattern", ["", "*.csv", "_hidden.csv"])
+def test_a_file_that_spark_would_pass_over_is_named(spark, tmp_path, pattern):
+    write_csv_files(tmp_path, dict.fromkeys(["seen.csv", "_hidden.csv", "_SUCCESS"], [csv_record()]))
+    with pytest.raises(IncompleteDataError, match=r"Rename: \S*/_hidden.csv$"):
+        load_raw_csv(spark, str(tmp_path / pattern))
+
+
 def test_a_file_in_another_encoding_is_refused(spark, tmp_path):
     file = tmp_path / "staff.csv"
     file.write_bytes(f"{CSV_HEADER}\n{csv_record(city='Brüme')}\n".encode("latin-1"))
