@@ -97,15 +97,16 @@ def _not_yet_in(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
+    """Each change of a stream once, in the batch in which it first arrives.
 
     On a stream, ``dropDuplicates`` sends all copies of a row to one task. An aggregate merges them
     before the shuffle. Its times are those of the batches, which Spark keeps when it repeats one.
     """
+    copied = named({name: f"max({name})" for name in stream.drop("change_id").columns})
     return (
         stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .groupBy("change_id")
+        .agg(*copied, F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
         .drop("is_new")
     )

@@ -1,29 +1,44 @@
 """The stream that keeps headcount and payroll current.
 
-The totals are computed once from the snapshot and then moved by differences: each batch takes out
-what its employees contributed so far and adds what they contribute now. To know the former, the
-stream keeps the positions it started from and a log of the changes that it applied. A batch scans
-these two narrow tables for its own employees; it neither shuffles nor rewrites them.
+Spark's keyed state holds what each employee contributes to the totals. The snapshot is streamed
+into it once, as the oldest version of every employee. After that a batch reads only its changes
+and the state of their employees, and moves the totals by the difference.
+
+Employees share a state entry in small buckets, because a call into Python costs far more than a row.
 """
 
+import json
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from snapmart import rules, table_names
-from snapmart.operators.joins import lookup
-from snapmart.operators.keys import latest_per_key
-from snapmart.operators.sizing import materialize
-from snapmart.operators.totals import union_all
-from snapmart.plans.changes import CHANGE_ORDER, winning_changes
 from snapmart.plans.mart import PAYROLL_TYPE
-from snapmart.session import concurrently
+from snapmart.shipping import ship_library
 from snapmart.sources.tables import TableFolder, read_landing
 from snapmart.sources.warehouse import Draft, Warehouse
 from snapmart.streaming.runner import MAX_BYTES_PER_BATCH, run_stream
 
-_ID = ["employee_id"]
-_GROUP = ("department", "status")
-_POSITION = (*_ID, *_GROUP, "salary")
+_GROUP = ["department", "status"]
+_VERSION = ["changed_at", "change_id"]
+_BEFORE_ALL_CHANGES = -(2**63)
+_EMPLOYEES_PER_BUCKET, _FEWEST_BUCKETS = 128, 256
+_DIFFERENCES = "department string, status string, headcount long, cents long"
+_LAYOUT = "workforce_state"
+
+
+@dataclass(frozen=True)
+class StateLayout:
+    """Chosen from the size of the snapshot, and fixed for the life of the stream."""
+
+    buckets: int
 
 
 def stream_current_workforce(
@@ -34,62 +49,106 @@ def stream_current_workforce(
     An employee's latest change replaces all their rows in the snapshot. One that arrives after a
     later one has no effect. The payroll counts valid salaries only.
     """
-    tables = TableFolder(spark, source)
-    feed = tables.stream(table_names.CHANGES, MAX_BYTES_PER_BATCH)
-    changes = feed.selectExpr(*_POSITION, *CHANGE_ORDER, "is_deleted")
+    tables, target = TableFolder(spark, source), Warehouse.at(spark, warehouse)
+    feed = tables.stream(table_names.CHANGES, MAX_BYTES_PER_BATCH).where("employee_id IS NOT NULL")
+    changes = _positions(feed, "unix_micros(changed_at)", "change_id", "IF(is_deleted, 0L, 1L)")
 
-    target = Warehouse.at(spark, warehouse)
-    if not target.current().has(table_names.CURRENT_WORKFORCE):
+    if not target.current().has(table_names.STARTING_POSITIONS):
+        # A copy, so that the files of a later snapshot are not taken for more employees.
         with target.draft() as draft:
-            _start_from(draft, read_landing(tables).selectExpr(*_POSITION))
-    release = run_stream("stream_current_workforce", changes, target, _apply_changes, every)
+            snapshot = _positions(read_landing(tables), f"{_BEFORE_ALL_CHANGES}L", "0L", "1L")
+            employees = draft.write(table_names.STARTING_POSITIONS, snapshot).count()
+            buckets = max(employees // _EMPLOYEES_PER_BUCKET, _FEWEST_BUCKETS)
+            draft.report(_LAYOUT, StateLayout(buckets))
+            draft.create(table_names.CURRENT_WORKFORCE, _add_up(_in_money(snapshot)).schema)
+    start = target.current()
+    (folder,) = start.folders(table_names.STARTING_POSITIONS)
+    seed = spark.readStream.schema(start.schema(table_names.STARTING_POSITIONS)).parquet(folder)
+
+    differences = _differences(seed.unionByName(changes), StateLayout(**start.reports[_LAYOUT]))
+    release = run_stream("stream_current_workforce", differences, target, _move_totals, every)
     return release.read(table_names.CURRENT_WORKFORCE)
 
 
-def _start_from(draft: Draft, positions: DataFrame) -> None:
-    """Keep a copy of the positions: the differences must refer to them even after a new load."""
-    concurrently(
-        draft.spark,
-        lambda: draft.write(table_names.STARTING_POSITIONS, positions),
-        lambda: draft.write(table_names.CURRENT_WORKFORCE, _add_up([_contribution(positions, 1)])),
+def _positions(rows: DataFrame, changed_at: str, change_id: str, headcount: str) -> DataFrame:
+    """What each row contributes, and as of when. No change can name the rows without an id."""
+    return rows.selectExpr(
+        "coalesce('id ' || employee_id, 'none') AS employee",
+        f"{changed_at} AS changed_at",
+        f"{change_id} AS change_id",
+        *_GROUP,
+        f"{headcount} AS headcount",
+        f"{headcount} * IF({rules.VALID_SALARY}, bigint(salary * 100), 0) AS cents",
     )
 
 
-def _apply_changes(draft: Draft, batch: DataFrame) -> None:
-    latest = materialize(winning_changes(batch))
-    winners, first_changes, superseded = latest, latest, []
-    if draft.has(table_names.POSITION_CHANGES):
-        logged = lookup(draft.read(table_names.POSITION_CHANGES), latest, _ID, "left_semi")
-        standing = materialize(latest_per_key(logged, _ID, CHANGE_ORDER))
-        winners = latest.derive(winning_changes(latest.frame, standing.frame))
-        first_changes = latest.derive(lookup(latest.frame, standing, _ID, "left_anti"))
-        superseded = [lookup(standing.frame.where("NOT is_deleted"), winners, _ID, "left_semi")]
-
-    starting = draft.read(table_names.STARTING_POSITIONS)
-    superseded.append(lookup(starting, first_changes.select(*_ID), _ID, "left_semi"))
-    totals = _add_up(
-        [
-            draft.read(table_names.CURRENT_WORKFORCE),
-            _contribution(winners.frame.where("NOT is_deleted"), 1),
-            *(_contribution(positions, -1) for positions in superseded),
-        ]
-    )
-    concurrently(
-        draft.spark,
-        lambda: draft.write(table_names.CURRENT_WORKFORCE, totals),
-        lambda: draft.append(table_names.POSITION_CHANGES, winners.frame),
+def _differences(positions: DataFrame, layout: StateLayout) -> DataFrame:
+    ship_library(positions.sparkSession)
+    return (
+        positions.mapInArrow(_condense, positions.schema)
+        .withColumn("bucket", F.pmod(F.xxhash64("employee"), layout.buckets))
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            _advance, _DIFFERENCES, "employees string", "update", GroupStateTimeout.NoTimeout
+        )
     )
 
 
-def _contribution(positions: DataFrame, sign: int) -> DataFrame:
-    pay = f"IF({rules.VALID_SALARY}, salary, 0)"
-    return positions.selectExpr(*_GROUP, f"{sign}L AS headcount", f"{sign} * {pay} AS payroll")
+def _condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, add up each id's snapshot rows and keep only its latest change."""
+    for rows in map(pa.table, batches):
+        is_change = pc.field("changed_at") != _BEFORE_ALL_CHANGES
+        snapshot = rows.filter(~is_change).group_by(["employee", *_VERSION, *_GROUP])
+        summed = snapshot.aggregate([("headcount", "sum"), ("cents", "sum")])
+        yield from summed.rename_columns(rows.column_names).cast(rows.schema).to_batches()
+
+        changes = rows.filter(is_change).sort_by([(name, "descending") for name in _VERSION])
+        first_rows = pc.index_in(changes["employee"].unique(), changes["employee"])
+        yield from changes.take(first_rows).to_batches()
+
+
+def _advance(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring a bucket's employees up to date, in any order, and emit how their totals have moved."""
+    employees = json.loads(state.get[0]) if state.exists else {}
+    headcounts, payrolls = Counter(), Counter()
+
+    def count(positions: list[list], sign: int) -> None:
+        for department, status, headcount, cents in positions:
+            headcounts[department, status] += sign * headcount
+            payrolls[department, status] += sign * cents
+
+    for chunk in chunks:
+        names = ("employee", *_VERSION, *_GROUP, "headcount", "cents")
+        for employee, changed_at, change_id, *position in zip(*(chunk[n].tolist() for n in names)):
+            version = [changed_at, change_id]
+            known, held = employees.get(employee, ([], []))
+            if version > known:
+                count(held, -1)
+                employees[employee] = (version, [position])
+            elif version == known and changed_at == _BEFORE_ALL_CHANGES:
+                held.append(position)
+            else:
+                continue
+            count([position], 1)
+
+    state.update((json.dumps(employees),))
+    moved = [(*group, headcounts[group], payrolls[group]) for group in headcounts]
+    if moved:
+        yield pd.DataFrame(moved, columns=[*_GROUP, "headcount", "cents"])
+
+
+def _move_totals(draft: Draft, differences: DataFrame) -> None:
+    totals = draft.read(table_names.CURRENT_WORKFORCE).unionByName(_in_money(differences))
+    draft.write(table_names.CURRENT_WORKFORCE, _add_up(totals))
+
+
+def _in_money(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*_GROUP, "headcount", "cents * 0.01BD AS payroll")
 
 
-def _add_up(contributions: list[DataFrame]) -> DataFrame:
+def _add_up(contributions: DataFrame) -> DataFrame:
     return (
-        union_all(contributions)
-        .groupBy(*_GROUP)
+        contributions.groupBy(*_GROUP)
         .agg(
             F.expr("sum(headcount) AS headcount"),
             F.sum("payroll").cast(PAYROLL_TYPE).alias("payroll"),

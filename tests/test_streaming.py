@@ -16,6 +16,7 @@ from snapmart.streaming.runner import StreamProgress
 from snapmart.streaming.workforce import stream_current_workforce
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_statement, rows_of
+from tests.support.sessions import rows_moved
 from tests.support.tables import (
     change,
     csv_record,
@@ -80,6 +81,18 @@ def test_a_late_edit_does_not_undo_a_deletion(any_spark, tmp_path, root):
         assert sorted(rows_of(stream_current_workforce(any_spark, source, root))) == expected
 
 
+def test_a_later_batch_does_not_read_the_snapshot(spark, tmp_path, root):
+    snapshot = [employee(f"E{no}", salary=1) for no in range(5_000)]
+    source = write_tables(tmp_path, employees_raw=snapshot, employee_changes=[])
+    assert rows_of(stream_current_workforce(spark, source, root)) == [("Sales", "Active", 5_000, 5_000)]
+
+    write_tables(tmp_path, employee_changes=[deletion(1, "E7", hour=1)])
+    rows_read, _ = rows_moved(spark, lambda: stream_current_workforce(spark, source, root))
+    assert rows_read < 10
+    totals = Warehouse(spark, root).current().read("current_workforce")
+    assert rows_of(totals) == [("Sales", "Active", 4_999, 4_999)]
+
+
 def test_csv_files_land_once_across_stops(spark, tmp_path, root, monkeypatch):
     inbox = tmp_path / "inbox"
     source = write_csv_files(inbox, {})
