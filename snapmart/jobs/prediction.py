@@ -4,39 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import table_names
 from snapmart.models import salary, termination
+from snapmart.models.training import PLAUSIBLE_YEARS
 from snapmart.plans.mart import Mart
 from snapmart.sources.warehouse import Warehouse
 
 
 def salary_expectation_model(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession, source: str, warehouse: str | None = None, max_years: int = PLAUSIBLE_YEARS
 ) -> DataFrame:
     """Each employee's expected salary, a closer benchmark than the department and level median.
 
     The report compares the error of both on the fifth of the employees that was held out.
     """
-    mart = Mart.at(spark, source)
-    model = salary.learn(mart)
+    mart, features = Mart.at(spark, source), salary.predictors(max_years)
+    model = salary.learn(mart, features)
+    expected = salary.expected_salaries(mart, features, model)
     with Warehouse.at(spark, warehouse).draft() as draft:
         if model:
             draft.write(table_names.SALARY_WEIGHTS, model.weights(spark))
         else:
             draft.drop(table_names.SALARY_WEIGHTS)
-        scored = draft.write(table_names.EXPECTED_SALARIES, salary.expected_salaries(mart, model))
+        scored = draft.write(table_names.EXPECTED_SALARIES, expected)
         draft.report("salary_model", salary.evaluate(scored))
     return scored.select("employee_id", "salary", "is_holdout", "expected_salary")
 
 
 def termination_risk_model(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    max_years: int = PLAUSIBLE_YEARS,
+    min_salary: int = termination.PLAUSIBLE_SALARY,
 ) -> DataFrame:
     """For each active or terminated employee, the estimated probability of being terminated.
 
     The report gives the area under the ROC curve and the calibration on the held-out fifth.
     """
-    mart = Mart.at(spark, source)
-    model = termination.learn(mart)
-    risks = termination.termination_risks(mart, model)
+    mart, features = Mart.at(spark, source), termination.predictors(max_years, min_salary)
+    model = termination.learn(mart, features)
+    risks = termination.termination_risks(mart, features, model)
     with Warehouse.at(spark, warehouse).draft() as draft:
         draft.write(table_names.TERMINATION_WEIGHTS, model.weights(spark))
         scored = draft.write(table_names.TERMINATION_RISKS, risks)

@@ -17,20 +17,6 @@ from snapmart.operators.quantiles import MEDIAN, quantiles
 from snapmart.operators.sizing import materialize
 from snapmart.plans.mart import Mart
 
-FEATURES = Features(
-    labels={
-        "of_department": "department_name",
-        "of_level": "job_level_name",
-        "of_country": "country",
-        "of_site": "country || '/' || city",
-        "of_rating": "performance_rating",
-    },
-    numbers={
-        "per_year_of_experience": years_in_steps("experience_years", 1),
-        "per_3_years_of_tenure": years_in_steps("tenure_years", 3),
-    },
-)
-
 # Each effect is pulled towards zero as if by about this many average employees.
 _SHRINKAGE = 1.0
 
@@ -48,31 +34,51 @@ class SalaryModelReport:
     """Mean absolute errors on the holdout."""
 
 
-def learn(mart: Mart) -> AdditiveModel | None:
+def predictors(max_years: int) -> Features:
+    """The features. Experience and tenure beyond ``max_years`` count as that many."""
+    return Features(
+        labels={
+            "of_department": "department_name",
+            "of_level": "job_level_name",
+            "of_country": "country",
+            "of_site": "country || '/' || city",
+            "of_rating": "performance_rating",
+        },
+        numbers={
+            "per_year_of_experience": years_in_steps("experience_years", 1, max_years),
+            "per_3_years_of_tenure": years_in_steps("tenure_years", 3, max_years),
+        },
+    )
+
+
+def learn(mart: Mart, features: Features) -> AdditiveModel | None:
     """Fit the logarithm of the valid salaries outside the holdout; None if there are none."""
     cells = materialize(
-        _employees(mart)
+        _employees(mart, features)
         .where(_IS_TRAINING)
-        .groupBy(*FEATURES.names)
+        .groupBy(*features.names)
         .agg(F.expr("count(*) AS weight"), F.expr("avg(ln(salary)) AS label")),
         employees="sum(weight)",
+        spread="stddev_pop(label)",
     )
     if not cells.rows:
         return None
     regression = LinearRegression(
         weightCol="weight",
-        regParam=_SHRINKAGE / cells.metrics["employees"],
+        # MLlib divides the penalty by the spread of the label.
+        regParam=_SHRINKAGE * cells.metrics["spread"] / cells.metrics["employees"],
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
     )
-    return FEATURES.fit(regression, cells)
+    return features.fit(regression, cells)
 
 
-def expected_salaries(mart: Mart, model: AdditiveModel | None) -> DataFrame:
+def expected_salaries(mart: Mart, features: Features, model: AdditiveModel | None) -> DataFrame:
     """Every fact with ``is_holdout`` and an ``expected_salary``, which is null without a model."""
-    expected = F.exp(model.score if model else F.lit(None)).alias("expected_salary")
+    rows = _employees(mart, features)
+    scored = model.with_score(rows) if model else rows.withColumn("score", F.lit(None))
     copied = ("employee_id", *_BASELINE_GROUP, "salary", "is_holdout")
-    return _employees(mart).select(*copied, expected)
+    return scored.select(*copied, F.exp("score").alias("expected_salary"))
 
 
 def evaluate(scored: DataFrame) -> SalaryModelReport:
@@ -94,7 +100,7 @@ def evaluate(scored: DataFrame) -> SalaryModelReport:
     return SalaryModelReport(**errors.first().asDict())
 
 
-def _employees(mart: Mart) -> DataFrame:
+def _employees(mart: Mart, features: Features) -> DataFrame:
     labels = ("department_name", "job_level_name", "country", "city", "performance_rating")
     is_holdout = F.expr(rules.VALID_SALARY) & is_held_out()
-    return FEATURES.add_to(mart.label(mart.facts, *labels)).withColumn("is_holdout", is_holdout)
+    return features.add_to(mart.label(mart.facts, *labels)).withColumn("is_holdout", is_holdout)

@@ -15,21 +15,8 @@ from snapmart.models.training import AdditiveModel, Features, is_held_out, years
 from snapmart.operators.sizing import materialize
 from snapmart.plans.mart import Mart
 
-FEATURES = Features(
-    labels={
-        "of_department": "department_name",
-        "of_level": "job_level_name",
-        "of_country": "country",
-        "of_rating": "performance_rating",
-        "of_work_mode": "work_mode_name",
-    },
-    numbers={
-        # Steps of about 10%. Next to level and country, this measures pay against the peers.
-        "per_pay_step": "floor(10 * ln(greatest(double(salary), 10000)))",
-        "per_5_years_of_experience": years_in_steps("experience_years", 5),
-        "per_2_years_of_tenure": years_in_steps("tenure_years", 2),
-    },
-)
+# By default, a salary below this counts as this much, because zero and less have no logarithm.
+PLAUSIBLE_SALARY = 10_000
 
 # The weight of the ridge penalty against the loss of one employee.
 _SHRINKAGE = 10.0
@@ -46,12 +33,31 @@ class RiskModelReport:
     terminated_share: float | None
 
 
-def learn(mart: Mart) -> AdditiveModel:
+def predictors(max_years: int, min_salary: int) -> Features:
+    """The features. Years beyond ``max_years`` and pay below ``min_salary`` count as those."""
+    return Features(
+        labels={
+            "of_department": "department_name",
+            "of_level": "job_level_name",
+            "of_country": "country",
+            "of_rating": "performance_rating",
+            "of_work_mode": "work_mode_name",
+        },
+        numbers={
+            # Steps of about 10%. Next to level and country, this measures pay against the peers.
+            "per_pay_step": f"floor(10 * ln(greatest(double(salary), {min_salary}, 1)))",
+            "per_5_years_of_experience": years_in_steps("experience_years", 5, max_years),
+            "per_2_years_of_tenure": years_in_steps("tenure_years", 2, max_years),
+        },
+    )
+
+
+def learn(mart: Mart, features: Features) -> AdditiveModel:
     """Fit the log odds of being terminated to the employees outside the holdout."""
     cells = materialize(
-        _employees(mart)
+        _employees(mart, features)
         .where("NOT is_holdout")
-        .groupBy(*FEATURES.names, F.expr("int(is_terminated) AS label"))
+        .groupBy(*features.names, F.expr("int(is_terminated) AS label"))
         .agg(F.expr("count(*) AS weight")),
         active="coalesce(sum(weight * (1 - label)), 0)",
         terminated="coalesce(sum(weight * label), 0)",
@@ -66,13 +72,14 @@ def learn(mart: Mart) -> AdditiveModel:
         standardization=False,
         tol=1e-4,
     )
-    return FEATURES.fit(regression, cells)
+    return features.fit(regression, cells)
 
 
-def termination_risks(mart: Mart, model: AdditiveModel) -> DataFrame:
+def termination_risks(mart: Mart, features: Features, model: AdditiveModel) -> DataFrame:
     """Every active or terminated employee with ``is_terminated``, ``is_holdout`` and ``risk``."""
-    risk = 1 / (1 + F.exp(-model.score))
-    return _employees(mart).select("employee_id", "is_terminated", "is_holdout", risk.alias("risk"))
+    return model.with_score(_employees(mart, features)).selectExpr(
+        "employee_id", "is_terminated", "is_holdout", "1 / (1 + exp(-score)) AS risk"
+    )
 
 
 def evaluate(scored: DataFrame) -> RiskModelReport:
@@ -97,9 +104,9 @@ def evaluate(scored: DataFrame) -> RiskModelReport:
     return RiskModelReport(**quality.first().asDict())
 
 
-def _employees(mart: Mart) -> DataFrame:
-    labelled = mart.label(mart.facts, "status_name", *FEATURES.labels.values())
+def _employees(mart: Mart, features: Features) -> DataFrame:
+    labelled = mart.label(mart.facts, "status_name", *features.labels.values())
     status = F.col("status_name")
-    return FEATURES.add_to(labelled.where(status.isin(rules.ACTIVE, rules.TERMINATED))).withColumns(
+    return features.add_to(labelled.where(status.isin(rules.ACTIVE, rules.TERMINATED))).withColumns(
         {"is_terminated": status == rules.TERMINATED, "is_holdout": is_held_out()}
     )

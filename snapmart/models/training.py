@@ -15,19 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart import rules
-from snapmart.operators.sizing import Measured
+from snapmart.operators.joins import lookup
+from snapmart.operators.sizing import Measured, materialize
 from snapmart.operators.totals import named
 from snapmart.session import shuffle_partitions
 
 # One employee in this many is held out.
 HOLDOUT_ONE_IN = 5
 
-# The most frequent labels get an effect of their own. Rarer ones are scored as average.
-MAX_LABELS = 2_000
-
-# Years of experience or tenure beyond this are errors, and must not dominate a score.
-MAX_YEARS = 50
+# By default, years of experience or tenure beyond this count as this many, so that an error in
+# them cannot dominate a score.
+PLAUSIBLE_YEARS = 50
 
+# The most entries that a vector of MLlib can have. Every label gets an effect of its own.
+_LONGEST_VECTOR = 2**31 - 1
 _CELLS_PER_TASK = 20_000
 
 
@@ -36,9 +37,9 @@ def is_held_out() -> Column:
     return F.expr(f"pmod(xxhash64({rules.SEED}, employee_id), {HOLDOUT_ONE_IN}) = 0")
 
 
-def years_in_steps(column: str, step: int) -> str:
+def years_in_steps(column: str, step: int, max_years: int) -> str:
     """The SQL for a number of years, kept within a plausible range and counted in whole steps."""
-    return f"floor(least(greatest(double({column}), 0), {MAX_YEARS}) / {step})"
+    return f"floor(least(greatest(double({column}), 0), {max_years}) / {step})"
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,17 @@ class AdditiveModel:
     effects: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
-    @property
-    def score(self) -> Column:
-        """The sum for a row. It builds no vectors, and runs in generated code within the scan."""
-        effects = (_effect(feature, weights) for feature, weights in self.effects.items())
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, by a lookup in the weights per label. An unseen value has no effect."""
+        weights = materialize(self.weights(rows.sparkSession))
         slopes = (F.col(feature) * slope for feature, slope in self.slopes.items())
-        return sum([*effects, *slopes], start=F.lit(self.intercept))
+        rows = rows.withColumn("score", sum(slopes, start=F.lit(self.intercept)))
+        for feature in self.effects:
+            effects = weights.where(F.col("feature") == feature, len(self.effects[feature]))
+            effects = effects.select(F.col("label").alias(feature), "weight")
+            rows = lookup(rows, effects, [feature], nulls_match=True)
+            rows = rows.withColumn("score", F.expr("score + coalesce(weight, 0)")).drop("weight")
+        return rows
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """The model as a table of ``feature``, ``label`` and ``weight``."""
@@ -89,7 +95,7 @@ class Features:
         # A tag is feature=value, or just the feature for a null.
         tags = F.array(*(F.concat_ws("=", F.lit(key), key) for key in self.labels)).alias("tags")
         stages = [
-            CountVectorizer(inputCol="tags", outputCol="one_hot", vocabSize=MAX_LABELS),
+            CountVectorizer(inputCol="tags", outputCol="one_hot", vocabSize=_LONGEST_VECTOR),
             VectorAssembler(inputCols=["one_hot", *self.numbers], outputCol="features"),
             regression,
         ]
@@ -106,11 +112,3 @@ class Features:
             feature, has_value, value = tag.partition("=")
             effects[feature][value if has_value else None] = next(coefficients)
         return AdditiveModel(model.intercept, effects, dict(zip(self.numbers, coefficients)))
-
-
-def _effect(feature: str, weights: Mapping[str | None, float]) -> Column:
-    """The weight of a row's value; 0 for a value that the training did not see."""
-    by_value = {value: weight for value, weight in weights.items() if value is not None}
-    table = F.from_json(F.lit(json.dumps(by_value)), "map<string, double>")
-    known = F.coalesce(F.try_element_at(table, feature), F.lit(0.0))
-    return F.when(F.isnull(feature), weights.get(None, 0.0)).otherwise(known)

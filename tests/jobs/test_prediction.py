@@ -74,6 +74,18 @@ def test_the_published_weights_show_a_planted_premium(spark, tmp_path, root):
     assert np.exp(by_level["Senior"] - by_level["Junior"]) == pytest.approx(1.5, rel=0.01)
 
 
+def test_each_of_thousands_of_sites_gets_its_own_effect(spark, tmp_path, root):
+    sites = [{"location_key": no, "country": "Norland", "city": f"C{no}"} for no in range(5_000)]
+    pay = np.random.default_rng(1).integers(30_000, 120_000, len(sites))
+    facts = [fact(f"E{no}", location_key=no // 8, salary=pay[no // 8]) for no in range(40_000)]
+    source = write_tables(tmp_path, mart_fact=facts, **DIMENSIONS | {"mart_location": sites})
+    salary_expectation_model(spark, source, root)
+    release = Warehouse(spark, root).current()
+    assert release.read("salary_weights").where("feature = 'of_site'").count() == len(sites)
+    report = release.reports["salary_model"]
+    assert report["model_error"] < 0.3 * report["baseline_error"]
+
+
 def test_orphans_and_extreme_values_get_sound_scores(any_spark, awkward_dir):
     expected = salary_expectation_model(any_spark, awkward_dir).toPandas()
     assert len(expected) == 300

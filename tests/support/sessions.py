@@ -1,7 +1,6 @@
 """Sessions and plans as tests need them."""
 
 import io
-from collections.abc import Callable
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,18 +35,3 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as output:
         frame.explain("formatted")
     return output.getvalue()
-
-
-def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
-    """The rows that an action reads from files and writes to shuffles, by Spark's own counts."""
-    context = spark.sparkContext._jsc.sc()
-
-    def next_stage() -> int:
-        return context.dagScheduler().nextStageId()
-
-    first = next_stage()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-    stages = [store.lastStageAttempt(n) for n in range(first, next_stage()) if tracker.getStageInfo(n)]
-    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
