@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.labels import position_in
 from snapmart.functions.numbers import percent
-from snapmart.operators.joins import lookup
 from snapmart.operators.keys import repeated_keys
 from snapmart.operators.quantiles import QUARTILES, quantiles
 from snapmart.operators.running import running_totals
 from snapmart.operators.sizing import materialize
 from snapmart.operators.sketches import estimated_profile
+from snapmart.operators.sparse import sparse_lookup
 from snapmart.operators.totals import as_rows, listing, named, side_by_side
 from snapmart.schemas import LANDING, TEXT
 
@@ -67,14 +67,11 @@ def missing_values(raw: DataFrame) -> DataFrame:
 def duplicates(raw: DataFrame) -> DataFrame:
     """All rows, the copies of whole rows after the first, and the same for employee ids.
 
-    Only rows that share their id can be copies. If there are few such ids, the other rows are left
-    out before whole rows are shuffled.
+    Only rows that share their id can be copies, so only those are shuffled whole.
     """
     extra_copies = "coalesce(sum(copies - 1), 0)"
     shared_ids = materialize(repeated_keys(raw, ["employee_id"]), extra_copies=extra_copies)
-    suspects = raw
-    if shared_ids.fits_broadcast:
-        suspects = lookup(raw, shared_ids, ["employee_id"], "left_semi", nulls_match=True)
+    suspects = sparse_lookup(raw, shared_ids, ["employee_id"], "left_semi", nulls_match=True)
     return side_by_side(
         raw.selectExpr("count(*) AS total_rows"),
         repeated_keys(suspects, raw.columns).selectExpr(f"{extra_copies} AS duplicate_rows"),

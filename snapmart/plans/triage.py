@@ -8,6 +8,7 @@ from snapmart.functions.labels import all_that_hold, first_that_holds
 from snapmart.operators.joins import lookup
 from snapmart.operators.keys import count_copies
 from snapmart.operators.sizing import materialize
+from snapmart.operators.sparse import sparse_lookup
 from snapmart.plans.clean_quality import repeated_ids
 from snapmart.plans.column_profile import label_counts
 from snapmart.plans.ingest import IS_DATA
@@ -15,7 +16,7 @@ from snapmart.plans.ingest import IS_DATA
 
 def id_conflicts(raw: DataFrame) -> DataFrame:
     """Per repeated id: its rows, how many of them differ, and the fields in which they do."""
-    rows = lookup(raw, materialize(repeated_ids(raw)), ["employee_id"], "left_semi")
+    rows = sparse_lookup(raw, materialize(repeated_ids(raw)), ["employee_id"], "left_semi")
     disagrees = {
         field: F.expr(f"min({field}) < max({field}) OR count({field}) NOT IN (0, count(*))")
         for field in raw.columns
