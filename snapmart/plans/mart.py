@@ -1,7 +1,7 @@
 """Reading the star: putting the dimensions' labels on facts, or on totals of facts."""
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import cache
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from snapmart import table_names
 from snapmart.errors import SnapmartError
 from snapmart.functions.labels import rating_score
+from snapmart.operators.joins import lookup
+from snapmart.operators.sizing import Measured, measure
 from snapmart.operators.totals import named, sums_of
+from snapmart.session import concurrently
 from snapmart.sources.tables import open_tables
 from snapmart.star_model import DIMENSIONS, HIRE_DATE, RATING, Dimension
 
@@ -48,12 +51,13 @@ Filters = Mapping[str, list]
 class Mart:
     """A star schema, built here or delivered. A fact's key may lack its dimension row.
 
-    ``read`` gives the table of a name. Dimensions are stored tables, so Spark knows their size and
-    broadcasts them only if they are small.
+    ``read`` gives the table of a name. A dimension is measured when it is first joined. It is
+    broadcast if it is small; otherwise the facts of a crowded member are spread over all tasks.
     """
 
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
         self._read = cache(read)
+        self._measured = cache(lambda dimension: measure(self.dimension(dimension)))
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, filters: Filters | None = None) -> Self:
@@ -69,25 +73,32 @@ class Mart:
         return self._read(dimension.table)
 
     def narrowed(self, filters: Filters) -> Self:
-        """The same star with only the facts that pass all filters. The dimensions stay whole."""
+        """The same star with only the facts that pass all filters. The dimensions stay whole.
+
+        The filters choose members. The range of their keys reaches the scan of the facts.
+        """
         if unknown := sorted(filters.keys() - _LABELS.keys()):
             raise SnapmartError(f"Cannot filter on {unknown}, only on {sorted(_LABELS)}.")
-        facts = self.label(self.facts, *filters)
-        for label, values in filters.items():
-            facts = facts.where(F.col(label).isin(values))
-        return self.with_facts(facts.select(*self.facts.columns))
+        facts = self.facts
+        for key, members in self._members(list(filters)).items():
+            chosen = members.frame
+            for label in filters.keys() & chosen.columns:
+                chosen = chosen.where(F.col(label).isin(filters[label]))
+            keys = measure(chosen.select(key), low=f"min({key})", high=f"max({key})")
+            in_range = F.col(key).between(F.lit(keys.metrics["low"]), F.lit(keys.metrics["high"]))
+            facts = lookup(facts.where(in_range), keys, [key], "left_semi")
+        return self.with_facts(facts)
 
     def with_facts(self, facts: DataFrame) -> Self:
         """The same dimensions around other facts."""
-        return type(self)(lambda table: facts if table == table_names.FACT else self._read(table))
+        other = type(self)(lambda table: facts if table == table_names.FACT else self._read(table))
+        other._measured = self._measured
+        return other
 
     def label(self, rows: DataFrame, *labels: str) -> DataFrame:
         """Add labels to rows that have the fact's keys. They are null for an orphan key."""
-        for dimension in _dimensions_of(labels):
-            wanted = (_label_column(label) for label in labels if _LABELS[label] is dimension)
-            key = F.expr(f"{dimension.key} AS {dimension.fact_key}")
-            members = self.dimension(dimension).select(key, *wanted)
-            rows = rows.join(members, dimension.fact_key, "left")
+        for key, members in self._members(labels).items():
+            rows = lookup(rows, members, [key])
         return rows
 
     def totals(self, *labels: str) -> DataFrame:
@@ -107,6 +118,17 @@ class Mart:
             return by_key
         return self.label(by_key, *others).groupBy(*labels).agg(*sums_of(ADDITIVE_MEASURES))
 
+    def _members(self, labels: Sequence[str]) -> dict[str, Measured]:
+        """By the fact's key column: the members of that dimension, with its share of the labels."""
+
+        def members(dimension: Dimension) -> tuple[str, Measured]:
+            wanted = (_label_column(label) for label in labels if _LABELS[label] is dimension)
+            key = F.expr(f"{dimension.key} AS {dimension.fact_key}")
+            return dimension.fact_key, self._measured(dimension).select(key, *wanted)
+
+        steps = [partial(members, dimension) for dimension in _dimensions_of(labels)]
+        return dict(concurrently(self.facts.sparkSession, *steps)) if steps else {}
+
 
 def _dimensions_of(labels: Iterable[str]) -> list[Dimension]:
     return list(dict.fromkeys(_LABELS[label] for label in labels))
