@@ -21,12 +21,12 @@ def clean_employees(
     are derived. No row is dropped. The stored table also has one ``cleaned_at`` time for the run.
     """
     with Warehouse.at(spark, warehouse).draft() as draft:
-        clean.rebuild(draft, read_raw(spark, source), as_of)
+        clean.rebuild(draft, open_tables(spark, source), as_of)
     return clean.read_or_derive(draft)
 
 
 def export_clean_csv(
-    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Publish the clean rows as CSV files, and return what reading the files gives.
 

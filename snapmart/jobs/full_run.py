@@ -12,7 +12,6 @@ from snapmart.layers import clean, mart, raw
 from snapmart.operators.totals import union_all
 from snapmart.plans.mart import PAYROLL_TYPE
 from snapmart.rules import SNAPSHOT_DATE
-from snapmart.sources.tables import read_landing
 from snapmart.sources.warehouse import Draft, Release, Warehouse
 
 _Stage = Callable[[Draft], None]
@@ -44,7 +43,7 @@ def run_warehouse(
     # Each stage is named after the report that shows it to be finished.
     stages: dict[str, _Stage] = {
         "load": lambda draft: raw.replace_landing(draft, source, strict),
-        "clean": lambda draft: clean.rebuild(draft, read_landing(draft), as_of),
+        "clean": lambda draft: clean.rebuild(draft, source=draft, as_of=as_of),
         "star": lambda draft: mart.rebuild(draft, source=draft, strict=strict),
         "mart_checks": mart.run_checks,
     }

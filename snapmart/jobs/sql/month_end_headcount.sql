@@ -4,7 +4,11 @@ WITH changes AS (
     FROM employee_changes
     WHERE employee_id IS NOT NULL
 ),
-moments AS (SELECT DISTINCT month, unnest([false, true]) AS is_end FROM changes),
+months AS (
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM changes
+),
+moments AS (SELECT month, unnest([false, true]) AS is_end FROM months),
 latest AS (
     SELECT m.*, employee_id, department, is_deleted
     FROM moments AS m JOIN changes AS c ON c.month < m.month OR (is_end AND c.month = m.month)
@@ -23,9 +27,11 @@ places AS (
         count(*) FILTER (NOT is_end) AS at_start, count(*) FILTER (is_end) AS at_end
     FROM workforce
     GROUP BY month, department, employee_id
+    UNION ALL
+    SELECT unnest((SELECT list(month) FROM months)), department, 0, 0
+    FROM (SELECT DISTINCT department FROM workforce)
 )
 SELECT month, department, sum(greatest(at_end - at_start, 0))::BIGINT AS arrivals,
     sum(greatest(at_start - at_end, 0))::BIGINT AS departures, sum(at_end)::BIGINT AS headcount
 FROM places
 GROUP BY month, department
-HAVING arrivals + departures > 0

@@ -1,18 +1,19 @@
 """Jobs that build the star schema, or single tables of it.
 
-They start from the source's clean table. If it has none, they clean its landing table first.
+They start from the source's clean table. If it has none, or one that a load or merge has outdated,
+they clean its landing table first. ``as_of`` is by default the date of the source's last cleaning.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart import table_names
 from snapmart.layers import clean, mart
 from snapmart.operators.totals import union_all
 from snapmart.plans import dimensions, facts, mart_quality
-from snapmart.rules import SNAPSHOT_DATE
 from snapmart.session import concurrently
 from snapmart.sources.tables import open_tables, read_landing
 from snapmart.sources.warehouse import Release, Warehouse
@@ -23,7 +24,7 @@ def build_star_schema(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    as_of: date = SNAPSHOT_DATE,
+    as_of: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Publish the seven dimensions and the fact table together, and return their row counts.
@@ -38,7 +39,7 @@ def build_star_schema(
 
 
 def build_fact_employee(
-    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Publish and return the fact table: seven keys and four measures per employee.
 
@@ -50,7 +51,7 @@ def build_fact_employee(
 
 
 def mart_rejected_rows(
-    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Quarantine the clean rows that the mart refuses; return their id, name and all reasons."""
     tables = open_tables(spark, source)
@@ -67,13 +68,14 @@ def mart_rejected_rows(
 def reconcile_layers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """One row that accounts for every employee from the landing table to the fact table.
 
-    It counts the layers as they are stored. A source that lacks them has them built first.
+    It counts the layers as they are stored. A source that lacks them, or whose landing table has
+    changed since, has them built first.
     """
     tables = open_tables(spark, source)
     raw = read_landing(tables)
-    if not all(map(tables.has, mart.RECONCILED_TABLES)):
+    if not (clean.is_current(tables) and all(map(tables.has, mart.RECONCILED_TABLES))):
         with Warehouse.at(spark, warehouse).draft() as draft:
-            clean.rebuild(draft, raw)
+            clean.rebuild(draft, tables, clean.snapshot_date(tables))
             mart.rebuild(draft, source=draft)
         tables = draft
     return mart_quality.layer_reconciliation(raw, *map(tables.read, mart.RECONCILED_TABLES))
@@ -115,15 +117,19 @@ def build_dim_date(spark: SparkSession, source: str, warehouse: str | None = Non
 def upsert_dim_location(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Publish the source's location dimension extended by the snapshot's new sites.
+    """Extend the warehouse's location dimension, or else the source's, by the snapshot's new sites.
 
-    Existing keys stay as they are, so published facts remain valid. The result also says which
-    sites are new and how many landing rows each has.
+    Existing keys stay as they are, so published facts remain valid; that is verified before the
+    dimension is published. The result also says which sites are new and how many landing rows each
+    has.
     """
     tables = open_tables(spark, source)
-    locations = dimensions.extend_locations(tables.read(LOCATION.table), read_landing(tables))
+    seen = read_landing(tables).groupBy(*LOCATION.attributes).agg(F.count("*").alias("records"))
     with Warehouse.at(spark, warehouse).draft() as draft:
-        draft.write(LOCATION.table, locations.select(LOCATION.key, *LOCATION.attributes))
+        published = (draft if draft.has(LOCATION.table) else tables).read(LOCATION.table)
+        locations = dimensions.extended(LOCATION, published, seen)
+        draft.write(LOCATION.table, dimensions.as_published(LOCATION, locations))
+        mart.require_no_orphans(draft, LOCATION)
     return locations
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from snapmart import rules, schemas, table_names
 from snapmart.errors import ValidationError, reconcile
+from snapmart.functions.dates import tenure_years
+from snapmart.layers.raw import BEFORE_MERGES
 from snapmart.operators.sizing import Measured, materialize, measure
 from snapmart.plans import clean_quality, cleaning
 from snapmart.plans.clean_quality import (
@@ -19,7 +21,9 @@ from snapmart.plans.clean_quality import (
 )
 from snapmart.session import concurrently
 from snapmart.sources.tables import Tables, read_landing
-from snapmart.sources.warehouse import Draft
+from snapmart.sources.warehouse import Draft, Release
+
+_ORIGIN = "clean_origin"
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,14 @@ class CleanReport:
     unreadable_hire_dates: int
 
 
+@dataclass(frozen=True)
+class Origin:
+    """What a clean table was made from: the folders of a warehouse's landing table, and a date."""
+
+    landing_folders: list[str]
+    as_of: str
+
+
 @dataclass(frozen=True)
 class CheckReport:
     counts: dict[str, int | None]
@@ -47,12 +59,16 @@ def recreate(draft: Draft) -> None:
     """Start the clean layer afresh, with an empty clean table."""
     draft.create(table_names.CLEAN, schemas.STAMPED_CLEAN, schemas.CLEAN_COMMENT)
     draft.drop(table_names.REPEATED_IDS)
+    draft.report(_ORIGIN, Origin([], str(rules.SNAPSHOT_DATE)))
 
 
-def rebuild(draft: Draft, raw: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> None:
+def rebuild(draft: Draft, source: Tables, as_of: date = rules.SNAPSHOT_DATE) -> None:
     """Write the clean table, with one time stamp for all rows, and run the checks on it."""
+    raw = read_landing(source)
     stamped = cleaning.clean(raw, as_of).withColumn("cleaned_at", F.current_timestamp())
     draft.write(table_names.CLEAN, stamped, schemas.CLEAN_COMMENT)
+    draft.report(_ORIGIN, Origin(_landing_folders(source), str(as_of)))
+    draft.reports.pop(BEFORE_MERGES, None)
     run_checks(draft, raw, as_of)
 
 
@@ -95,30 +111,62 @@ def export(draft: Draft, clean: DataFrame) -> DataFrame:
     return exported
 
 
-def read_or_derive(tables: Tables, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
-    """The rows of the published clean table or, where there is none, the landing rows cleaned."""
-    if tables.has(table_names.CLEAN):
-        return tables.read(table_names.CLEAN).selectExpr(*schemas.CLEAN.names)
-    return cleaning.clean(read_landing(tables), as_of)
+def is_current(tables: Tables) -> bool:
+    """Whether there is a clean table, and no load or merge has landed other rows than its own."""
+    if not tables.has(table_names.CLEAN):
+        return False
+    landed, origin = _landing_folders(tables), _origin(tables)
+    return not landed or origin is None or origin.landing_folders == landed
+
+
+def snapshot_date(tables: Tables, as_of: date | None = None) -> date:
+    """The day on which tenure is measured: ``as_of``, that of the last cleaning, or the default."""
+    origin = _origin(tables)
+    return as_of or (date.fromisoformat(origin.as_of) if origin else rules.SNAPSHOT_DATE)
+
 
+def read_or_derive(tables: Tables, as_of: date | None = None) -> DataFrame:
+    """The rows of the clean table if it ``is_current``, else the landing rows cleaned."""
+    if is_current(tables):
+        return _read_stored(tables, as_of)
+    return cleaning.clean(read_landing(tables), snapshot_date(tables, as_of))
 
-def read_labels(tables: Tables, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
+
+def read_labels(tables: Tables, as_of: date | None = None) -> DataFrame:
     """Like ``read_or_derive``, for jobs that need only the ids, the hire fields and the labels.
 
     The repairs neither add nor remove any of these, so no medians have to be computed.
     """
-    if tables.has(table_names.CLEAN):
-        return tables.read(table_names.CLEAN)
-    return cleaning.with_hire_fields(read_landing(tables), as_of)
+    if is_current(tables):
+        return _read_stored(tables, as_of)
+    return cleaning.with_hire_fields(read_landing(tables), snapshot_date(tables, as_of))
 
 
 def read_repeated_ids(tables: Tables) -> Measured:
-    """The repeated ids as the clean layer listed them or, without one, as the rows have them."""
-    if tables.has(table_names.REPEATED_IDS):
+    """The repeated ids as a current clean layer listed them, or else as the rows have them."""
+    if is_current(tables) and tables.has(table_names.REPEATED_IDS):
         return measure(tables.read(table_names.REPEATED_IDS))
     return materialize(clean_quality.repeated_ids(read_labels(tables)))
 
 
+def _read_stored(tables: Tables, as_of: date | None) -> DataFrame:
+    """Only the tenure depends on the date, so another date needs no new cleaning."""
+    rows = tables.read(table_names.CLEAN).selectExpr(*schemas.CLEAN.names)
+    if as_of in (None, snapshot_date(tables)):
+        return rows
+    return rows.withColumn("tenure_years", tenure_years("hire_date", as_of))
+
+
+def _origin(tables: Tables) -> Origin | None:
+    recorded = isinstance(tables, Release) and tables.reports.get(_ORIGIN)
+    return Origin(**recorded) if recorded else None
+
+
+def _landing_folders(tables: Tables) -> list[str]:
+    stored = isinstance(tables, Release) and tables.tables.get(table_names.LANDING)
+    return stored.folders if stored else []
+
+
 def _list_repeated_ids(draft: Draft) -> Row:
     """Write the table of repeated ids, and count these ``ids`` and the ``rows`` that have them."""
     repeated = clean_quality.repeated_ids(draft.read(table_names.CLEAN))

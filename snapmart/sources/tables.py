@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
@@ -48,6 +50,7 @@ class TableFolder:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._files = FileSystem(spark, folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def has(self, table: str) -> bool:
         # Some file systems fail when they are asked about a path below a file.
@@ -56,8 +59,11 @@ class TableFolder:
         return self._files.exists(f"{self.folder}/{_entry_name(table)}")
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(table))
-        return reader.parquet(f"{self.folder}/{_entry_name(table)}")
+        """A table's rows. Its files are listed once, however often it is read."""
+        if table not in self._opened:
+            reader = self.spark.read.schema(self._schema(table))
+            self._opened.setdefault(table, reader.parquet(f"{self.folder}/{_entry_name(table)}"))
+        return self._opened[table]
 
     def stream(self, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are in it and that are added to it."""
@@ -76,8 +82,31 @@ class TableFolder:
 Tables = Release | TableFolder
 
 
-def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The current release if ``location`` is a warehouse, else the tables that lie in it."""
+@dataclass(frozen=True)
+class TablesAddress:
+    """Where to find tables again: a warehouse and a release, or a plain folder and 0."""
+
+    location: str
+    release: int
+
+    @classmethod
+    def of(cls, tables: Tables) -> Self:
+        is_folder = isinstance(tables, TableFolder)
+        return cls(tables.folder, 0) if is_folder else cls(tables.root, tables.number)
+
+    def open(self, spark: SparkSession) -> Tables:
+        if self.release:
+            return Warehouse(spark, self.location).release(self.release)
+        return TableFolder(spark, self.location)
+
+
+def open_tables(spark: SparkSession, location: str | Tables) -> Tables:
+    """The current release if ``location`` is a warehouse, else the tables that lie in it.
+
+    Tables that are open already are passed through, so several jobs can be given the same state.
+    """
+    if isinstance(location, Tables):
+        return location
     release = Warehouse(spark, location).current()
     return release if release.number else TableFolder(spark, location)
 

@@ -20,6 +20,11 @@ FACT = "fact_employee"
 DASHBOARD_MODEL = "dashboard_model"
 WORKFORCE_CUBE = "workforce_cube"
 CURRENT_WORKFORCE = "current_workforce"
+DASHBOARD_POINTS = "dashboard_points"
+
+# The record of the exploration.
+EXPLORATION_CELLS = "exploration_cells"
+EXPLORATION_SAMPLE = "exploration_sample"
 
 # The models' scores, and the weights that explain them.
 EXPECTED_SALARIES = "expected_salaries"
@@ -27,9 +32,8 @@ SALARY_WEIGHTS = "salary_weights"
 TERMINATION_RISKS = "termination_risks"
 TERMINATION_WEIGHTS = "termination_weights"
 
-# What the current workforce is computed from.
+# The snapshot from which the current workforce started.
 STARTING_POSITIONS = "starting_positions"
-POSITION_CHANGES = "position_changes"
 
 # What was set aside, and why.
 BAD_RECORDS = "bad_records"

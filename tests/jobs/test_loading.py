@@ -47,13 +47,22 @@ def test_a_load_replaces_the_previous_one_and_reports_refused_files(spark, tmp_p
 
     release = Warehouse(spark, root).current()
     report = release.reports["load"]
-    assert (report["files"], report["refused_file_names"]) == (2, ["bad"])
+    assert (report["files"], report["refused_files"]) == (2, 1)
     assert (report["source_records"], report["loaded_rows"]) == (4, 2)
     assert rows_of(release.read("bad_records")) == [("bad", 2, "field_count", None, "")]
     assert release.tables["employees_raw"].comment == schemas.LANDING_COMMENT
     assert release.schema("employees_raw") == schemas.TRACED_LANDING
 
 
+def test_every_refused_file_can_be_found_from_the_report(spark, tmp_path, root):
+    names = [f"file {no:03}" for no in range(150)]
+    load_raw_csv(spark, export(tmp_path, good=[csv_record()], **dict.fromkeys(names, [""])), root)
+    report = Warehouse(spark, root).current().reports["load"]
+    refused = spark.read.parquet(report["verdicts_folder"]).where("status = 'REFUSED'")
+    assert sorted(row.file_name for row in refused.collect()) == names
+    assert report["refused_files"] == len(names)
+
+
 def test_a_load_that_loses_a_row_leaves_the_old_table(spark, tmp_path, root, monkeypatch):
     load_raw_csv(spark, export(tmp_path / "old", a=[csv_record("E0")]), root)
     landing_rows = ingest.landing_rows

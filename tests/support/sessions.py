@@ -1,6 +1,7 @@
 """Sessions and plans as tests need them."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,3 +36,9 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as output:
         frame.explain("formatted")
     return output.getvalue()
+
+
+def shuffled_rows(frame: DataFrame) -> float:
+    """Compute a result, and add up the rows of the shuffles in its final plan."""
+    frame.collect()
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(frame))))

@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapmart.jobs import dashboards, profiling, quality
 from snapmart.layers.clean import read_repeated_ids
-from snapmart.plans import changes, cleaning, comparison, dimensions, facts
+from snapmart.operators.sizing import materialize
+from snapmart.plans import changes, cleaning, column_profile, comparison, dimensions, facts, triage
 from snapmart.plans.mart import Mart
+from snapmart.session import BROADCAST_BYTES
 from snapmart.sources.tables import open_tables, read_landing, read_raw
 from snapmart.star_model import NUMBERED_DIMENSIONS
-from tests.support.sessions import plan_of
+from tests.support.sessions import plan_of, shuffled_rows
 
 
 def operators(frame):
@@ -70,3 +73,33 @@ def test_outdated_changes_are_dropped_before_the_shuffle(spark, sample_dir):
 )
 def test_each_large_table_is_shuffled_once(spark, sample_dir, plan, shuffles):
     assert operators(plan(open_tables(spark, sample_dir))).count("Exchange") == shuffles
+
+
+def unchanged_landing_rows(tables):
+    winners = materialize(changes.winning_changes(tables.read("employee_changes")).limit(200))
+    return changes.merged_rows(read_landing(tables), winners.frame, winners)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        lambda tables, clean: facts.rejected_rows(clean, read_repeated_ids(tables)),
+        lambda tables, clean: facts.keyed_facts(clean, read_repeated_ids(tables), {}),
+        lambda tables, _: triage.id_conflicts(read_landing(tables)),
+        lambda tables, _: column_profile.duplicates(read_landing(tables)),
+        lambda tables, _: unchanged_landing_rows(tables),
+    ],
+)
+def test_only_candidates_are_shuffled_above_the_broadcast_limit(spark, larger_sample_dir, plan):
+    session = spark.newSession()
+    keys = {dimension.key: F.lit(1) for dimension in NUMBERED_DIMENSIONS}
+    clean = cleaning.clean(read_raw(session, larger_sample_dir)).withColumns(keys)
+    session.conf.set(BROADCAST_BYTES, 0)
+    rows = plan(open_tables(session, larger_sample_dir), clean)
+    assert "SortMergeJoin" in operators(rows)
+    assert 0 < shuffled_rows(rows) < 0.05 * clean.count()
+
+
+def test_a_dashboard_filter_reaches_the_scan_of_the_facts(spark, sample_dir):
+    plan = plan_of(dashboards.headcount_by_department(spark, sample_dir, {"hire_year": [2020]}))
+    assert "GreaterThanOrEqual(hire_date_key," in plan

@@ -16,7 +16,6 @@ from snapmart.streaming.runner import StreamProgress
 from snapmart.streaming.workforce import stream_current_workforce
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_statement, rows_of
-from tests.support.sessions import rows_moved
 from tests.support.tables import (
     change,
     csv_record,
@@ -84,12 +83,15 @@ def test_a_late_edit_does_not_undo_a_deletion(any_spark, tmp_path, root):
 def test_a_later_batch_does_not_read_the_snapshot(spark, tmp_path, root):
     snapshot = [employee(f"E{no}", salary=1) for no in range(5_000)]
     source = write_tables(tmp_path, employees_raw=snapshot, employee_changes=[])
-    assert rows_of(stream_current_workforce(spark, source, root)) == [("Sales", "Active", 5_000, 5_000)]
+    totals = stream_current_workforce(spark, source, root)
+    assert rows_of(totals) == [("Sales", "Active", 5_000, 5_000)]
 
+    # The snapshot and the stream's copy of it are corrupted on purpose.
+    for folder in (tmp_path / "employees_raw.parquet", Path(root, "tables/starting_positions")):
+        for file in folder.rglob("*.parquet"):
+            file.write_bytes(b"unreadable")
     write_tables(tmp_path, employee_changes=[deletion(1, "E7", hour=1)])
-    rows_read, _ = rows_moved(spark, lambda: stream_current_workforce(spark, source, root))
-    assert rows_read < 10
-    totals = Warehouse(spark, root).current().read("current_workforce")
+    totals = stream_current_workforce(spark, source, root)
     assert rows_of(totals) == [("Sales", "Active", 4_999, 4_999)]
 
 
