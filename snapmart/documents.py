@@ -1,6 +1,6 @@
 """Results put together as Markdown documents, for readers without a BI tool."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -8,82 +8,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart import table_names
-from snapmart.jobs import dashboards, profiling, quality, star
+from snapmart.jobs import quality, star
+from snapmart.layers import clean
 from snapmart.layers.mart import RECONCILED_TABLES
-from snapmart.plans.clean_quality import scorecard
 from snapmart.plans.mart import Filters
 from snapmart.rules import SNAPSHOT_DATE
+from snapmart.sections import DASHBOARD_PAGES, EXPLORATION, Section
 from snapmart.session import concurrently
-from snapmart.sources.tables import open_tables
+from snapmart.sources.tables import Tables, open_tables
 
-Job = Callable[..., DataFrame]
-
-# A document shows this many rows of a result, and says so if there are more.
-ROWS_PER_TABLE = 60
+DASHBOARD_TITLE = "The workforce"
+EXPLORATION_TITLE = "The snapshot as it was delivered"
 
 # Results are read in the order of these columns, and then of the others from left to right.
 _RANK_COLUMNS = ("column_name", "anomaly", "position", "salary_rank")
 
 
-def quality_document(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DATE) -> str:
+def quality_document(spark: SparkSession, source: str, as_of: date | None = None) -> str:
     """What was wrong with a snapshot, what was repaired, and how the layers pass their checks."""
     tables = open_tables(spark, source)
-    sections = {
-        "The snapshot": partial(quality.clean_summary_report, as_of=as_of),
-        "Issues in the delivered rows": quality.data_quality_report,
-        "Repairs per row": quality.correction_distribution,
-        "Checks of the clean layer": lambda *at: scorecard(quality.check_clean_layer(*at, as_of)),
-    }
+    as_of = clean.snapshot_date(tables, as_of)
+    sections = [
+        Section("The snapshot", quality.clean_summary_report),
+        Section("Issues in the delivered rows", quality.data_quality_report),
+        Section("Repairs per row", quality.correction_distribution),
+        Section("Checks of the clean layer", quality.clean_layer_scorecard),
+    ]
     if tables.has(table_names.FACT):
-        sections["Checks of the mart"] = quality.check_mart
-    if all(map(tables.has, RECONCILED_TABLES)):
-        sections["From layer to layer"] = star.reconcile_layers
-    return _document(spark, source, f"Data quality of the snapshot of {as_of}", sections)
+        sections.append(Section("Checks of the mart", quality.check_mart))
+    if clean.is_current(tables) and all(map(tables.has, RECONCILED_TABLES)):
+        sections.append(Section("From layer to layer", star.reconcile_layers))
+    results = _compute(sections, tables, as_of=as_of)
+    return markdown(f"Data quality of the snapshot of {as_of}", by_title(results))
 
 
 def exploration_document(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DATE) -> str:
     """A first look at an unrepaired snapshot: its columns, its distributions and its defects."""
-    sections = {
-        "At a glance": profiling.explore_raw_snapshot,
-        "Numeric columns": profiling.profile_numeric_summary,
-        "Gaps": profiling.profile_missing_values,
-        "Repeats": profiling.profile_duplicates,
-        "Job levels": profiling.profile_level_pyramid,
-        "Ages": profiling.age_histogram,
-        "Ages per department": profiling.age_box_by_department,
-        "Tenures": partial(profiling.tenure_histogram, as_of=as_of),
-        "Tenures per department": partial(profiling.tenure_box_by_department, as_of=as_of),
-        "Hire dates": profiling.hire_date_span,
-        "Hires per month": profiling.hiring_heatmap,
-        "Salaries": profiling.salary_histogram,
-        "Salaries per level": profiling.salary_box_by_level,
-        "Ratings": profiling.profile_rating_distribution,
-        "Ratings per department": profiling.rating_mix_by_department,
-        "Where the defects are": profiling.anomalies_by_department,
-    }
-    return _document(spark, source, "The snapshot as it was delivered", sections)
+    results = _compute(EXPLORATION, open_tables(spark, source), as_of=as_of)
+    return markdown(EXPLORATION_TITLE, by_title(results))
 
 
 def dashboard_document(spark: SparkSession, source: str, filters: Filters | None = None) -> str:
-    """The main tables of all dashboard pages, under the same filters."""
-    reports = {
-        "Overview": dashboards.headline_kpis,
-        "Departments": dashboards.headcount_by_department,
-        "Job levels": dashboards.workforce_by_job_level,
-        "Work modes": dashboards.work_mode_mix,
-        "Sites": dashboards.workforce_by_location,
-        "Ages": dashboards.age_distribution,
-        "Pay per department": dashboards.department_salary_ranking,
-        "Pay per level": dashboards.salary_benchmark_by_level,
-        "Pay by tenure": dashboards.salary_by_tenure_band,
-        "Ratings": dashboards.performance_distribution,
-        "Hires per year": dashboards.hiring_trend_and_growth,
-        "Hires per quarter": dashboards.hiring_seasonality,
-        "Recommendations": dashboards.dashboard_recommendations,
-    }
-    sections = {title: partial(report, filters=filters) for title, report in reports.items()}
-    title = f"The workforce with {filters}" if filters else "The workforce"
-    return _document(spark, source, title, sections)
+    """All visuals of the five dashboard pages, under the same filters."""
+    visuals = dict.fromkeys(visual for page in DASHBOARD_PAGES.values() for visual in page)
+    results = _compute(visuals, open_tables(spark, source), filters=filters)
+    title = f"{DASHBOARD_TITLE} with {filters}" if filters else DASHBOARD_TITLE
+    return markdown(title, by_page(results))
 
 
 DOCUMENTS = {
@@ -99,19 +69,38 @@ def in_reading_order(result: DataFrame) -> DataFrame:
     return result.orderBy(*map(F.asc_nulls_last, ranks_first))
 
 
-def _document(spark: SparkSession, source: str, title: str, sections: Mapping[str, Job]) -> str:
-    def section(heading: str, job: Job) -> str:
-        return f"## {heading}\n\n{_table(job(spark, source))}"
+def by_title(results: Mapping[Section, DataFrame]) -> dict[str, DataFrame]:
+    """Results under the titles of their sections."""
+    return {section.title: rows for section, rows in results.items()}
+
+
+def by_page(results: Mapping[Section, DataFrame]) -> dict[str, DataFrame]:
+    """The results of the dashboard's visuals under a heading for each page that shows them."""
+    return {
+        f"{page.title()}: {visual.title}": results[visual]
+        for page, visuals in DASHBOARD_PAGES.items()
+        for visual in visuals
+    }
+
+
+def markdown(title: str, results: Mapping[str, DataFrame]) -> str:
+    """A document with every row of each result. All are aggregates, with a row per label or bin."""
+
+    def section(heading: str, result: DataFrame) -> str:
+        rows = in_reading_order(result).collect()
+        lines = map(_line, [result.columns, ["---"] * len(result.columns), *rows])
+        return "\n".join([f"## {heading}\n", *lines])
 
-    parts = concurrently(spark, *(partial(section, *entry) for entry in sections.items()))
+    spark = next(iter(results.values())).sparkSession
+    parts = concurrently(spark, *(partial(section, *entry) for entry in results.items()))
     return "\n\n".join([f"# {title}", *parts])
 
 
-def _table(result: DataFrame) -> str:
-    rows = in_reading_order(result).take(ROWS_PER_TABLE + 1)
-    lines = map(_line, [result.columns, ["---"] * len(result.columns), *rows[:ROWS_PER_TABLE]])
-    note = f"\n\nThese are the first {ROWS_PER_TABLE} rows." if len(rows) > ROWS_PER_TABLE else ""
-    return "\n".join(lines) + note
+def _compute(
+    sections: Iterable[Section], tables: Tables, **options: object
+) -> dict[Section, DataFrame]:
+    steps = {section: partial(section.compute, tables, **options) for section in sections}
+    return dict(zip(steps, concurrently(tables.spark, *steps.values())))
 
 
 def _line(values: Iterable[object]) -> str:

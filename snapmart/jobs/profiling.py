@@ -3,30 +3,29 @@
 Nothing is repaired here, repeated rows count, and text is compared exactly.
 """
 
-import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.operators.sizing import materialize
 from snapmart.plans import column_profile, exploration
 from snapmart.rules import SNAPSHOT_DATE
 from snapmart.sources.tables import read_raw
+from snapmart.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
-PREVIEW_ROWS = 3
-
-
-def explore_raw_snapshot(spark: SparkSession, source: str) -> DataFrame:
+def explore_raw_snapshot(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """The key findings in one row: size, distinct counts, median salary and the main defects.
 
-    The log gets the shape, the column types, a preview and the findings in words.
+    The shape, the column types, a preview and the findings in words are logged, and kept in the
+    warehouse as the report ``exploration``.
     """
     raw = read_raw(spark, source)
     findings = materialize(exploration.key_findings(raw)).frame
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s", _describe(raw, findings.first()))
+    with Warehouse.at(spark, warehouse).draft() as draft:
+        draft.report("exploration", exploration.overview(raw, findings.first()))
     return findings
 
 
@@ -134,23 +133,3 @@ def hire_date_span(spark: SparkSession, source: str) -> DataFrame:
 def hiring_heatmap(spark: SparkSession, source: str) -> DataFrame:
     """The hires as a matrix of years and months, with each year's total."""
     return exploration.hiring_heatmap(read_raw(spark, source))
-
-
-def _describe(raw: DataFrame, findings: Row) -> str:
-    def defect(name: str) -> str:
-        return f"{findings[name]:,} ({findings[f'{name}_pct'] or 0:.2f}%)"
-
-    median = findings.median_valid_salary
-    lines = [
-        f"The snapshot has {findings.total_records:,} rows and {len(raw.columns)} columns.",
-        "Columns: " + ", ".join(f"{name} {data_type}" for name, data_type in raw.dtypes),
-        *(f"Preview: {row.asDict()}" for row in raw.take(PREVIEW_ROWS)),
-        f"Employees: {findings.unique_employees:,}",
-        f"Departments: {findings.departments:,}",
-        f"Job levels: {findings.job_levels:,}",
-        "Median valid salary: " + ("none" if median is None else f"{median:,.2f}"),
-        f"Salaries of zero or less: {defect('nonpositive_salaries')}",
-        f"Too young for their experience: {defect('age_violations')}",
-        f"Without a rating: {defect('missing_ratings')}",
-    ]
-    return "\n".join(lines)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from snapmart.layers import clean
 from snapmart.plans import clean_quality, cleaning, mart_quality
 from snapmart.plans.mart import Mart
-from snapmart.rules import SNAPSHOT_DATE
 from snapmart.sources.tables import open_tables, read_landing, read_raw
 
 
@@ -26,25 +25,28 @@ def repair_impact_by_department(spark: SparkSession, source: str) -> DataFrame:
     return clean_quality.repair_impact(cleaning.repair_snapshot(read_raw(spark, source)))
 
 
-def check_clean_layer(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def check_clean_layer(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The 21 checks of the clean layer: counts, ids, rules, nulls, domains and repair totals."""
     tables = open_tables(spark, source)
-    rows = clean.read_or_derive(tables, as_of)
-    return clean_quality.check_suite(read_landing(tables), rows, clean.read_labels(tables), as_of)
+    raw, as_of = read_landing(tables), clean.snapshot_date(tables, as_of)
+    return clean_quality.check_suite(raw, clean.read_or_derive(tables, as_of), as_of)
+
+
+def clean_layer_scorecard(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """PASS or FAIL for each of the 18 checks of the quality report, with the counts behind it."""
+    tables = open_tables(spark, source)
+    raw, as_of = read_landing(tables), clean.snapshot_date(tables, as_of)
+    return clean_quality.scorecard(raw, clean.read_or_derive(tables, as_of), as_of)
 
 
 def clean_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     """The rows that break the clean table's key and rules, before and after the repairs."""
     tables = open_tables(spark, source)
-    raw, cleaned = read_landing(tables), clean.read_or_derive(tables)
-    before = clean_quality.layer_violations("raw", raw, ids=raw)
-    after = clean_quality.layer_violations("clean", cleaned, ids=clean.read_labels(tables))
-    return before.unionByName(after)
+    before = clean_quality.layer_violations("raw", read_landing(tables))
+    return before.unionByName(clean_quality.layer_violations("clean", clean.read_or_derive(tables)))
 
 
-def clean_summary_report(
-    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DATE
-) -> DataFrame:
+def clean_summary_report(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The snapshot in nine lines of text: its size, distinct counts, hire years and tenures."""
     return clean_quality.summary_report(clean.read_labels(open_tables(spark, source), as_of))
 

@@ -53,6 +53,14 @@ _EXPECTED_COLUMNS = (
     "hire_date",
 )
 
+_EXPECTED_TO_FIND_NOTHING = (
+    *_RULE_CHECKS,
+    *("Invalid job_level", "Salary > 1M", "future_hire_dates", "invalid_hire_year"),
+    *(f"NULL - {column}" for column in _EXPECTED_COLUMNS if column != "age"),
+)
+
+_ANY_ISSUE = " OR ".join(rules.ISSUES.values())
+
 
 def row_checks(clean: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
     """One row with a count for each check that needs nothing but a scan of the clean rows."""
@@ -77,19 +85,14 @@ def null_check(column: str) -> str:
     return f"NULL - {column}"
 
 
-def check_suite(
-    raw: DataFrame, clean: DataFrame, ids: DataFrame, as_of: date = rules.SNAPSHOT_DATE
-) -> DataFrame:
-    """The quality suite of the clean layer: ``check_name``, ``cnt`` and, for rules, ``pct``.
-
-    The ``ids`` of the clean rows come separately, so that counting them involves no repairs.
-    """
+def check_suite(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
+    """The quality suite of the clean layer: ``check_name``, ``cnt`` and, for rules, ``pct``."""
     counts = row_checks(clean, as_of).withColumn("all_rows", F.col(CLEAN_ROWS))
     pct = F.when(F.col("check_name").isin(*_RULE_CHECKS), percent("cnt", "all_rows"))
     return union_all(
         [
             raw.selectExpr(f"'{RAW_ROWS}' AS check_name", "count(*) AS cnt"),
-            count_distinct(ids, "employee_id", "cnt").withColumn("check_name", F.lit(UNIQUE_IDS)),
+            count_distinct(clean, "employee_id", "cnt").withColumn("check_name", F.lit(UNIQUE_IDS)),
             as_rows(counts, "check_name", "cnt", keep=["all_rows"]).select(
                 "check_name", "cnt", pct.alias("pct")
             ),
@@ -97,18 +100,35 @@ def check_suite(
     )
 
 
-def scorecard(suite: DataFrame) -> DataFrame:
-    """The suite with the count ``expected`` of each check and a ``status``.
+def scorecard(raw: DataFrame, clean: DataFrame, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
+    """Each check of the quality report with its ``cnt``, the count ``expected``, and a ``status``.
 
-    Every landing row should give one clean row with an id of its own. Totals are not judged.
+    Every landing row should give one clean row with an id of its own, exactly the rows with an
+    issue should be flagged, and no other check should find a row.
     """
-    name = F.col("check_name")
-    raw_rows = F.expr(f"max(IF(check_name = '{RAW_ROWS}', cnt, NULL)) OVER ()")
-    expected = F.when(name.isin(CLEAN_ROWS, UNIQUE_IDS), raw_rows).when(
-        ~name.isin(RAW_ROWS, *_REPAIR_TOTALS), 0
+    without_id = f"sign(`{null_check('employee_id')}`)"
+    checks = {
+        **{name: (f"`{name}`", "0", "NULL") for name in _EXPECTED_TO_FIND_NOTHING},
+        "Row count - raw vs clean": (f"`{CLEAN_ROWS}`", "raw_rows", "NULL"),
+        UNIQUE_IDS: ("ids", f"`{CLEAN_ROWS}`", "NULL"),
+        "Duplicate IDs": (f"`{CLEAN_ROWS}` - ids - bigint({without_id})", "0", "NULL"),
+        "Correction flags total": ("corrected_rows", "any_issue", "total_corrections"),
+    }
+    lines = ", ".join(
+        f"struct('{name}' AS check_name, {cnt} AS cnt, bigint({expected}) AS expected, "
+        f"bigint({corrections}) AS corrections)"
+        for name, (cnt, expected, corrections) in checks.items()
+    )
+    counts = side_by_side(
+        row_checks(clean, as_of),
+        count_distinct(clean, "employee_id", "ids"),
+        raw.selectExpr("count(*) AS raw_rows", f"count_if({_ANY_ISSUE}) AS any_issue"),
+    )
+    return (
+        counts.fillna(0)
+        .selectExpr(f"inline(array({lines}))")
+        .withColumn("status", pass_or_fail("cnt = expected"))
     )
-    status = F.when(F.isnotnull("expected"), pass_or_fail("cnt = expected"))
-    return suite.drop("pct").withColumn("expected", expected).withColumn("status", status)
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
@@ -116,17 +136,11 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     return repeated_keys(rows.where("employee_id IS NOT NULL"), ["employee_id"])
 
 
-def layer_violations(layer: str, rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of a layer that break the clean table's primary key and row constraints.
-
-    The ``ids`` of the rows come separately. If two layers have theirs from the same table, Spark
-    shuffles them only once.
-    """
+def layer_violations(layer: str, rows: DataFrame) -> DataFrame:
+    """The rows of a layer that break the clean table's primary key and row constraints."""
     checks = {"employee_id_not_null": "employee_id IS NOT NULL", **_ROW_CONSTRAINTS}
-    return count_violations(
-        ConstrainedTable(layer, rows, checks=checks),
-        ConstrainedTable(layer, ids, unique={"employee_id_unique": ["employee_id"]}),
-    ).withColumnRenamed("table_name", "layer")
+    table = ConstrainedTable(layer, rows, checks, unique={"employee_id_unique": ["employee_id"]})
+    return count_violations(table).withColumnRenamed("table_name", "layer")
 
 
 def summary_report(rows: DataFrame) -> DataFrame:
@@ -162,7 +176,7 @@ def summary_report(rows: DataFrame) -> DataFrame:
 
 def issue_counts(raw: DataFrame) -> DataFrame:
     """How many landing rows each repairable issue affects, and how many have any."""
-    issues = {**rules.ISSUES, "any_issue": " OR ".join(rules.ISSUES.values())}
+    issues = {**rules.ISSUES, "any_issue": _ANY_ISSUE}
     counts = raw.agg(F.expr("count(*) AS all_rows"), *counts_of(issues))
     return as_rows(counts, "issue", "records", keep=["all_rows"]).select(
         "issue", "records", percent("records", "all_rows").alias("pct")

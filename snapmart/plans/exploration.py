@@ -1,9 +1,10 @@
 """The tables behind the exploratory charts of the unrepaired snapshot."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapmart import rules
@@ -34,6 +35,46 @@ _DEFECTS = {
 }
 _ANOMALIES = {"nonpositive_salary": rules.INVALID_SALARY, "age_experience": rules.TOO_YOUNG}
 
+PREVIEW_ROWS = 3
+
+
+@dataclass(frozen=True)
+class Overview:
+    rows: int
+    columns: int
+    column_types: dict[str, str]
+    preview: list[dict[str, object]]
+    findings: list[str]
+
+    def __str__(self) -> str:
+        types = ", ".join(f"{name} {kind}" for name, kind in self.column_types.items())
+        shape = f"The snapshot has {self.rows:,} rows and {self.columns} columns: {types}."
+        return "\n".join([shape, *(f"Preview: {row}" for row in self.preview), *self.findings])
+
+
+def overview(raw: DataFrame, findings: Row) -> Overview:
+    """The shape, the column types, a preview, and the row of ``key_findings`` in words."""
+
+    def defect(name: str) -> str:
+        return f"{findings[name]:,} ({findings[f'{name}_pct'] or 0:.2f}%)"
+
+    median = findings.median_valid_salary
+    return Overview(
+        rows=findings.total_records,
+        columns=len(raw.columns),
+        column_types=dict(raw.dtypes),
+        preview=[row.asDict() for row in raw.take(PREVIEW_ROWS)],
+        findings=[
+            f"Employees: {findings.unique_employees:,}",
+            f"Departments: {findings.departments:,}",
+            f"Job levels: {findings.job_levels:,}",
+            "Median valid salary: " + ("none" if median is None else f"{median:,.2f}"),
+            f"Salaries of zero or less: {defect('nonpositive_salaries')}",
+            f"Too young for their experience: {defect('age_violations')}",
+            f"Without a rating: {defect('missing_ratings')}",
+        ],
+    )
+
 
 def key_findings(raw: DataFrame) -> DataFrame:
     """One row: the size, the distinct counts, the median salary and the three main defects."""

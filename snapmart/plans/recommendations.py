@@ -135,13 +135,15 @@ def _finding(mart: Mart, topic: Topic, number: int) -> DataFrame:
     excess = "actual - expected" if topic.more_is_worse else "expected - actual"
     worst = (
         topic.segments(mart)
-        .where(f"segment IS NOT NULL AND {excess} >= 1")
-        .selectExpr(f"max_by(struct(*), struct({excess}, segment)) AS worst")
+        .withColumn("excess", F.expr(f"double({excess})"))
+        .where("segment IS NOT NULL AND excess >= 1")
+        .selectExpr("max_by(struct(*), struct(excess, segment)) AS worst")
         .select(
             "worst.segment",
             "worst.employees",
             percent("worst.actual", "worst.base").alias("segment_pct"),
             percent("worst.expected", "worst.base").alias("benchmark_pct"),
+            "worst.excess",
         )
     )
     is_found = F.isnotnull("segment")

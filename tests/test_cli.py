@@ -50,13 +50,14 @@ def test_the_report_judges_each_check_and_needs_no_mart(spark, tmp_path, capsys)
     assert main(["report", "quality", source]) == 0
     report = capsys.readouterr().out
     assert [line for line in report.splitlines() if "FAIL" in line] == [
-        "| Invalid job_level | 1 | 0 | FAIL |",
-        "| Unique employee_ids | 1 | 2 | FAIL |",
+        "| Duplicate IDs | 1 | 0 |  | FAIL |",
+        "| Invalid job_level | 1 | 0 |  | FAIL |",
+        "| Unique employee_ids | 1 | 2 |  | FAIL |",
     ]
     assert "mart" not in report
 
 
-@pytest.mark.parametrize(("document", "sections"), [("exploration", 16), ("dashboard", 13)])
+@pytest.mark.parametrize(("document", "sections"), [("exploration", 17), ("dashboard", 15)])
 def test_odd_labels_do_not_break_a_document(spark, tmp_path, capsys, document, sections):
     label = "a|b\nc"
     dimensions = DIMENSIONS | {"mart_department": [{"department_key": 1, "department_name": label}]}
