@@ -101,7 +101,7 @@ def _describe_splits(lines: DataFrame) -> Measured:
 
 
 def _number_lines(lines: DataFrame, splits: Measured) -> DataFrame:
-    """Give each line its ``line_no`` in its file, and its ``place`` among the lines of all files."""
+    """Give each line its ``line_no`` in its file, and its ``place`` in the whole export."""
     in_file = running_totals(splits, ["split_start"], {"file": "lines"}, within=["file_uri"])
     offsets = materialize(
         running_totals(splits.derive(in_file), _SPLIT, {"export": "lines"}).selectExpr(

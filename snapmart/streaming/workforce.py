@@ -4,7 +4,7 @@ Spark's keyed state holds what each employee contributes to the totals. The snap
 into it once, as the oldest version of every employee. After that a batch reads only its changes
 and the state of their employees, and moves the totals by the difference.
 
-Employees share a state entry in small buckets, because a call into Python costs far more than a row.
+Employees share a state entry in small buckets, as a call into Python costs far more than a row.
 """
 
 import json

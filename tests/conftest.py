@@ -37,13 +37,13 @@ def any_spark(request, spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about 2,000 employees."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Realistic tables of about 20,000 employees."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,9 @@ def empty_dir(tmp_path_factory) -> str:
 def root(tmp_path) -> str:
     """The folder of a warehouse to which nothing has been published."""
     return str(tmp_path / "warehouse")
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

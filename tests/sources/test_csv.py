@@ -105,7 +105,8 @@ def test_ordinary_lines_are_not_shuffled_even_if_no_table_is_broadcast(spark, tm
 
 @pytest.mark.parametrize("pattern", ["", "*.csv", "_hidden.csv"])
 def test_a_file_that_spark_would_pass_over_is_named(spark, tmp_path, pattern):
-    write_csv_files(tmp_path, dict.fromkeys(["seen.csv", "_hidden.csv", "_SUCCESS"], [csv_record()]))
+    names = ["seen.csv", "_hidden.csv", "_SUCCESS"]
+    write_csv_files(tmp_path, dict.fromkeys(names, [csv_record()]))
     with pytest.raises(IncompleteDataError, match=r"Rename: \S*/_hidden.csv$"):
         load_raw_csv(spark, str(tmp_path / pattern))
 
