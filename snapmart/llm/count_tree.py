@@ -6,7 +6,7 @@ corner of a bounding box bounds the overlap with every set inside it (Zhang and
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,7 +26,7 @@ class _Box:
 class CountTree:
     """Sets of sorted shingle hashes as points, with an R-tree over the ``indexed`` ones."""
 
-    def __init__(self, sets: Sequence[np.ndarray], indexed: np.ndarray, threshold: Fraction) -> None:
+    def __init__(self, sets: list[np.ndarray], indexed: np.ndarray, threshold: Fraction) -> None:
         self._sets = sets
         self._threshold = threshold
         self._sizes = np.array([len(shingles) for shingles in sets])

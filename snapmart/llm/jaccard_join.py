@@ -4,11 +4,10 @@ The pairs are found by R-trees of count vectors (``count_tree``). One tree over
 could neither be distributed nor prune much, so the corpus is first divided without losing a pair:
 
 1. Documents with equal sets are linked at once, and one of them stands for all.
-2. Similar sets share a signature (``signatures``). All holders of a signature join the *cell* of
-   its first holder, so every similar pair meets in a cell, and a document is in few cells or none.
-3. A cell is dealt into *tiles* of bounded size, and each tile is joined with itself by its tree.
-   A cell of several tiles is dealt twice, which connects a huge group of near copies at linear cost.
-4. In such a cell, the documents still outside its largest component then probe all of its tiles.
+2. Similar sets share a signature (``signatures``), which brings them into one cell (``cells``).
+3. Each tile of a cell is joined with itself by its tree. Most cells are a single tile.
+4. In a cell of several tiles, the documents that are still outside its largest component, and that
+   a count of their shared shingles does not rule out, probe the trees of all its tiles.
 
 Links inside a group that is connected already are not sought, so no group is expanded into pairs.
 """
@@ -21,23 +20,20 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.files import staged
+from snapmart.llm import cells
 from snapmart.llm.arrays import portions, shingle_sets
+from snapmart.llm.cells import ROLE, ROW
 from snapmart.llm.columns import INPUT_ROW, carry, restore
 from snapmart.llm.components import components, relabel
 from snapmart.llm.count_tree import CountTree
 from snapmart.llm.signatures import fit_signer
 from snapmart.llm.tasks import Batches, map_batches
-from snapmart.operators.joins import find_hot_keys, lookup
 from snapmart.operators.sizing import Measured, materialize
-
-# Rows that share an id are told apart by a hash of their text.
-_ROW = ["doc_id", "text_key"]
-# However long or short the documents, a full tile has between these numbers of them.
-_TILE_DOCUMENTS = (8, 2048)
+from snapmart.operators.sparse import sparse_lookup
 
 
 def link_near_duplicates(
@@ -60,17 +56,13 @@ def link_near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
 
     with staged(_signed(texts, shingle_words, ratio), "signed-documents") as signed:
-        linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        originals, links = _set_copies_aside(linkable)
-        members = _sized_cells(_cells(originals), linkable, tile_shingles)
-
-        dealt = _with_text(texts, _deal(members))
-        links = materialize(links.union(_join_tiles(dealt, shingle_words, ratio))).frame
+        originals, links = _set_copies_aside(signed.where("n_shingles > 0 AND doc_id IS NOT NULL"))
+        members = cells.form_cells(originals, tile_shingles)
+        within_tiles = _join_tiles(texts, cells.deal(members), shingle_words, ratio)
+        links = materialize(links.union(within_tiles)).frame
         labels = components(links)
-        crossing = _deal_outsiders(members, labels) if members.metrics["in_split_cells"] else None
-        if crossing and crossing.rows:
-            more = _join_tiles(_with_text(texts, crossing), shingle_words, ratio)
-            labels = components(links.union(more))
+        if members.metrics["in_split_cells"] and (rest := cells.unsettled(members, labels)).rows:
+            labels = components(links.union(_join_across(texts, rest, shingle_words, ratio)))
 
         alone = signed.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
         return materialize(relabel(alone, "component_id", labels)).frame
@@ -91,7 +83,7 @@ def drop_near_duplicates(
         .drop("count"),
         repeated="count_if(leads)",
     )
-    judged = lookup(carry(docs, F.col("doc_id").cast("long")), verdicts, ["doc_id"])
+    judged = sparse_lookup(carry(docs, F.col("doc_id").cast("long")), verdicts, ["doc_id"])
     kept = judged.where("leads IS NULL").select(INPUT_ROW)
     if verdicts.metrics["repeated"]:
         row = F.col(INPUT_ROW)
@@ -110,7 +102,7 @@ def _signed(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFr
             sets = shingle_sets(portion["text"], shingle_words)
             yield pa.record_batch(
                 {
-                    **{name: portion[name] for name in _ROW},
+                    **{name: portion[name] for name in ROW},
                     "n_shingles": sets.lengths,
                     "digest": [sha256(shingles).digest()[:16] for shingles in sets],
                     "signatures": signer.value.sign(sets).as_longs(),
@@ -129,93 +121,36 @@ def _set_copies_aside(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where("n > 1")
         .drop("n")
     )
-    marked = lookup(signed, copied, ["digest"])
+    marked = sparse_lookup(signed, copied, ["digest"])
     links = marked.where("doc_id != b").selectExpr("doc_id AS a", "b")
     return marked.where("original IS NULL OR original = point"), links
 
 
-def _cells(originals: DataFrame) -> DataFrame:
-    """Rows of ``cell`` and ``point``. A cell is named after the point that founds it."""
-    held = originals.select("point", F.explode("signatures").alias("signature"))
-    first_holder = F.min("point").over(Window.partitionBy("signature"))
-    is_hot = find_hot_keys(held, ["signature"])
-    if is_hot is None:
-        placed = held.withColumn("cell", first_holder)
-    else:
-        hot = held.where(is_hot)
-        founders = materialize(hot.groupBy("signature").agg(F.min("point").alias("cell")))
-        placed = held.where(~is_hot).withColumn("cell", first_holder)
-        placed = placed.unionByName(lookup(hot, founders, ["signature"], "inner"))
-    joiners = placed.where("cell != point")
-    return joiners.select("cell", F.explode(F.array("cell", "point")).alias("point")).distinct()
-
-
-def _sized_cells(cells: DataFrame, signed: DataFrame, tile_shingles: int) -> Measured:
-    """The members of all cells, each with the share of a tile that it fills and its cell's tiles."""
-    fewest, most = _TILE_DOCUMENTS
-    load = F.expr(f"least(greatest(n_shingles / {tile_shingles}, 1 / {most}), 1 / {fewest})")
-    points = signed.select("point", *_ROW, load.alias("load"))
-    members = materialize(lookup(points, materialize(cells), ["point"], "inner")).frame
-    sizes = materialize(members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("tiles")))
-    return materialize(
-        lookup(members, sizes, ["cell"], "inner"), in_split_cells="count_if(tiles > 1)"
-    )
-
-
-def _part(parts: str, deal: Column | int) -> Column:
-    return F.pmod(F.xxhash64("point", F.lit(deal)), F.col(parts))
-
-
-def _deal(members: Measured) -> Measured:
-    """The tiles in which each member is both indexed and a probe."""
-    deals = members.frame.withColumn("deal", F.expr("explode(sequence(1, least(tiles, 2)))"))
-    return materialize(
-        deals.select(
-            *_ROW,
-            F.xxhash64("cell", "deal", _part("tiles", F.col("deal"))).alias("tile"),
-            F.col("doc_id").alias("label"),
-            F.lit(True).alias("probes"),
-            F.lit(True).alias("indexed"),
-        )
-    )
-
-
-def _deal_outsiders(members: Measured, labels: Measured) -> Measured:
-    """The tiles in which each part of a split cell meets each part of that cell's outsiders."""
-    split = members.frame.where("tiles > 1").withColumn("label", F.col("doc_id"))
-    split = materialize(relabel(split, "label", labels)).frame
-    loads = split.groupBy("cell", "label").agg(F.sum("load").alias("load"))
-    unsettled = materialize(
-        loads.groupBy("cell")
-        .agg(
-            F.max_by("label", F.struct("load", "label")).alias("largest"),
-            F.ceil(F.sum("load") - F.max("load")).alias("outsider_tiles"),
-        )
-        .where("outsider_tiles > 0")
-    )
-    rows = lookup(split, unsettled, ["cell"], "inner")
-    indexed = rows.withColumn("theirs", F.expr("explode(sequence(0, outsider_tiles - 1))"))
-    indexed = indexed.withColumns({"ours": _part("tiles", 0), "probes": F.lit(False)})
-    probes = rows.where("label != largest")
-    probes = probes.withColumn("ours", F.expr("explode(sequence(0, tiles - 1))"))
-    probes = probes.withColumns({"theirs": _part("outsider_tiles", 0), "probes": F.lit(True)})
-    return materialize(
-        indexed.unionByName(probes).selectExpr(
-            *_ROW, "xxhash64(cell, ours, theirs) AS tile", "label", "probes", "NOT probes AS indexed"
-        )
-    )
+def _join_across(
+    texts: DataFrame, unsettled: Measured, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """The links between the components of split cells that no single tile has found."""
 
+    def spell_out(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            sets = shingle_sets(portion["text"], shingle_words).as_longs()
+            yield portion.drop_columns("text").append_column("shingles", sets)
 
-def _with_text(texts: DataFrame, tiles: Measured) -> DataFrame:
-    return lookup(texts, tiles, _ROW, "inner").select("tile", "label", "probes", "indexed", "text")
+    members = sparse_lookup(texts, unsettled, ROW, "inner").select("cell", "point", "label", "text")
+    schema = "cell long, point long, label long, shingles array<long>"
+    with staged(map_batches(members, spell_out, schema), "shingle-sets") as sets:
+        contenders = cells.contenders(unsettled.frame, sets, threshold)
+    return _join_tiles(texts, cells.deal_across(contenders), shingle_words, threshold)
 
 
-def _join_tiles(tiles: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+def _join_tiles(
+    texts: DataFrame, tiles: Measured, shingle_words: int, threshold: Fraction
+) -> DataFrame:
     """The links between labels that the tree of each tile finds."""
 
     def read(batches: Batches) -> Iterator[tuple]:
         for portion in portions(batches):
-            roles = (portion[name].to_pylist() for name in ("tile", "label", "probes", "indexed"))
+            roles = (portion[name].to_pylist() for name in ROLE)
             yield from zip(*roles, shingle_sets(portion["text"], shingle_words))
 
     def join(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -224,10 +159,12 @@ def _join_tiles(tiles: DataFrame, shingle_words: int, threshold: Fraction) -> Da
             # A row that the input repeats comes as often here, but is held once.
             distinct = {(*roles, shingles.tobytes()): shingles for *roles, shingles in members}
             _, labels, probes, indexed, _ = zip(*distinct)
-            tree = CountTree(list(distinct.values()), np.flatnonzero(indexed), threshold)
-            links += tree.links(np.flatnonzero(probes), np.array(labels))
+            if any(indexed):
+                tree = CountTree(list(distinct.values()), np.flatnonzero(indexed), threshold)
+                links += tree.links(np.flatnonzero(probes), np.array(labels))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.record_batch({"a": a, "b": b})
 
-    by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
+    dealt = sparse_lookup(texts, tiles, ROW, "inner").select(*ROLE, "text")
+    by_tile = dealt.repartition("tile").sortWithinPartitions("tile")
     return map_batches(by_tile, join, "a long, b long")

@@ -4,7 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
-from snapmart.llm import queries
+from snapmart.llm import cells, queries
 from snapmart.llm.components import components
 from snapmart.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
 from snapmart.llm.statements import statement
@@ -59,6 +59,16 @@ def test_groups_near_the_threshold_in_cells_of_many_tiles(any_spark):
     assert_same_rows(rows_of(linked), all_pairs(texts))
 
 
+def test_texts_that_only_share_a_long_passage_are_not_compared_tile_by_tile(spark, monkeypatch):
+    texts = [f"{prose('passage', 90)} {prose(no, 14)}" for no in range(100)]
+    texts += [f"{texts[0]} ending", f"{texts[1]} ending"]
+    dealt, deal_across = [], cells.deal_across
+    monkeypatch.setattr(cells, "deal_across", lambda rows: dealt.append(rows) or deal_across(rows))
+    linked = link_near_duplicates(documents(spark, texts), tile_shingles=1)
+    assert_same_rows(rows_of(linked), all_pairs(texts))
+    assert {row.doc_id for row in dealt[0].collect()} <= {0, 1, 100, 101}
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{no}" for no in range(23)]
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:])]
@@ -74,7 +84,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashes(table(spark, "doc_id long, text string", rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(rows_of(kept.select("doc_id", "text")), [rows[no] for no in (1, 2, 3, 6, 7, 8)])
+    assert_same_rows(rows_of(kept.select("doc_id", "text")), rows[1:4] + rows[6:])
 
 
 def test_an_empty_table_has_no_groups(spark):
