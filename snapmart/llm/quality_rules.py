@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.columns import WORD, let, or_empty, words
+from snapmart.llm.columns import WORD, carry, let, or_empty, restore, words
 from snapmart.operators.sizing import materialize
+from snapmart.operators.sparse import sparse_lookup
 
 GOOD, BAD = 1, -1
 
@@ -72,7 +73,7 @@ class LabelModel:
     accuracies: Mapping[str, float]
 
     def verdict(self, measured: Column) -> Column:
-        """A struct of ``base_failed``, ``kept``, the posterior ``quality`` and the ``objections``."""
+        """A struct of ``base_failed``, ``kept``, the posterior ``quality`` and ``objections``."""
 
         def of_votes(s: Column, votes: Column) -> Column:
             weighted = (votes[n] * _logit(a) for n, a in enumerate(self.accuracies.values()))
@@ -98,16 +99,16 @@ def judge_documents(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataF
     and each get a verdict, a null id is passed on, other columns are ignored, and an empty table
     gives no rows.
     """
-    measured = materialize(docs.select("doc_id", signals("text").alias("signals"))).frame
-    model = fit_label_model(measured, F.col("signals"), rules)
-    judged = measured.withColumn("verdict", model.verdict(F.col("signals")))
-    return judged.select("doc_id", "signals.*", "verdict.*")
+    return _judge(docs, F.col("doc_id"), rules=rules)
 
 
 def keep_good_documents(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, unchanged. Two scans spare a shuffle of the text."""
-    measured = signals("text")
-    return docs.where(fit_label_model(docs, measured, rules).verdict(measured).kept)
+    """The rows that ``judge_documents`` keeps, unchanged and where they are."""
+    # Rows that share an id are told apart by a hash of their text.
+    keys = {"doc_id": F.col("doc_id"), "text_key": F.xxhash64("text").alias("text_key")}
+    rejected = _judge(docs, *keys.values(), rules=rules).where("NOT kept").select(*keys)
+    rows, rejected = carry(docs, *keys.values()), materialize(rejected.distinct())
+    return restore(sparse_lookup(rows, rejected, list(keys), "left_anti", nulls_match=True))
 
 
 def fit_label_model(rows: DataFrame, measured: Column, rules: Mapping[str, Rule]) -> LabelModel:
@@ -156,6 +157,13 @@ def signals(text: Column | str) -> Column:
     )
 
 
+def _judge(docs: DataFrame, *keys: Column, rules: Mapping[str, Rule]) -> DataFrame:
+    measured = materialize(docs.select(*keys, signals("text").alias("signals"))).frame
+    model = fit_label_model(measured, F.col("signals"), rules)
+    judged = measured.withColumn("verdict", model.verdict(F.col("signals")))
+    return judged.select("*", "signals.*", "verdict.*").drop("signals", "verdict")
+
+
 def _repeated_words(tokens: Column) -> Column:
     """The number of words that lie in a window which occurs more than once in the text."""
     windows = tokens
@@ -163,7 +171,7 @@ def _repeated_words(tokens: Column) -> Column:
         windows = _twice_as_long(windows, 2**power)
 
     def covered(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start")))
+        placed = F.transform(hashes, lambda h, n: F.struct(h.alias("hash"), n.alias("start")))
         repeated = let(F.sort_array(placed), _starts_with_equal_neighbour)
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_repeat, let(repeated, _words_in_windows)).otherwise(0)
