@@ -7,8 +7,8 @@
 3. A source's documents are laid end to end in a seeded order, again and again if need be, and cut
    into blocks. Its quotas are served from these blocks in turn.
 
-The documents are shuffled once, by source and by a range of the seeded order, so a source of any
-size is spread over all tasks.
+The documents are shuffled once, by ranges of the seeded order that hold about equally many, so a
+source of any size is spread evenly over the tasks.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ from snapmart.session import shuffle_partitions
 # An average source and a shard have this many blocks at least, so that rounding hardly matters.
 _RESOLUTION = 1024
 _BIDS_PER_PAGE = 4096
-_RANGES_PER_SHUFFLE_PARTITION = 4
+_RANGES_PER_SHUFFLE_PARTITION = 64
 
 
 @dataclass(frozen=True)
@@ -42,29 +42,32 @@ class Mix:
         return _quotas(self.seats)
 
     def selection(self) -> DataFrame:
-        """Every input row, with its ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Every input row, with ``size``, ``source_size``, ``target`` and the words ``taken``."""
         return restore(self._placed, "size", "source_size", "target", "taken")
 
     def documents(self) -> DataFrame:
-        """The mix itself: an input row for each time it is taken, with ``repeat`` and ``shard``.
+        """The mix itself: an input row for each time it is taken, numbered from 0 by ``repeat``.
 
-        A document goes to the shard of the block in which it starts. Where a source's last block
-        ends inside a document, that ``text`` is cut after the last word taken, and ``is_cut``.
+        Where a source's last block ends inside a document, that ``text`` is cut after the last
+        word taken, and ``is_cut``.
         """
+        return restore(self._copies(), "text", "repeat", "is_cut")
+
+    def sharded_documents(self) -> DataFrame:
+        """The ``documents``, each with the ``shard`` of the block in which it starts."""
+        block = F.expr(f"(position + repeat * source_size) div {self.block_words}")
+        copies = self._copies().withColumn("block", block)
+        dealt = lookup(copies, self.seats, ["source", "block"], "inner", nulls_match=True)
+        return restore(dealt, "text", "repeat", "is_cut", "shard")
+
+    def _copies(self) -> DataFrame:
         repeats = F.sequence(F.lit(0), F.expr("(taken - 1) div size"))
         copies = self._placed.where("taken > 0").withColumn("repeat", F.explode(repeats))
         wanted, text = F.expr("taken - repeat * size"), F.col(INPUT_ROW)["text"]
         spaced_words = F.regexp_extract_all(text, F.lit(rf"\G\s*{WORD}"), 0)
         cut = F.array_join(F.slice(spaced_words, 1, wanted.cast("int")), "")
-        copies = copies.withColumns(
-            {
-                "text": F.when(wanted < F.col("size"), cut).otherwise(text),
-                "is_cut": wanted < F.col("size"),
-                "block": F.expr(f"(position + repeat * source_size) div {self.block_words}"),
-            }
-        )
-        dealt = lookup(copies, self.seats, ["source", "block"], "inner", nulls_match=True)
-        return restore(dealt, "text", "repeat", "is_cut", "shard")
+        is_cut = wanted < F.col("size")
+        return copies.withColumns({"text": F.when(is_cut, cut).otherwise(text), "is_cut": is_cut})
 
 
 def with_size(docs: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def with_size(docs: DataFrame) -> DataFrame:
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """A ``weight`` per ``source``: the cycle, repeated over the sources by code point, null last."""
+    """A ``weight`` per ``source``: the cycle, repeated in code-point order, null last."""
     sources = materialize(docs.select("source").distinct())
     turn = (F.col("number") - 1) % len(cycle)
     return numbered(sources, [F.asc_nulls_last("source")], "number").select(
@@ -104,10 +107,7 @@ def mix_sources(
     if max_repeats < 1 or shard_words < 1 or (total_words or 0) < 0:
         raise ValueError("max_repeats and shard_words must be positive, total_words not negative.")
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", size), 1)
-    width = 2**63 // (_RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(docs.sparkSession))
-    rows = carry(docs, "doc_id", "source", size.alias("size"), draw.alias("draw"))
-    rows = rows.withColumn("range", F.expr(f"draw div {width}"))
+    rows = _in_seeded_ranges(carry(docs, "doc_id", "source", size.alias("size")), seed)
     ranges = materialize(rows.groupBy("source", "range").agg(F.sum("size").alias("words")))
 
     sizes = ranges.frame.groupBy("source").agg(F.sum("words").alias("source_size"))
@@ -118,12 +118,10 @@ def mix_sources(
 
     granted = _quotas(seats).groupBy("source").agg((F.sum("blocks") * block_words).alias("granted"))
     sources = lookup(targets.frame, materialize(granted), ["source"], nulls_match=True)
-    sources = sources.withColumn("granted", F.expr("least(coalesce(granted, 0), most)"))
-    starts = running_totals(ranges, ["range"], {"words": "words"}, ["source"])
-    starts = lookup(starts, materialize(sources), ["source"], "inner", nulls_match=True).select(
-        "source", "range", "words_before", "source_size", "target", "granted"
+    sources = sources.selectExpr(
+        "source", "source_size", "target", "least(coalesce(granted, 0), most) AS granted"
     )
-    return Mix(block_words, seats, _place(rows, materialize(starts)))
+    return Mix(block_words, seats, _place(rows, ranges, materialize(sources)))
 
 
 def apportion(votes: DataFrame, blocks_per_shard: int) -> Measured:
@@ -153,6 +151,22 @@ def apportion(votes: DataFrame, blocks_per_shard: int) -> Measured:
     )
 
 
+def _in_seeded_ranges(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a ``draw`` that orders each source, and number the ``range`` of draws that it lies in."""
+    counts = materialize(rows.groupBy("source").count(), documents="sum(count)")
+    wanted = _RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranges = f"ceil(count * {wanted / (counts.metrics['documents'] or 1)}D)"
+    layout = running_totals(counts, ["source"], {"ranges": ranges}).selectExpr(
+        "source", "ranges_before", f"{2**62} div {ranges} + 1 AS width"
+    )
+    return (
+        lookup(rows, materialize(layout), ["source"], "inner", nulls_match=True)
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 2))
+        .withColumn("range", F.expr("ranges_before + draw div width"))
+        .drop("ranges_before", "width")
+    )
+
+
 def _targets(
     sizes: DataFrame, weights: DataFrame, total_words: int | None, max_repeats: int
 ) -> Measured:
@@ -191,16 +205,19 @@ def _quotas(seats: Measured) -> DataFrame:
     return seats.frame.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
 
 
-def _place(rows: DataFrame, starts: Measured) -> DataFrame:
+def _place(rows: DataFrame, ranges: Measured, sources: Measured) -> DataFrame:
     """Add each row's ``position`` in its source, and its words that the granted blocks cover."""
     inputs = rows.schema[INPUT_ROW].dataType.names
     last_resort = [F.col(INPUT_ROW)["text"]] if "text" in inputs else []
-    in_range = Window.partitionBy("source", "range").orderBy("draw", "doc_id", *last_resort)
+    in_range = Window.partitionBy("range").orderBy("draw", "doc_id", *last_resort)
     up_to_here = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     whole_passes = "granted div source_size * size"
     last_pass = "least(size, greatest(granted % source_size - position, 0))"
+    starts = running_totals(ranges, ["range"], {"words": "words"}, ["source"])
+    starts = materialize(starts.select("range", "words_before"))
+    placed = lookup(rows.withColumn("up_to_here", up_to_here), starts, ["range"])
     return (
-        lookup(rows, starts, ["source", "range"], "inner", nulls_match=True)
-        .withColumn("position", F.col("words_before") + up_to_here - F.col("size"))
+        lookup(placed, sources, ["source"], nulls_match=True)
+        .withColumn("position", F.expr("words_before + up_to_here - size"))
         .withColumn("taken", F.expr(f"IF(size = 0, 0, {whole_passes} + {last_pass})"))
     )

@@ -73,11 +73,10 @@ def test_the_documents_of_a_mix_fill_each_shards_quotas(spark):
     rows = [(no, "abc"[no % 3], prose(no, 7)) for no in range(300)]
     weights = table(spark, WEIGHTS, [("a", 3.0), ("b", 1.0), ("c", 0.0), ("absent", 5.0)])
     mix = mix_sources(with_size(table(spark, DOCS, rows)), weights, 2_000, shard_words=400)
-    assert_same_rows(
-        rows_of(mix.quotas()), [(no, *quota) for no in range(5) for quota in (("a", 300), ("b", 100))]
-    )
+    quotas = [(shard, *quota) for shard in range(5) for quota in (("a", 300), ("b", 100))]
+    assert_same_rows(rows_of(mix.quotas()), quotas)
     words, per_shard = Counter(), Counter()
-    for doc in mix.documents().collect():
+    for doc in mix.sharded_documents().collect():
         original = rows[doc.doc_id][2]
         assert original.startswith(doc.text) and doc.is_cut == (doc.text != original)
         words[doc.source] += len(words_of(doc.text))
