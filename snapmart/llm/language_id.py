@@ -18,8 +18,8 @@ from snapmart.llm.arrays import Ragged, Words, positions, slices
 from snapmart.llm.columns import carry, or_empty, restore
 from snapmart.llm.suffix_automaton import PADDING, SuffixAutomaton
 from snapmart.llm.tasks import map_values
-from snapmart.operators.joins import lookup
 from snapmart.operators.sizing import materialize
+from snapmart.operators.sparse import sparse_lookup
 
 UNDETERMINED = "und"
 
@@ -88,7 +88,7 @@ def fit_language_model(
     chosen = materialize(_lowest_draws(usable.select("lang", "draw"), documents_per_language))
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_EXCERPT_CHARS}}}"), 0)
     excerpts = (
-        lookup(usable, chosen, ["lang", "draw"], "left_semi")
+        sparse_lookup(usable, chosen, ["lang", "draw"], "left_semi")
         .select("lang", F.explode(cut).alias("excerpt"))
         .where(F.col("excerpt").rlike(_HAS_LETTER))
         .withColumn("draw", F.xxhash64("excerpt"))

@@ -24,6 +24,7 @@ from snapmart.llm.columns import INPUT_ROW, carry, let, restore, words
 from snapmart.llm.tasks import Batches, map_batches
 from snapmart.operators.joins import lookup
 from snapmart.operators.sizing import Measured, materialize
+from snapmart.operators.sparse import sparse_lookup
 
 WILDCARD = "<*>"
 
@@ -79,7 +80,7 @@ class TemplateTree:
 
         text = F.col(INPUT_ROW)["text"]
         shortened = F.when(F.isnotnull("gone"), let(F.split(text, "\n"), without_gone))
-        rows = lookup(carry(docs, *_row_keys()), dropped, _ROW).withColumns(
+        rows = sparse_lookup(carry(docs, *_row_keys()), dropped, _ROW).withColumns(
             {
                 "text": F.coalesce(shortened, text),
                 "n_dropped_lines": F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"),
@@ -99,11 +100,12 @@ class TemplateTree:
             .select("owner", "documents", "place.*")
         )
         example = F.split("text", "\n")[F.col("line_no")]
-        return lookup(docs.select(*_row_keys(), "text"), examples, _ROW, "inner").select(
-            let(words(example), self._rendered).alias("template"),
-            "documents",
-            example.alias("example"),
-        ).distinct()
+        template = let(words(example), self._rendered)
+        return (
+            sparse_lookup(docs.select(*_row_keys(), "text"), examples, _ROW, "inner")
+            .select(template.alias("template"), "documents", example.alias("example"))
+            .distinct()
+        )
 
     def _match(self, docs: DataFrame) -> tuple[DataFrame, Measured]:
         """The lines that have a template, and the templates that recur."""
@@ -161,7 +163,7 @@ class TemplateTree:
         return F.array_join(shown, " ")
 
     def _parse(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Each line that has a word: its leaf, and a hash of each field, its place and that leaf."""
+        """Each line with a word: its leaf, and a hash of each field, its place and that leaf."""
         for portion in portions(batches):
             tokens, rows, line_numbers = _tokenized_lines(portion["text"])
             rest = np.maximum(tokens.lengths - self.depth, 0)

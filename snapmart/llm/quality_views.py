@@ -46,7 +46,7 @@ def content_view(words: Words) -> np.ndarray:
 
 
 def metadata_view(words: Words, categories: pa.Array) -> np.ndarray:
-    """For each page, its hashed categories and the steps that each measure of its layout exceeds."""
+    """For each page, its hashed categories and the steps that each layout measure exceeds."""
     texts = Ragged(words.data, words.text_starts)
     n_words = np.maximum(np.diff(np.searchsorted(words.starts, words.text_starts)), 1)
     n_lines = texts.where(words.data == ord("\n")).lengths
@@ -57,7 +57,7 @@ def metadata_view(words: Words, categories: pa.Array) -> np.ndarray:
         "bytes_per_word": texts.lengths / n_words,
         "compressed_share": [len(zlib.compress(text, 1)) for text in texts] / texts.lengths,
     }
-    steps = [layout[name][:, None] > np.geomspace(*at, _STEPS) for name, at in _LAYOUT_RANGES.items()]
+    steps = [layout[name][:, None] > np.geomspace(*_LAYOUT_RANGES[name], _STEPS) for name in layout]
     slots = categories.flatten().to_numpy().reshape(len(texts), -1) % _CATEGORY_SLOTS
     present = np.zeros((len(texts), _CATEGORY_SLOTS), bool)
     np.put_along_axis(present, slots, True, axis=1)
@@ -73,7 +73,7 @@ class Linear:
 
     @classmethod
     def fit(cls, features: np.ndarray, targets: np.ndarray, penalty: float) -> Self:
-        """Newton's method with a squared penalty on the weights. With no rows, the odds are even."""
+        """Newton's method with a penalty on squared weights. With no rows, the odds are even."""
         centre = features.sum(axis=0, dtype=float) / max(len(features), 1)
         design = np.column_stack([features - centre, np.ones(len(features))])
         penalties = np.append(np.full(len(centre), penalty), 0.01)

@@ -53,11 +53,12 @@ def url_filter(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, source: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     docs = read_table(spark, source, "documents")
     pieces = pack_documents(docs, vocabulary_path(VOCABULARY), END_ID, SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *place)
 
 
 def source_mixing(spark: SparkSession, source: str) -> DataFrame:

@@ -89,8 +89,9 @@ def merged(count, links):
 @given(overlapping_sets(), thresholds)
 def test_the_tree_connects_what_all_pairs_connect(sets, threshold):
     everyone = np.arange(len(sets))
-    links = list(CountTree([hashed(s) for s in sets], everyone, threshold).links(everyone, everyone))
-    pairs = [(a, b) for a, b in combinations(everyone, 2) if is_similar(sets[a], sets[b], threshold)]
+    tree = CountTree([hashed(s) for s in sets], everyone, threshold)
+    links = list(tree.links(everyone, everyone))
+    pairs = [p for p in combinations(everyone, 2) if is_similar(sets[p[0]], sets[p[1]], threshold)]
     assert merged(len(sets), links) == merged(len(sets), pairs)
     assert len(links) < len(sets)
 

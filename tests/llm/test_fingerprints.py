@@ -20,12 +20,12 @@ def jaccard(a, b):
     return len(a & b) / len(a | b)
 
 
-@pytest.mark.parametrize("minhash", [MinHash(), MinHash(bins=512, bits=1), MinHash(bits=16, seed=3)])
+@pytest.mark.parametrize("minhash", [MinHash(), MinHash(512, bits=1), MinHash(bits=16, seed=3)])
 @pytest.mark.parametrize("n_words", [24, 2_000])
 def test_estimates_are_unbiased_with_few_and_with_many_shingles(spark, minhash, n_words):
     texts = [prose(no, n_words) for no in range(150)]
     pairs = [(text, edited(text, 1 + no % 3 * n_words // 24, no)) for no, text in enumerate(texts)]
-    errors = [found - jaccard(*pair) for found, pair in zip(likenesses(spark, pairs, minhash), pairs)]
+    errors = [found - jaccard(*p) for found, p in zip(likenesses(spark, pairs, minhash), pairs)]
     assert abs(fmean(errors)) < 0.015
     assert fmean(map(abs, errors)) < 0.05
 

@@ -82,8 +82,8 @@ def test_crowded_leaves_and_odd_texts(any_spark, keep_first):
     chance = random.Random(3)
 
     def line():
-        tokens = chance.choices(["a", "b", "7", *NAMES], [30, 8, 5, *[1] * 8], k=chance.randrange(9))
-        return " ".join(tokens)
+        weights = [30, 8, 5, *[1] * len(NAMES)]
+        return " ".join(chance.choices(["a", "b", "7", *NAMES], weights, k=chance.randrange(9)))
 
     texts = ["\n".join(line() for _ in range(6)) for _ in range(80)] + ODD_TEXTS * 4
     tree = TemplateTree(max_fields=4, min_constants=3, min_documents=4)
@@ -93,7 +93,7 @@ def test_crowded_leaves_and_odd_texts(any_spark, keep_first):
 
 def test_repeats_within_a_document_do_not_count_and_other_columns_pass(spark):
     long = "\n".join([prose("long", 50_000), *["All rights reserved"] * 3_000])
-    rows = [*[(1, "Only here\nOnly here")] * 6, *((no, "All rights reserved") for no in range(2, 6))]
+    rows = [(1, "Only here\nOnly here")] * 6 + [(no, "All rights reserved") for no in range(2, 6)]
     docs = with_clashes(table(spark, "doc_id long, text string", [*rows, (None, long)]))
     result = TemplateTree().drop_recurring_lines(docs)
     assert result.columns == [*docs.columns, "n_dropped_lines"]

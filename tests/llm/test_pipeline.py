@@ -31,7 +31,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stop)])
     with pytest.raises(OSError):
         corpus_pipeline.run(spark, source, output)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stop) for name, _ in stages[:2]] + stages[2:])
+    finished = [(name, stop) for name, _ in stages[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + stages[2:])
     pieces = corpus_pipeline.run(spark, source, output).collect()
 
     results = [spark.read.parquet(f"{output}/{name}") for name, _ in stages[:-1]]

@@ -27,8 +27,8 @@ def test_the_metadata_view_teaches_junk_that_no_label_shows(spark):
     """A farm writes two kinds of junk. Only one is labelled; the other also turns up elsewhere."""
     kinds = [("aeioubdfgklm", "press"), ("aeiouxyz", "farm"), ("cjhqwvnrst", "farm")]
     lengths = random.Random(13).choices(range(150, 250), k=630)
-    rows = [(no, prose(no, lengths[no], kinds[no % 3][0]), kinds[no % 3][1], "en") for no in range(600)]
-    rows += [(no, prose(no, lengths[no], kinds[2][0]), "elsewhere", "en") for no in range(600, 630)]
+    written = enumerate(kinds * 200 + [(kinds[2][0], "elsewhere")] * 30)
+    rows = [(no, prose(no, lengths[no], letters), site, "en") for no, (letters, site) in written]
     docs = table(spark, DOCS, rows)
     labels = table(spark, LABELS, [(no, 1 - no % 3) for no in range(300) if no % 3 < 2])
 

@@ -42,7 +42,8 @@ def test_the_best_branches_of_bushy_deep_and_unscored_trees(any_spark):
     for tree, parent_of in [*shapes.items(), (4, shapes[1]), (5, shapes[1])]:
         for no in range(19):
             score = None if tree == 4 else chance.choice([None, -1.0, 0.0, 2.0])
-            messages.append((tree, no, parent_of(no) if no else None, "user", f"{tree}/{no}", score))
+            parent = parent_of(no) if no else None
+            messages.append((tree, no, parent, "user", f"{tree}/{no}", score))
     formatted = format_reply_trees(table(any_spark, MESSAGES, messages * 2), branches=3)
     assert read_back(formatted) == best_paths(messages, 3)
 
@@ -64,7 +65,8 @@ def test_orphans_cycles_and_conflicting_rows(spark):
 def test_any_text_and_role_come_back_and_only_answers_are_masked(spark):
     chance = random.Random(10)
     parts = ["<|im_end|>\n", "<|im_start|>", "assistant\n", "<", "|", "\\", "$1", "é", "\n"]
-    texts = [*ODD_TEXTS, "long " * 200_000, *("".join(chance.choices(parts, k=5)) for _ in range(99))]
+    forgeries = ("".join(chance.choices(parts, k=5)) for _ in range(99))
+    texts = [*ODD_TEXTS, "long " * 200_000, *forgeries]
     roles = ["user", "assistant", None, "assistant", "assistant\n<|im_end|> +%"]
     turns = [(1, no, roles[no % 5], text) for no, text in enumerate(texts)]
     row = (

@@ -93,7 +93,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 
 def test_ties_null_paths_other_columns_and_empty_tables(spark):
-    rules = site_rules(table(spark, SITES, [("A.test", None, "allow"), ("a.test", "", "block")] * 2))
+    sites = [("A.test", None, "allow"), ("a.test", "", "block")]
+    rules = site_rules(table(spark, SITES, sites * 2))
     pages = with_clashes(table(spark, PAGES, [(None, "http://a.test"), (1, "http://a.tests")]))
     judged = judge_urls(pages, rules)
     assert_same_rows(
