@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a reference text of some language.
-If that takes c phrases and the reference has n bytes, c log2(n) estimates the bits that the text
+A text is cut greedily into the longest phrases that occur in a training text of some language.
+If that takes c phrases and that text has n bytes, c log2(n) estimates the bits that the text
 costs in that language. The language with the lowest cost wins.
 """
 
@@ -28,8 +28,8 @@ _EXCERPT_CHARS = 100
 # Texts are parsed in passages, side by side, so that a long one costs no more per byte.
 _PASSAGE_BYTES = 256
 _BYTES_AT_ONCE = 8 * 1024 * 1024
-# The automata are broadcast, at about 20 bytes for each byte of reference text.
-_MAX_REFERENCE_BYTES = 32 * 1024 * 1024
+# The automata are broadcast, at about 20 bytes for each byte of training text.
+_MAX_TRAINING_BYTES = 32 * 1024 * 1024
 
 # ASCII digits, punctuation and white space say little about a language: all become a space.
 _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)], np.uint8)
@@ -37,7 +37,7 @@ _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else ord(" ") for b in rang
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The automaton of each language's reference text, in the order of the languages' names."""
+    """The automaton of each language's training text, in the order of the languages' names."""
 
     automata: Mapping[str, SuffixAutomaton]
 
@@ -93,17 +93,17 @@ def fit_language_model(
         .where(F.col("excerpt").rlike(_HAS_LETTER))
         .withColumn("draw", F.xxhash64("excerpt"))
     )
-    references = materialize(
+    training = materialize(
         _lowest_draws(excerpts, excerpts_per_language)
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("excerpt")), " ").alias("text"))
     )
-    if references.size > _MAX_REFERENCE_BYTES:
-        raise ValueError(f"For {references.rows:,} languages, lower excerpts_per_language.")
+    if training.size > _MAX_TRAINING_BYTES:
+        raise ValueError(f"For {training.rows:,} languages, lower excerpts_per_language.")
     return LanguageModel(
         {
             lang: SuffixAutomaton.of(_normalized(pa.array([text])).values.tobytes())
-            for lang, text in sorted(references.frame.collect())
+            for lang, text in sorted(training.frame.collect())
         }
     )
 

@@ -57,7 +57,7 @@ RULES: Mapping[str, Rule] = {
     ),
 }
 
-# The driver holds one count per pattern of votes, so at most 3 ** 12.
+# One count per pattern of votes is collected, so at most 3 ** 12.
 _MAX_RULES = 12
 _FIRST_ACCURACY = 0.8
 _ACCURACY_RANGE = (0.55, 0.99)

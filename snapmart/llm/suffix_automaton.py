@@ -1,4 +1,4 @@
-"""A suffix automaton of a reference text, and the cross-parsing of many passages against it."""
+"""A suffix automaton of a training text, and the cross-parsing of many passages against it."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -55,7 +55,7 @@ class SuffixAutomaton:
     def count_phrases(self, passages: np.ndarray) -> np.ndarray:
         """For each column of bytes, the phrases it falls into if each is the longest match.
 
-        A byte that the reference text lacks is a phrase by itself. All columns advance together.
+        A byte that the training text lacks is a phrase by itself. All columns advance together.
         """
         symbols, table = self._transitions()
         state = np.full(passages.shape[1], table.size - table.shape[1], np.int32)

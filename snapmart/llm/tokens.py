@@ -26,7 +26,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """A tokenizer that can be broadcast, so that only the driver needs its file.
+    """A tokenizer that can be broadcast, so that executors do not need its file.
 
     If the tokenizer drops white space, a text's ids are those of its words, one after the other.
     Each worker then tokenizes a word once and remembers it, which is several times as fast.

@@ -108,12 +108,12 @@ def test_the_bound_spares_nearly_all_verifications(monkeypatch):
 
 @repeatable
 @given(st.text("abc", max_size=60), st.text("abcd", max_size=60))
-def test_the_automaton_parses_like_a_substring_search(reference, text):
+def test_the_automaton_parses_like_a_substring_search(known, text):
     phrases, start = 0, 0
     while start < len(text):
         length = 1
-        while start + length < len(text) and text[start : start + length + 1] in reference:
+        while start + length < len(text) and text[start : start + length + 1] in known:
             length += 1
         phrases, start = phrases + 1, start + length
     column = np.array([*text.encode(), PADDING, PADDING], np.uint8)[:, None]
-    assert SuffixAutomaton.of(reference.encode()).count_phrases(column).tolist() == [phrases]
+    assert SuffixAutomaton.of(known.encode()).count_phrases(column).tolist() == [phrases]
