@@ -18,6 +18,7 @@ from snapmart.llm.arrays import Ragged, Words, positions, slices
 from snapmart.llm.columns import carry, or_empty, restore
 from snapmart.llm.suffix_automaton import PADDING, SuffixAutomaton
 from snapmart.llm.tasks import map_values
+from snapmart.operators.joins import lookup
 from snapmart.operators.sizing import materialize
 from snapmart.operators.sparse import sparse_lookup
 
@@ -109,8 +110,13 @@ def fit_language_model(
 
 
 def _lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """Each language's distinct rows with the lowest draws. Only about twice as many are sorted."""
+    distinct = materialize(rows.distinct()).frame
+    sizes = materialize(distinct.groupBy("lang").agg(F.count("*").alias("available")))
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("available") <= 2 * count + 100
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return rows.distinct().withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+    ranked = lookup(distinct, sizes, ["lang"], "inner").where(is_low).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= count).select(*rows.columns)
 
 
 def _normalized(texts: pa.Array) -> Ragged:
