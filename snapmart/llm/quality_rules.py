@@ -73,7 +73,7 @@ class LabelModel:
     accuracies: Mapping[str, float]
 
     def verdict(self, measured: Column) -> Column:
-        """A struct of ``base_failed``, ``kept``, the posterior ``quality`` and ``objections``."""
+        """A struct of ``base_failed``, ``kept``, the ``posterior`` and the ``objections``."""
 
         def of_votes(s: Column, votes: Column) -> Column:
             weighted = (votes[n] * _logit(a) for n, a in enumerate(self.accuracies.values()))
@@ -83,7 +83,7 @@ class LabelModel:
             return F.struct(
                 base_failed.alias("base_failed"),
                 (~base_failed & (odds >= 0)).alias("kept"),
-                (1 / (1 + F.exp(-odds))).alias("quality"),
+                (1 / (1 + F.exp(-odds))).alias("posterior"),
                 F.filter(F.lit(list(self.rules)), lambda _, n: votes[n] == BAD).alias("objections"),
             )
 

@@ -93,7 +93,7 @@ def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text counts, and the verdict of the weighted quality rules."""
     first = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_documents(read_table(spark, source, "documents"))
-    return judged.select(*first, "base_failed", "kept", "quality", "objections")
+    return judged.select(*first, "base_failed", "kept", "posterior", "objections")
 
 
 def _constant_rows(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
