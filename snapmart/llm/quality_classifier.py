@@ -30,6 +30,8 @@ _VIEWS = "doc_id long, has_words boolean, content binary, metadata binary"
 _TEACHERS = {"content": "metadata", "metadata": "content"}
 # Content features run from 0 to 255, and metadata features are 0 or 1.
 _PENALTIES = {"content": 1000.0, "metadata": 1.0}
+# A view learns a pseudo-label only if it gives that class at least this probability itself.
+_OPEN_MINDED = 0.25
 _CALIBRATION_FOLDS = 4
 _FEWEST_PER_CLASS_TO_HOLD_OUT = 2 * _CALIBRATION_FOLDS
 
@@ -40,9 +42,10 @@ class CoTraining:
 
     The fit takes at most ``max_labels`` labelled rows, chosen by a seeded hash, and keeps a quarter
     of each class for calibration. In exchange number n, each view passes on at most n times
-    ``pseudo_labels`` documents, in the class proportions of the labels. They are drawn from all
-    those to which it gives one class a probability of ``confidence`` or more. ``metadata`` names
-    the categorical columns that describe a page, such as its source, host or language.
+    ``pseudo_labels`` documents, or n times half the fitted labels if that is fewer, in the class
+    proportions of the labels. They are drawn from all those to which it gives one class a
+    probability of ``confidence`` or more. ``metadata`` names the categorical columns that describe
+    a page, such as its source, host or language.
     """
 
     metadata: Sequence[str] = ("source", "lang")
@@ -112,7 +115,7 @@ class CoTraining:
         classifiers = {view: fit(view, taught) for view in _WIDTHS}
         good_share = (sample["label"].to_numpy().sum() + 1) / (len(sample) + 2)
         for exchange in range(1, self.exchanges + 1):
-            offered = exchange * self.pseudo_labels
+            offered = exchange * min(self.pseudo_labels, len(taught) // 2)
             quotas = {1: round(offered * good_share), 0: round(offered * (1 - good_share))}
             lessons = self._pseudo_labels(marked.where("label IS NULL"), classifiers, quotas)
             classifiers = {view: fit(view, taught, lessons[view]) for view in _WIDTHS}
@@ -123,17 +126,17 @@ class CoTraining:
     def _pseudo_labels(
         self, unlabelled: DataFrame, classifiers: Mapping[str, Linear], quotas: Mapping[int, int]
     ) -> dict[str, pa.Table]:
-        """For each view, rows with the label that the other view is sure of.
+        """For each view, rows that the other view is sure of, with its probability as the label.
 
-        Where the views contradict each other, only the surer one teaches. Otherwise they would
-        just swap their opinions in every exchange.
+        Rows on which the views clearly contradict each other are left out. The views would only
+        swap their opinions on them, and hard labels would turn each one's errors into facts.
         """
         judged = unlabelled.select(
             "draw", F.struct(*_WIDTHS).alias("views"), *_log_odds(classifiers)
         )
         sure = {
             (pupil, label): (_probability(sign * F.col(teacher)) >= self.confidence)
-            & (sign * (F.col(teacher) + F.col(pupil)) > 0)
+            & (_probability(sign * F.col(pupil)) > _OPEN_MINDED)
             for pupil, teacher in _TEACHERS.items()
             for label, sign in ((1, 1), (0, -1))
         }
@@ -146,7 +149,10 @@ class CoTraining:
         shortlist = materialize(judged.where(F.greatest(*shortlisted))).frame
         lessons = union_all(
             _lowest_draws(shortlist.where(is_sure), count, quotas[label]).select(
-                F.lit(pupil).alias("pupil"), F.lit(label).alias("label"), "draw", "views.*"
+                F.lit(pupil).alias("pupil"),
+                _probability(F.col(_TEACHERS[pupil])).alias("label"),
+                "draw",
+                "views.*",
             )
             for ((pupil, label), is_sure), count in zip(sure.items(), available)
         )
