@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType
 from snapmart.session import broadcast_limit, shared_dir, shuffle_partitions, task_row_limit
 
 _BYTES_PER_VALUE = 16
+_LARGEST_ESTIMATE = 2**256
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def materialize(frame: DataFrame, **metrics: str) -> Measured:
     """
     shared_dir(frame.sparkSession)
     observation = Observation()
-    saved = frame.observe(observation, *_gauges(frame, metrics)).checkpoint()
+    saved = _bound_estimate(frame.observe(observation, *_gauges(frame, metrics)).checkpoint())
     table = _measured(saved, observation.get, metrics)
     return table.derive(saved.coalesce(1)) if table.fits_task else table
 
@@ -83,6 +84,19 @@ def measure(stored: DataFrame, **metrics: str) -> Measured:
     return _measured(stored, stored.select(*_gauges(stored, metrics)).first().asDict(), metrics)
 
 
+def _bound_estimate(saved: DataFrame) -> DataFrame:
+    """Drop a checkpoint's size estimate once it is absurd.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
+    loop of self-joins the digits double with every step, until planning never ends.
+    """
+    execution, spark = saved._jdf.queryExecution(), saved.sparkSession
+    if execution.analyzed().stats().sizeInBytes() <= _LARGEST_ESTIMATE:
+        return saved
+    rows, schema = execution.toRdd(), saved._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+
+
 def _gauges(frame: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
     text = {f"_bytes_{name}": f"sum({size})" for name, size in _text_columns(frame).items()}
     aggregates = {"_rows": "count(*)", **text, **metrics}

@@ -107,3 +107,10 @@ def test_measuring_gives_rows_text_and_metrics(spark, gauge):
     assert table.text_bytes == {"key": 13, "note": 5}
     assert table.metrics == {"last_note": "e"}
     assert gauge(notes(spark).where("false")).rows == 0
+
+
+def test_a_long_loop_of_self_joins_keeps_its_size_estimate_small(spark):
+    table = materialize(spark.range(3))
+    for _ in range(30):
+        table = materialize(lookup(table.frame, table, ["id"], "inner"))
+    assert sorted(rows_of(table.frame)) == [(0,), (1,), (2,)]
