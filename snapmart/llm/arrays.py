@@ -165,4 +165,8 @@ def portions(
     batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches, cut by their ``text`` column so that a task's memory stays bounded."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
+    for batch in batches:
+        for rows in slices(batch["text"], size):
+            yield batch[rows]
+            # A worker outlives its task, and Arrow would keep all that it has ever needed.
+            pa.default_memory_pool().release_unused()

@@ -24,8 +24,8 @@ _PIECES = (
     "ids binary"
 )
 _IMPOSSIBLE = 2**62
-# Large portions, because the encoder goes through the words that it knows once for each.
-_BYTES_AT_ONCE = 16 * 1024 * 1024
+# Larger portions than usual, because the encoder goes through its known words once for each.
+_BYTES_AT_ONCE = 4 * 1024 * 1024
 
 
 class Windows:

@@ -14,7 +14,7 @@ from snapmart.llm.arrays import Ragged, as_binary, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 2_000_000
+_CACHED_WORDS = 800_000
 _WORDS_PER_CALL = 128
 _DIVIDER = "~"
 _SPACING_PROBE = " The  cat's\tin\n\nthe 2 0 , . (hat) a b\r\n"
