@@ -27,15 +27,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*\|)", "<$1")
 
 
-def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, keys: Sequence[str], constants: Sequence[str] = ()
+) -> DataFrame:
     """One row per conversation, from rows of ``turn``, ``role`` and ``text`` that share the keys.
 
-    Returns the keys, the formatted ``text``, and ``loss_spans``: the ``start`` (from 0) and
-    ``length``, in UTF-8 bytes, of each assistant text in it. A null role or text is empty.
-    ``turn`` must be unique within a conversation, which is all that a task ever holds at once.
+    Returns the keys, the columns that are ``constants`` of a conversation, the formatted ``text``,
+    and ``loss_spans``: the ``start`` (from 0) and ``length``, in UTF-8 bytes, of each assistant
+    text in it. A null role or text is empty. ``turn`` must be unique within a conversation.
     """
     parts = turns.select(
         *keys,
+        *constants,
         "turn",
         F.col("role").eqNullSafe(TRAINED_ROLE).alias("trained"),
         F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n")).alias("head"),
@@ -53,9 +56,13 @@ def format_conversations(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         parts.withColumn("end", end)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            *(F.first(name).alias(name) for name in constants),
+        )
         .select(
             *keys,
+            *constants,
             F.array_join("turns.text", "").alias("text"),
             F.array_compact("turns.span").alias("loss_spans"),
         )

@@ -59,7 +59,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     steps = materialize(_spell_out(_best_leaves(paths, links, branches), jumps))
     texts = unique.frame.select(*_MESSAGE, "role", "text")
     turns = lookup(texts, steps, _MESSAGE, "inner", nulls_match=True)
-    return format_conversations(turns, ["conv_id", "branch", "leaf_id", "path_score"])
+    return format_conversations(turns, ["conv_id", "branch"], constants=["leaf_id", "path_score"])
 
 
 def _climb(links: Measured) -> tuple[DataFrame, list[Measured]]:
