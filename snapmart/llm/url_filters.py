@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapmart.llm.columns import ascii_lower, carry, or_empty, restore
 from snapmart.operators.joins import lookup
 from snapmart.operators.sizing import Measured, materialize
+from snapmart.operators.sparse import sparse_lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -82,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
 
     rows = carry(pages, address, host.alias("host"), path.alias("path"))
-    judged = lookup(rows, materialize(decided), ["address"]).withColumns(
+    judged = sparse_lookup(rows, materialize(decided), ["address"]).withColumns(
         {
             "rule": F.when(F.col("is_site"), F.col("name")),
             "verdict": F.coalesce("verdict", F.lit(default)),
