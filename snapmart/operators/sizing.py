@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType
 
-from snapmart.session import broadcast_limit, shared_dir, shuffle_partitions, task_row_limit
+from snapmart.session import (
+    broadcast_limit,
+    fresh_dir,
+    shared_dir,
+    shuffle_partitions,
+    task_row_limit,
+)
 
 _BYTES_PER_VALUE = 16
 _LARGEST_ESTIMATE = 2**256
@@ -88,13 +94,14 @@ def _bound_estimate(saved: DataFrame) -> DataFrame:
     """Drop a checkpoint's size estimate once it is absurd.
 
     A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
-    loop of self-joins the digits double with every step, until planning never ends.
+    loop of self-joins the digits double with every step, until planning never ends. A written
+    table starts afresh, with the size of its files.
     """
-    execution, spark = saved._jdf.queryExecution(), saved.sparkSession
-    if execution.analyzed().stats().sizeInBytes() <= _LARGEST_ESTIMATE:
+    if saved._jdf.queryExecution().analyzed().stats().sizeInBytes() <= _LARGEST_ESTIMATE:
         return saved
-    rows, schema = execution.toRdd(), saved._jdf.schema()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+    folder = fresh_dir(saved.sparkSession, "checkpoint")
+    saved.write.parquet(folder)
+    return saved.sparkSession.read.schema(saved.schema).parquet(folder)
 
 
 def _gauges(frame: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
