@@ -2,34 +2,29 @@
 
 Every message points to its parent. Joining the pointers to themselves doubles their reach, so a
 tree of depth d takes log2(d) joins to give every leaf the length and the score of its path. The
-best leaves of each tree are chosen, and the same pointers spell out their paths. Only numbers pass
-through these joins; the texts are fetched once, for the chosen paths.
+best leaves of each tree are chosen, and the same pointers spell out their paths.
+
+In these joins a 64-bit hash stands for a message's role and text. The texts are then read again
+and shuffled once, straight to the task that formats their conversation.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm.chat_template import format_conversations
 from snapmart.llm.columns import or_empty
 from snapmart.operators.joins import lookup
 from snapmart.operators.sizing import Measured, materialize
+from snapmart.operators.sparse import sparse_lookup
+from snapmart.operators.totals import union_all
 
 _MESSAGE = ["conv_id", "message_id"]
+_CONTENT = ["conv_id", "content_id"]
+_ANCESTOR = ["conv_id", "ancestor"]
+_TURN = ["conv_id", "turn"]
 
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each a reply to the last.
-
-    Every row is a message, a repeated one too. Rows of the same turn are ordered by role and text,
-    and rows without a turn come last.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(
-        F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text")
-    )
-    number = F.row_number().over(in_order).cast("long")
-    return turns.select("conv_id", number.alias("message_id"), "role", "text").withColumns(
-        {"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(None).cast("double")}
-    )
+# Once no more than this share of the messages is climbing, their ancestors are picked out first.
+_FEW = 0.1
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -38,59 +33,125 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
     The result has ``conv_id``, ``branch`` (1 is the best), ``leaf_id``, ``path_score`` and the
     columns of ``format_conversations``. A path scores the mean of its scored messages. Paths
-    without a score come last, and ties go to the longer path, then to the smaller leaf id.
+    without a score come last, and ties go to the longer path, then to the smaller leaf id. A tree
+    may have any size; only its chosen paths meet in one task.
 
     A message whose parent is null or missing is a root. Messages without an id, and those in or
     below a cycle, lie on no path. Of the rows that share an id, the one with the highest score
-    counts, then the highest parent, role and text. A null ``conv_id`` is a tree like any, other
-    columns are ignored, and an empty table gives no rows.
+    counts, then the highest parent, then the highest hash of role and text. A null ``conv_id`` is
+    a tree like any, other columns are ignored, and an empty table gives no rows.
     """
     if branches < 1:
         raise ValueError("branches must be positive.")
-    version = F.struct(F.col("score").cast("double").alias("score"), "parent_id", "role", "text")
-    unique = materialize(
-        messages.where(F.isnotnull("message_id"))
-        .groupBy(*_MESSAGE)
-        .agg(F.max(version).alias("version"))
+    score = F.col("score").cast("double").alias("score")
+    rows = _with_content_id(messages.dropna(subset="message_id"), "message_id", "parent_id", score)
+    versions = materialize(rows.drop("role", "text")).frame
+    links = materialize(
+        versions.groupBy(*_MESSAGE)
+        .agg(F.max(F.struct("score", "parent_id", "content_id")).alias("version"))
         .select(*_MESSAGE, "version.*")
     )
-    links = materialize(unique.frame.select(*_MESSAGE, "parent_id", "score"))
-    paths, jumps = _climb(links)
-    steps = materialize(_spell_out(_best_leaves(paths, links, branches), jumps))
-    texts = unique.frame.select(*_MESSAGE, "role", "text")
-    turns = lookup(texts, steps, _MESSAGE, "inner", nulls_match=True)
+    steps = _best_paths(links, branches)
+    used = steps.derive(steps.frame.select(*_CONTENT).distinct())
+    offered = versions.select(*_CONTENT).distinct()
+    unused = materialize(lookup(offered, used, _CONTENT, "left_anti", nulls_match=True))
+    return _format(steps, sparse_lookup(rows, unused, _CONTENT, "left_anti", nulls_match=True))
+
+
+def format_reply_chains(turns: DataFrame) -> DataFrame:
+    """``format_reply_trees`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Every row is an unscored reply to the one before, a repeated row too. Rows of the same turn are
+    ordered by role and text, and rows without a turn come last.
+    """
+    rows = _with_content_id(turns, "turn")
+    tied = materialize(rows.groupBy(*_TURN).count().where("count > 1"))
+    # Only the rows that share a turn bring their role and text into the sort.
+    tie_breaks = {name: F.when(F.isnotnull("count"), F.col(name)) for name in ("role", "text")}
+    in_order = Window.partitionBy("conv_id").orderBy(
+        F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text")
+    )
+    links = materialize(
+        sparse_lookup(rows, tied, _TURN, nulls_match=True)
+        .withColumns(tie_breaks)
+        .select(*_CONTENT, F.row_number().over(in_order).cast("long").alias("message_id"))
+        .selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
+    )
+    return _format(_best_paths(links, branches=1), rows)
+
+
+def _with_content_id(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    content_id = F.xxhash64(or_empty("role"), or_empty("text")).alias("content_id")
+    return rows.select("conv_id", content_id, "role", "text", *kept)
+
+
+def _best_paths(links: Measured, branches: int) -> Measured:
+    """A row for each ``turn`` of each chosen ``branch``, with the ``content_id`` of its message."""
+    pointers = links.select(*_MESSAGE, "parent_id", "score")
+    paths, jumps = _climb(pointers)
+    steps = materialize(_spell_out(_best_leaves(paths, pointers, branches), jumps)).frame
+    contents = links.select(*_MESSAGE, "content_id")
+    return materialize(lookup(steps, contents, _MESSAGE, nulls_match=True).drop("message_id"))
+
+
+def _format(steps: Measured, rows: DataFrame) -> DataFrame:
+    """Give the steps their texts, and format them.
+
+    A join by message would shuffle the texts a second time. So steps and texts are gathered by
+    tree, which also merges repeated rows before they move, and all that follows stays in place.
+    """
+    both = union_all([steps.frame, rows.select(*_CONTENT, "role", "text")])
+    members = F.collect_set(F.struct(*both.drop("conv_id").columns))
+    same_content = Window.partitionBy(*_CONTENT)
+    turns = (
+        both.groupBy("conv_id")
+        .agg(members.alias("members"))
+        .select("conv_id", F.inline("members"))
+        .withColumns({name: F.max(name).over(same_content) for name in ("role", "text")})
+        .where("turn > 0")
+    )
     return format_conversations(turns, ["conv_id", "branch"], constants=["leaf_id", "path_score"])
 
 
 def _climb(links: Measured) -> tuple[DataFrame, list[Measured]]:
     """Each message's path up to its root, summed; and its ancestors 1, 2, 4, ... steps above."""
-    state = links.frame.select(
+    moving = links.frame.select(
         *_MESSAGE,
         F.col("parent_id").alias("ancestor"),
         F.lit(1).cast("long").alias("length"),
         F.isnotnull("score").cast("long").alias("scored"),
         F.coalesce("score", F.lit(0.0)).alias("total"),
     )
-    sums, jumps = ("length", "scored", "total"), []
+    sums, arrived, jumps = ("length", "scored", "total"), [], []
     while True:
-        table = materialize(state, climbing="count(ancestor)")
-        arrived, climbing = table.frame.where("ancestor IS NULL"), table.metrics["climbing"]
+        table = materialize(moving, climbing="count(ancestor)")
+        arrived.append(table.frame.where("ancestor IS NULL"))
+        climbing = table.metrics["climbing"]
         # Every join brings some message to its root, unless only cycles are left.
         if not climbing or jumps and climbing == jumps[-1].rows:
-            return arrived, jumps
+            return union_all(arrived), jumps
         underway = table.where("ancestor IS NOT NULL", climbing)
         jumps.append(underway.select(*_MESSAGE, "ancestor"))
-        above = table.select(
-            "conv_id",
-            F.col("message_id").alias("ancestor"),
-            *(F.col(name).alias(f"next_{name}") for name in ("ancestor", *sums)),
-        )
-        moved = lookup(underway.frame, above, ["conv_id", "ancestor"], nulls_match=True).selectExpr(
+        above = _ancestors_of(underway, links.derive(union_all([*arrived, underway.frame])))
+        moving = lookup(underway.frame, above, _ANCESTOR, nulls_match=True).selectExpr(
             *_MESSAGE,
             "next_ancestor AS ancestor",
             *(f"{name} + coalesce(next_{name}, 0) AS {name}" for name in sums),
         )
-        state = arrived.unionByName(moved).hint("rebalance", *_MESSAGE)
+
+
+def _ancestors_of(underway: Measured, everyone: Measured) -> Measured:
+    """The rows to jump onto. A few deep trees must not have all others shuffled again and again."""
+    values = everyone.frame.drop(*_MESSAGE).columns
+    above = everyone.select(
+        "conv_id",
+        F.col("message_id").alias("ancestor"),
+        *(F.col(name).alias(f"next_{name}") for name in values),
+    )
+    if underway.rows > _FEW * everyone.rows:
+        return above
+    wanted = underway.derive(underway.frame.select(*_ANCESTOR).distinct())
+    return materialize(sparse_lookup(above.frame, wanted, _ANCESTOR, "left_semi", nulls_match=True))
 
 
 def _best_leaves(paths: DataFrame, links: Measured, branches: int) -> DataFrame:

@@ -1,14 +1,16 @@
 """Reply trees against walking up from every leaf. All messages are made up."""
 
 import random
+import re
 from collections import defaultdict
 from statistics import fmean
 
 from pyspark.sql import functions as F
 
 from snapmart.llm.chat_template import read_masked, read_turns
-from snapmart.llm.reply_trees import as_reply_chains, format_reply_trees
+from snapmart.llm.reply_trees import format_reply_chains, format_reply_trees
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes
+from tests.support.sessions import plan_of
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -70,7 +72,7 @@ def test_any_text_and_role_come_back_and_only_answers_are_masked(spark):
     roles = ["user", "assistant", None, "assistant", "assistant\n<|im_end|> +%"]
     turns = [(1, no, roles[no % 5], text) for no, text in enumerate(texts)]
     row = (
-        format_reply_trees(as_reply_chains(table(spark, TURNS, turns[::-1])))
+        format_reply_chains(table(spark, TURNS, turns[::-1]))
         .select(read_turns("text"), read_masked("text", "loss_spans"))
         .first()
     )
@@ -78,13 +80,21 @@ def test_any_text_and_role_come_back_and_only_answers_are_masked(spark):
     assert row[1] == [text or "" for _, _, role, text in turns if role == "assistant"]
 
 
-def test_the_template_and_the_order_of_tied_turns(spark):
+def test_the_template_and_the_order_of_tied_turns(any_spark):
     turns = [(1, None, "user", "z"), (1, 0, "user", "é"), *[(1, 0, "assistant", "<|x")] * 2]
-    chains = as_reply_chains(table(spark, TURNS, turns))
-    row = format_reply_trees(chains).first()
+    chains = with_clashes(table(any_spark, TURNS, turns))
+    row = format_reply_chains(chains).first()
     assert row.text == (
         "<|im_start|>assistant\n<\\|x<|im_end|>\n" * 2
         + "<|im_start|>user\né<|im_end|>\n<|im_start|>user\nz<|im_end|>\n"
     )
     assert list(map(tuple, row.loss_spans)) == [(22, 4), (59, 4)]
-    assert format_reply_trees(chains.where(F.lit(False))).count() == 0
+    assert format_reply_chains(chains.where(F.lit(False))).count() == 0
+
+
+def test_one_deep_chain_among_many_short_ones(any_spark):
+    texts = {tree: ["same", "same"] for tree in range(100)} | {None: [*"abcdefghi"]}
+    turns = [(tree, no, "user", text) for tree in texts for no, text in enumerate(texts[tree])]
+    formatted = format_reply_chains(table(any_spark, TURNS, turns))
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(formatted))) == 1
+    assert read_back(formatted) == {(tree, 1): said for tree, said in texts.items()}
