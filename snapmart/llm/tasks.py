@@ -10,16 +10,27 @@ from snapmart.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 
+# A batch on its way to Python is held several times, and all of these copies lie outside the heap.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4_000_000
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Pass the Arrow batches of each partition through a function."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_values(column: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """Pass a column through a function of Arrow arrays. The other columns stay in the JVM."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(function, kind)(column)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and bound the bytes of a batch unless the session has a bound of its own."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, DEFAULT_BATCH_BYTES)
