@@ -11,7 +11,7 @@ from snapmart import table_names
 from snapmart.errors import SnapmartError
 from snapmart.functions.labels import rating_score
 from snapmart.operators.joins import lookup
-from snapmart.operators.sizing import Measured, measure
+from snapmart.operators.sizing import Measured, materialize, measure
 from snapmart.operators.totals import named, sums_of
 from snapmart.session import concurrently
 from snapmart.sources.tables import open_tables
@@ -118,6 +118,35 @@ class Mart:
             return by_key
         return self.label(by_key, *others).groupBy(*labels).agg(*sums_of(ADDITIVE_MEASURES))
 
+    def totals_by_each(
+        self, groupings: Sequence[Sequence[str]], measures: Sequence[str] = ADDITIVE_MEASURES
+    ) -> list[DataFrame]:
+        """The ``totals`` of several groupings, by labels or fact columns, from one scan."""
+        key_of = {
+            name: _LABELS[name].fact_key if name in _LABELS else name
+            for grouping in groupings
+            for name in grouping
+        }
+        keys = sorted(set(key_of.values()))
+        key_sets = [tuple(sorted({key_of[name] for name in grouping})) for grouping in groupings]
+        grouped_by = F.array(*(F.when(F.grouping(key) == 0, key) for key in keys))
+        sums = self.facts.groupingSets(sorted(set(key_sets)), *keys).agg(
+            F.array_join(grouped_by, ",").alias("grouped_by"),
+            *named({name: _SUMS[name] for name in measures}),
+        )
+        by_key, _ = concurrently(
+            sums.sparkSession,
+            lambda: materialize(sums).frame,
+            lambda: self._members([name for name in key_of if name in _LABELS]),
+        )
+
+        def totals(grouping: Sequence[str], key_set: Sequence[str]) -> DataFrame:
+            own = by_key.where(F.col("grouped_by") == ",".join(key_set))
+            labelled = self.label(own, *(name for name in grouping if name in _LABELS))
+            return labelled.groupBy(*grouping).agg(*sums_of(measures))
+
+        return list(map(totals, groupings, key_sets))
+
     def _members(self, labels: Sequence[str]) -> dict[str, Measured]:
         """By the fact's key column: the members of that dimension, with its share of the labels."""
 

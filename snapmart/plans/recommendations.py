@@ -6,6 +6,7 @@ with one leaver is no finding; a large one that is a few points above the compan
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ class Topic:
     """A question that is put to every segment, and the words for the answer."""
 
     name: str
-    segments: Callable[[Mart], DataFrame]
-    """Gives each ``segment`` its ``employees``, its ``actual`` amount, the amount ``expected`` at
-    the benchmark, and the ``base`` of which both are shares."""
+    grouping: tuple[str, ...]
+    segments: Callable[[DataFrame], DataFrame]
+    """From the totals of the grouping, gives each ``segment`` its ``employees``, its ``actual``
+    amount, the amount ``expected`` at the benchmark, and the ``base`` of which both are shares."""
     finding: str
     """A format for the segment, its percentage and the benchmark's."""
     recommendation: str
@@ -34,21 +36,20 @@ class Topic:
     more_is_worse: bool = True
 
 
-def _terminations(mart: Mart) -> DataFrame:
+def _terminations(totals: DataFrame) -> DataFrame:
     return _against_company(
-        mart.totals("work_mode_name", "job_level_name", "status_name"),
+        totals,
         segment="work_mode_name || ' ' || job_level_name",
         counted=f"status_name = '{rules.TERMINATED}'",
         among="true",
     )
 
 
-def _pay(mart: Mart) -> DataFrame:
+def _pay(totals: DataFrame) -> DataFrame:
     """Each country's payroll against what its mix of levels costs in the whole company."""
-    paid = mart.with_facts(mart.facts.where(rules.VALID_SALARY))
     per_level = "OVER (PARTITION BY job_level_name)"
     return (
-        paid.totals("country", "job_level_name")
+        totals.where("is_paid")
         .withColumn("level_mean", ratio(f"sum(payroll) {per_level}", f"sum(headcount) {per_level}"))
         .groupBy(F.expr("country AS segment"))
         .agg(
@@ -60,18 +61,17 @@ def _pay(mart: Mart) -> DataFrame:
     )
 
 
-def _lowest_ratings(mart: Mart) -> DataFrame:
+def _lowest_ratings(totals: DataFrame) -> DataFrame:
     return _against_company(
-        mart.totals("department_name", "performance_rating"),
+        totals,
         segment="department_name",
         counted=f"performance_rating = '{rules.WORST_RATING}'",
         among="performance_rating IS NOT NULL",
     )
 
 
-def _hires(mart: Mart) -> DataFrame:
-    dated = mart.totals("hire_quarter").where("hire_quarter IS NOT NULL")
-    return dated.selectExpr(
+def _hires(totals: DataFrame) -> DataFrame:
+    return totals.where("hire_quarter IS NOT NULL").selectExpr(
         "'Q' || hire_quarter AS segment",
         "headcount AS employees",
         "headcount AS actual",
@@ -83,12 +83,14 @@ def _hires(mart: Mart) -> DataFrame:
 TOPICS = (
     Topic(
         name="retention",
+        grouping=("work_mode_name", "job_level_name", "status_name"),
         segments=_terminations,
         finding="Of the %s employees, %.1f%% were terminated, against %.1f%% company-wide.",
         recommendation="Start retention work with %s employees: exit reasons, growth, flexibility.",
     ),
     Topic(
         name="compensation",
+        grouping=("country", "job_level_name", "is_paid"),
         segments=_pay,
         finding="Pay in %s is %.1f%% of the company's for the same levels, not %.0f%%.",
         recommendation="Check the pay bands of %s against the local market.",
@@ -96,12 +98,14 @@ TOPICS = (
     ),
     Topic(
         name="performance",
+        grouping=("department_name", "performance_rating"),
         segments=_lowest_ratings,
         finding="In %s, %.1f%% have the lowest rating, against %.1f%% company-wide.",
         recommendation="Direct coaching to %s, and calibrate its ratings with the others.",
     ),
     Topic(
         name="hiring",
+        grouping=("hire_quarter",),
         segments=_hires,
         finding="%s takes %.1f%% of all hires, against %.0f%% if they were spread evenly.",
         recommendation="Plan recruiting and onboarding capacity for the peak in %s.",
@@ -112,9 +116,11 @@ TOPICS = (
 def findings(mart: Mart) -> DataFrame:
     """A row per topic: its ``segment``, the figures, the ``finding`` and the ``recommendation``.
 
-    Each topic reads only its own one to three columns of the facts.
+    All topics share one scan of the facts.
     """
-    return union_all(_finding(mart, topic, number) for number, topic in enumerate(TOPICS, 1))
+    marked = mart.with_facts(mart.facts.withColumn("is_paid", F.expr(rules.VALID_SALARY)))
+    totals = marked.totals_by_each([topic.grouping for topic in TOPICS], ["headcount", "payroll"])
+    return union_all(map(_finding, totals, TOPICS, count(1)))
 
 
 def _against_company(totals: DataFrame, segment: str, counted: str, among: str) -> DataFrame:
@@ -131,10 +137,10 @@ def _against_company(totals: DataFrame, segment: str, counted: str, among: str)
     )
 
 
-def _finding(mart: Mart, topic: Topic, number: int) -> DataFrame:
+def _finding(totals: DataFrame, topic: Topic, number: int) -> DataFrame:
     excess = "actual - expected" if topic.more_is_worse else "expected - actual"
     worst = (
-        topic.segments(mart)
+        topic.segments(totals)
         .withColumn("excess", F.expr(f"double({excess})"))
         .where("segment IS NOT NULL AND excess >= 1")
         .selectExpr("max_by(struct(*), struct(excess, segment)) AS worst")
