@@ -2,10 +2,11 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart.jobs import dashboards, profiling, quality
+from snapmart.jobs import dashboards, profiling, quality, star
 from snapmart.layers.clean import read_repeated_ids
 from snapmart.operators.sizing import materialize
 from snapmart.plans import changes, cleaning, column_profile, comparison, dimensions, facts, triage
@@ -13,6 +14,7 @@ from snapmart.plans.mart import Mart
 from snapmart.session import BROADCAST_BYTES
 from snapmart.sources.tables import open_tables, read_landing, read_raw
 from snapmart.star_model import NUMBERED_DIMENSIONS
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import plan_of, shuffled_rows
 
 
@@ -103,3 +105,18 @@ def test_only_candidates_are_shuffled_above_the_broadcast_limit(spark, larger_sa
 def test_a_dashboard_filter_reaches_the_scan_of_the_facts(spark, sample_dir):
     plan = plan_of(dashboards.headcount_by_department(spark, sample_dir, {"hire_year": [2020]}))
     assert "GreaterThanOrEqual(hire_date_key," in plan
+
+
+def test_several_groupings_share_one_scan_of_the_facts(any_spark, awkward_dir):
+    mart = Mart.at(any_spark, awkward_dir)
+    groupings = [("country",), ("city",), ("hire_year", "department_name"), ("department_name",)]
+    for grouping, totals in zip(groupings, mart.totals_by_each(groupings), strict=True):
+        assert not columns_read(totals, "mart_fact")
+        assert_same_rows(rows_of(totals), rows_of(mart.totals(*grouping)))
+
+
+def test_each_file_of_facts_is_in_order_of_hire(spark, sample_dir, root):
+    star.build_star_schema(spark, sample_dir, root)
+    files = Mart.at(spark, root).facts.inputFiles()
+    days = [pq.read_table(file)["hire_date_key"].to_pylist() for file in files]
+    assert any(days) and days == [sorted(in_file) for in_file in days]
