@@ -3,7 +3,8 @@
 As in the Drain log parser (He and others, 2017), a line descends a tree of fixed depth: first by
 its number of tokens, then by its leading tokens. Within its leaf, the fields that few other
 documents have in the same place become ``<*>``. What remains is the line's template, such as
-``Posted by <*> in the travel section``. Lines whose template recurs across documents are dropped.
+``Posted by <*> in the travel section``. Lines whose template recurs across documents are dropped,
+and so are lines that another document has word for word.
 
 Drain compares each line with the templates seen so far, so a leaf is sequential and the outcome
 depends on the order. Here fields are counted instead. Every step is then an aggregate or a lookup,
@@ -32,7 +33,11 @@ _WILDCARD_HASH = 1
 _NO_ID = 2**63 - 1
 # Rows that share an id are told apart by a hash of their text.
 _ROW = ["owner", "text_key"]
-_PARSED = "owner long, text_key long, line_no long, tokens long, leaf long, fields array<long>"
+_LINE = [*_ROW, "line_no"]
+_PARSED = (
+    "owner long, text_key long, line_no long, tokens long, leaf long, wording long, "
+    "fields array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,9 @@ class TemplateTree:
     that leaf. A line has a template if all of it is constant, or else at least ``min_constants``
     tokens and the share ``similarity`` of its tokens. It recurs if ``min_documents`` have it.
 
+    Any other line, whatever its length, is a template of its own if ``min_copies`` documents have
+    it word for word, figures and addresses included.
+
     Lines end at line feeds, and one without a word is never dropped. Rows that share an id count
     as one document, and so do all rows without id. Other columns never matter.
     """
@@ -55,10 +63,13 @@ class TemplateTree:
     similarity: float = 0.6
     min_constants: int = 4
     min_documents: int = 5
+    min_copies: int = 2
 
     def __post_init__(self) -> None:
         if self.depth < 1 or not 1 <= self.max_fields <= 62 or self.min_documents < 2:
             raise ValueError("Needed: depth >= 1, max_fields from 1 to 62, min_documents >= 2.")
+        if self.min_copies < 2:
+            raise ValueError("Needed: min_copies >= 2.")
 
     def drop_recurring_lines(self, docs: DataFrame, keep_first: bool = True) -> DataFrame:
         """Every input row, its ``text`` without the recurring lines, and ``n_dropped_lines``.
@@ -69,7 +80,7 @@ class TemplateTree:
         of that name.
         """
         lines, templates = self._match(docs)
-        recurring = lookup(lines, templates.select("template", "first"), ["template"], "inner")
+        recurring = lookup(lines.frame, templates, ["template"], "inner")
         if keep_first:
             recurring = recurring.where("owner != first")
         dropped = materialize(recurring.groupBy(*_ROW).agg(F.collect_set("line_no").alias("gone")))
@@ -89,26 +100,35 @@ class TemplateTree:
         return restore(rows, "text", "n_dropped_lines")
 
     def recurring_templates(self, docs: DataFrame) -> DataFrame:
-        """Each recurring ``template`` as text, with its ``documents`` and an ``example`` line."""
+        """Each recurring ``template`` as text, with its ``documents`` and an ``example`` line.
+
+        The text has ``<*>`` wherever the template's lines differ.
+        """
         lines, templates = self._match(docs)
-        place = F.struct("text_key", "line_no", "tokens", "constant")
-        examples = materialize(
-            lookup(lines, templates, ["template"], "inner")
-            .where("owner = first")
-            .groupBy("template", "owner", "documents")
-            .agg(F.min(place).alias("place"))
-            .select("owner", "documents", "place.*")
+        texts = docs.select(*_row_keys(), "text").select(
+            *_ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "example")
+        )
+        texts = texts.withColumn("line_no", F.col("line_no").cast("long"))
+        members = materialize(sparse_lookup(texts, lines, _LINE, "inner")).frame
+        agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+        shown = (
+            members.select("template", F.posexplode(words("example")).alias("place", "token"))
+            .groupBy("template", "place")
+            .agg(agreed.alias("token"))
+            .groupBy("template")
+            .agg(F.array_join(in_order, " ").alias("shown"))
         )
-        example = F.split("text", "\n")[F.col("line_no")]
-        template = let(words(example), self._rendered)
         return (
-            sparse_lookup(docs.select(*_row_keys(), "text"), examples, _ROW, "inner")
-            .select(template.alias("template"), "documents", example.alias("example"))
-            .distinct()
+            members.groupBy("template")
+            .agg(F.min_by("example", F.struct(*_LINE)).alias("example"))
+            .join(shown, "template")
+            .join(templates.frame, "template")
+            .select(F.col("shown").alias("template"), "documents", "example")
         )
 
-    def _match(self, docs: DataFrame) -> tuple[DataFrame, Measured]:
-        """The lines that have a template, and the templates that recur."""
+    def _match(self, docs: DataFrame) -> tuple[Measured, Measured]:
+        """The lines that recur, each with one ``template``, and the holders of these templates."""
         parsed = map_batches(docs.select(*_row_keys(), "text"), self._parse, _PARSED)
         with staged(parsed.withColumn("line", F.monotonically_increasing_id()), "lines") as lines:
             # Nothing can recur in a leaf with few lines, and most lines of prose end up in one.
@@ -116,7 +136,7 @@ class TemplateTree:
             fields = lookup(lines, materialize(busy.drop("count")), ["leaf"], "left_semi").select(
                 "line", *_ROW, "line_no", "tokens", F.posexplode("fields").alias("place", "field")
             )
-            constants = materialize(self._recurring(fields, "field").select("field"))
+            constants = materialize(_recurring(fields, "field", self.min_documents).select("field"))
             width = self._field_start(F.col("place") + 1) - self._field_start(F.col("place"))
             enough = F.greatest(F.lit(self.min_constants), self.similarity * F.col("tokens"))
             templated = materialize(
@@ -124,22 +144,21 @@ class TemplateTree:
                 .groupBy("line", *_ROW, "line_no", "tokens")
                 .agg(
                     F.bit_xor("field").alias("template"),
-                    F.expr("bit_or(shiftleft(1L, place))").alias("constant"),
                     F.sum(width).alias("constant_tokens"),
                 )
                 .where(F.col("constant_tokens") >= F.least(enough, F.col("tokens")))
                 .drop("line", "constant_tokens")
             ).frame
-        return templated, materialize(self._recurring(templated, "template"))
-
-    def _recurring(self, rows: DataFrame, key: str) -> DataFrame:
-        return (
-            rows.select(key, "owner")
-            .distinct()
-            .groupBy(key)
-            .agg(F.count("*").alias("documents"), F.min("owner").alias("first"))
-            .where(F.col("documents") >= self.min_documents)
-        )
+            recurring = materialize(_recurring(templated, "template", self.min_documents))
+            templated = lookup(templated, recurring, ["template"], "left_semi")
+            repeated = materialize(_recurring(lines, "wording", self.min_copies).select("wording"))
+            copies = sparse_lookup(lines, repeated, ["wording"], "left_semi")
+            matched = materialize(
+                templated.unionByName(copies.select(*_LINE, "wording"), allowMissingColumns=True)
+                .groupBy(*_LINE)
+                .agg(F.coalesce(F.min("template"), F.min("wording")).alias("template"))
+            )
+        return matched, materialize(_holders(matched.frame, "template"))
 
     def _field_start(self, place: Column) -> Column:
         """The number of a line's tokens before one of its fields."""
@@ -148,31 +167,17 @@ class TemplateTree:
         runs = F.greatest(F.least(rest, F.lit(self.max_fields)), F.lit(1))
         return F.when(place > 0, lead + F.ceil((place - 1) * rest / runs)).otherwise(0)
 
-    def _rendered(self, tokens: Column) -> Column:
-        def looks_variable(token: Column) -> Column:
-            return token.rlike("[0-9@]|://")
-
-        def show(token: Column, n: Column, masks: Column) -> Column:
-            rest = F.col("tokens") - self.depth
-            run = F.floor((n - self.depth) * F.least(rest, F.lit(self.max_fields)) / rest)
-            constant = F.getbit("constant", F.when(n >= self.depth, 1 + run).otherwise(0)) == 1
-            return F.when(constant & ~(masks & looks_variable(token)), token).otherwise(WILDCARD)
-
-        masks = 2 * F.size(F.filter(tokens, looks_variable)) <= F.size(tokens)
-        shown = let(masks, lambda m: F.transform(tokens, lambda token, n: show(token, n, m)))
-        return F.array_join(shown, " ")
-
     def _parse(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Each line with a word: its leaf, and a hash of each field, its place and that leaf."""
         for portion in portions(batches):
-            tokens, rows, line_numbers = _tokenized_lines(portion["text"])
+            tokens, wordings, rows, line_numbers = _tokenized_lines(portion["text"])
             rest = np.maximum(tokens.lengths - self.depth, 0)
             runs = np.minimum(rest, self.max_fields)
             line, place = np.repeat(np.arange(len(tokens)), runs + 1), positions(runs + 1)
             behind_lead = -(-(place - 1) * rest[line] // np.maximum(runs[line], 1))
             starts = tokens.offsets[line] + np.where(place > 0, self.depth + behind_lead, 0)
 
-            in_place = mix(tokens.values + positions(tokens.lengths).view(np.uint64))
+            in_place = _in_place(tokens).values
             contents = Ragged(in_place, np.append(starts, len(in_place))).sums()
             leaves = mix(contents[place == 0] + tokens.lengths.view(np.uint64))
             yield pa.record_batch(
@@ -181,6 +186,7 @@ class TemplateTree:
                     "line_no": line_numbers,
                     "tokens": tokens.lengths,
                     "leaf": leaves.view(np.int64),
+                    "wording": wordings.view(np.int64),
                     "fields": Ragged.of(mix(contents + leaves[line]), runs + 1).as_longs(),
                 }
             )
@@ -191,14 +197,30 @@ def _row_keys() -> list[Column]:
     return [owner.alias("owner"), F.xxhash64("text").alias("text_key")]
 
 
-def _tokenized_lines(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """For the lines that have a word: their masked token hashes, their text, and their number."""
+def _holders(rows: DataFrame, key: str) -> DataFrame:
+    """The number of ``documents`` that have each key, and the ``first`` of them."""
+    counts = F.count("*").alias("documents"), F.min("owner").alias("first")
+    return rows.select(key, "owner").distinct().groupBy(key).agg(*counts)
+
+
+def _recurring(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
+    return _holders(rows, key).where(F.col("documents") >= min_documents)
+
+
+def _in_place(tokens: Ragged) -> Ragged:
+    """A hash of each token together with its place in the line."""
+    return Ragged(mix(tokens.values + positions(tokens.lengths).view(np.uint64)), tokens.offsets)
+
+
+def _tokenized_lines(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
+    """For each line with a word: its masked token hashes, its unmasked hash, text and number."""
     found = Words.of(texts)
     data = found.data
     feeds = np.flatnonzero(data == ord("\n"))
     per_line = np.diff(np.searchsorted(found.starts, feeds), prepend=0)
     worded = np.flatnonzero(per_line)
     tokens = Ragged.of(found.hashes().values, per_line[worded])
+    wordings = _in_place(tokens).sums()
 
     telltale = ((data >= ord("0")) & (data <= ord("9"))) | (data == ord("@"))
     telltale[:-2] |= (data[:-2] == ord(":")) & (data[1:-1] == ord("/")) & (data[2:] == ord("/"))
@@ -209,4 +231,4 @@ def _tokenized_lines(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
 
     first_lines = np.searchsorted(feeds, found.text_starts)
     rows = np.searchsorted(first_lines, worded, side="right") - 1
-    return tokens, rows, worded - first_lines[rows]
+    return tokens, wordings, rows, worded - first_lines[rows]

@@ -28,8 +28,9 @@ def fields_of(line, tree):
 
 def plainly(rows, tree=TemplateTree(), keep_first=True):
     lines = [(doc_id, line) for doc_id, text in rows for line in (text or "").split("\n")]
-    with_field, with_template = defaultdict(set), defaultdict(set)
+    with_field, with_template, with_words = defaultdict(set), defaultdict(set), defaultdict(set)
     for doc_id, line in lines:
+        with_words[tuple(words_of(line))].add(doc_id)
         for field in fields_of(line, tree):
             with_field[field].add(doc_id)
 
@@ -41,11 +42,15 @@ def plainly(rows, tree=TemplateTree(), keep_first=True):
 
     for doc_id, line in lines:
         with_template[template(line)].add(doc_id)
-    with_template[()] = set()
+    with_template[()] = with_words[()] = set()
 
     def stays(doc_id, line):
         holders = with_template[template(line)]
-        return len(holders) < tree.min_documents or keep_first and doc_id == min(holders)
+        if len(holders) < tree.min_documents:
+            holders = with_words[tuple(words_of(line))]
+            if len(holders) < tree.min_copies:
+                return True
+        return keep_first and doc_id == min(holders)
 
     for doc_id, text in rows:
         kept = [line for line in (text or "").split("\n") if stays(doc_id, line)]
@@ -103,6 +108,21 @@ def test_repeats_within_a_document_do_not_count_and_other_columns_pass(spark):
     )
 
 
+def test_an_equal_line_recurs_from_two_documents_on(spark):
+    long, short, dated = " ".join(words_of(prose("long", 60))), "Read on", "Open since 1999"
+    texts = [f"{long}\n{short}\n{dated}", long, *[short] * 2, *[dated] * 2, "Open since 2004"]
+    docs = documents(spark, texts)
+    assert sorted(rows_of(TemplateTree().drop_recurring_lines(docs))) == [
+        (0, texts[0], 0),
+        *((no, "", 1) for no in range(1, 6)),
+        (6, texts[6], 0),
+    ]
+    assert_same_rows(
+        rows_of(TemplateTree().recurring_templates(docs)),
+        [(long, 2, long), (short, 3, short), (dated, 3, dated)],
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert TemplateTree().drop_recurring_lines(documents(spark, [])).count() == 0
 

@@ -21,6 +21,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     clean = {no: prose(no, 120) for no in range(30)}
     texts = [(no, f"{text}\nPage {no} of the same archive") for no, text in clean.items()]
     texts += [(40, clean[5]), (41, edited(clean[6], 1, 0)), texts[7]]
+    # Without its line breaks, a near copy shares no line and is left to the join.
+    texts += [(42, edited(clean[8], 1, 0).replace("\n", " "))]
     texts += enumerate([*ODD_TEXTS, clean[1].replace(" ", "$$$ "), "again " * 500], 50)
     source, output = write_corpus(spark, tmp_path, texts), str(tmp_path / "output")
 
@@ -38,13 +40,16 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     results = [spark.read.parquet(f"{output}/{name}") for name, _ in stages[:-1]]
     assert all(result.dtypes == table(spark, DOCS, []).dtypes for result in results)
     good, shortened, distinct, mixed = (result.collect() for result in results)
-    assert sorted(doc.doc_id for doc in good) == sorted([*clean, 7, 40, 41])
+    assert sorted(doc.doc_id for doc in good) == sorted([*clean, 7, 40, 41, 42])
     assert [doc.doc_id for doc in shortened if "archive" in doc.text] == [0]
-    assert sorted(doc[:2] for doc in distinct) == [texts[0], *list(clean.items())[1:]]
+    assert [doc.text for doc in shortened if doc.doc_id == 42] == [dict(texts)[42]]
+    (own,) = set(dict(texts)[41].split("\n")) - set(clean[6].split("\n"))
+    assert sorted(doc[:2] for doc in distinct) == [texts[0], *list(clean.items())[1:], (41, own)]
     assert all(doc.n_chars == len(doc.text) for doc in [*shortened, *mixed])
 
     words = Counter(doc.source for doc in mixed for _ in words_of(doc.text))
-    assert words == {"a": 601, "b": 1_202, None: 1_803}
+    assert words == {"a": 609, "b": 1_218, None: 1_826}
+    assert words.total() == 3_606 + len(words_of(own))
     packed = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert packed == Counter(doc.doc_id for doc in mixed)
 
