@@ -34,22 +34,21 @@ _NO_ID = 2**63 - 1
 # Rows that share an id are told apart by a hash of their text.
 _ROW = ["owner", "text_key"]
 _LINE = [*_ROW, "line_no"]
-_PARSED = (
-    "owner long, text_key long, line_no long, tokens long, leaf long, wording long, "
-    "fields array<long>"
-)
+_LINES = "owner long, text_key long, line_no long, leaf long, wording long"
+_FIELDS = f"{_LINES}, tokens long, fields array<long>"
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    A line's first field is its ``depth`` leading tokens. Each further token is a field, or, in a
-    line with more than ``max_fields`` of them, each of that many equal runs. Tokens with a digit,
-    an ``@`` or ``://`` are wildcards from the start, unless they are most of the line, as in a
-    table of figures. A field is constant if ``min_documents`` documents have it in that place of
-    that leaf. A line has a template if all of it is constant, or else at least ``min_constants``
-    tokens and the share ``similarity`` of its tokens. It recurs if ``min_documents`` have it.
+    A line's leaf is its number of tokens and its ``depth`` leading ones. Every token is a field,
+    however long the line. Tokens with a digit, an ``@`` or ``://`` are wildcards from the start,
+    unless they are most of the line, as in a table of figures.
+
+    A field is constant if ``min_documents`` documents have it in that place of that leaf. A line
+    has a template if all of it is constant, or else at least ``min_constants`` tokens and the share
+    ``similarity`` of its tokens. It recurs if ``min_documents`` have it.
 
     Any other line, whatever its length, is a template of its own if ``min_copies`` documents have
     it word for word, figures and addresses included.
@@ -59,17 +58,14 @@ class TemplateTree:
     """
 
     depth: int = 2
-    max_fields: int = 12
     similarity: float = 0.6
     min_constants: int = 4
     min_documents: int = 5
     min_copies: int = 2
 
     def __post_init__(self) -> None:
-        if self.depth < 1 or not 1 <= self.max_fields <= 62 or self.min_documents < 2:
-            raise ValueError("Needed: depth >= 1, max_fields from 1 to 62, min_documents >= 2.")
-        if self.min_copies < 2:
-            raise ValueError("Needed: min_copies >= 2.")
+        if self.depth < 1 or self.min_documents < 2 or self.min_copies < 2:
+            raise ValueError("Needed: depth >= 1, min_documents >= 2, min_copies >= 2.")
 
     def drop_recurring_lines(self, docs: DataFrame, keep_first: bool = True) -> DataFrame:
         """Every input row, its ``text`` without the recurring lines, and ``n_dropped_lines``.
@@ -129,26 +125,24 @@ class TemplateTree:
 
     def _match(self, docs: DataFrame) -> tuple[Measured, Measured]:
         """The lines that recur, each with one ``template``, and the holders of these templates."""
-        parsed = map_batches(docs.select(*_row_keys(), "text"), self._parse, _PARSED)
-        with staged(parsed.withColumn("line", F.monotonically_increasing_id()), "lines") as lines:
-            # Nothing can recur in a leaf with few lines, and most lines of prose end up in one.
+        texts = docs.select(*_row_keys(), "text")
+        with staged(map_batches(texts, self._outline, _LINES), "lines") as lines:
+            # No template can form in a leaf with few lines, and most lines of prose end up in one.
             busy = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
-            fields = lookup(lines, materialize(busy.drop("count")), ["leaf"], "left_semi").select(
-                "line", *_ROW, "line_no", "tokens", F.posexplode("fields").alias("place", "field")
-            )
-            constants = materialize(_recurring(fields, "field", self.min_documents).select("field"))
-            width = self._field_start(F.col("place") + 1) - self._field_start(F.col("place"))
-            enough = F.greatest(F.lit(self.min_constants), self.similarity * F.col("tokens"))
-            templated = materialize(
-                lookup(fields, constants, ["field"], "left_semi")
-                .groupBy("line", *_ROW, "line_no", "tokens")
-                .agg(
-                    F.bit_xor("field").alias("template"),
-                    F.sum(width).alias("constant_tokens"),
-                )
-                .where(F.col("constant_tokens") >= F.least(enough, F.col("tokens")))
-                .drop("line", "constant_tokens")
-            ).frame
+            # The hashes of all tokens would outweigh the texts, so these are parsed a second time.
+            parsed = map_batches(texts, self._parse, _FIELDS).drop("wording")
+            parsed = sparse_lookup(parsed, materialize(busy.drop("count")), ["leaf"], "left_semi")
+            with staged(parsed, "fields") as crowded:
+                fields = crowded.select(*_LINE, "tokens", F.explode("fields").alias("field"))
+                constants = materialize(_recurring(fields, "field", self.min_documents))
+                enough = F.greatest(F.lit(self.min_constants), self.similarity * F.col("tokens"))
+                templated = materialize(
+                    lookup(fields, constants.select("field"), ["field"], "left_semi")
+                    .groupBy(*_LINE, "tokens")
+                    .agg(F.sort_array(F.collect_set("field")).alias("fields"))
+                    .where(F.size("fields") >= F.least(enough, F.col("tokens")))
+                    .select(*_LINE, F.xxhash64("fields").alias("template"))
+                ).frame
             recurring = materialize(_recurring(templated, "template", self.min_documents))
             templated = lookup(templated, recurring, ["template"], "left_semi")
             repeated = materialize(_recurring(lines, "wording", self.min_copies).select("wording"))
@@ -160,34 +154,26 @@ class TemplateTree:
             )
         return matched, materialize(_holders(matched.frame, "template"))
 
-    def _field_start(self, place: Column) -> Column:
-        """The number of a line's tokens before one of its fields."""
-        lead = F.least(F.col("tokens"), F.lit(self.depth))
-        rest = F.col("tokens") - lead
-        runs = F.greatest(F.least(rest, F.lit(self.max_fields)), F.lit(1))
-        return F.when(place > 0, lead + F.ceil((place - 1) * rest / runs)).otherwise(0)
+    def _outline(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Each line with a word: its leaf, and a hash of its wording."""
+        return (lines.drop_columns(["tokens", "fields"]) for lines in self._parse(batches))
 
     def _parse(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Each line with a word: its leaf, and a hash of each field, its place and that leaf."""
         for portion in portions(batches):
             tokens, wordings, rows, line_numbers = _tokenized_lines(portion["text"])
-            rest = np.maximum(tokens.lengths - self.depth, 0)
-            runs = np.minimum(rest, self.max_fields)
-            line, place = np.repeat(np.arange(len(tokens)), runs + 1), positions(runs + 1)
-            behind_lead = -(-(place - 1) * rest[line] // np.maximum(runs[line], 1))
-            starts = tokens.offsets[line] + np.where(place > 0, self.depth + behind_lead, 0)
-
-            in_place = _in_place(tokens).values
-            contents = Ragged(in_place, np.append(starts, len(in_place))).sums()
-            leaves = mix(contents[place == 0] + tokens.lengths.view(np.uint64))
+            in_place = _in_place(tokens)
+            leads = in_place.where(positions(tokens.lengths) < self.depth).sums()
+            leaves = mix(leads + tokens.lengths.view(np.uint64))
+            fields = mix(in_place.values + np.repeat(leaves, tokens.lengths))
             yield pa.record_batch(
                 {
                     **{name: portion[name].take(rows) for name in _ROW},
                     "line_no": line_numbers,
-                    "tokens": tokens.lengths,
                     "leaf": leaves.view(np.int64),
                     "wording": wordings.view(np.int64),
-                    "fields": Ragged.of(mix(contents + leaves[line]), runs + 1).as_longs(),
+                    "tokens": tokens.lengths,
+                    "fields": Ragged(fields, tokens.offsets).as_longs(),
                 }
             )
 

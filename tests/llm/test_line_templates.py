@@ -15,15 +15,13 @@ NAMES = "Ansa Brel Cato Dorn Eska Fenn Gale Hult".split()
 
 
 def fields_of(line, tree):
-    """Each field of a line as its leaf, its place and its tokens."""
+    """Each field of a line as its leaf, its place and its token."""
     tokens = words_of(line)
     variable = [bool(re.search("[0-9@]|://", token)) for token in tokens]
     if 2 * sum(variable) <= len(tokens):
         tokens = [None if masked else token for token, masked in zip(tokens, variable)]
-    rest, fields = len(tokens) - tree.depth, defaultdict(tuple)
-    for no, token in enumerate(tokens, -tree.depth):
-        fields[0 if no < 0 else 1 + no * min(rest, tree.max_fields) // rest] += (token,)
-    return [(len(tokens), fields[0], place, content) for place, content in fields.items()]
+    leaf = len(tokens), *tokens[: tree.depth]
+    return [(leaf, place, token) for place, token in enumerate(tokens)]
 
 
 def plainly(rows, tree=TemplateTree(), keep_first=True):
@@ -36,7 +34,7 @@ def plainly(rows, tree=TemplateTree(), keep_first=True):
 
     def template(line):
         kept = tuple(f for f in fields_of(line, tree) if len(with_field[f]) >= tree.min_documents)
-        constant, tokens = sum(len(field[3]) for field in kept), len(words_of(line))
+        constant, tokens = len(kept), len(words_of(line))
         enough = constant >= min(tokens, max(tree.min_constants, tree.similarity * tokens))
         return kept if enough else ()
 
@@ -57,6 +55,11 @@ def plainly(rows, tree=TemplateTree(), keep_first=True):
         yield doc_id, text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept)
 
 
+def name(no):
+    """A word of its own for each number, without the digits that would make it a wildcard."""
+    return "N" + "".join(chr(ord("a") + int(digit)) for digit in str(no))
+
+
 def page(no):
     return "\n".join(
         [
@@ -91,7 +94,7 @@ def test_crowded_leaves_and_odd_texts(any_spark, keep_first):
         return " ".join(chance.choices(["a", "b", "7", *NAMES], weights, k=chance.randrange(9)))
 
     texts = ["\n".join(line() for _ in range(6)) for _ in range(80)] + ODD_TEXTS * 4
-    tree = TemplateTree(max_fields=4, min_constants=3, min_documents=4)
+    tree = TemplateTree(min_constants=3, min_documents=4)
     result = tree.drop_recurring_lines(documents(any_spark, texts), keep_first)
     assert_same_rows(rows_of(result), plainly(list(enumerate(texts)), tree, keep_first))
 
@@ -123,6 +126,20 @@ def test_an_equal_line_recurs_from_two_documents_on(spark):
     )
 
 
+@pytest.mark.parametrize("length", [62, 300])
+def test_scattered_variable_words_do_not_hide_a_long_template(spark, length):
+    fixed, variable = words_of(prose("notice", length)), range(5, length, 12)
+
+    def notice(word):
+        return " ".join(word if place in variable else fixed[place] for place in range(length))
+
+    docs = documents(spark, [notice(name(no)) for no in range(1_000)])
+    kept = TemplateTree().drop_recurring_lines(docs).where("text != ''")
+    assert rows_of(kept) == [(0, notice(name(0)), 0)]
+    templates = TemplateTree().recurring_templates(docs)
+    assert rows_of(templates) == [(notice("<*>"), 1_000, notice(name(0)))]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert TemplateTree().drop_recurring_lines(documents(spark, [])).count() == 0
 
