@@ -1,8 +1,8 @@
 """Removing boilerplate lines with a log-template tree.
 
 As in the Drain log parser (He and others, 2017), a line descends a tree of fixed depth: first by
-its number of tokens, then by its leading tokens. Within its leaf, the fields that few other
-documents have in the same place become ``<*>``. What remains is the line's template, such as
+its number of tokens, then by its leading tokens. Within its leaf, the fields that the most
+documents have in the same place stay, and the others may vary. That is the line's template, such as
 ``Posted by <*> in the travel section``. Lines whose template recurs across documents are dropped,
 and so are lines that another document has word for word.
 
@@ -26,6 +26,7 @@ from snapmart.llm.tasks import Batches, map_batches
 from snapmart.operators.joins import lookup
 from snapmart.operators.sizing import Measured, materialize
 from snapmart.operators.sparse import sparse_lookup
+from snapmart.operators.totals import union_all
 
 WILDCARD = "<*>"
 
@@ -46,9 +47,12 @@ class TemplateTree:
     however long the line. Tokens with a digit, an ``@`` or ``://`` are wildcards from the start,
     unless they are most of the line, as in a table of figures.
 
-    A field is constant if ``min_documents`` documents have it in that place of that leaf. A line
-    has a template if all of it is constant, or else at least ``min_constants`` tokens and the share
-    ``similarity`` of its tokens. It recurs if ``min_documents`` have it.
+    A line proposes as its template the fields that the most documents of its leaf have, the earlier
+    ones in a tie: the share ``similarity`` of its tokens, but at least ``min_constants``, or all of
+    a shorter line. A name thus stays variable, however often it comes, while the words around it
+    come more often. A template recurs if ``min_documents`` documents propose it, and then also
+    takes the other lines that have all of its fields. The rest of the leaf is counted again until
+    it yields no more, so that the values of a frequent template do not hide a rare one.
 
     Any other line, whatever its length, is a template of its own if ``min_copies`` documents have
     it word for word, figures and addresses included.
@@ -133,18 +137,7 @@ class TemplateTree:
             parsed = map_batches(texts, self._parse, _FIELDS).drop("wording")
             parsed = sparse_lookup(parsed, materialize(busy.drop("count")), ["leaf"], "left_semi")
             with staged(parsed, "fields") as crowded:
-                fields = crowded.select(*_LINE, "tokens", F.explode("fields").alias("field"))
-                constants = materialize(_recurring(fields, "field", self.min_documents))
-                enough = F.greatest(F.lit(self.min_constants), self.similarity * F.col("tokens"))
-                templated = materialize(
-                    lookup(fields, constants.select("field"), ["field"], "left_semi")
-                    .groupBy(*_LINE, "tokens")
-                    .agg(F.sort_array(F.collect_set("field")).alias("fields"))
-                    .where(F.size("fields") >= F.least(enough, F.col("tokens")))
-                    .select(*_LINE, F.xxhash64("fields").alias("template"))
-                ).frame
-            recurring = materialize(_recurring(templated, "template", self.min_documents))
-            templated = lookup(templated, recurring, ["template"], "left_semi")
+                templated = union_all(list(self._templated(crowded)))
             repeated = materialize(_recurring(lines, "wording", self.min_copies).select("wording"))
             copies = sparse_lookup(lines, repeated, ["wording"], "left_semi")
             matched = materialize(
@@ -154,6 +147,54 @@ class TemplateTree:
             )
         return matched, materialize(_holders(matched.frame, "template"))
 
+    def _templated(self, lines: DataFrame) -> Iterator[DataFrame]:
+        """The lines that have a recurring ``template``, in stored parts that do not overlap."""
+        lines = lines.withColumn("places", F.sequence(F.lit(1), F.size("fields")))
+        while True:
+            proposed = materialize(self._proposals(lines)).frame
+            recurring = materialize(_recurring(proposed, "template", self.min_documents))
+            accepted = lookup(proposed, recurring, ["template"], "inner")
+            yield accepted.select(*_LINE, "template")
+            if not recurring.rows:
+                return
+
+            own = (self._commonest(name).alias(f"own_{name}") for name in ("places", "fields"))
+            firsts = accepted.where("owner = first").select("leaf", "template", *own)
+            templates = materialize(firsts.distinct())
+            leaves = templates.derive(templates.frame.select("leaf").distinct())
+            refused = lookup(proposed, recurring, ["template"], "left_anti").drop("template")
+            rest = materialize(lookup(refused, leaves, ["leaf"], "left_semi"))
+            if not rest.rows:
+                return
+
+            fitting = materialize(_fitting(rest.frame, templates))
+            yield fitting.frame
+            lines = lookup(rest.frame, fitting, _LINE, "left_anti")
+
+    def _proposals(self, lines: DataFrame) -> DataFrame:
+        """The lines with enough recurring fields: these, commonest first, and a ``template``."""
+        keys = [*_LINE, "leaf", "tokens"]
+        fields = lines.select(*keys, F.inline(F.arrays_zip("places", "fields")))
+        fields = fields.toDF(*keys, "place", "field")
+        counts = materialize(_recurring(fields, "field", self.min_documents).drop("first"))
+        rank = F.struct((-F.col("documents")).alias("rank"), "place", "field")
+        return (
+            lookup(fields, counts, ["field"], "inner")
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_set(rank)).alias("ranked"))
+            .where(F.size("ranked") >= self._needed())
+            .selectExpr(*keys, "ranked.place AS places", "ranked.field AS fields")
+            .withColumn("template", F.xxhash64(self._commonest("fields")))
+        )
+
+    def _needed(self) -> Column:
+        """The number of fields that make a line's template."""
+        share = F.ceil(self.similarity * F.col("tokens"))
+        return F.least(F.greatest(share, F.lit(max(self.min_constants, 1))), "tokens").cast("int")
+
+    def _commonest(self, ranked: str) -> Column:
+        return F.slice(ranked, 1, self._needed())
+
     def _outline(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Each line with a word: its leaf, and a hash of its wording."""
         return (lines.drop_columns(["tokens", "fields"]) for lines in self._parse(batches))
@@ -193,6 +234,19 @@ def _recurring(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
     return _holders(rows, key).where(F.col("documents") >= min_documents)
 
 
+def _fitting(lines: DataFrame, templates: Measured) -> DataFrame:
+    """The lines that have all fields of a ``template``, which is looked up by its rarest one."""
+    rarest = F.element_at("own_fields", -1).alias("field")
+    by_rarest = templates.select("template", "own_places", "own_fields", rarest)
+    fields = lines.select(*_LINE, "fields", F.explode("fields").alias("field"))
+    return (
+        sparse_lookup(fields, by_rarest, ["field"], "inner")
+        .where(F.size(F.array_except("own_fields", "fields")) == 0)
+        .groupBy(*_LINE)
+        .agg(F.min_by("template", "own_places").alias("template"))
+    )
+
+
 def _in_place(tokens: Ragged) -> Ragged:
     """A hash of each token together with its place in the line."""
     return Ragged(mix(tokens.values + positions(tokens.lengths).view(np.uint64)), tokens.offsets)

@@ -1,5 +1,6 @@
 """Line dedup against a plain reading of its rule. All lines and names are made up."""
 
+import math
 import random
 import re
 from collections import defaultdict
@@ -24,26 +25,43 @@ def fields_of(line, tree):
     return [(leaf, place, token) for place, token in enumerate(tokens)]
 
 
+def templates_of(lines, tree):
+    """The recurring template of each line that has one."""
+    found, lines = {}, [(doc_id, line, fields_of(line, tree)) for doc_id, line in lines]
+    while lines:
+        with_field, proposers, proposed = defaultdict(set), defaultdict(set), {}
+        for doc_id, _, fields in lines:
+            for field in fields:
+                with_field[field].add(doc_id)
+        for doc_id, line, fields in lines:
+            share = math.ceil(tree.similarity * len(fields))
+            needed = min(len(fields), max(tree.min_constants, share))
+            best = tuple(sorted(fields, key=lambda field: -len(with_field[field]))[:needed])
+            if best and len(with_field[best[-1]]) >= tree.min_documents:
+                proposed[line] = best
+                proposers[best].add(doc_id)
+        recurring = [best for best, ids in proposers.items() if len(ids) >= tree.min_documents]
+        recurring.sort(key=lambda best: [place for _, place, _ in best])
+        for line, own in proposed.items():
+            if fitting := list(filter(set(fields_of(line, tree)).issuperset, recurring)):
+                found[line] = own if own in fitting else fitting[0]
+        leaves = {best[0][0] for best in recurring}
+        rest = {line for line, own in proposed.items() if own[0][0] in leaves} - found.keys()
+        lines = [entry for entry in lines if entry[1] in rest]
+    return found
+
+
 def plainly(rows, tree=TemplateTree(), keep_first=True):
     lines = [(doc_id, line) for doc_id, text in rows for line in (text or "").split("\n")]
-    with_field, with_template, with_words = defaultdict(set), defaultdict(set), defaultdict(set)
+    templates = templates_of(lines, tree)
+    with_template, with_words = defaultdict(set), defaultdict(set)
     for doc_id, line in lines:
         with_words[tuple(words_of(line))].add(doc_id)
-        for field in fields_of(line, tree):
-            with_field[field].add(doc_id)
-
-    def template(line):
-        kept = tuple(f for f in fields_of(line, tree) if len(with_field[f]) >= tree.min_documents)
-        constant, tokens = len(kept), len(words_of(line))
-        enough = constant >= min(tokens, max(tree.min_constants, tree.similarity * tokens))
-        return kept if enough else ()
-
-    for doc_id, line in lines:
-        with_template[template(line)].add(doc_id)
+        with_template[templates.get(line, ())].add(doc_id)
     with_template[()] = with_words[()] = set()
 
     def stays(doc_id, line):
-        holders = with_template[template(line)]
+        holders = with_template[templates.get(line, ())]
         if len(holders) < tree.min_documents:
             holders = with_words[tuple(words_of(line))]
             if len(holders) < tree.min_copies:
@@ -60,6 +78,12 @@ def name(no):
     return "N" + "".join(chr(ord("a") + int(digit)) for digit in str(no))
 
 
+def bylines(count):
+    chance = random.Random(0)
+    pairs = ((name(chance.randrange(1_000)), name(chance.randrange(200))) for _ in range(count))
+    return [f"Posted by {author} in the {topic} section of this site" for author, topic in pairs]
+
+
 def page(no):
     return "\n".join(
         [
@@ -140,6 +164,25 @@ def test_scattered_variable_words_do_not_hide_a_long_template(spark, length):
     assert rows_of(templates) == [(notice("<*>"), 1_000, notice(name(0)))]
 
 
+@pytest.mark.parametrize("count", [100, 2_000, 20_000])
+def test_a_template_holds_when_its_values_recur_too(spark, count):
+    texts = bylines(count)
+    docs = documents(spark, texts)
+    kept = TemplateTree().drop_recurring_lines(docs).where("text != ''")
+    assert rows_of(kept) == [(0, texts[0], 0)]
+    assert rows_of(TemplateTree().recurring_templates(docs)) == [
+        ("Posted by <*> in the <*> section of this site", count, texts[0])
+    ]
+
+
+def test_the_values_of_a_frequent_template_do_not_hide_rare_ones_in_its_leaf(spark):
+    known, mostly_new = range(6), [0, *range(2_000, 2_005)]
+    texts = [f"Posted by {name(no)} and filed away for all to read" for no in known]
+    texts += [f"Posted by {name(no)} who writes here on most working days" for no in mostly_new]
+    result = TemplateTree().drop_recurring_lines(documents(spark, texts + bylines(20_000)))
+    assert sorted(rows_of(result.where("text != ''").select("doc_id"))) == [(0,), (6,), (12,)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert TemplateTree().drop_recurring_lines(documents(spark, [])).count() == 0
 
