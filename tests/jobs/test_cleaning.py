@@ -10,8 +10,10 @@ from snapmart.errors import ValidationError
 from snapmart.jobs.cleaning import clean_employees, correction_audit_log, export_clean_csv
 from snapmart.jobs.quality import check_clean_layer, data_quality_report
 from snapmart.plans import cleaning
+from snapmart.session import TASK_ROWS
 from snapmart.sources.warehouse import Warehouse
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_statement, rows_of
+from tests.support.sessions import session_with
 from tests.support.tables import employee, frame, write_tables
 
 CASES = [
@@ -131,6 +133,17 @@ def test_an_export_replaces_the_previous_one(spark, source, root):
     assert release.folders("employees_clean_csv") == [release.reports["export"]["folder"]]
 
 
+@pytest.mark.parametrize("employees", [120, 1_230])
+def test_a_larger_export_is_read_by_more_tasks_not_by_larger_ones(spark, tmp_path, employees):
+    session = session_with(spark, {TASK_ROWS: 50, "spark.sql.files.maxPartitionBytes": "1m"})
+    rows = [employee(f"E{no}", job_title='two\n"lines"') for no in range(employees)]
+    source = write_tables(tmp_path, employees_raw=rows)
+    exported = export_clean_csv(session, source)
+    tasks = exported.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) == 50
+    assert_matches_statement(exported, "export_clean_csv", source)
+
+
 def test_issues_flags_and_audit_log_agree(spark, sample_dir):
     issues = {row.issue: row.records for row in data_quality_report(spark, sample_dir).collect()}
     corrected = clean_employees(spark, sample_dir).where("was_corrected").count()

@@ -9,11 +9,12 @@ import pytest
 from snapmart import schemas
 from snapmart.errors import IncompleteDataError, MissingInputError
 from snapmart.jobs.loading import load_bad_records, load_raw_csv, load_reconciliation
+from snapmart.session import TASK_ROWS
 from snapmart.sources.csv_export import read_csv, write_csv
 from snapmart.sources.csv_files import as_records, read_lines
 from tests.support.awkward import TRICKY_TEXTS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.sessions import cramped, plan_of
+from tests.support.sessions import cramped, plan_of, session_with
 from tests.support.tables import CSV_HEADER, csv_record, employee, frame, write_csv_files
 
 
@@ -129,3 +130,21 @@ def test_any_text_survives_an_export(spark, tmp_path, tricky_employees):
     write_csv(rows, folder)
     assert_same_rows(rows_of(read_csv(spark, [folder], schemas.LANDING)), rows_of(rows))
     assert_same_rows(rows_of(load_raw_csv(spark, folder)), rows_of(rows))
+
+
+@pytest.mark.parametrize(
+    ("settings", "files"),
+    [
+        ({}, 4),
+        ({"spark.sql.files.maxRecordsPerFile": 250}, 6),
+        ({"spark.sql.files.maxRecordsPerFile": 0}, 1),
+    ],
+)
+def test_an_export_is_cut_between_records(spark, tmp_path, tricky_employees, settings, files):
+    session = session_with(spark, {TASK_ROWS: 400, **settings})
+    rows, folder = frame(session, "employees_raw", tricky_employees), str(tmp_path / "export")
+    write_csv(rows.coalesce(1), folder)
+    exported = read_csv(session, [folder], schemas.LANDING)
+    assert len(exported.inputFiles()) == files
+    assert_same_rows(rows_of(exported), rows_of(rows))
+    assert_same_rows(rows_of(load_raw_csv(session, folder)), rows_of(rows))
